@@ -1,6 +1,6 @@
 """Coordinates, map grids and distances."""
 
-from collections.abc import Iterable
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,8 +35,14 @@ def space_position(latitude: str = "latitude", longitude: str = "longitude") ->
     return [from_axis * F.cos(east), from_axis * F.sin(east), F.sin(north) * EARTH_RADIUS_M]
 
 
-def surface_metres(offsets: Iterable[Column]) -> Column:
-    """The great-circle distance, in whole metres, of two points whose space positions differ by `offsets`."""
-    dx, dy, dz = offsets
-    half_chord = F.sqrt(dx * dx + dy * dy + dz * dz) / (2 * EARTH_RADIUS_M)
-    return F.floor(F.asin(F.least(half_chord, F.lit(1.0))) * (2 * EARTH_RADIUS_M) + 0.5)
+def surface_metres(chord: Column) -> Column:
+    """The great-circle distance, in whole metres, of two points that lie `chord` metres apart in a straight line."""
+    diameter = 2 * EARTH_RADIUS_M
+    return F.floor(F.asin(F.least(chord / diameter, F.lit(1.0))) * diameter + 0.5)
+
+
+def within_metres(chord: Column, radius_m: int) -> Column:
+    """`surface_metres(chord)` is at most the radius; the limit is converted once, to spare every row an arc sine."""
+    diameter = 2 * EARTH_RADIUS_M
+    angle = (radius_m + 0.5) / diameter
+    return chord < (diameter * math.sin(angle) if angle < math.pi / 2 else math.inf)

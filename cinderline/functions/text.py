@@ -14,7 +14,9 @@ WHITE_SPACE = (
 def standard_label_sql(name: str) -> str:
     """`standard_label` as SQL text, for places that store an expression, such as a saved model."""
     escaped = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
-    return f"nullif(lower(btrim(`{name}`, '{escaped}')), '')"
+    # Trimming by a set of characters is slow, and needless if the text begins and ends with visible ASCII.
+    bare = f"ascii(`{name}`) BETWEEN 33 AND 126 AND ascii(substr(`{name}`, -1)) BETWEEN 33 AND 126"
+    return f"lower(if({bare}, `{name}`, nullif(btrim(`{name}`, '{escaped}'), '')))"
 
 
 def standard_label(name: str) -> Column:

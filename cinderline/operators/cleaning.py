@@ -63,14 +63,13 @@ def normalize_text(df: DataFrame, columns: Sequence[str] = (COVER,)) -> DataFram
 
 
 def fill_gaps(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
-    """Fill each column's gaps with its value; a column whose value is None keeps them."""
-    known = {name: value for name, value in values.items() if value is not None}
-    return df.fillna(known) if known else df
+    """Fill each column's nulls with its value; a column whose value is None keeps them."""
+    return df.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in values.items()})
 
 
 def impute_median(df: DataFrame, columns: Sequence[str] = FILLABLE_COLUMNS) -> DataFrame:
-    """Fill each column's gaps with its exact median over the whole table."""
-    return fill_gaps(df, exact_medians(df, columns))
+    """Fill each column's gaps, null or NaN, with its exact median over the whole table."""
+    return fill_gaps(nan_to_null(df), exact_medians(df, columns))
 
 
 def classify_risk(

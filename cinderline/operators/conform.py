@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinderline.operators.columns import compute_once
 from cinderline.schemas import Number, TableSpec, Text
 
 
@@ -25,7 +26,7 @@ def misfit_reason(spec: TableSpec) -> Column:
 
 def misfits(df: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that cannot be stored, unchanged, with a `reason`."""
-    return df.withColumn("reason", misfit_reason(spec)).where(F.col("reason").isNotNull())
+    return compute_once(df, reason=misfit_reason(spec)).where(F.isnotnull("reason"))
 
 
 def conform_types(df: DataFrame, spec: TableSpec, strict: bool = False) -> DataFrame:
@@ -33,13 +34,13 @@ def conform_types(df: DataFrame, spec: TableSpec, strict: bool = False) -> DataF
 
     Nothing is cut or clamped: the `misfits` are left out or, with `strict`, fail the job.
     """
-    reason = misfit_reason(spec)
+    reason = F.col("_misfit")
     if strict:
         reason = F.assert_true(reason.isNull(), F.concat(F.lit(f"a row does not fit {spec.name}: "), reason))
     kinds = dict(df.dtypes)
     numbers = [c for c in spec.columns if isinstance(c, Number) and kinds[c.name] != c.spark_type]
     rounded = {c.name: F.expr(f"CAST(try_cast({c.name} AS {c.sql_type}) AS {c.spark_type})") for c in numbers}
-    return df.where(reason.isNull()).withColumns(rounded)
+    return compute_once(df, _misfit=misfit_reason(spec)).where(reason.isNull()).drop("_misfit").withColumns(rounded)
 
 
 def stamp_load_time(df: DataFrame, name: str, at: datetime | None = None) -> DataFrame:

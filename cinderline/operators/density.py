@@ -11,17 +11,18 @@ from math import sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinderline.functions.geo import SITE, surface_metres
+from cinderline.functions.geo import SITE, within_metres
 from cinderline.operators.components import with_component
 from cinderline.operators.joins import lookup
 from cinderline.operators.proximity import (
     AXES,
     CUBE,
     bounding_box,
+    chord,
+    chord_to_point,
     cube_side,
     cubes_in_reach,
     in_cube,
-    metres_between,
     nearest_within,
     place_in_space,
 )
@@ -38,7 +39,7 @@ def _sparse_neighbours(points: DataFrame, groups: Sequence[str], radius_m: int)
     sparse = points.where("sparse").selectExpr(*groups, "point_id", *(f"point_{a} AS query_{a}" for a in AXES))
     others = in_cube(points.selectExpr(*groups, "point_id AS neighbour", *_POSITION), "point", side)
     pairs = lookup(others, cubes_in_reach(sparse, "query", side), [*groups, *CUBE])
-    return pairs.where(metres_between("query", "point") <= radius_m).select("point_id", "neighbour")
+    return pairs.where(within_metres(chord_to_point(), radius_m)).select("point_id", "neighbour")
 
 
 def _cube_links(core: DataFrame, cubes: DataFrame, groups: Sequence[str], radius_m: int) -> DataFrame:
@@ -51,10 +52,10 @@ def _cube_links(core: DataFrame, cubes: DataFrame, groups: Sequence[str], radius
         *(f"{name} - move[{index}] AS {name}" for index, name in enumerate(_HOME)),
         *(f"{role}_{axis} AS other_{role}_{axis}" for role in ("low", "high", "sample") for axis in AXES),
     )
-    gap = surface_metres(F.expr(f"greatest(low_{a} - other_high_{a}, other_low_{a} - high_{a}, 0)") for a in AXES)
+    gap = chord("greatest(low_{0} - other_high_{0}, other_low_{0} - high_{0}, 0)")
     block = F.expr(f"array({', '.join(f'{name} div {_CUBES_PER_BLOCK}' for name in _HOME)})").alias("block")
-    evident = (metres_between("sample", "other_sample") <= radius_m).alias("evident")
-    close = lookup(others, cubes, [*groups, *_HOME]).where(gap <= radius_m)
+    evident = within_metres(chord("sample_{0} - other_sample_{0}"), radius_m).alias("evident")
+    close = lookup(others, cubes, [*groups, *_HOME]).where(within_metres(gap, radius_m))
     close = materialize(close.select(*groups, *_HOME, "node", "other", block, evident))
 
     # Where two sample points don't prove a link, each point of one cube searches the other.

@@ -36,6 +36,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
+def sized_for_join(table: DataFrame) -> DataFrame:
+    """A stored table, marked to be broadcast if it is small and shuffled if not; for joins that have no hot key."""
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, strategy: str) -> DataFrame:
     renamed = {key: f"_table_{key}" for key in keys}
     same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
@@ -59,16 +64,19 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return _join(spread.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how, "merge").drop("_salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a stored `table` that has few rows per key. Null keys match each other.
 
-    The table is measured, and broadcast if it is small. Otherwise both sides are shuffled and hot keys are salted.
+    The table is measured, and broadcast if it is small. Otherwise both sides are shuffled and hot keys are salted;
+    finding those takes a pass over the keys of `rows`, which are stored first if they are `costly` to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops rows of its left side; it cannot be a {how} join")
     if fits_broadcast(table):
         return _join(rows, table, keys, how, "broadcast")
-    return _salted_join(rows, table, keys, how)
+    return _salted_join(materialize(rows) if costly else rows, table, keys, how)
 
 
 def join_latitude_band(

@@ -72,25 +72,19 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Order, amounts: Se
     """Add, for each amount, `<amount>_through` (its sum in the group up to and with this row) and `<amount>_total`.
 
     `order` must tell the rows of a group apart. Rows are cut into evenly sized ranges of (keys, order), so a large
-    group spans many tasks. Each range sums its own rows and adds what the group's earlier ranges hold.
+    group spans many tasks. Each range sums its own rows, after an opening row with what the earlier ranges hold.
     """
     ranged = materialize(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    pieces = ranged.withColumn("_piece", F.struct("_range", *keys))
-
-    group = Window.partitionBy(*(f"_piece.{key}" for key in keys))
-    earlier = group.orderBy("_piece._range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        pieces.groupBy("_piece")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            "_piece",
-            *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}_before") for name in amounts),
-            *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
-        )
-    )
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return pieces.join(offsets, "_piece").select(
-        *df.columns,
-        *((F.col(f"_{name}_before") + F.sum(name).over(so_far)).alias(f"{name}_through") for name in amounts),
-        *(f"{name}_total" for name in amounts),
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    openings = ranged.groupBy("_range", *keys).agg(
+        F.lit(True).alias("_opening"),
+        *(F.sum(F.sum(name)).over(earlier).alias(name) for name in amounts),
+        *(F.sum(F.sum(name)).over(group).alias(f"{name}_total") for name in amounts),
     )
+    piece = Window.partitionBy("_range", *keys).orderBy(F.desc("_opening"), *order)
+    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {f"{name}_through": F.sum(name).over(so_far) for name in amounts}
+    totals |= {f"{name}_total": F.max(f"{name}_total").over(so_far) for name in amounts}
+    summed = ranged.unionByName(openings, allowMissingColumns=True).withColumns(totals)
+    return summed.where(F.isnull("_opening")).select(*df.columns, *totals)

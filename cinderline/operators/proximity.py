@@ -5,27 +5,25 @@ compared with the points of a cube only if they are few. A crowded cube is cut i
 bounding box; a query settles or discards most of those whole, and goes down only into the rest.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinderline.functions.geo import SITE, space_position, surface_metres
+from cinderline.functions.geo import SITE, space_position, surface_metres, within_metres
 from cinderline.operators.joins import lookup
 from cinderline.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
 CUBE = tuple(f"cube_{axis}" for axis in AXES)
+_PART = tuple(f"part_{axis}" for axis in AXES)
 
 # The most points with which a query is compared one by one, per cube.
-FEW_POINTS = 128
-_CUTS_PER_SIDE = 4
+FEW_POINTS = 256
+_CUTS_PER_SIDE = 6
 _SMALLEST_SIDE_M = 1e-6
 
-# Takes (query, box) pairs with `near_m` and `far_m`; returns the matches they settle and the pairs left open.
-Judge = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
-
 
 def place_in_space(df: DataFrame, role: str) -> DataFrame:
     """Add `<role>_x`, `<role>_y` and `<role>_z` from `latitude` and `longitude`."""
@@ -50,9 +48,22 @@ def cubes_in_reach(df: DataFrame, role: str, side: float) -> DataFrame:
     return df
 
 
-def metres_between(one: str, other: str) -> Column:
-    """The distance between the positions of two roles."""
-    return surface_metres(F.expr(f"{one}_{axis} - {other}_{axis}") for axis in AXES)
+def chord(offset: str) -> Column:
+    """The length of a straight line, from SQL for its extent along the axis `{0}`."""
+    return F.sqrt(F.expr(" + ".join(f"({offset}) * ({offset})".format(axis) for axis in AXES)))
+
+
+def chord_to_point() -> Column:
+    """The straight line from the query to the point, which is never longer than the way over the surface."""
+    return chord("query_{0} - point_{0}")
+
+
+def _chord_to_box() -> Column:
+    return chord("greatest(low_{0} - query_{0}, query_{0} - high_{0}, 0)")
+
+
+def _chord_across_box() -> Column:
+    return chord("greatest(high_{0} - query_{0}, query_{0} - low_{0})")
 
 
 def bounding_box(role: str) -> list[Column]:
@@ -61,78 +72,92 @@ def bounding_box(role: str) -> list[Column]:
     return [extreme(f"{role}_{axis}").alias(f"{end}_{axis}") for end, extreme in corners.items() for axis in AXES]
 
 
-def _search(
-    queries: DataFrame, points: DataFrame, radius_m: int, groups: Sequence[str], summary: Sequence[Column], judge: Judge, few: int
-) -> DataFrame:
-    """Matches of queries with single points in reach, and with the boxes that `judge` settles."""
-    payload = [name for name in points.columns if name not in (*SITE, *groups)]
-    key, parts = [*groups, *CUBE], [f"part_{axis}" for axis in AXES]
-    side = cube_side(radius_m)
-    placed = place_in_space(queries, "query")
-    open_queries = cubes_in_reach(placed, "query", side)
+def _levels(
+    points: DataFrame, key: Sequence[str], side: float, summary: Sequence[Column], few: int
+) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+    """From coarse to fine: the points of cubes that hold few, and the boxes of the other cubes' parts, if any."""
     points = in_cube(place_in_space(points, "point").drop(*SITE), "point", side)
-    found = []
     while True:
         points = materialize(points)
         crowded = points.groupBy(*key).count().where(F.col("count") > few).drop("count")
-        last_level = side < _SMALLEST_SIDE_M or crowded.isEmpty()
-        if not last_level:
-            crowded = materialize(crowded)
-        scattered = points if last_level else lookup(points, crowded, key, "left_anti")
-        compared = lookup(open_queries, scattered, key).withColumn("distance_m", metres_between("query", "point"))
-        found.append(compared)
-        if last_level:
-            break
+        if side < _SMALLEST_SIDE_M or crowded.isEmpty():
+            yield points, None
+            return
+        crowded, side = materialize(crowded), side / _CUTS_PER_SIDE
+        packed = in_cube(lookup(points, crowded, key, "left_semi"), "point", side, _PART)
+        boxes = materialize(packed.groupBy(*key, *_PART).agg(*bounding_box("point"), *summary))
+        yield lookup(points, crowded, key, "left_anti"), boxes
+        points = _one_level_down(packed, points.columns)
 
-        side /= _CUTS_PER_SIDE
-        points = in_cube(lookup(points, crowded, key, "left_semi"), "point", side, parts)
-        boxes = materialize(points.groupBy(*key, *parts).agg(*bounding_box("point"), *summary))
-        reach = {
-            "near_m": surface_metres(F.expr(f"greatest(low_{a} - query_{a}, query_{a} - high_{a}, 0)") for a in AXES),
-            "far_m": surface_metres(F.expr(f"greatest(high_{a} - query_{a}, query_{a} - low_{a})") for a in AXES),
-        }
-        settled, unsettled = judge(lookup(open_queries, boxes, key).withColumns(reach).where(F.col("near_m") <= radius_m))
-        found.append(settled)
-
-        one_level_down = dict(zip(parts, CUBE))
-        open_queries = materialize(unsettled.select(*placed.columns, *parts).withColumnsRenamed(one_level_down))
-        if open_queries.isEmpty():
-            break
-        points = points.drop(*CUBE).withColumnsRenamed(one_level_down)
-    matches = reduce(DataFrame.union, (part.select(*queries.columns, *payload, "distance_m") for part in found))
-    return matches.where(F.col("distance_m") <= radius_m)
+
+def _one_level_down(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.drop(*CUBE).withColumnsRenamed(dict(zip(_PART, CUBE))).select(*columns)
 
 
 def nearest_within(
-    queries: DataFrame, points: DataFrame, point_id: str, radius_m: int, groups: Sequence[str] = (), few: int = FEW_POINTS
+    queries: DataFrame,
+    points: DataFrame,
+    point_id: str,
+    radius_m: int,
+    groups: Sequence[str] = (),
+    few: int = FEW_POINTS,
 ) -> DataFrame:
-    """The distinct `queries` that have a point within the radius, with the nearest one's id and `distance_m`.
+    """Those of the distinct `queries` that have a point within the radius, with the nearest one's id and `distance_m`.
 
     Both sides have `latitude` and `longitude`, and only rows that agree in `groups` meet. Distances are in whole
-    metres, and ties go to the lowest id.
+    metres, and ties go to the lowest id. A box offers its point with the lowest id, and a query goes down into it only
+    if it might hold a better one than the best offered so far.
     """
+    key, side = [*groups, *CUBE], cube_side(radius_m)
+    lowest = [F.min_by(name, point_id).alias(name) for name in (point_id, *(f"point_{axis}" for axis in AXES))]
+    reach = F.coalesce("best.distance_m", F.lit(radius_m)) + 1
+
+    def candidate(line: Column) -> Column:
+        return F.struct(surface_metres(line).alias("distance_m"), F.col(point_id).cast("long").alias(point_id))
 
-    def judge(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        # A box offers its point with the lowest id, and stays open only if it might hold a better one than any offer.
-        offers = pairs.withColumn("distance_m", metres_between("query", "point"))
-        best = F.min(F.struct("distance_m", point_id)).over(Window.partitionBy(*queries.columns))
-        hope = F.struct(F.col("near_m").alias("distance_m"), point_id)
-        return offers, offers.withColumn("best", best).where(hope < F.col("best"))
+    def best_of(offers: Sequence[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, offers).groupBy(*queries.columns).agg(F.min("offer").alias("offer"))
 
-    lowest = [F.min(point_id).alias(point_id), *(F.min_by(f"point_{a}", point_id).alias(f"point_{a}") for a in AXES)]
-    matches = _search(queries, points.select(*groups, *SITE, point_id), radius_m, groups, lowest, judge, few)
-    nearest = matches.groupBy(*queries.columns).agg(F.min(F.struct("distance_m", point_id)).alias("nearest"))
-    return nearest.select(*queries.columns, f"nearest.{point_id}", "nearest.distance_m")
+    nothing = F.lit(None).cast(f"struct<distance_m: long, {point_id}: long>")
+    searching = cubes_in_reach(place_in_space(queries, "query"), "query", side).withColumn("best", nothing)
+    found = []
+    for scattered, boxes in _levels(points.select(*groups, *SITE, point_id), key, side, lowest, few):
+        on_offer = scattered if boxes is None else scattered.union(boxes.select(*scattered.columns))
+        close = lookup(searching, on_offer, key).where(chord_to_point() < reach)
+        offers = close.select(*queries.columns, candidate(chord_to_point()).alias("offer"))
+        if boxes is None:
+            found.append(offers)
+            break
+        found.append(materialize(best_of([offers])))
+        informed = searching.join(found[-1], queries.columns, "left").withColumn("best", F.least("best", "offer"))
+        beaten = F.coalesce(F.col("best") <= candidate(_chord_to_box()), F.lit(False))
+        hopeful = lookup(informed, boxes, key).where((_chord_to_box() < reach) & ~beaten)
+        searching = materialize(_one_level_down(hopeful, searching.columns))
+        if searching.isEmpty():
+            break
+    nearest = best_of(found).select(*queries.columns, f"offer.{point_id}", "offer.distance_m")
+    return nearest.where(F.col("distance_m") <= radius_m)
 
 
 def totals_within(
     queries: DataFrame, points: DataFrame, amounts: Sequence[str], radius_m: int, few: int = FEW_POINTS
 ) -> DataFrame:
-    """The distinct `queries` that have a point within the radius, with the sums of those points' `amounts`."""
+    """Those of the distinct `queries` that have a point within the radius, with the sums of those points' `amounts`.
 
-    def judge(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return pairs.withColumnRenamed("far_m", "distance_m"), pairs.where(F.col("far_m") > radius_m)
-
-    sums = [F.sum(name).alias(name) for name in amounts]
-    matches = _search(queries, points.select(*SITE, *amounts), radius_m, (), sums, judge, few)
+    A box that lies wholly inside the radius counts at once; a query goes down only into those on the circle's edge.
+    """
+    side, sums = cube_side(radius_m), [F.sum(name).alias(name) for name in amounts]
+    inside = within_metres(_chord_across_box(), radius_m)
+    searching = cubes_in_reach(place_in_space(queries, "query"), "query", side)
+    found = []
+    for scattered, boxes in _levels(points.select(*SITE, *amounts), CUBE, side, sums, few):
+        found.append(lookup(searching, scattered, CUBE).where(within_metres(chord_to_point(), radius_m)))
+        if boxes is None:
+            break
+        touched = lookup(searching, boxes, CUBE).where(within_metres(_chord_to_box(), radius_m))
+        found.append(touched.where(inside))
+        searching = materialize(_one_level_down(touched.where(~inside), searching.columns))
+        if searching.isEmpty():
+            break
+    matches = reduce(DataFrame.union, (part.select(*queries.columns, *amounts) for part in found))
     return matches.groupBy(*queries.columns).agg(*sums)

@@ -1,8 +1,5 @@
 """Reading the weather service's JSON answers."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +7,12 @@ from cinderline.functions.json_values import is_json_object, json_member, json_n
 from cinderline.operators.columns import compute_once
 from cinderline.schemas import FALLBACK_SOURCE, LIVE_SOURCE, WEATHER_KEYS, WEATHER_MEASURES
 
+# Where `parse_document` puts the document within the value that it adds.
+DOCUMENT = "$[0]"
+
 
 def parse_document(df: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the text as a parsed JSON value, or null unless it is exactly one complete value.
+    """Add a JSON value with the parsed text at the path `DOCUMENT`, or null unless the text is one complete value.
 
     Of a repeated key the last counts; Spark offers that only as a session setting, which this turns on. Spark also
     ignores whatever follows the first value, so the text is parsed in an array where its checksum must come next.
@@ -21,8 +21,7 @@ def parse_document(df: DataFrame, text: Column, name: str) -> DataFrame:
     checksum = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
     ended = F.try_variant_get("_pair", "$[1]", "bigint") == checksum
-    parsed = compute_once(df, _pair=pair)
-    return compute_once(parsed, **{name: F.when(ended, json_member(F.col("_pair"), "$[0]"))}).drop("_pair")
+    return compute_once(compute_once(df, _pair=pair), **{name: F.when(ended, F.col("_pair"))}).drop("_pair")
 
 
 def call_failed() -> Column:
@@ -42,16 +41,18 @@ def parse_weather(responses: DataFrame) -> DataFrame:
     measure is neither a number nor null, 'incomplete' if a member is absent, and otherwise 'ok'. Only 'ok' rows have
     measures, and there a JSON null blanks just its own.
     """
-    document = F.col("_document")
-    members = {f"_{name}_json": json_member(document, f"$.current.{key}") for name, key in WEATHER_KEYS.items()}
-    numbers = {f"_{name}": json_number(F.col(member)) for name, member in zip(WEATHER_MEASURES, members)}
-    complete = reduce(and_, (F.isnotnull(member) for member in members))
-    numeric = reduce(and_, (F.isnotnull(number) | F.is_variant_null(member) for number, member in zip(numbers, members)))
-    current = json_member(document, "$.current")
+
+    def at(path: str) -> Column:
+        return json_member(F.col("_document"), DOCUMENT + path)
+
+    members = {f"_{name}_json": at(f".current.{key}") for name, key in WEATHER_KEYS.items()}
+    numbers = {f"_{name}": json_number(F.col(f"_{name}_json")) for name in WEATHER_MEASURES}
+    complete = F.expr(" AND ".join(f"{member} IS NOT NULL" for member in members))
+    numeric = F.expr(" AND ".join(f"({number} IS NOT NULL OR is_variant_null({number}_json))" for number in numbers))
     outcome = (
         F.when(call_failed(), "failed")
         .when(complete, F.when(numeric, "ok").otherwise("malformed"))
-        .when(is_json_object(F.coalesce(current, document)), "incomplete")
+        .when(is_json_object(F.coalesce(at(".current"), at(""))), "incomplete")
         .otherwise("malformed")
     )
     return (

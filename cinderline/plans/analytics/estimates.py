@@ -87,22 +87,23 @@ def approx_distinct_fire_sites(spark: SparkSession, data_dir: str, target: str |
 def sketch_frequent_sites(observations: DataFrame, share: float = 0.001) -> DataFrame:
     """Every site with at least `share` of all fires, and none with under half that share, in one pass.
 
-    A frequent-items sketch that tracks 16 / share sites miscounts by less than a quarter of the share, so cutting its
-    estimates at three quarters of the share keeps both promises.
+    A frequent-items sketch that tracks 16 / share sites miscounts by less than a quarter of the share, and so does the
+    sum of several. Cutting the estimates at three quarters of the share therefore keeps both promises.
     """
-    tracked, most_reported = round(16 / share), round(2 / share)
+    tracked = round(16 / share)
     site = F.concat_ws(",", *(part.cast("string") for part in _site_parts()))
-    fires = observations.where(is_mapped_fire()).select(site.alias("site"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
-    partial = fires.groupBy("group").agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(site, {tracked}) AS sketch"))
-    merged = partial.agg(F.sum("n").alias("total_fires"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    sketches = materialize(
+        observations.where(is_mapped_fire())
+        .select(site.alias("site"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(F.count("*").alias("fires"), F.expr(f"approx_top_k(site, {tracked}, {tracked}) AS sites"))
+    )
+    total = sketches.agg(F.sum("fires")).first()[0] or 0
     return (
-        merged.selectExpr("total_fires", f"inline(approx_top_k_estimate(sketch, {most_reported}))")
-        .where(F.col("count") >= F.col("total_fires") * (0.75 * share))
-        .select(
-            *(F.split("item", ",")[index].cast("double").alias(name) for index, name in enumerate(SITE)),
-            F.col("count").alias("estimated_fires"),
-            "total_fires",
-        )
+        sketches.select(F.inline("sites"))
+        .groupBy(*(F.split("item", ",")[index].cast("double").alias(name) for index, name in enumerate(SITE)))
+        .agg(F.sum("count").alias("estimated_fires"), F.lit(total).cast("long").alias("total_fires"))
+        .where(F.col("estimated_fires") >= 0.75 * share * total)
     )
 
 

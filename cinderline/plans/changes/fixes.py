@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinderline.functions.fire import counts_toward_totals, is_fire
 from cinderline.operators.aggregates import group_count, group_sum
 from cinderline.operators.cleaning import deduplicate, nan_to_null
-from cinderline.operators.joins import lookup
+from cinderline.operators.joins import lookup, sized_for_join
 from cinderline.schemas import FILE_COLUMNS
 from cinderline.session import concurrently
 from cinderline.sources.scratch import materialize
@@ -52,7 +52,8 @@ def merge_fixes(workspace: Workspace, fixes: DataFrame) -> None:
     winners = materialize(winning_fixes(fixes))
 
     untouched = stored.where(F.col("origin") == "original")
-    replaced = lookup(untouched, winners.select("src_pos"), ["src_pos"], "left_semi").selectExpr("src_pos", "true AS existed")
+    positions = sized_for_join(winners.select("src_pos"))
+    replaced = untouched.join(positions, "src_pos", "left_semi").selectExpr("src_pos", "true AS existed")
     ledger = winners.join(replaced, "src_pos", "left").fillna({"existed": False})
     if LEDGER in base.tables:
         entries = ledger.unionByName(base.tables[LEDGER].read(spark)).groupBy("src_pos")
@@ -62,7 +63,7 @@ def merge_fixes(workspace: Workspace, fixes: DataFrame) -> None:
 
     upserts = ledger_files.read(spark).where(F.col("fix_kind") == "upsert")
     upserts = upserts.withColumn("origin", F.when(F.col("existed"), "updated").otherwise("inserted"))
-    merged = lookup(untouched, winners.select("src_pos"), ["src_pos"], "left_anti").union(upserts.select(*stored.columns))
+    merged = untouched.join(positions, "src_pos", "left_anti").union(upserts.select(*stored.columns))
     merged_files, _ = concurrently(
         spark,
         lambda: warehouse.stage(OBSERVATIONS, merged),
@@ -98,9 +99,10 @@ def corrected_totals(totals: DataFrame, observations: DataFrame, fixes: DataFram
     """
     winners = materialize(winning_fixes(fixes))
     counting = nan_to_null(observations.where(counts_toward_totals()))
-    removed = lookup(counting, winners.select("src_pos"), ["src_pos"], "left_semi").selectExpr(*FILE_COLUMNS, "-1 AS change")
-    added = winners.where((F.col("fix_kind") == "upsert") & counts_toward_totals()).selectExpr(*FILE_COLUMNS, "1 AS change")
-    changes = materialize(group_sum(removed.union(added), FILE_COLUMNS, "change", "change").where("change <> 0"))
+    removed = counting.join(sized_for_join(winners.select("src_pos")), "src_pos", "left_semi")
+    added = winners.where((F.col("fix_kind") == "upsert") & counts_toward_totals())
+    signed = removed.selectExpr(*FILE_COLUMNS, "-1 AS change").union(added.selectExpr(*FILE_COLUMNS, "1 AS change"))
+    changes = materialize(group_sum(signed, FILE_COLUMNS, "change", "change").where("change <> 0"))
 
     copies = group_count(lookup(counting, changes, FILE_COLUMNS, "left_semi"), FILE_COLUMNS, name="copies")
     touched = changes.unionByName(copies, allowMissingColumns=True).groupBy(*FILE_COLUMNS).agg(

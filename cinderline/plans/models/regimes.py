@@ -7,7 +7,7 @@ raises the squared distance, the result is never worse than those slices. MLlib'
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cinderline.functions.fire import has_fire_label
@@ -29,53 +29,68 @@ class Regimes(NamedTuple):
     centres: DataFrame
 
 
-def _nearest(centres: Sequence[Mapping[str, float]], spreads: Mapping[str, float]) -> Column:
-    """The place in `centres` of the one nearest to the row, on standardised features; the first of several."""
-    options = []
-    for place, centre in enumerate(centres):
-        offsets = [f"(({name} - {centre[name]!r}D) * {1 / spread!r}D)" for name, spread in spreads.items()]
-        distance = " + ".join(f"{offset} * {offset}" for offset in offsets) or "0"
-        options.append(f"struct({distance} AS distance, {place} AS place)")
-    return F.expr(f"array_min(array({', '.join(options)})).place")
+def _nearest(clusters: Sequence[Row], scaling: Mapping[str, Row]) -> Column:
+    """The cluster whose mean is nearest to the row on standardised features; the first of several.
 
+    The row's own squared length is the same for all clusters and is left out, which makes each score linear.
+    """
+    scores = []
+    for cluster in clusters:
+        terms = ["0D"]
+        for name, (mean, spread) in scaling.items():
+            centre = (cluster[name] - mean) / spread
+            terms.append(f"{centre**2!r}D - ({name} - {mean!r}D) * {2 * centre / spread!r}D")
+        scores.append(" + ".join(terms))
+    listed, ids = f"array({', '.join(scores)})", ", ".join(str(cluster.id) for cluster in clusters)
+    return F.expr(f"element_at(array({ids}), int(array_position({listed}, array_min({listed}))))")
+
+
+def _describe(rows: DataFrame, assignment: Column, earlier: Column) -> list[Row]:
+    """Each cluster's `id`, `size` and means, and how many of its rows have `moved` since the `earlier` assignment."""
+    clusters = rows.withColumns({"id": assignment, "earlier": earlier}).groupBy("id")
+    means = [F.avg(name).alias(name) for name in (FIRE_FLAG, *WEATHER_CONDITIONS)]
+    return sorted(clusters.agg(F.expr("count_if(id <> earlier) AS moved"), F.expr("count(*) AS size"), *means).collect())
 
-def find_regimes(observations: DataFrame, count: int = 6, tolerance: float = 0.02) -> Regimes:
-    """Cluster the distinct labelled observations, until at most `tolerance` of them lie nearer another cluster's mean."""
-    distinct = deduplicate(observations.where(usable(WEATHER_CONDITIONS) & has_fire_label()))
-    rows = assign_ids(distinct.select("src_pos", FIRE_FLAG, *WEATHER_CONDITIONS), "rank", [HUMIDITY, "src_pos"], first=0)
-    total, *deviations = rows.selectExpr(
-        "count(*)", *(f"if(min({name}) < max({name}), stddev_pop({name}), 0)" for name in WEATHER_CONDITIONS)
-    ).first()
-    spreads = {name: deviation for name, deviation in zip(WEATHER_CONDITIONS, deviations) if deviation}
-    means = [F.avg(name).alias(name) for name in (*WEATHER_CONDITIONS, FIRE_FLAG)]
 
-    def describe(cluster: Column, before: Column) -> list:
-        grouped = rows.withColumns({"cluster": cluster, "before": before}).groupBy("cluster")
-        return sorted(grouped.agg(F.count("*").alias("size"), F.expr("count_if(cluster <> before) AS moved"), *means).collect())
+def _cluster(rows: DataFrame, count: int, tolerance: float) -> tuple[Column, list[Row]]:
+    """The expression that gives a row's cluster, and the clusters. `rows` have a `rank` by humidity, from 0."""
+    moments = (f"if(min({name}) < max({name}), (avg({name}), stddev_pop({name})), NULL)" for name in WEATHER_CONDITIONS)
+    total, *found = rows.selectExpr("count(*)", *moments).first()
+    scaling = {name: pair for name, pair in zip(WEATHER_CONDITIONS, found) if pair and pair[1]}
 
     size, longer = divmod(total, count)
     assignment = F.expr(f"greatest(rank div {size + 1}, (rank - {longer}) div {max(size, 1)})")
-    clusters = describe(assignment, assignment)
+    clusters = _describe(rows, assignment, assignment)
     for iteration in range(_MOST_ITERATIONS if total else 0):
-        proposal = _nearest(clusters, spreads)
-        proposed = describe(proposal, assignment)
+        proposal = _nearest(clusters, scaling)
+        proposed = _describe(rows, proposal, assignment)
         # The slices themselves are never kept, since they may part rows with equal features.
         if iteration and sum(cluster.moved for cluster in proposed) <= tolerance * total:
             break
         assignment, clusters = proposal, proposed
+    return assignment, clusters
+
+
+def find_regimes(observations: DataFrame, count: int = 6, tolerance: float = 0.03) -> Regimes:
+    """Cluster the distinct labelled observations until at most `tolerance` of them lie nearer another's mean."""
+    distinct = deduplicate(observations.where(usable(WEATHER_CONDITIONS) & has_fire_label()))
+    rows = assign_ids(distinct.select("src_pos", FIRE_FLAG, *WEATHER_CONDITIONS), "rank", [HUMIDITY, "src_pos"], 0)
+    assignment, clusters = _cluster(rows, count, tolerance)
 
-    clusters.sort(key=lambda cluster: cluster[HUMIDITY])
+    driest_first = enumerate(sorted(clusters, key=lambda cluster: cluster[HUMIDITY]), start=1)
+    centre = ", ".join(f"{name} double" for name in WEATHER_CONDITIONS)
     regimes = small_table(
         rows.sparkSession,
-        [(c.cluster, number, c.size, c[FIRE_FLAG], *(c[name] for name in WEATHER_CONDITIONS)) for number, c in enumerate(clusters, 1)],
-        "cluster long, regime int, regime_rows long, regime_fire_rate double, " + ", ".join(f"{name} double" for name in WEATHER_CONDITIONS),
+        [(cluster_id, regime, *figures) for regime, (cluster_id, _, *figures) in driest_first],
+        f"id bigint, regime int, regime_rows bigint, regime_fire_rate double, {centre}",
     )
-    members = rows.select("src_pos", F.col(FIRE_FLAG).cast("int"), assignment.alias("cluster"))
-    return Regimes(members.join(F.broadcast(regimes), "cluster").drop("cluster", *WEATHER_CONDITIONS), regimes.drop("cluster"))
+    members = rows.select("src_pos", F.col(FIRE_FLAG).cast("int"), assignment.alias("id"))
+    members = members.join(F.broadcast(regimes), "id", "left").drop("id", *WEATHER_CONDITIONS)
+    return Regimes(members, regimes.drop("id"))
 
 
 def weather_regimes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Sort the observations into six kinds of weather, from driest to dampest, and save each kind's centre."""
     regimes = find_regimes(read_table(spark, data_dir, "observations"))
-    Workspace(spark, "train", target).save("weather_regimes", regimes.centres.coalesce(1))
+    Workspace(spark, "train", target).save("weather_regimes", regimes.centres)
     return regimes.members

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinderline.functions.numbers import INFINITY
 from cinderline.operators.cleaning import nan_to_null
 from cinderline.operators.conform import misfit_reason, misfits
-from cinderline.operators.joins import lookup
+from cinderline.operators.joins import lookup, sized_for_join
 from cinderline.operators.quantiles import exact_medians
 from cinderline.plans.refresh.curate import Curation, curate
 from cinderline.plans.refresh.extract import read_current_weather
@@ -79,7 +79,7 @@ def explain_rejections(observations: DataFrame, curation: Curation) -> DataFrame
     refused = refused.union(misfits(curation.rows, FACT_TABLE).select("src_pos", "reason"))
 
     rows = nan_to_null(observations.select(F.struct("*").alias("raw"), "src_pos", *FILE_COLUMNS))
-    rows = lookup(lookup(rows, repeated, FILE_COLUMNS, "left"), materialize(refused), ["src_pos"], "left")
+    rows = lookup(rows, repeated, FILE_COLUMNS, "left").join(sized_for_join(materialize(refused)), "src_pos", "left")
     is_copy = F.col("first_pos") < F.col("src_pos")
     return rows.select(
         "raw.*",

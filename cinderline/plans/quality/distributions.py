@@ -43,7 +43,8 @@ def measure_drift(observations: DataFrame, measures: Sequence[str] = DRIFT_MEASU
     )
     gap_at = F.expr("abs(n_through / n_total - all_through / all_total)")
     gap_below = F.expr("abs((n_through - n) / n_total - (all_through - `all`) / all_total)")
-    gaps = lookup(own, overall, ["measure", "value"]).select(*frequencies.columns, F.greatest(gap_at, gap_below).alias("gap"))
+    paired = lookup(own, overall, ["measure", "value"], costly=True)
+    gaps = paired.select(*frequencies.columns, F.greatest(gap_at, gap_below).alias("gap"))
     known = F.isnotnull("value")
     return (
         gaps.unionByName(frequencies.where(~known), allowMissingColumns=True)

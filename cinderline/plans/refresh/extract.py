@@ -7,13 +7,13 @@ from pyspark.sql.types import DoubleType, StructType
 from cinderline.functions.json_values import json_number, json_string
 from cinderline.operators.cleaning import nan_to_null
 from cinderline.operators.columns import compute_once
-from cinderline.operators.weather import apply_fallback, parse_document, parse_weather
+from cinderline.operators.weather import DOCUMENT, apply_fallback, parse_document, parse_weather
 from cinderline.schemas import FALLBACK_SOURCE, FILE_COLUMNS, RAW_SCHEMA, WEATHER_MEASURES, WEATHER_SCHEMA
 from cinderline.session import concurrently
 from cinderline.sources.deliveries import parse_lines, readable_rows, rejected_files, rejected_lines
 from cinderline.sources.scratch import materialize
 from cinderline.sources.stages import read_csv
-from cinderline.sources.tables import read_table
+from cinderline.sources.tables import read_for_parsing, read_table
 from cinderline.sources.weather_service import PLACEHOLDER_SERVICE, fetch_weather
 from cinderline.sources.workspace import Workspace
 
@@ -114,12 +114,14 @@ def parse_weather_files(files: DataFrame) -> DataFrame:
     A value of the wrong JSON type is null. A file that is no complete array of objects gives a single row instead,
     with a null `clima_id` and its text in `content`.
     """
-    objects = F.col("document").try_cast("array<map<string,variant>>")
-    arrays = parse_document(files, F.col("content"), "document").transform(compute_once, objects=objects)
+    objects = F.try_variant_get("document", DOCUMENT, "array<map<string,variant>>")
     readable = F.coalesce(F.forall("objects", lambda item: item.isNotNull()), F.lit(False))
-    records = arrays.select(
-        "file_id", "written_at", F.when(~readable, F.col("content")).alias("content"), F.when(readable, F.col("objects")).alias("objects")
-    ).select("file_id", "written_at", "content", F.posexplode_outer("objects").alias("place", "record"))
+    records = (
+        parse_document(files, F.col("content"), "document")
+        .transform(compute_once, objects=objects)
+        .withColumns({"content": F.when(~readable, F.col("content")), "objects": F.when(readable, F.col("objects"))})
+        .select("file_id", "written_at", "content", F.posexplode_outer("objects").alias("place", "record"))
+    )
     values = [
         (json_number if field.dataType == DoubleType() else json_string)(F.col("record")[field.name]).alias(field.name)
         for field in StructType.fromDDL(WEATHER_SCHEMA)
@@ -132,7 +134,7 @@ def parse_weather_files(files: DataFrame) -> DataFrame:
 def curate_weather_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The records of the staged weather files, typed and keyed; unreadable files go to the quarantine."""
     workspace = Workspace(spark, "weather-files", target)
-    parsed = materialize(parse_weather_files(read_table(spark, data_dir, "weather_files")))
+    parsed = materialize(parse_weather_files(read_for_parsing(spark, data_dir, "weather_files")))
     records = parsed.where(F.isnotnull("clima_id")).drop("content")
     unreadable = parsed.where(F.isnull("clima_id")).select(
         "file_id", "written_at", "content", F.lit("not_an_array_of_objects").alias("reason")

@@ -30,10 +30,10 @@ def attach_nearest_weather(observations: DataFrame, weather: DataFrame, radius_m
     live = weather.where(on_globe() & (F.col("fonte") != FALLBACK_SOURCE))
     places = materialize(live.groupBy(*SITE).agg(F.min(current).alias("first")).select(*SITE, "first.*"))
 
-    mapped = observations.where(on_globe())
+    mapped = materialize(deduplicate(observations.where(on_globe())).select("src_pos", *SITE))
     nearest = nearest_within(materialize(mapped.select(*SITE).distinct()), places, "location_id", radius_m)
-    sites = materialize(lookup(nearest, places.drop(*SITE), ["location_id"]))
-    return lookup(deduplicate(mapped).select("src_pos", *SITE), sites, SITE, "left").drop(*SITE)
+    sites = materialize(lookup(nearest, places.drop(*SITE), ["location_id"], costly=True))
+    return lookup(mapped, sites, SITE, "left").drop(*SITE)
 
 
 def nearest_location_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def standard_covers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The optional measures, with their gaps filled by the medians of the raw table."""
-    return impute_median(values_without_nan(spark, data_dir)).select("src_pos", *FILLABLE_COLUMNS)
+    return impute_median(file_values(spark, data_dir)).select("src_pos", *FILLABLE_COLUMNS)
 
 
 def raw_risk_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,7 +130,7 @@ def noon_weather(locations: DataFrame, lookups: DataFrame) -> DataFrame:
     solar_time = F.unix_micros("requested_at") + F.floor(F.col("lon") / 15 * HOUR)
     from_noon = F.struct(F.abs(F.pmod(solar_time, F.lit(DAY)) - 12 * HOUR), "response_id")
     return (
-        lookup(lookups, places, ["location_id"])
+        lookup(lookups, places, ["location_id"], costly=True)
         .groupBy("location_id", "lat", utc_day(F.timestamp_micros(solar_time)).alias("day"))
         .agg(
             F.min_by(F.struct("temperatura_c", "umidade_relativa", "velocidade_vento_kmh"), from_noon).alias("noon"),

@@ -13,7 +13,7 @@ from cinderline.schemas import WEATHER_MEASURES
 from cinderline.sources.folders import Folder, target_folder
 from cinderline.sources.scratch import materialize
 from cinderline.sources.stages import read_json, write_json
-from cinderline.sources.tables import read_table
+from cinderline.sources.tables import read_for_parsing, read_table
 from cinderline.sources.weather_service import PLACEHOLDER_SERVICE, request_url
 from cinderline.sources.workspace import Workspace
 
@@ -36,12 +36,12 @@ def parse_log(responses: DataFrame) -> DataFrame:
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed log of a data folder."""
-    return parse_log(read_table(spark, data_dir, "weather_responses"))
+    return parse_log(read_for_parsing(spark, data_dir, "weather_responses"))
 
 
 def parse_weather_responses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The whole log as flat readings with their outcome; malformed answers are quarantined with their bodies."""
-    parsed = parse_weather(read_table(spark, data_dir, "weather_responses"))
+    parsed = parse_weather(read_for_parsing(spark, data_dir, "weather_responses"))
     malformed = F.col("outcome") == "malformed"
     log = materialize(parsed.select(*LOOKUP_COLUMNS, F.when(malformed, F.col("body")).alias("body")).distinct())
     unreadable = log.where(malformed).drop(*WEATHER_MEASURES).withColumnRenamed("outcome", "reason")

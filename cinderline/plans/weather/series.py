@@ -15,7 +15,7 @@ from cinderline.plans.weather.lookups import read_log
 from cinderline.schemas import LONG_DROUGHT_DAYS, WEATHER_MEASURES
 from cinderline.session import concurrently
 from cinderline.sources.scratch import materialize
-from cinderline.sources.tables import read_table
+from cinderline.sources.tables import read_for_parsing, read_table
 from cinderline.sources.warehouse import Warehouse
 
 
@@ -68,7 +68,7 @@ def count_dry_days(log: DataFrame) -> DataFrame:
 
 def days_without_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive from the weather lookups the drought measure that observations carry. Repeats cannot change it."""
-    return count_dry_days(parse_weather(read_table(spark, data_dir, "weather_responses")))
+    return count_dry_days(parse_weather(read_for_parsing(spark, data_dir, "weather_responses")))
 
 
 def summarise_trailing(log: DataFrame, hours: int = 72) -> DataFrame:
@@ -128,7 +128,7 @@ def version_weather(log: DataFrame) -> DataFrame:
 
 def weather_history_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep, as a history table, what each refresh of the weather table overwrites."""
-    versions = version_weather(parse_weather(read_table(spark, data_dir, "weather_responses")))
+    versions = version_weather(parse_weather(read_for_parsing(spark, data_dir, "weather_responses")))
     return Warehouse(spark, target).replace_table("weather_history", versions)
 
 
@@ -137,7 +137,7 @@ def attach_known_weather(observations: DataFrame, locations: DataFrame, log: Dat
     # A fire arrived when its first copy did; a hash aggregate can pick that, as both columns are numbers.
     fires = deduplicate(observations.where(is_mapped_fire()), received_at=F.min_by("received_at", "src_pos"))
     places = locations.dropna(subset=["lat", "lon"]).select("location_id", *grid_cell(1, "lat", "lon")).dropna()
-    readings = lookup(log.where(is_reading()), places, ["location_id"])
+    readings = lookup(log.where(is_reading()), places, ["location_id"], costly=True)
     fires, readings = concurrently(
         observations.sparkSession,
         lambda: materialize(fires.select("src_pos", "received_at", *grid_cell(1))),

@@ -52,3 +52,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             f"{name} differs in {len(wrong)} rows, first in\n"
             f"{actual.take(wrong[:1]).to_pylist()}\ninstead of\n{expected.take(wrong[:1]).to_pylist()}"
         )
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as `explain("formatted")` prints it."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
