@@ -48,4 +48,5 @@ def share_of_total(df: DataFrame, keys: Sequence[str], **aggregates: Column) ->
     """
     total = df.agg(F.count("*")).scalar()
     groups = group_by_expressions(df, keys, {"row_count": F.count("*"), **aggregates})
-    return groups.withColumn("total", total).withColumn("share_pct", percent(F.col("row_count"), F.col("total"))).drop("total")
+    share = percent(F.col("row_count"), F.col("_total"))
+    return groups.withColumn("_total", total).withColumn("share_pct", share).drop("_total")

@@ -48,7 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = levels.pop()
     for level in reversed(levels):
         merged = materialize(components.selectExpr("node AS component", "component AS merged"))
-        components = lookup(level, merged, ["component"], "left").selectExpr("node", "coalesce(merged, component) AS component")
+        relabelled = lookup(level, merged, ["component"], "left")
+        components = relabelled.select("node", F.coalesce("merged", "component").alias("component"))
     return components
 
 

@@ -34,7 +34,7 @@ _CUBES_PER_BLOCK = 128
 
 
 def _sparse_neighbours(points: DataFrame, groups: Sequence[str], radius_m: int) -> DataFrame:
-    """Each `point_id` of a sparse cube with each `neighbour`. Few such points can lie near any one, so this is linear."""
+    """Each `point_id` of a sparse cube with each `neighbour`. Only a few such points can lie near any one point."""
     side = cube_side(radius_m)
     sparse = points.where("sparse").selectExpr(*groups, "point_id", *(f"point_{a} AS query_{a}" for a in AXES))
     others = in_cube(points.selectExpr(*groups, "point_id AS neighbour", *_POSITION), "point", side)

@@ -75,4 +75,5 @@ def flood(cells: DataFrame, limit: int, merge: Callable, open_ground: bool, tile
     for name in CELL:
         first, last = (floor_quotient(F.col(name) + margin, tile_side) for margin in (-limit, limit))
         tiled = tiled.withColumn(f"tile_{name}", F.explode(F.sequence(first, last)))
-    return tiled.groupBy("tile_cell_y", "tile_cell_x").applyInArrow(flood_tile, "cell_y int, cell_x int, step int, value double")
+    tiles = tiled.groupBy("tile_cell_y", "tile_cell_x")
+    return tiles.applyInArrow(flood_tile, "cell_y int, cell_x int, step int, value double")

@@ -60,7 +60,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     salts = F.coalesce("_salts", F.lit(1))
     # The salt follows from the row's content, so a task that is run again sends every row to the same place.
     spread = _join(rows, hot, keys, "left", "broadcast").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = _join(table, hot, keys, "left", "broadcast").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copied = _join(table, hot, keys, "left", "broadcast").withColumn("_salt", every_salt)
     return _join(spread.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how, "merge").drop("_salt")
 
 

@@ -26,7 +26,7 @@ def sort_rows(df: DataFrame, by: Sequence[str], ties: Sequence[str] = ()) -> Dat
 
 
 def number_few(df: DataFrame, order: Order) -> DataFrame:
-    """Put `row_no` first in a table whose size has a small, fixed bound. For any other, use `assign_ids`."""
+    """Put `row_no` first in a table whose size has a small, fixed bound. For any other, use `number_many`."""
     return df.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("row_no"), "*")
 
 
@@ -68,6 +68,11 @@ def assign_ids(df: DataFrame, name: str, order: Order, first: int = 1) -> DataFr
     return placed.select((range_start + F.col("_place") % (1 << ROW_BITS)).alias(name), *df.columns)
 
 
+def number_many(df: DataFrame, order: Order) -> DataFrame:
+    """Put `row_no` first in a table of any size, and return it in that order."""
+    return assign_ids(df, "row_no", order).orderBy("row_no")
+
+
 def running_totals(df: DataFrame, keys: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:
     """Add, for each amount, `<amount>_through` (its sum in the group up to and with this row) and `<amount>_total`.
 

@@ -97,9 +97,12 @@ def trailing_window(
 
     def span(name: str, fold: Fold) -> Column:
         reduce, combine = _FOLDS[fold]
-        return combine(reduce(F.when(~leaving, F.col(name))).over(head), reduce(F.when(leaving, F.col(name))).over(tail))
+        recent = reduce(F.when(~leaving, F.col(name))).over(head)
+        oldest = reduce(F.when(leaving, F.col(name))).over(tail)
+        return combine(recent, oldest)
 
-    spans = passages.select("*", _slot()).withColumns({name: span(name, fold) for name, (fold, _) in aggregates.items()})
+    results = {name: span(name, fold) for name, (fold, _) in aggregates.items()}
+    spans = passages.select("*", _slot()).withColumns(results)
     answers = spans.where(F.col("_role") == "enters").select(*keys, "_at", *aggregates)
     return lookup(rows, materialize(answers), [*keys, "_at"]).drop("_at")
 
@@ -112,9 +115,9 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], time: str, state: Sequen
     slot_key = [*keys, "_slot"]
     in_slot = Window.partitionBy(*slot_key).orderBy(time)
     marked = materialize(
-        rows.select(*keys, time, period_number(time, HOUR).alias("_slot"), F.struct(*state).alias("state")).withColumns(
-            {"place": F.row_number().over(in_slot).cast("long"), "changed": F.col("state") != F.lag("state").over(in_slot)}
-        )
+        rows.select(*keys, time, period_number(time, HOUR).alias("_slot"), F.struct(*state).alias("state"))
+        .withColumn("place", F.row_number().over(in_slot).cast("long"))
+        .withColumn("changed", F.col("state") != F.lag("state").over(in_slot))
     )
     slots = marked.groupBy(*slot_key).agg(
         F.count("*").alias("size"),

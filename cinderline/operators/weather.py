@@ -75,5 +75,5 @@ def apply_fallback(parsed: DataFrame, strict: bool = False) -> DataFrame:
     """
     source = F.when(is_reading(), LIVE_SOURCE)
     if strict:
-        source = source.when(F.col("outcome") == "malformed", F.raise_error("the weather service's answer is malformed"))
+        source = source.when(F.col("outcome") == "malformed", F.raise_error("a weather answer is malformed"))
     return parsed.withColumn("fonte", source.otherwise(FALLBACK_SOURCE))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinderline.functions.clock import utc_day
@@ -13,7 +13,7 @@ from cinderline.operators.cleaning import normalize_text
 from cinderline.operators.columns import by_measure
 from cinderline.schemas import COVER, FIRE_FLAG, WEATHER_MEASURES
 from cinderline.sources.scratch import materialize
-from cinderline.sources.tables import read_table
+from cinderline.sources.tables import read_table, small_table
 from cinderline.sources.warehouse import Warehouse
 
 SKETCHED_MEASURES = (*WEATHER_MEASURES, "ndvi", "indice_fwi")
@@ -28,7 +28,7 @@ _MERGE_GROUPS = 512
 _Z_95 = 1.96
 
 
-def _site_parts() -> list:
+def _site_parts() -> list[Column]:
     """A site's coordinates; adding zero turns -0.0 into 0.0."""
     return [F.col(name) + 0.0 for name in SITE]
 
@@ -38,17 +38,18 @@ def sketch_quantiles(
 ) -> DataFrame:
     """Estimated percentiles of each measure's finite values per land cover, well within 0.1% of the true rank."""
     shares = [percent / 100 for percent in percents]
-    values = {name: finite_or_null(name) for name in measures}
-    sketches = normalize_text(observations).groupBy(COVER).agg(
-        *(
-            F.struct(F.count(value).alias("n"), F.percentile_approx(value, shares, _QUANTILE_ACCURACY).alias("at")).alias(name)
-            for name, value in values.items()
-        )
-    )
+
+    def summary(name: str) -> Column:
+        value = finite_or_null(name)
+        estimates = F.percentile_approx(value, shares, _QUANTILE_ACCURACY)
+        return F.struct(F.count(value).alias("value_count"), estimates.alias("estimates")).alias(name)
+
+    summaries = normalize_text(observations).groupBy(COVER).agg(*map(summary, measures))
+    percent = F.get(F.lit(list(percents)), F.col("place"))
     return (
-        by_measure(sketches, [COVER], measures)
-        .select("*", F.posexplode("value.at").alias("place", "estimate"))
-        .select(COVER, "measure", F.lit(list(percents))[F.col("place")].alias("pct"), F.col("value.n").alias("value_count"), "estimate")
+        by_measure(summaries, [COVER], measures)
+        .select("*", F.posexplode("value.estimates").alias("place", "estimate"))
+        .select(COVER, "measure", percent.alias("pct"), "value.value_count", "estimate")
     )
 
 
@@ -59,10 +60,11 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sketch_daily_sites(observations: DataFrame) -> DataFrame:
     """One row per UTC day of arrival: its `fires`, and a HyperLogLog `sketch` of the sites that reported them."""
+    sketch = F.hll_sketch_agg(F.xxhash64(*_site_parts()), _SITE_SKETCH_BITS)
     return (
         observations.where(is_mapped_fire())
         .groupBy(utc_day("received_at").alias("day"))
-        .agg(F.count("*").alias("fires"), F.hll_sketch_agg(F.xxhash64(*_site_parts()), _SITE_SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("fires"), sketch.alias("sketch"))
     )
 
 
@@ -118,23 +120,28 @@ def sample_months(observations: DataFrame, size: int = 1000, seed: int = 0) -> D
     Each row draws a lot from its `src_pos` and the seed, and the lowest lots win, however the input is split. Only
     rows whose lot is low enough to have a chance leave the scan; should a month fall short, the bar is raised.
     """
+    labelled = observations.where(has_calendar_month() & has_fire_label())
+    rows = labelled.select("src_pos", F.col("mes").try_cast("int"), FIRE_FLAG)
+    months = rows.groupBy("mes").count().collect()
+    rows = rows.join(F.broadcast(small_table(rows.sparkSession, months, "mes int, row_count bigint")), "mes")
+
     lot = F.xxhash64(F.lit(seed), "src_pos") / 2.0**64 + 0.5
-    rows = observations.where(has_calendar_month() & has_fire_label()).withColumns({"mes": F.col("mes").try_cast("int"), "lot": lot})
-    rows = rows.join(F.broadcast(rows.groupBy("mes").agg(F.count("*").alias("row_count"))), "mes")
-    wanted = sum(min(count, size) for _, count in rows.select("mes", "row_count").distinct().collect())
-    by_lot = Window.partitionBy("mes").orderBy("lot", "src_pos")
+    place = F.row_number().over(Window.partitionBy("mes").orderBy(lot, "src_pos"))
     expected = 2 * size + 100
     while True:
-        hopeful = rows.where(F.col("lot") * F.col("row_count") <= expected)
-        sample = materialize(hopeful.withColumn("place", F.row_number().over(by_lot)).where(F.col("place") <= size))
-        if sample.count() == wanted:
-            return sample.drop("lot", "place")
+        hopeful = rows.where(lot * F.col("row_count") <= expected)
+        sample = materialize(hopeful.withColumn("place", place).where(F.col("place") <= size).drop("place"))
+        if sample.count() == sum(min(count, size) for _, count in months):
+            return sample
         expected *= 4
 
 
 def sampled_fire_rates(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 0) -> DataFrame:
     """Preview each month's fire rate from a sample, with its 95% margin of error."""
-    rates = sample_months(read_table(spark, data_dir, "observations").select("src_pos", "mes", FIRE_FLAG), size, seed).groupBy("mes", "row_count").agg(
-        F.count("*").alias("sampled"), F.avg(FIRE_FLAG).alias("fire_rate")
+    standard_error = F.expr("sqrt(fire_rate * (1 - fire_rate) / sampled * (1 - sampled / row_count))")
+    return (
+        sample_months(read_table(spark, data_dir, "observations"), size, seed)
+        .groupBy("mes", "row_count")
+        .agg(F.count("*").alias("sampled"), F.avg(FIRE_FLAG).alias("fire_rate"))
+        .withColumn("margin", standard_error * _Z_95)
     )
-    return rates.withColumn("margin", F.expr("sqrt(fire_rate * (1 - fire_rate) / sampled * (1 - sampled / row_count))") * _Z_95)

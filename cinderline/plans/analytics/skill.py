@@ -27,7 +27,9 @@ UNUSUAL_ABOVE_PERCENT = 95
 
 def _label_totals(labelled: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group and distinct value, its `fires` and `non_fires` with their running totals from the lowest value up."""
-    counts = labelled.groupBy(*keys, value).agg(F.count_if(is_fire()).alias("fires"), F.count_if(~is_fire()).alias("non_fires"))
+    counts = labelled.groupBy(*keys, value).agg(
+        F.count_if(is_fire()).alias("fires"), F.count_if(~is_fire()).alias("non_fires")
+    )
     return running_totals(counts, keys, [value], ["fires", "non_fires"])
 
 
@@ -35,9 +37,12 @@ def reclassify_by_quartiles(facts: DataFrame) -> DataFrame:
     """Facts and fires for each pair of stored class and the class that the index's own quartiles would give."""
     counts = facts.where(F.isnotnull(FWI)).groupBy("risco_classe", F.col(FWI).cast("double").alias("index"))
     counts = materialize(counts.agg(F.count("*").alias("facts"), F.sum(FIRE_FLAG).alias("fires")))
-    cuts = [F.lit(cut).cast("double") for cut in group_quantiles(counts, [], "index", QUARTILES, weight="facts").first()]
-    return counts.groupBy("risco_classe", risk_class(F.col("index"), cuts).alias("new_class")).agg(
-        F.sum("facts").alias("facts"), F.sum("fires").alias("fires"), *(cut.alias(name) for name, cut in zip(QUARTILES, cuts))
+    quartiles = group_quantiles(counts, [], "index", QUARTILES, weight="facts").first()
+    cuts = [F.lit(cut).cast("double") for cut in quartiles]
+    return (
+        counts.groupBy("risco_classe", risk_class(F.col("index"), cuts).alias("new_class"))
+        .agg(F.sum("facts").alias("facts"), F.sum("fires").alias("fires"))
+        .withColumns(dict(zip(QUARTILES, cuts)))
     )
 
 
@@ -99,19 +104,21 @@ def correlate_ranks(observations: DataFrame, measures: Sequence[str] = CORRELATE
     values = by_measure(materialize(deduplicate(observations).select("src_pos", *measures)), ["src_pos"], measures)
 
     # Equal values share their mean rank. Centred on zero, ranks need no means to be taken off their products.
-    ranks = value_ranks(values, ["measure"], "value").selectExpr("measure", "value", "n_through - (n + n_total) / 2 AS rank")
+    centred_rank = F.expr("n_through - (n + n_total) / 2").alias("rank")
+    ranks = value_ranks(values, ["measure"], "value").select("measure", "value", centred_rank)
     ranked = (
         lookup(values, materialize(ranks), ["measure", "value"])
         .groupBy("src_pos")
         .agg(*(F.expr(f"max(rank) FILTER (WHERE measure = '{name}') AS {name}") for name in measures))
     )
-    products = ranked.selectExpr(
-        "count(*) AS row_count", *(f"sum({a} * {b}) AS `{a}*{b}`" for a, b in combinations_with_replacement(measures, 2))
-    )
+    products = (f"sum({a} * {b}) AS `{a}*{b}`" for a, b in combinations_with_replacement(measures, 2))
     pairs = [
-        f"'{a}', '{b}', row_count, try_divide(`{a}*{b}`, sqrt(`{a}*{a}` * `{b}*{b}`))" for a, b in combinations(measures, 2)
+        f"('{a}', '{b}', row_count, try_divide(`{a}*{b}`, sqrt(`{a}*{a}` * `{b}*{b}`)))"
+        for a, b in combinations(measures, 2)
     ]
-    return products.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (measure_a, measure_b, row_count, correlation)")
+    return ranked.selectExpr("count(*) AS row_count", *products).selectExpr(
+        f"inline(array({', '.join(pairs)})) AS (measure_a, measure_b, row_count, correlation)"
+    )
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

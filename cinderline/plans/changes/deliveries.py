@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cinderline.operators.arrivals import arrived_lately
 from cinderline.operators.cleaning import deduplicate
+from cinderline.operators.joins import sized_for_join
 from cinderline.plans.refresh.curate import curate
 from cinderline.schemas import FILE_COLUMNS
 from cinderline.sources.tables import read_table, small_table
@@ -28,7 +29,8 @@ def append_load(warehouse: Warehouse, observations: DataFrame) -> None:
         medians = dict(base.tables[MEDIANS].read(spark).collect())
         # Both sides are distinct, so no key of this join is hot.
         distinct, seen = deduplicate(observations), base.tables[SEEN].read(spark)
-        observations = distinct.join(seen, [distinct[name].eqNullSafe(seen[name]) for name in FILE_COLUMNS], "left_anti")
+        equal = [distinct[name].eqNullSafe(seen[name]) for name in FILE_COLUMNS]
+        observations = distinct.join(sized_for_join(seen), equal, "left_anti")
 
     curation = curate(observations, last_id + 1, medians)
     added = curation.kept.count()
@@ -55,6 +57,5 @@ def append_new_deliveries(spark: SparkSession, data_dir: str, target: str | None
     recent = arrived_lately(observations)
     for load in (~recent, recent, recent):
         append_load(warehouse, observations.where(load))
-    return warehouse.read(CURATED).select(
-        "foco_id", "src_pos", "load_no", "mes", "velocidade_vento_kmh", "ndvi", "indice_fwi", "tipo_cobertura", "risco_classe"
-    )
+    shown = ["mes", "velocidade_vento_kmh", "ndvi", "indice_fwi", "tipo_cobertura", "risco_classe"]
+    return warehouse.read(CURATED).select("foco_id", "src_pos", "load_no", *shown)

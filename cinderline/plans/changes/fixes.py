@@ -36,7 +36,9 @@ def winning_fixes(fixes: DataFrame) -> DataFrame:
 
 def store_observations(warehouse: Warehouse, observations: DataFrame) -> None:
     """Make the observations the table that fixes are merged into, and forget any fixes applied to an earlier one."""
-    originals = nan_to_null(observations).selectExpr("src_pos", "'original' AS origin", "bigint(NULL) AS fix_id", *FILE_COLUMNS)
+    originals = nan_to_null(observations).selectExpr(
+        "src_pos", "'original' AS origin", "bigint(NULL) AS fix_id", *FILE_COLUMNS
+    )
     warehouse.publish({OBSERVATIONS: warehouse.stage(OBSERVATIONS, originals), LEDGER: None})
 
 
@@ -56,9 +58,12 @@ def merge_fixes(workspace: Workspace, fixes: DataFrame) -> None:
     replaced = untouched.join(positions, "src_pos", "left_semi").selectExpr("src_pos", "true AS existed")
     ledger = winners.join(replaced, "src_pos", "left").fillna({"existed": False})
     if LEDGER in base.tables:
-        entries = ledger.unionByName(base.tables[LEDGER].read(spark)).groupBy("src_pos")
-        ledger = entries.agg(F.max_by(F.struct(*winners.columns), _version()).alias("fix"), F.bool_or("existed").alias("existed"))
-        ledger = ledger.select("fix.*", "existed")
+        ledger = (
+            ledger.unionByName(base.tables[LEDGER].read(spark))
+            .groupBy("src_pos")
+            .agg(F.max_by(F.struct(*winners.columns), _version()).alias("fix"), F.bool_or("existed").alias("existed"))
+            .select("fix.*", "existed")
+        )
     ledger_files = warehouse.stage(LEDGER, ledger)
 
     upserts = ledger_files.read(spark).where(F.col("fix_kind") == "upsert")

@@ -41,9 +41,8 @@ def _preparation(limits: Mapping[str, list[float] | None]) -> SQLTransformer:
 
 def fit_risk_classifier(training: DataFrame) -> PipelineModel:
     """A pipeline from raw file columns to a probability of fire. All that it knows comes from `training`."""
-    rows, *limits = training.agg(
-        F.count("*"), *(F.percentile_approx(F.when(usable([name]), F.col(name)), _CLIP_SHARES, 2000) for name in CONDITIONS)
-    ).first()
+    quantiles = [F.percentile_approx(F.when(usable([name]), F.col(name)), _CLIP_SHARES, 2000) for name in CONDITIONS]
+    rows, *limits = training.agg(F.count("*"), *quantiles).first()
     numbers = [f"{name}_{part}" for name in CONDITIONS for part in ("value", "gap")]
     stages = [
         _preparation(dict(zip(CONDITIONS, limits))),

@@ -25,8 +25,9 @@ def estimate_index(observations: DataFrame) -> DataFrame:
     if training.isEmpty():
         return gaps.selectExpr("src_pos", "double(NULL) AS estimated_fwi", "double(NULL) AS training_rmse")
     # The normal equations take one pass; the other settings apply only if they turn out singular.
-    fit = LinearRegression(labelCol=FWI, predictionCol="estimated_fwi", solver="normal", tol=1e-15, maxIter=10_000).fit(training)
-    return fit.transform(gaps).select("src_pos", "estimated_fwi", F.lit(fit.summary.rootMeanSquaredError).alias("training_rmse"))
+    fit = LinearRegression(labelCol=FWI, solver="normal", tol=1e-15, maxIter=10_000).fit(training)
+    estimates = fit.transform(gaps).selectExpr("src_pos", "prediction AS estimated_fwi")
+    return estimates.withColumn("training_rmse", F.lit(fit.summary.rootMeanSquaredError))
 
 
 def estimate_missing_fwi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def calibrate_index(facts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("facts"), F.sum(FIRE_FLAG).alias("fires"))
         .withColumn(FWI, F.col(FWI).cast("double"))
     )
-    return points.groupBy(COVER).applyInArrow(_fit_curve, f"{COVER} string, {FWI} double, facts long, fires long, probability double")
+    curves = f"{COVER} string, {FWI} double, facts bigint, fires bigint, probability double"
+    return points.groupBy(COVER).applyInArrow(_fit_curve, curves)
 
 
 def fwi_calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,9 +84,10 @@ def fire_probability_model(spark: SparkSession, data_dir: str, target: str | Non
 
 
 def score_weather(observations: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each weather row's probability of fire, learned from the same four measures; null if one is missing or a fault."""
+    """Each weather row's probability of fire, learned from the same four measures; null unless all are usable."""
     known = usable(WEATHER_MEASURES)
-    training = materialize(deduplicate(observations.where(known & has_fire_label())).select(*WEATHER_MEASURES, FIRE_FLAG))
+    distinct = deduplicate(observations.where(known & has_fire_label()))
+    training = materialize(distinct.select(*WEATHER_MEASURES, FIRE_FLAG))
     scored = with_probability(weather, fit_fire_model(training, WEATHER_MEASURES))
     return scored.select("location_id", "fonte", F.when(known, F.col("probability")).alias("probability"))
 

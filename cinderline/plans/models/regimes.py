@@ -49,7 +49,8 @@ def _describe(rows: DataFrame, assignment: Column, earlier: Column) -> list[Row]
     """Each cluster's `id`, `size` and means, and how many of its rows have `moved` since the `earlier` assignment."""
     clusters = rows.withColumns({"id": assignment, "earlier": earlier}).groupBy("id")
     means = [F.avg(name).alias(name) for name in (FIRE_FLAG, *WEATHER_CONDITIONS)]
-    return sorted(clusters.agg(F.expr("count_if(id <> earlier) AS moved"), F.expr("count(*) AS size"), *means).collect())
+    counts = [F.expr("count_if(id <> earlier) AS moved"), F.expr("count(*) AS size")]
+    return sorted(clusters.agg(*counts, *means).collect())
 
 
 def _cluster(rows: DataFrame, count: int, tolerance: float) -> tuple[Column, list[Row]]:

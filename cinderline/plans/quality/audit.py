@@ -101,7 +101,8 @@ def find_impossible_values(facts: DataFrame) -> DataFrame:
     entries = ", ".join(
         f"'{name}', double({name}), double('{low}'), double('{high}')" for name, (low, high) in POSSIBLE_VALUES.items()
     )
-    values = facts.selectExpr("foco_id", f"stack({len(POSSIBLE_VALUES)}, {entries}) AS (column_name, bad_value, low, high)")
+    stacked = f"stack({len(POSSIBLE_VALUES)}, {entries}) AS (column_name, bad_value, low, high)"
+    values = facts.selectExpr("foco_id", stacked)
     return values.where("bad_value NOT BETWEEN low AND high").drop("low", "high")
 
 

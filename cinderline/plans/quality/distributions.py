@@ -36,13 +36,14 @@ def measure_drift(observations: DataFrame, measures: Sequence[str] = DRIFT_MEASU
     values = by_measure(observations, ["delivery_id"], measures).withColumn("value", finite_or_null("value"))
     frequencies = materialize(group_count(values, [*group, "value"], name="n"))
     finite = frequencies.dropna()
+    pooled = group_sum(finite, ["measure", "value"], "n", name="pool")
     own, overall = concurrently(
         observations.sparkSession,
         lambda: running_totals(finite, group, ["value"], ["n"]),
-        lambda: materialize(running_totals(group_sum(finite, ["measure", "value"], "n", "all"), ["measure"], ["value"], ["all"])),
+        lambda: materialize(running_totals(pooled, ["measure"], ["value"], ["pool"])),
     )
-    gap_at = F.expr("abs(n_through / n_total - all_through / all_total)")
-    gap_below = F.expr("abs((n_through - n) / n_total - (all_through - `all`) / all_total)")
+    gap_at = F.expr("abs(n_through / n_total - pool_through / pool_total)")
+    gap_below = F.expr("abs((n_through - n) / n_total - (pool_through - pool) / pool_total)")
     paired = lookup(own, overall, ["measure", "value"], costly=True)
     gaps = paired.select(*frequencies.columns, F.greatest(gap_at, gap_below).alias("gap"))
     known = F.isnotnull("value")
@@ -64,7 +65,8 @@ def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_outliers(observations: DataFrame, measures: Sequence[str] = OUTLIER_MEASURES, spreads: float = 3) -> DataFrame:
     """The readings more than `spreads` interquartile ranges outside their month's exact quartiles."""
-    rows = deduplicate(observations.where(has_calendar_month())).select("src_pos", F.col("mes").try_cast("int"), *measures)
+    distinct = deduplicate(observations.where(has_calendar_month()))
+    rows = distinct.select("src_pos", F.col("mes").try_cast("int"), *measures)
     readings = by_measure(materialize(rows), ["src_pos", "mes"], measures).where(is_finite("value"))
     quartiles = group_quantiles(readings, ["mes", "measure"], "value", {"q1": 0.25, "q3": 0.75})
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")

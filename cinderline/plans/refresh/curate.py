@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderline.functions.fire import risk_class
-from cinderline.operators.cleaning import cast_integers, classify_risk, deduplicate, fill_gaps, lacks_any, normalize_text
+from cinderline.operators.cleaning import (
+    cast_integers,
+    classify_risk,
+    deduplicate,
+    fill_gaps,
+    lacks_any,
+    normalize_text,
+)
 from cinderline.operators.ordering import assign_ids
 from cinderline.operators.quantiles import exact_medians
 from cinderline.plans.refresh.extract import read_current_weather
@@ -102,7 +109,8 @@ def curate(
     if first_id is None:
         screened = materialize(screened)
     else:
-        screened = assign_ids(screened, "foco_id", [F.when(F.isnull("reason"), F.col("src_pos")).asc_nulls_last(), "src_pos"], first_id)
+        kept_rows_first = F.when(F.isnull("reason"), F.col("src_pos")).asc_nulls_last()
+        screened = assign_ids(screened, "foco_id", [kept_rows_first, "src_pos"], first_id)
     if medians is None:
         medians = exact_medians(screened.where(F.isnull("reason")), FILLABLE_COLUMNS)
     return Curation(screened, medians)

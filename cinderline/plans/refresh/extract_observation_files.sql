@@ -5,8 +5,8 @@ WITH paired AS (
     WHERE accepted AND h.is_header AND NOT d.is_header AND d.quotes_closed AND len(d.fields) <= len(h.fields)
 ), present AS (
     SELECT src_pos, file_id, name,
-           if(field IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>',
-                        'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'), NULL, field) AS value
+           if(field IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
+                        '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'), NULL, field) AS value
     FROM paired
 ), named AS (
     PIVOT present

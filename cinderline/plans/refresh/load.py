@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from cinderline.operators.columns import MissingColumnsError, select_columns
 from cinderline.operators.conform import conform_types, misfits, require_primary_key, stamp_load_time
 from cinderline.plans.refresh.curate import Curation, curate, curate_weather
-from cinderline.plans.refresh.extract import read_current_weather
 from cinderline.schemas import FACT_TABLE, WAREHOUSE_TABLES, WEATHER_TABLE, TableSpec
 from cinderline.session import concurrently
 from cinderline.sources.tables import read_table, small_table
@@ -30,9 +29,10 @@ def read_facts(spark: SparkSession, data_dir: str, keyed: bool = False) -> DataF
     return conform_types(curation.rows, FACT_TABLE)
 
 
-def read_stored_weather(spark: SparkSession, data_dir: str, keyed: bool = False) -> DataFrame:
-    """The rows that a load would put in the weather table, without loading them; `clima_id` only if `keyed`."""
-    return conform_types((curate_weather if keyed else read_current_weather)(spark, data_dir), WEATHER_TABLE)
+def read_facts_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """`read_facts`, and the rows that a load would put in the weather table."""
+    facts, weather = concurrently(spark, partial(read_facts, spark, data_dir), partial(curate_weather, spark, data_dir))
+    return facts, conform_types(weather, WEATHER_TABLE)
 
 
 def curate_sources(spark: SparkSession, data_dir: str) -> tuple[Curation, DataFrame]:
@@ -144,12 +144,14 @@ def strict_load(
     workspace.warehouse.create_table(*WAREHOUSE_TABLES)
     if published:
         load_tables(workspace, {FACT_TABLE: curation.rows, WEATHER_TABLE: weather}, loaded_at)
-    state = workspace.warehouse.read(FACT_TABLE.name).agg(F.count("*"), F.max(FACT_TABLE.load_time)).first()
-    return small_table(
+    state = workspace.warehouse.read(FACT_TABLE.name).agg(F.count("*"), F.max(F.unix_micros(FACT_TABLE.load_time)))
+    fact_rows, load_time = state.first()
+    tallies = small_table(
         workspace.spark,
-        [(rule, *tally, published, state[0], state[1] and state[1].astimezone(UTC)) for rule, tally in violations.items()],
-        "rule string, violations bigint, first_id bigint, published boolean, fact_rows bigint, loaded_at timestamp",
+        [(rule, *tally, published, fact_rows) for rule, tally in violations.items()],
+        "rule string, violations bigint, first_id bigint, published boolean, fact_rows bigint",
     )
+    return tallies.withColumn("loaded_at", F.timestamp_micros(F.lit(load_time).cast("long")))
 
 
 def validate_before_replace(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

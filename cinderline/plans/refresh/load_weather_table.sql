@@ -10,5 +10,6 @@ WITH typed AS (
 SELECT t.*
 FROM typed t JOIN curate_weather w USING (clima_id)
 WHERE coalesce(strlen(w.regiao), 0) <= 40
-  AND list_count([t.latitude, t.longitude, t.temperatura_c, t.umidade_relativa, t.velocidade_vento_kmh, t.precipitacao_mm])
-    = list_count([w.latitude, w.longitude, w.temperatura_c, w.umidade_relativa, w.velocidade_vento_kmh, w.precipitacao_mm])
+  AND list_count([t.latitude, t.longitude]) = list_count([w.latitude, w.longitude])
+  AND list_count([t.temperatura_c, t.umidade_relativa, t.velocidade_vento_kmh, t.precipitacao_mm])
+    = list_count([w.temperatura_c, w.umidade_relativa, w.velocidade_vento_kmh, w.precipitacao_mm])

@@ -9,10 +9,9 @@ from cinderline.operators.aggregates import group_count
 from cinderline.operators.cleaning import filter_critical, label_season
 from cinderline.operators.columns import decimals_to_double
 from cinderline.operators.joins import join_latitude_band
-from cinderline.operators.ordering import assign_ids, sort_keys, top_per_group
-from cinderline.plans.refresh.load import curate_sources, load_tables, read_facts, read_stored_weather
+from cinderline.operators.ordering import number_many, sort_keys, top_per_group
+from cinderline.plans.refresh.load import curate_sources, load_tables, read_facts, read_facts_and_weather
 from cinderline.schemas import COVER, DRY_AIR_HUMIDITY, FACT_TABLE, FIRE_FLAG, FWI, WEATHER_TABLE
-from cinderline.session import concurrently
 from cinderline.sources.warehouse import Warehouse
 from cinderline.sources.workspace import Workspace
 
@@ -67,7 +66,7 @@ def cube_fire_rates(facts: DataFrame) -> DataFrame:
 
 def fire_rate_cube(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the dashboard's table of fire rates with all subtotals."""
-    return Workspace(spark, "dashboard", target).save("fire_rate_cube", cube_fire_rates(read_facts(spark, data_dir)))
+    return Warehouse(spark, target).replace_table("fire_rate_cube", cube_fire_rates(read_facts(spark, data_dir)))
 
 
 def tabulate_dryness(facts: DataFrame) -> DataFrame:
@@ -98,15 +97,14 @@ def rank_critical_by_band(facts: DataFrame, k: int = 10) -> DataFrame:
     worst = top_per_group(critical, ["band"], sort_keys(f"-{FWI}", "foco_id"), k)
     # A stored latitude has four whole digits, so there are at most 20,001 bands.
     sizes = F.broadcast(group_count(critical, ["band"], name="critical_in_band"))
-    return decimals_to_double(worst.join(sizes, "band").select("band", "row_no", *critical.columns[1:], "critical_in_band"))
+    lists = worst.join(sizes, "band").select("band", "row_no", *critical.drop("band").columns, "critical_in_band")
+    return decimals_to_double(lists)
 
 
 def critical_lists_by_band(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the lists of each band's ten worst observations, stored as one folder per band."""
-    warehouse = Warehouse(spark, target)
     lists = rank_critical_by_band(read_facts(spark, data_dir, keyed=True))
-    warehouse.publish({"critical_lists": warehouse.stage("critical_lists", lists, split_by=F.col("band"))})
-    return warehouse.read("critical_lists")
+    return Warehouse(spark, target).replace_table("critical_lists", lists, partition_by="band")
 
 
 def rank_dry_places(facts: DataFrame, weather: DataFrame) -> DataFrame:
@@ -121,12 +119,9 @@ def rank_dry_places(facts: DataFrame, weather: DataFrame) -> DataFrame:
         F.coalesce("dry_facts", F.lit(0)).alias("dry_facts"),
         "fire_rate_pct",
     )
-    return assign_ids(places, "row_no", [F.desc_nulls_last("fire_rate_pct"), "umidade_relativa", "clima_id"])
+    return number_many(places, [F.desc_nulls_last("fire_rate_pct"), "umidade_relativa", "clima_id"])
 
 
 def location_alert_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early warning: which of the places with dry air to look at first."""
-    facts, weather = concurrently(
-        spark, lambda: read_facts(spark, data_dir), lambda: read_stored_weather(spark, data_dir, keyed=True)
-    )
-    return rank_dry_places(facts, weather)
+    return rank_dry_places(*read_facts_and_weather(spark, data_dir))

@@ -14,8 +14,8 @@ from cinderline.operators.aggregates import share_of_total
 from cinderline.operators.cleaning import filter_critical, label_season
 from cinderline.operators.columns import decimals_to_double
 from cinderline.operators.joins import join_latitude_band
-from cinderline.operators.ordering import assign_ids, number_few, sort_keys, top_groups, top_rows
-from cinderline.plans.refresh.load import read_facts, read_stored_weather
+from cinderline.operators.ordering import number_few, number_many, sort_keys, top_groups, top_rows
+from cinderline.plans.refresh.load import read_facts, read_facts_and_weather
 from cinderline.schemas import COVER, FACT_TABLE, FIRE_FLAG, FWI, WAREHOUSE_TABLES, TableSpec
 
 
@@ -38,7 +38,7 @@ def summarise_covers(facts: DataFrame) -> DataFrame:
         F.max(FWI).alias("fwi_max"),
         rate_percent(FIRE_FLAG).alias("taxa_foco_pct"),
     )
-    return assign_ids(decimals_to_double(covers), "row_no", sort_keys("-taxa_foco_pct", COVER))
+    return number_many(decimals_to_double(covers), sort_keys("-taxa_foco_pct", COVER))
 
 
 def summarise_seasons(facts: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def compare_with_history(facts: DataFrame, weather: DataFrame) -> DataFrame:
             rounded_ratio(F.sum("fwi_sum"), F.sum("fwi_count")).alias("fwi_medio_historico"),
         )
     )
-    return assign_ids(places, "row_no", sort_keys("-focos_na_faixa", "regiao", "temp_atual_api"))
+    return number_many(places, sort_keys("-focos_na_faixa", "regiao", "temp_atual_api"))
 
 
 class Report(NamedTuple):
@@ -142,4 +142,4 @@ def critical_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's current temperature beside the history of its latitude band."""
-    return compare_with_history(read_facts(spark, data_dir), read_stored_weather(spark, data_dir))
+    return compare_with_history(*read_facts_and_weather(spark, data_dir))

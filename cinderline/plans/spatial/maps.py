@@ -16,14 +16,14 @@ from cinderline.operators.joins import lookup
 from cinderline.schemas import DRY_MONTHS, FIRE_FLAG, FWI, RISK_CUTS
 from cinderline.sources.scratch import materialize
 from cinderline.sources.tables import read_table
-from cinderline.sources.workspace import Workspace
+from cinderline.sources.warehouse import Warehouse
 
 ZOOM_LEVELS = (1, 4, 16, 64)
 _, HIGH_RISK_FWI, CRITICAL_FWI = RISK_CUTS
 
 
 def map_fires(observations: DataFrame, levels: Sequence[int] = ZOOM_LEVELS) -> DataFrame:
-    """Observations, fires, distinct sites, fire rate and highest index per cell, for each number of cells per degree."""
+    """Observations, fires, distinct sites, fire rate and highest index per cell; `levels` are cells per degree."""
     sites = (
         deduplicate(observations.where(has_fire_label() & on_globe()))
         .groupBy(*SITE)
@@ -42,14 +42,15 @@ def map_fires(observations: DataFrame, levels: Sequence[int] = ZOOM_LEVELS) -> D
 def fire_grid_map(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the dashboard's map of fires, partitioned so that it can be read one zoom level at a time."""
     cells = map_fires(read_table(spark, data_dir, "observations"))
-    return Workspace(spark, "dashboard", target).save("fire_grid_map", cells, partition_by=["cells_per_degree"])
+    return Warehouse(spark, target).replace_table("fire_grid_map", cells, partition_by="cells_per_degree")
 
 
 def score_hot_spots(observations: DataFrame, cells_per_degree: int = 4) -> DataFrame:
     """The Getis-Ord statistic of each cell's fire rate over its three-by-three neighbourhood."""
     labelled = deduplicate(observations.where(has_fire_label() & on_globe()))
     cells = materialize(labelled.groupBy(*grid_cell(cells_per_degree)).agg(F.avg(FIRE_FLAG).alias("rate")))
-    n, mean, spread = cells.selectExpr("count(*)", "avg(rate)", "if(min(rate) < max(rate), stddev_pop(rate), NULL)").first()
+    varying_spread = "if(min(rate) < max(rate), stddev_pop(rate), NULL)"
+    n, mean, spread = cells.selectExpr("count(*)", "avg(rate)", varying_spread).first()
     size = F.count("*")
     deviation = F.lit(spread) * F.sqrt(F.try_divide(size * (n - size), F.lit(n - 1)))
     neighbourhoods = shift_cells(cells, offsets_within(1)).groupBy(*CELL)
@@ -86,7 +87,8 @@ def join_patches(observations: DataFrame, cells_per_degree: int = 64) -> DataFra
     """Each burning cell with its patch of touching cells, named by the patch's first fire, and the patch's size."""
     fires = deduplicate(observations.where(is_mapped_fire())).groupBy(*grid_cell(cells_per_degree))
     cells = materialize(fires.agg(F.count("*").alias("fires"), F.min("src_pos").alias("node")))
-    beside = shift_cells(cells.selectExpr(*CELL, "node AS other"), [move for move in offsets_within(1) if move > (0, 0)])
+    one_way = [offset for offset in offsets_within(1) if offset > (0, 0)]
+    beside = shift_cells(cells.selectExpr(*CELL, "node AS other"), one_way)
     tile = F.array(*(floor_quotient(F.col(name), TILE_SIDE) for name in CELL))
     edges = cells.join(beside, list(CELL)).select("node", "other", tile.alias("block"))
 

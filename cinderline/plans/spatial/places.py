@@ -23,9 +23,11 @@ def mapped_places(locations: DataFrame) -> DataFrame:
 
 
 def attach_nearest_weather(observations: DataFrame, weather: DataFrame, radius_m: int = 50_000) -> DataFrame:
-    """For each distinct observation on the globe, the nearest place in reach that has live weather, and that weather."""
+    """For each distinct observation on the globe, the nearest place in reach with live weather, and that weather."""
     current = F.struct(
-        "location_id", F.col("temperatura_c").alias("current_temperature"), F.col("umidade_relativa").alias("current_humidity")
+        "location_id",
+        F.col("temperatura_c").alias("current_temperature"),
+        F.col("umidade_relativa").alias("current_humidity"),
     )
     live = weather.where(on_globe() & (F.col("fonte") != FALLBACK_SOURCE))
     places = materialize(live.groupBy(*SITE).agg(F.min(current).alias("first")).select(*SITE, "first.*"))
@@ -42,10 +44,11 @@ def nearest_location_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarise_surroundings(observations: DataFrame, locations: DataFrame, radius_m: int = 5000) -> DataFrame:
-    """For each place on the globe, the distinct observations and fires in reach, and the distance of the nearest fire."""
-    labelled = deduplicate(observations.where(has_fire_label() & on_globe())).groupBy(*SITE)
+    """For each place on the globe, the distinct observations and fires in reach, and how near the nearest fire is."""
     sites = materialize(
-        labelled.agg(F.count("*").alias("row_count"), F.count_if(is_fire()).alias("fires"), F.min("src_pos").alias("site_id"))
+        deduplicate(observations.where(has_fire_label() & on_globe()))
+        .groupBy(*SITE)
+        .agg(F.count("*").alias("row_count"), F.count_if(is_fire()).alias("fires"), F.min("src_pos").alias("site_id"))
     )
     places = mapped_places(locations)
     spots = places.select(*SITE).distinct()
@@ -102,8 +105,10 @@ def choose_bases(
             break
         covered += best.gain
         chosen.append((turn, best.location_id, best.gain, covered))
-        uncovered = uncovered.where(f"abs(cell_y - ({best.base_y})) > {reach} OR abs(cell_x - ({best.base_x})) > {reach}")
-    return small_table(observations.sparkSession, chosen, "row_no long, location_id long, new_fires long, covered_fires long")
+        cells_away = F.greatest(F.abs(F.col("cell_y") - best.base_y), F.abs(F.col("cell_x") - best.base_x))
+        uncovered = uncovered.where(cells_away > reach)
+    schema = "row_no bigint, location_id bigint, new_fires bigint, covered_fires bigint"
+    return small_table(observations.sparkSession, chosen, schema)
 
 
 def brigade_base_locations(spark: SparkSession, data_dir: str) -> DataFrame:

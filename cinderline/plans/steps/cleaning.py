@@ -20,7 +20,7 @@ from cinderline.operators.weather import apply_fallback, parse_weather
 from cinderline.plans.refresh.curate import screen
 from cinderline.plans.refresh.load import FIXED_LOAD_TIME, read_facts
 from cinderline.schemas import COVER, FACT_TABLE, FILE_COLUMNS, FILLABLE_COLUMNS, FWI, INTEGER_COLUMNS, WEATHER_MEASURES
-from cinderline.sources.tables import read_table
+from cinderline.sources.tables import read_for_parsing, read_table
 
 
 def file_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,8 @@ def stamped_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome and measures of every logged answer, repeats included."""
-    return parse_weather(read_table(spark, data_dir, "weather_responses")).select("response_id", "outcome", *WEATHER_MEASURES)
+    parsed = parse_weather(read_for_parsing(spark, data_dir, "weather_responses"))
+    return parsed.select("response_id", "outcome", *WEATHER_MEASURES)
 
 
 def sourced_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,4 @@
 -- The observations that have a temperature, a humidity and a fire flag.
-SELECT * FROM file_values WHERE NOT (isnan(temperatura_c) OR isnan(umidade_relativa) OR isnan(ocorrencia_foco))
+SELECT raw.*
+FROM file_values raw JOIN values_without_nan v USING (src_pos)
+WHERE v.temperatura_c IS NOT NULL AND v.umidade_relativa IS NOT NULL AND v.ocorrencia_foco IS NOT NULL

@@ -1,10 +1,10 @@
-"""Each stage format and table operation alone: write, then read back. All work in a new folder of their own."""
+"""Each source, stage format and table operation alone. All of them work in a new folder of their own."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cinderline.operators.arrivals import arrived_lately
 from cinderline.plans.refresh.curate import curate, curate_weather
-from cinderline.plans.refresh.extract import stage_observations
+from cinderline.plans.refresh.extract import current_weather, fetch_live_weather, stage_observations
 from cinderline.plans.refresh.load import curate_sources, load_tables, table_sizes
 from cinderline.plans.weather.lookups import read_log
 from cinderline.schemas import CURATED_SCHEMA, FACT_TABLE, RAW_SCHEMA, WAREHOUSE_TABLES, WEATHER_TABLE
@@ -28,7 +28,8 @@ def raw_csv_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_csv_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated observations, written to a CSV stage and read back."""
-    stage = Workspace(spark, "stage").stage_csv("curated_observations", curate(read_table(spark, data_dir, "observations")).rows)
+    curation = curate(read_table(spark, data_dir, "observations"))
+    stage = Workspace(spark, "stage").stage_csv("curated_observations", curation.rows)
     return read_csv(spark, stage, CURATED_SCHEMA, missing_tokens=False)
 
 
@@ -44,6 +45,11 @@ def lookup_json_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json(spark, Workspace(spark, "stage").stage_json("lookups", log), log.schema)
 
 
+def live_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed place's weather row from a call made now, and not from the recorded lookups."""
+    return current_weather(read_table(spark, data_dir, "locations"), fetch_live_weather(spark, data_dir))
+
+
 def sizes_around_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of both tables once they are 'loaded', and again once they are 'reset'."""
     workspace = Workspace(spark, "load")

@@ -19,7 +19,7 @@ from cinderline.operators.cleaning import filter_critical
 from cinderline.operators.columns import decimals_to_double
 from cinderline.operators.joins import join_latitude_band
 from cinderline.operators.ordering import sort_rows, top_groups, top_rows
-from cinderline.plans.refresh.load import read_facts, read_stored_weather
+from cinderline.plans.refresh.load import read_facts, read_facts_and_weather
 from cinderline.schemas import COVER, FIRE_FLAG, FWI
 
 
@@ -67,7 +67,7 @@ def cover_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_history_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored place with history, the number, fires and mean index of the facts in its latitude band."""
     history = {"facts": F.count("*"), "fires": F.sum(FIRE_FLAG), "mean_fwi": rounded_mean(FWI)}
-    places = join_latitude_band(read_facts(spark, data_dir), read_stored_weather(spark, data_dir), history)
+    places = join_latitude_band(*read_facts_and_weather(spark, data_dir), history)
     return places.select("location_id", "regiao", F.col("band").cast("int"), *history)
 
 
@@ -84,4 +84,5 @@ def top_fire_covers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_droughts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten facts with the most days without rain."""
-    return top_rows(read_facts(spark, data_dir).select("src_pos", "dias_sem_chuva", COVER), ["-dias_sem_chuva", "src_pos"])
+    facts = read_facts(spark, data_dir).select("src_pos", "dias_sem_chuva", COVER)
+    return top_rows(facts, ["-dias_sem_chuva", "src_pos"])

@@ -1,7 +1,8 @@
--- The observations with null in place of NaN. Parquet statistics omit NaN, so a comparison with it would be unsafe.
+-- The observations with null in place of NaN.
+-- NaN is found by its text: Parquet statistics omit it, and DuckDB would conclude from them that isnan is never true.
 SELECT src_pos,
-       if(isnan(COLUMNS(* EXCLUDE (src_pos, tipo_cobertura, ocorrencia_foco))), NULL,
+       if(COLUMNS(* EXCLUDE (src_pos, tipo_cobertura, ocorrencia_foco))::VARCHAR LIKE '%nan', NULL,
           COLUMNS(* EXCLUDE (src_pos, tipo_cobertura, ocorrencia_foco))),
        tipo_cobertura,
-       if(isnan(ocorrencia_foco), NULL, ocorrencia_foco) AS ocorrencia_foco
+       if(ocorrencia_foco::VARCHAR LIKE '%nan', NULL, ocorrencia_foco) AS ocorrencia_foco
 FROM file_values

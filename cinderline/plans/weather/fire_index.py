@@ -123,7 +123,7 @@ def _by_zone_and_month(zones: dict[int, tuple[float, ...]]) -> Column:
 
 
 def noon_weather(locations: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Per listed place and local solar day: the plausible reading nearest noon, and the rain that all of them report."""
+    """Per listed place and local solar day: the plausible reading nearest noon, and the rain of all such readings."""
     for name, (low, high) in PLAUSIBLE_WEATHER.items():
         lookups = lookups.where(F.col(name).between(low, high))
     places = locations.where(on_globe("lat", "lon")).select("location_id", "lat", "lon")
@@ -147,7 +147,8 @@ def daily_fire_index(days: DataFrame) -> DataFrame:
     """
     inputs = F.array(*PLAUSIBLE_WEATHER, _by_zone_and_month(DAY_LENGTHS), _by_zone_and_month(DROUGHT_ADJUSTMENTS))
     # A place has one entry per calendar day, however often it was looked up.
-    series = days.groupBy("location_id").agg(F.array_sort(F.collect_list(F.struct("day", inputs.alias("inputs")))).alias("days"))
+    entries = F.collect_list(F.struct("day", inputs.alias("inputs")))
+    series = days.groupBy("location_id").agg(F.array_sort(entries).alias("days"))
     codes = F.arrow_udf(_moisture_codes, "array<array<double>>")(F.col("days.inputs"))
     coded = series.withColumn("codes", codes).selectExpr("location_id", "inline(arrays_zip(days, codes))")
     coded = coded.selectExpr(

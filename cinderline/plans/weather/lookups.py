@@ -51,7 +51,8 @@ def parse_weather_responses(spark: SparkSession, data_dir: str, target: str | No
 
 def plan_retries(locations: DataFrame, log: DataFrame, service: str) -> DataFrame:
     """The request for each place on the globe whose latest lookup was not good, and its run of failures so far."""
-    log = materialize(log.select("location_id", F.struct("requested_at", "response_id").alias("turn"), is_reading().alias("ok")))
+    turn = F.struct("requested_at", "response_id")
+    log = materialize(log.select("location_id", turn.alias("turn"), is_reading().alias("ok")))
     last_good = materialize(log.where("ok").groupBy("location_id").agg(F.max("turn").alias("last_ok")))
     failing = (
         lookup(log.where("NOT ok"), last_good, ["location_id"], "left")
@@ -122,7 +123,8 @@ def summarise_service(log: DataFrame) -> DataFrame:
         F.count_distinct(F.when(~is_reading(), F.col("location_id"))).alias("places_hit"),
     )
     place = whole_quotient(F.col("n_total") * 95 + 99, 100)
-    delays = value_ranks(calls, ["hour_start"], "delay").groupBy("hour_start").agg(value_at(place, "delay").alias("p95_delay"))
+    ranks = value_ranks(calls, ["hour_start"], "delay")
+    delays = ranks.groupBy("hour_start").agg(value_at(place, "delay").alias("p95_delay"))
     return outcomes.join(delays, "hour_start")
 
 

@@ -48,13 +48,19 @@ def count_dry_days(log: DataFrame) -> DataFrame:
     A day without a reading counts as dry. The windows see one row per day, however often a place was looked up.
     """
     by_day = Window.partitionBy("location_id").orderBy("day")
-    readings = log.where(F.isnotnull("precipitacao_mm"))
-    observed = readings.groupBy("location_id", utc_day("requested_at").alias("day")).agg(F.bool_or(_is_raining()).alias("wet"))
+    observed = (
+        log.where(F.isnotnull("precipitacao_mm"))
+        .groupBy("location_id", utc_day("requested_at").alias("day"))
+        .agg(F.bool_or(_is_raining()).alias("wet"))
+    )
+    last_wet_day = F.max(F.when(F.col("wet"), F.col("day"))).over(by_day)
+    day_before_first = F.date_sub(F.min("day").over(by_day), 1)
+    day_before_next = F.date_sub(F.lead("day").over(by_day), 1)
     stretches = observed.select(
         "location_id",
         "wet",
-        F.coalesce(F.max(F.when(F.col("wet"), F.col("day"))).over(by_day), F.date_sub(F.min("day").over(by_day), 1)).alias("last_rain"),
-        F.sequence("day", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day")).alias("until_next"),
+        F.coalesce(last_wet_day, day_before_first).alias("last_rain"),
+        F.sequence("day", F.coalesce(day_before_next, "day")).alias("until_next"),
     )
     return stretches.select("*", F.posexplode("until_next").alias("age", "day")).selectExpr(
         "location_id",
@@ -73,7 +79,7 @@ def days_without_rain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarise_trailing(log: DataFrame, hours: int = 72) -> DataFrame:
     """For each good reading, its place's heat, dryness, wind and rain over the trailing `hours`."""
-    readings = materialize(log.where(is_reading()).select("response_id", "location_id", "requested_at", *WEATHER_MEASURES))
+    readings = materialize(log.where(is_reading()).drop("logged_at", "outcome"))
     aggregates = {
         "readings": ("sum", F.lit(1)),
         "heat": ("sum", F.col("temperatura_c")),
@@ -104,7 +110,8 @@ def bridge_failures(log: DataFrame) -> DataFrame:
     log = materialize(log.drop("logged_at"))
     failures = log.where(~is_reading()).select("response_id", "location_id", "requested_at")
     readings = log.where(is_reading()).drop("outcome")
-    return as_of_join(failures, readings, ["location_id"], "requested_at", ["requested_at", "response_id"], "donor").select(
+    bridged = as_of_join(failures, readings, ["location_id"], "requested_at", ["requested_at", "response_id"], "donor")
+    return bridged.select(
         *failures.columns,
         F.col("donor.response_id").alias("donor_id"),
         whole_quotient(elapsed("donor.requested_at", "requested_at"), SECOND).alias("age_seconds"),
@@ -132,16 +139,19 @@ def weather_history_versions(spark: SparkSession, data_dir: str, target: str | N
     return Warehouse(spark, target).replace_table("weather_history", versions)
 
 
-def attach_known_weather(observations: DataFrame, locations: DataFrame, log: DataFrame, max_age: int = DAY) -> DataFrame:
+def attach_known_weather(
+    observations: DataFrame, locations: DataFrame, log: DataFrame, max_age: int = DAY
+) -> DataFrame:
     """For each distinct fire, the last reading logged in its one-degree cell when it arrived, if recent enough."""
-    # A fire arrived when its first copy did; a hash aggregate can pick that, as both columns are numbers.
-    fires = deduplicate(observations.where(is_mapped_fire()), received_at=F.min_by("received_at", "src_pos"))
+    distinct = deduplicate(observations.where(is_mapped_fire()), received_at=F.min_by("received_at", "src_pos"))
     places = locations.dropna(subset=["lat", "lon"]).select("location_id", *grid_cell(1, "lat", "lon")).dropna()
-    readings = lookup(log.where(is_reading()), places, ["location_id"], costly=True)
+    good = log.where(is_reading()).select(
+        "location_id", "logged_at", "response_id", "umidade_relativa", "velocidade_vento_kmh"
+    )
     fires, readings = concurrently(
         observations.sparkSession,
-        lambda: materialize(fires.select("src_pos", "received_at", *grid_cell(1))),
-        lambda: materialize(readings.select(*CELL, "logged_at", "response_id", "umidade_relativa", "velocidade_vento_kmh")),
+        lambda: materialize(distinct.select("src_pos", "received_at", *grid_cell(1))),
+        lambda: materialize(lookup(good, places, ["location_id"], costly=True).drop("location_id")),
     )
     return (
         as_of_join(fires, readings, CELL, "received_at", ["logged_at", "response_id"], "reading")

@@ -5,11 +5,13 @@ writes new rows to a folder that no reader knows of, and one small numbered reco
 each table. Readers follow the highest record. Nothing is deleted here: retention is left to the storage's own rules.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
+from posixpath import basename
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cinderline.schemas import TableSpec
@@ -20,19 +22,27 @@ from cinderline.sources.tables import small_table
 
 @dataclass(frozen=True)
 class TableFiles:
-    """The Parquet folders that hold a table, or rows about to join one."""
+    """The Parquet folders, relative to the table's `home`, that hold a table or rows about to join one."""
 
+    home: str
     schema: StructType
     folders: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.folders:
             return small_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*self.folders)
+        paths = [f"{self.home}/{folder}" for folder in self.folders]
+        return spark.read.schema(self.schema).option("basePath", self.home).parquet(*paths).select(*self.schema.names)
 
     def after(self, earlier: "TableFiles | None") -> "TableFiles":
         """These rows appended to `earlier`, whose files stay as they are."""
-        return TableFiles(self.schema, (earlier.folders if earlier else ()) + self.folders)
+        return replace(self, folders=(earlier.folders if earlier else ()) + self.folders)
+
+    def divide(self, partitions: Collection[str]) -> tuple["TableFiles", "TableFiles"]:
+        """The rows in the partitions, each named like `week=3`, and all other rows."""
+        inside = tuple(folder for folder in self.folders if basename(folder) in partitions)
+        outside = tuple(folder for folder in self.folders if basename(folder) not in partitions)
+        return replace(self, folders=inside), replace(self, folders=outside)
 
 
 @dataclass(frozen=True)
@@ -50,7 +60,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
         self._folder = target_folder(spark, target).child("tables")
-        self._commits = self._folder.child("commits")
+        self._commits = self._folder.child("_commits")
         self._last_seen = 0
 
     def snapshot(self) -> Snapshot:
@@ -62,29 +72,36 @@ class Warehouse:
             return Snapshot()
         record = self._commits.read_record(f"{number}.json")
         tables = {
-            name: TableFiles(StructType.fromJson(table["schema"]), tuple(self._folder.path + p for p in table["folders"]))
+            name: self.files(name, StructType.fromJson(table["schema"]), table["folders"])
             for name, table in record["tables"].items()
         }
         return Snapshot(number, tables, record["progress"])
 
     def read(self, name: str) -> DataFrame:
+        """A table as of the latest commit; later commits don't change the result."""
         tables = self.snapshot().tables
         if name not in tables:
             raise LookupError(f"there is no table {name} in {self._folder.path}")
         return tables[name].read(self.spark)
 
-    def stage(self, name: str, df: DataFrame, split_by: Column | None = None) -> TableFiles:
-        """Write rows for a table without showing them to readers; `split_by` gives each value a folder of its own."""
-        folder = self._folder.child(name).unique_child("rows")
-        if split_by is None:
+    def files(self, name: str, schema: StructType, folders: Iterable[str] = ()) -> TableFiles:
+        """The table `name` as made up of `folders`; without any, an empty one."""
+        return TableFiles(self._folder.child(name).path, schema, tuple(folders))
+
+    def stage(self, name: str, df: DataFrame, partition_by: str | None = None) -> TableFiles:
+        """Write rows for a table without showing them to readers."""
+        write = f"write=w{uuid.uuid4().hex}"
+        folder = self._folder.child(name).child(write)
+        if partition_by is None:
             df.write.parquet(folder.path)
-            return TableFiles(df.schema, (folder.path,))
-        df.withColumn("split", split_by).hint("rebalance", "split").write.partitionBy("split").parquet(folder.path)
-        return TableFiles(df.schema, tuple(folder.child(split).path for split in folder.names("split=*")))
+            return self.files(name, df.schema, [write])
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder.path)
+        return self.files(name, df.schema, (f"{write}/{partition}" for partition in folder.names(f"{partition_by}=*")))
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
         """Stage rows for several tables side by side."""
-        return dict(zip(tables, concurrently(self.spark, *(partial(self.stage, *table) for table in tables.items()))))
+        writes = [partial(self.stage, name, df) for name, df in tables.items()]
+        return dict(zip(tables, concurrently(self.spark, *writes)))
 
     def publish(
         self,
@@ -95,27 +112,23 @@ class Warehouse:
         """Replace the named tables in one commit; None drops one. It fails if another commit has followed `base`."""
         base = base or self.snapshot()
         tables = {
-            name: {
-                "schema": files.schema.jsonValue(),
-                "folders": [path.removeprefix(self._folder.path) for path in files.folders],
-            }
+            name: {"schema": files.schema.jsonValue(), "folders": files.folders}
             for name, files in {**base.tables, **changes}.items()
             if files is not None
         }
         record = {"tables": tables, "progress": {**base.progress, **(progress or {})}}
         self._commits.write_record(f"{base.number + 1}.json", record)
 
-    def replace_table(self, name: str, df: DataFrame) -> DataFrame:
+    def replace_table(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace all rows of one table, creating it if need be, and return it as read back."""
-        self.publish({name: self.stage(name, df)})
+        self.publish({name: self.stage(name, df, partition_by)})
         return self.read(name)
 
     def create_table(self, *specs: TableSpec) -> None:
         """Create, typed and empty, those of the tables that don't exist."""
         base = self.snapshot()
-        absent = [spec for spec in specs if spec.name not in base.tables]
-        if absent:
-            self.publish({spec.name: TableFiles(StructType.fromDDL(spec.schema)) for spec in absent}, base)
+        if absent := {spec.name: StructType.fromDDL(spec.schema) for spec in specs if spec.name not in base.tables}:
+            self.publish({name: self.files(name, schema) for name, schema in absent.items()}, base)
 
     def reset_table(self, *specs: TableSpec) -> None:
         """Drop the tables, whether or not they exist, and create them typed and empty."""

@@ -2,9 +2,8 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from posixpath import basename
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,9 +12,13 @@ from cinderline.sources.folders import Folder
 from cinderline.sources.scratch import materialize, scratch_scope
 from cinderline.sources.warehouse import Snapshot, TableFiles, Warehouse
 
+Changes = Mapping[str, TableFiles]
+
 # State grows with the distinct rows seen, so it belongs on disk and not on the executors' heaps.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -38,27 +41,26 @@ class Batch:
     warehouse: Warehouse
     base: Snapshot
 
-    def append(self, **tables: DataFrame) -> dict[str, TableFiles]:
+    def append(self, **tables: DataFrame) -> Changes:
         """Add rows to tables."""
-        return {name: files.after(self.base.tables.get(name)) for name, files in self.warehouse.stage_all(tables).items()}
+        staged = self.warehouse.stage_all(tables)
+        return {name: files.after(self.base.tables.get(name)) for name, files in staged.items()}
 
     def merge(
-        self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], split_by: Column | None = None
-    ) -> dict[str, TableFiles]:
+        self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], partition_by: str | None = None
+    ) -> Changes:
         """Replace a table by `combine` of its rows and the new ones.
 
-        With `split_by`, a whole number with few values such as the week, only the splits that gain rows are rewritten.
+        With `partition_by`, a whole number with few values, only the partitions that gain rows are rewritten.
         """
-        spark = rows.sparkSession
-        stored = self.base.tables.get(name, TableFiles(rows.schema))
-        kept: tuple[str, ...] = ()
-        if split_by is not None and stored.folders:
+        stored, untouched = self.base.tables.get(name), None
+        if stored and partition_by:
             rows = materialize(rows)
-            touched = {f"split={value}" for (value,) in rows.select(split_by).distinct().collect()}
-            kept = tuple(folder for folder in stored.folders if basename(folder) not in touched)
-            stored = TableFiles(stored.schema, tuple(folder for folder in stored.folders if basename(folder) in touched))
-        merged = self.warehouse.stage(name, combine(stored.read(spark).unionByName(rows, allowMissingColumns=True)), split_by)
-        return {name: merged.after(TableFiles(merged.schema, kept))}
+            touched = rows.select(partition_by).distinct().collect()
+            stored, untouched = stored.divide({f"{partition_by}={value}" for (value,) in touched})
+        if stored:
+            rows = stored.read(rows.sparkSession).unionByName(rows, allowMissingColumns=True)
+        return {name: self.warehouse.stage(name, combine(rows), partition_by).after(untouched)}
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ class LiveJob:
 
     name: str
     stream: DataFrame
-    apply: Callable[[DataFrame, Batch], Mapping[str, TableFiles]]
+    apply: Callable[[DataFrame, Batch], Changes]
 
     def start(self, target: str, **trigger: object) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint under `target`; `trigger` goes to Spark's `trigger`.

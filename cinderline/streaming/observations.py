@@ -14,7 +14,7 @@ from cinderline.schemas import COVER, DRY_AIR_HUMIDITY, FILE_COLUMNS, FIRE_FLAG,
 from cinderline.sources.deliveries import number_lines, parse_lines, readable_rows, rejected_lines, with_origin
 from cinderline.sources.scratch import materialize
 from cinderline.sources.tables import read_table, small_table
-from cinderline.streaming.live import Batch, LiveJob, first_arrivals
+from cinderline.streaming.live import Batch, Changes, LiveJob, first_arrivals
 from cinderline.streaming.replay import Replay
 
 # Each micro-batch numbers its lines within a span of its own, so `src_pos` is unique and follows arrival.
@@ -24,11 +24,12 @@ _POSITIONS_PER_BATCH = 2**38
 def ingest_job(spark: SparkSession, folder: str, line_ending: str | None = None) -> LiveJob:
     """Append the rows of CSV files that land in a folder to `raw_observations`, and the rest to `rejected_lines`."""
 
-    def apply(text: DataFrame, batch: Batch) -> dict:
+    def apply(text: DataFrame, batch: Batch) -> Changes:
         parsed = materialize(parse_lines(number_lines(text, first=batch.number * _POSITIONS_PER_BATCH + 1)))
         return batch.append(raw_observations=readable_rows(parsed), rejected_lines=rejected_lines(parsed))
 
-    return LiveJob("ingest", with_origin(spark.readStream.text(folder, lineSep=line_ending, recursiveFileLookup=True)), apply)
+    files = spark.readStream.text(folder, lineSep=line_ending, recursiveFileLookup=True)
+    return LiveJob("ingest", with_origin(files), apply)
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
@@ -92,11 +93,13 @@ def alerts_job(observations: DataFrame, locations: DataFrame, cells_per_degree:
     )
     believable = on_globe() & is_finite(FWI) & is_finite("umidade_relativa") & is_finite("dias_sem_chuva")
     cell = grid_cell(cells_per_degree)
-    raised = first_arrivals(observations.where(critical & believable).select(*cell, utc_day("received_at").alias("day")))
+    day = utc_day("received_at").alias("day")
+    raised = first_arrivals(observations.where(critical & believable).select(*cell, day))
     places = mapped_places(locations).select("location_id", "regiao", *cell)
 
-    def apply(cells: DataFrame, batch: Batch) -> dict:
-        return batch.append(alerts=lookup(places, materialize(cells), CELL).select("location_id", "day", "regiao", *CELL))
+    def apply(cells: DataFrame, batch: Batch) -> Changes:
+        alerted = lookup(places, materialize(cells), CELL)
+        return batch.append(alerts=alerted.select("location_id", "day", "regiao", *CELL))
 
     return LiveJob("alerts", raised, apply)
 

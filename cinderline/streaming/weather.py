@@ -14,12 +14,13 @@ from cinderline.plans.spatial.places import mapped_places
 from cinderline.schemas import DRY_AIR_HUMIDITY, FALLBACK_SOURCE, FILE_COLUMNS, LIVE_SOURCE, WEATHER_MEASURES
 from cinderline.sources.scratch import materialize
 from cinderline.sources.tables import read_table
-from cinderline.streaming.live import Batch, LiveJob, first_arrivals
+from cinderline.streaming.live import Batch, Changes, LiveJob, first_arrivals
 from cinderline.streaming.replay import Replay
 
 
 def _readings(responses: DataFrame) -> DataFrame:
-    return parse_weather(responses).where(is_reading()).select("response_id", "location_id", "requested_at", *WEATHER_MEASURES)
+    readings = parse_weather(responses).where(is_reading())
+    return readings.select("response_id", "location_id", "requested_at", *WEATHER_MEASURES)
 
 
 def current_weather_job(responses: DataFrame) -> LiveJob:
@@ -57,19 +58,21 @@ def stream_current_weather(spark: SparkSession, data_dir: str, waves: int = 3) -
     return flatten_current_weather(replay.run(job).read("live_weather"))
 
 
-def band_windows_job(responses: DataFrame, locations: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> LiveJob:
+def band_windows_job(
+    responses: DataFrame, locations: DataFrame, length: str = "24 hours", slide: str = "6 hours"
+) -> LiveJob:
     """Keep heat and dry air per latitude band and sliding window in `live_band_windows`, stored week by week."""
     bands = locations.where(F.col("lat").between(-90, 90)).select("location_id", latitude_band("lat").alias("band"))
 
     def add_up(windows: DataFrame) -> DataFrame:
-        return windows.groupBy("band", "window_start").agg(
+        return windows.groupBy(period_number("window_start", WEEK).alias("week"), "band", "window_start").agg(
             F.sum("readings").alias("readings"),
             F.sum("dry_readings").alias("dry_readings"),
             F.max("max_temperature").alias("max_temperature"),
             F.min("min_humidity").alias("min_humidity"),
         )
 
-    def apply(readings: DataFrame, batch: Batch) -> dict:
+    def apply(readings: DataFrame, batch: Batch) -> Changes:
         windows = lookup(materialize(readings), bands, ["location_id"]).select(
             "band",
             F.window("requested_at", length, slide)["start"].alias("window_start"),
@@ -78,7 +81,7 @@ def band_windows_job(responses: DataFrame, locations: DataFrame, length: str = "
             F.col("temperatura_c").alias("max_temperature"),
             F.col("umidade_relativa").alias("min_humidity"),
         )
-        return batch.merge("live_band_windows", add_up(windows), add_up, split_by=period_number("window_start", WEEK))
+        return batch.merge("live_band_windows", add_up(windows), add_up, partition_by="week")
 
     return LiveJob("band_windows", first_arrivals(_readings(responses)), apply)
 
@@ -87,7 +90,7 @@ def stream_band_weather_windows(spark: SparkSession, data_dir: str, waves: int =
     """Follow heat and dry air in each latitude band over sliding 24-hour windows."""
     replay = Replay(spark, data_dir, waves)
     job = band_windows_job(replay.stream("weather_responses", "logged_at"), read_table(spark, data_dir, "locations"))
-    return replay.run(job).read("live_band_windows")
+    return replay.run(job).read("live_band_windows").drop("week")
 
 
 def join_outages(spans: DataFrame, gap: int = 25 * HOUR) -> DataFrame:
@@ -123,7 +126,9 @@ def outages_job(responses: DataFrame) -> LiveJob:
         "requested_at AS started_at",
         "bigint(error <=> 'timeout') AS timeouts",
     )
-    spans = first_arrivals(failures).selectExpr("location_id", "started_at", "started_at AS ended_at", "1L AS failures", "timeouts")
+    spans = first_arrivals(failures).selectExpr(
+        "location_id", "started_at", "started_at AS ended_at", "1L AS failures", "timeouts"
+    )
     return LiveJob("outages", spans, lambda rows, batch: batch.merge("live_outages", rows, join_outages))
 
 
@@ -145,23 +150,29 @@ def fires_with_weather_job(observations: DataFrame, responses: DataFrame, locati
     cells = mapped_places(locations).select("location_id", *grid_cell(1))
 
     def add_up(days: DataFrame) -> DataFrame:
-        return days.groupBy(*CELL, "day").agg(
+        return days.groupBy(floor_quotient(F.unix_date("day"), 7).alias("week"), *CELL, "day").agg(
             F.sum("fires").alias("fires"),
             F.sum("readings").alias("readings"),
             F.min("min_humidity").alias("min_humidity"),
             F.max("max_wind").alias("max_wind"),
         )
 
-    def apply(events: DataFrame, batch: Batch) -> dict:
+    def apply(events: DataFrame, batch: Batch) -> Changes:
         events = materialize(events)
         burning = events.where("fire IS NOT NULL").select(
             *grid_cell(1, "fire.latitude", "fire.longitude"), "day", F.expr("1L AS fires"), F.expr("0L AS readings")
         )
-        measured = lookup(events.where("reading IS NOT NULL").select("day", "reading.*"), cells, ["location_id"]).selectExpr(
-            *CELL, "day", "0L AS fires", "1L AS readings", "umidade_relativa AS min_humidity", "velocidade_vento_kmh AS max_wind"
+        arrived = events.where("reading IS NOT NULL").select("day", "reading.*")
+        measured = lookup(arrived, cells, ["location_id"]).selectExpr(
+            *CELL,
+            "day",
+            "0L AS fires",
+            "1L AS readings",
+            "umidade_relativa AS min_humidity",
+            "velocidade_vento_kmh AS max_wind",
         )
         additions = add_up(burning.unionByName(measured, allowMissingColumns=True))
-        return batch.merge("live_fire_weather", additions, add_up, split_by=floor_quotient(F.unix_date("day"), 7))
+        return batch.merge("live_fire_weather", additions, add_up, partition_by="week")
 
     return LiveJob("fire_weather", first_arrivals(fires.unionByName(readings, allowMissingColumns=True)), apply)
 
@@ -170,4 +181,5 @@ def stream_fires_with_weather(spark: SparkSession, data_dir: str, waves: int = 3
     """Combine the stream of fire reports and the stream of weather readings into one live view per area and day."""
     replay = Replay(spark, data_dir, waves)
     streams = replay.stream("observations", "received_at"), replay.stream("weather_responses", "logged_at")
-    return replay.run(fires_with_weather_job(*streams, read_table(spark, data_dir, "locations"))).read("live_fire_weather")
+    job = fires_with_weather_job(*streams, read_table(spark, data_dir, "locations"))
+    return replay.run(job).read("live_fire_weather").drop("week")

@@ -38,7 +38,8 @@ BODIES = [
     answer(heat=999999),
     answer(None, None, None, None),
 ]
-NUMBER_TEXTS = ["", "NA", "null", ".5", "5.", "+31.2", "7.6E+02", " 12 ", "inf", "-Infinity", "40,5", "3d", " ", "0x1p3"]
+NUMBER_TEXTS = ["", "NA", "null", ".5", "5.", "+31.2", "7.6E+02", " 12 ", "inf", "-Infinity"]
+NUMBER_TEXTS += ["40,5", "3d", " ", "0x1p3"]
 
 
 def _ids(rng, count):
@@ -47,7 +48,8 @@ def _ids(rng, count):
 
 
 def _instant(rng):
-    return FIRST_DAY + timedelta(hours=rng.randrange(0, 720, rng.choice([1, 24])), microseconds=rng.choice([0, 0, 1, -1]))
+    hours = rng.randrange(0, 720, rng.choice([1, 24]))
+    return FIRST_DAY + timedelta(hours=hours, microseconds=rng.choice([0, 0, 1, -1]))
 
 
 def _site(rng):
@@ -105,7 +107,8 @@ def _csv_record(rng, fields):
 
 
 def _lines(rng):
-    layouts = [FILE_COLUMNS, FILE_COLUMNS[::-1], ("nota", *FILE_COLUMNS, "nota"), FILE_COLUMNS[1:], (*FILE_COLUMNS, "mes")]
+    layouts = [FILE_COLUMNS, FILE_COLUMNS[::-1], ("nota", *FILE_COLUMNS, "nota")]
+    layouts += [FILE_COLUMNS[1:], (*FILE_COLUMNS, "mes")]
     files = [[""], ["  ", ",".join(FILE_COLUMNS)], [";".join(FILE_COLUMNS), "1;2"]]
     for names in layouts:
         header = rng.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + _csv_record(rng, names)
@@ -121,7 +124,8 @@ def _lines(rng):
 
 
 def _locations(rng):
-    sites = [_site(rng) for _ in range(40)] + [(None, 0), (NAN, NAN), (INF, 0), (1e-5, -2.5e-7), (0, 0), (0, 0), (5, None)]
+    sites = [_site(rng) for _ in range(40)]
+    sites += [(None, 0), (NAN, NAN), (INF, 0), (1e-5, -2.5e-7), (0, 0), (0, 0), (5, None)]
     return [
         {"location_id": location_id, "regiao": rng.choice(NAMES), "lat": lat, "lon": lon}
         for location_id, (lat, lon) in zip(_ids(rng, len(sites)), sites)
@@ -133,7 +137,8 @@ def _responses(rng, locations):
     rows = []
     for response_id in _ids(rng, 700):
         requested_at = _instant(rng)
-        good = answer(*(rng.choice(values) for values in ([20, 31.25, None], [12, 29.96, 50], [3, 7.5], [0] * 9 + [1, None])))
+        measures = ([20, 31.25, None], [12, 29.96, 50], [3, 7.5], [0] * 9 + [1, None])
+        good = answer(*map(rng.choice, measures))
         status, error = rng.choice([(200, None)] * 12 + [(None, "timeout"), (None, None), (503, "http"), (200, "http")])
         rows.append(
             {
@@ -150,9 +155,11 @@ def _responses(rng, locations):
 
 
 def _weather_files(rng):
-    records = [{"regiao": "Sertão", "latitude": -3.1, "temperatura_c": "30", "fonte": 5}, {}, {"Regiao": "x", "longitude": 2}]
+    mistyped = {"regiao": "Sertão", "latitude": -3.1, "temperatura_c": "30", "fonte": 5}
+    records = [mistyped, {}, {"Regiao": "x", "longitude": 2}]
     whole = json.dumps(records, indent=2)
-    contents = [whole, whole, whole[:-2], whole + "]", "", "[]", "{}", "[1]", "[{}, null]", "[[{}]]", '[{"latitude":true}]']
+    contents = [whole, whole, whole[:-2], whole + "]"]
+    contents += ["", "[]", "{}", "[1]", "[{}, null]", "[[{}]]", '[{"latitude":true}]']
     return [
         {"file_id": file_id, "written_at": _instant(rng), "content": content}
         for file_id, content in zip(_ids(rng, len(contents)), contents)

@@ -31,7 +31,8 @@ def _canonical(table: pa.Table) -> pa.Table:
     fields = [(f.name, pa.timestamp("us", "UTC") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
     table = table.cast(pa.schema(fields))
     exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type)}
-    inexact = {name: pc.add(table[name], 0.0).cast(pa.float32(), safe=False) for name in table.column_names if name not in exact}
+    doubles = [name for name in table.column_names if name not in exact]
+    inexact = {name: pc.add(table[name], 0.0).cast(pa.float32(), safe=False) for name in doubles}
     keys = pa.table(exact | inexact)
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 

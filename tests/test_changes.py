@@ -3,7 +3,13 @@
 import pytest
 
 from cinderline.plans.changes.deliveries import CURATED, append_load
-from cinderline.plans.changes.fixes import OBSERVATIONS, corrected_totals, merge_fixes, monthly_totals, store_observations
+from cinderline.plans.changes.fixes import (
+    OBSERVATIONS,
+    corrected_totals,
+    merge_fixes,
+    monthly_totals,
+    store_observations,
+)
 from cinderline.sources.warehouse import Warehouse
 from cinderline.sources.workspace import Workspace
 from tests.builders import NAN, fix, observation, rows_of, table

@@ -25,7 +25,7 @@ def values_of(df, name):
 
 
 def test_repeats_are_judged_by_value_and_raw_text(spark):
-    assert rows_of(deduplicate(observations_with(spark, "ndvi", [NAN, None, -0.0, 0.0])).select("src_pos")) == [(0,), (2,)]
+    assert values_of(deduplicate(observations_with(spark, "ndvi", [NAN, None, -0.0, 0.0])), "ndvi") == [None, 0]
     assert deduplicate(observations_with(spark, "tipo_cobertura", ["a", "A", " a", "", None])).count() == 5
 
 
@@ -87,7 +87,8 @@ def test_a_value_that_does_not_fit_is_set_aside_or_fails_a_strict_job(spark, nam
 
 def test_ratios_are_rounded_once(spark):
     pairs = small_table(spark, [(23, 80), (-23, 80), (1, 0), (5 * 10**13 - 1, 10**15)], "part long, whole long")
-    ratios = pairs.select("part", percent(pairs.part, pairs.whole).alias("a"), rounded_ratio(pairs.part, pairs.whole).alias("b"))
+    part, whole = F.col("part"), F.col("whole")
+    ratios = pairs.select(part, percent(part, whole).alias("percent"), rounded_ratio(part, whole).alias("ratio"))
     assert [row[1:] for row in rows_of(ratios)] == [(-28.8, -0.3), (None, None), (28.8, 0.3), (5.0, 0.0)]
 
 

@@ -116,7 +116,8 @@ def test_the_classifier_beats_the_index_on_unseen_deliveries_and_takes_raw_rows(
 
 def test_missing_indexes_come_from_the_least_squares_fit(spark, data_dir):
     rows = usable(distinct_rows(data_dir), WEATHER_CONDITIONS).assign(one=1.0)
-    training, gaps, terms = rows[rows.indice_fwi.between(0, 500)], rows[rows.indice_fwi.isna()], ["one", *WEATHER_CONDITIONS]
+    training, gaps = rows[rows.indice_fwi.between(0, 500)], rows[rows.indice_fwi.isna()]
+    terms = ["one", *WEATHER_CONDITIONS]
     weights, (squared_error,), *_ = np.linalg.lstsq(training[terms], training.indice_fwi)
     found = estimate_missing_fwi(spark, data_dir).orderBy("src_pos").toPandas()
     assert list(found.src_pos) == list(gaps.src_pos)
@@ -132,7 +133,8 @@ def test_an_index_is_estimated_even_from_constant_and_equal_features(spark):
 
 def test_calibration_curves_equal_the_max_min_formula(spark, data_dir):
     facts = labelled(defined_rows("load_fact_table", data_dir).to_pandas()).fillna({"tipo_cobertura": ""})
-    counts = facts.groupby(["tipo_cobertura", facts.indice_fwi.astype(float)]).ocorrencia_foco.agg(facts="size", fires="sum")
+    points = facts.groupby(["tipo_cobertura", facts.indice_fwi.astype(float)])
+    counts = points.ocorrencia_foco.agg(facts="size", fires="sum")
     found = fwi_calibration_curve(spark, data_dir).fillna("").toPandas().set_index(counts.index.names).sort_index()
     pd.testing.assert_frame_equal(found[["facts", "fires"]], counts, check_dtype=False)
     for _, curve in found.groupby("tipo_cobertura"):

@@ -1,11 +1,11 @@
 """Delivered files, stages and scratch tables. The broken lines are made up for the tests."""
 
 from datetime import timedelta
+from itertools import product, zip_longest
 from pathlib import Path
 
+import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from cinderline.plans.refresh.extract import extract_files
@@ -16,7 +16,7 @@ from cinderline.sources.tables import small_table
 from cinderline.sources.workspace import Workspace
 from tests.builders import HEADER, INF, START, csv_line, rows_of, table
 
-TRICKY_TEXT = st.none() | st.text(st.sampled_from(list('aé ,;"\\\n\r\t#\0\N{ZERO WIDTH NO-BREAK SPACE}')), max_size=6)
+TRICKY_CHARACTERS = 'aé ,;"\\\n\r\t#\0\N{ZERO WIDTH NO-BREAK SPACE}'
 
 
 def parse(spark, *lines):
@@ -34,7 +34,8 @@ def test_only_plain_numbers_are_numbers(spark):
 
 def test_quotes_are_special_only_at_the_start_of_a_field(spark):
     long = 'x,"' * 50_000
-    covers = {'"a,b"': "a,b", '"a ""b"""': 'a "b"', 'a "b"': 'a "b"', '""': None, '"' + long.replace('"', '""') + '"': long}
+    covers = {'"a,b"': "a,b", '"a ""b"""': 'a "b"', 'a "b"': 'a "b"', '""': None}
+    covers['"' + long.replace('"', '""') + '"'] = long
     rows = parse(spark, *(csv_line(tipo_cobertura=text) for text in covers))
     assert [(row.tipo_cobertura, row.reason) for row in rows] == [(cover, None) for cover in covers.values()]
 
@@ -68,16 +69,23 @@ def test_a_file_that_lacks_a_column_is_quarantined_with_its_lines(spark, tmp_pat
     assert workspace.folder.read_record("extract_counts.json") == {"read": 1, "quarantined_lines": 1}
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(TRICKY_TEXT, st.none() | st.floats(allow_nan=False)), min_size=150, max_size=150))
-def test_stages_change_no_value(spark, values):
+def test_stages_change_no_value(spark):
+    texts = [None, "NA", *("".join(text) for size in range(5) for text in product(TRICKY_CHARACTERS, repeat=size))]
+    any_bits = np.random.default_rng(6).integers(2**64, size=len(texts), dtype=np.uint64).view(np.float64)
+    numbers = [None, INF, -INF, 5e-324, 2e23, *any_bits[~np.isnan(any_bits)].tolist()]
+    rows = [(index, *pair) for index, pair in enumerate(zip_longest(texts, numbers))]
     schema = "id bigint, text string, number double"
-    rows = [(index, *pair) for index, pair in enumerate(values)]
     workspace, df = Workspace(spark, "test"), small_table(spark, rows, schema)
     assert rows_of(read_csv(spark, workspace.stage_csv("csv", df), schema, missing_tokens=False)) == rows
     assert rows_of(read_json(spark, workspace.stage_json("json", df), schema)) == rows
 
 
+def test_staging_again_leaves_one_copy(spark):
+    workspace = Workspace(spark, "test")
+    workspace.stage_csv("numbers", spark.range(9))
+    assert rows_of(read_csv(spark, workspace.stage_csv("numbers", spark.range(2)), "id long")) == [(0,), (1,)]
+
+
 def test_json_keeps_microseconds_and_null_fields(spark):
     rows = [(START + timedelta(microseconds=1), None)]
     stage = Workspace(spark, "test").stage_json("json", small_table(spark, rows, "at timestamp, gap double"))

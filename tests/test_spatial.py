@@ -72,7 +72,8 @@ def test_a_patch_may_run_across_many_tiles(spark):
         if step != 8000
     ]
     patches = join_patches(table(spark, "observations", fires)).select("patch_cells", "patch_id").distinct()
-    east, west = ([position for position, step in enumerate(steps) if step in side] for side in (range(8001, 9000), range(8000)))
+    east = [position for position, step in enumerate(steps) if step > 8000]
+    west = [position for position, step in enumerate(steps) if step < 8000]
     assert rows_of(patches) == [(999, min(east)), (8000, min(west))]
 
 

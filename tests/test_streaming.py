@@ -67,17 +67,18 @@ def test_an_alert_is_sent_in_the_batch_that_raises_it_and_never_again(spark, tmp
     feed.run(job, observation(1, **critical))
     assert feed.warehouse.read("alerts").count() == 1
     feed.run(job, observation(2, received_at=at(23), **critical), observation(3, received_at=at(-1), **critical))
-    assert rows_of(feed.warehouse.read("alerts").select("location_id", "day")) == [(1, at(-1).date()), (1, at(0).date())]
+    alerts = feed.warehouse.read("alerts").select("location_id", "day")
+    assert rows_of(alerts) == [(1, at(-1).date()), (1, at(0).date())]
 
 
 def test_a_batch_rewrites_only_the_weeks_it_touches(spark, tmp_path):
     feed = Feed(spark, tmp_path, "weather_responses")
     job = band_windows_job(feed.stream, table(spark, "locations", [location(1)]))
     feed.run(job, response(1, hours=30), response(2, hours=1000))
-    old_week, new_week = feed.warehouse.snapshot().tables["live_band_windows"].folders
+    old_week, *new_weeks = feed.warehouse.snapshot().tables["live_band_windows"].folders
     feed.run(job, response(3, hours=1000))
     folders = feed.warehouse.snapshot().tables["live_band_windows"].folders
-    assert old_week in folders and new_week not in folders
+    assert new_weeks and set(folders) & {old_week, *new_weeks} == {old_week}
     assert rows_of(feed.warehouse.read("live_band_windows").select("readings")) == [(1,)] * 4 + [(2,)] * 4
 
 

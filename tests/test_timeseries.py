@@ -17,10 +17,8 @@ SCHEMA = "id long, key long, at timestamp, value double"
 @pytest.fixture(scope="module")
 def series():
     rng = random.Random(2)
-    return [
-        (index, rng.choice([1, 1, 1, 1, 2, rng.randrange(40)]), at(rng.randrange(240) / 6), rng.choice([1.0, 1.0, 1.0, 2.0, None]))
-        for index in range(500)
-    ]
+    keys, values = [1] * 100 + list(range(40)), [1.0, 1.0, 1.0, 2.0, None]
+    return [(index, rng.choice(keys), at(rng.randrange(240) / 6), rng.choice(values)) for index in range(500)]
 
 
 def test_as_of_join(strained, series):

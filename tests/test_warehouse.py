@@ -78,8 +78,9 @@ def test_a_database_holds_the_same_rows_and_enforces_its_keys(spark, loaded):
         first = rows_of(export_tables(loaded.warehouse, database))
         assert rows_of(export_tables(loaded.warehouse, database)) == first
 
+        one_key = weather.withColumn("clima_id", F.lit(1))
         with pytest.raises(Py4JJavaError, match="duplicate key"):
-            database.replace_tables({FACT_TABLE: facts.limit(1), WEATHER_TABLE: weather.withColumn("clima_id", F.lit(1))})
+            database.replace_tables({FACT_TABLE: facts.limit(1), WEATHER_TABLE: one_key})
         assert_same_rows(database.read(FACT_TABLE), facts)
         assert_same_rows(database.read(WEATHER_TABLE), weather)
 

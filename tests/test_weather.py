@@ -122,7 +122,8 @@ def test_the_index_matches_the_published_example(spark):
 
 def test_the_index_uses_the_plausible_reading_nearest_local_noon(spark):
     readings = {13: answer(heat=20, rain=1), 15: answer(heat=999999), 16: answer(heat=31), 26: answer(heat=15, rain=2)}
-    log = parse_log(table(spark, "weather_responses", [response(h, hours=h, body=body) for h, body in readings.items()]))
+    responses = [response(hours, hours=hours, body=body) for hours, body in readings.items()]
+    log = parse_log(table(spark, "weather_responses", responses))
     days = noon_weather(table(spark, "locations", [location(1, lon=-45)]), log)
     assert rows_of(days.select("day", "temperatura_c", "precipitacao_mm")) == [(date(2025, 8, 1), 31, 3)]
 
