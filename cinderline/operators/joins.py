@@ -16,6 +16,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # Any key beyond the most frequent ones holds under 0.01% of the rows, and is joined without salt.
 _MOST_HOT_KEYS = 10_000
 _MOST_SALTS = 4096
+_SAMPLED_ROWS_PER_SALT = 100
 
 
 def _bytes_sql(value: str, kind: DataType) -> str:
@@ -48,11 +49,17 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, stra
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread each hot key's rows over as many salts as it needs, and copy only its table rows to each salt."""
+    """Spread each hot key's rows over as many salts as it needs, and copy only its table rows to each salt.
+
+    How hot a key is comes from a sample. That decides only where rows meet; every row is joined.
+    """
     per_salt = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    sampled_per_salt = min(per_salt, _SAMPLED_ROWS_PER_SALT)
     hot = materialize(
-        rows.groupBy(*keys)
-        .agg(F.least(F.ceil(F.count("*") / per_salt), F.lit(_MOST_SALTS)).alias("_salts"))
+        rows.select(*keys)
+        .sample(sampled_per_salt / per_salt, seed=0)
+        .groupBy(*keys)
+        .agg(F.least(F.ceil(F.count("*") / sampled_per_salt), F.lit(_MOST_SALTS)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_MOST_HOT_KEYS)

@@ -14,7 +14,7 @@ from cinderline.operators.columns import by_measure
 from cinderline.operators.conform import key_violations
 from cinderline.operators.joins import lookup
 from cinderline.schemas import COVER, FACT_TABLE, FILE_COLUMNS, NUMERIC_COLUMNS
-from cinderline.sources.deliveries import file_headers
+from cinderline.sources.deliveries import file_headers, parse_lines, rejected_lines
 from cinderline.sources.scratch import materialize
 from cinderline.sources.tables import read_table, small_table
 
@@ -49,6 +49,14 @@ def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unreadable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each file and reason, how many lines the extract sets aside, and the first as an example."""
+    lines = rejected_lines(parse_lines(read_table(spark, data_dir, "observation_lines")))
+    return lines.groupBy("file_id", "reason").agg(
+        F.count("*").alias("lines"), F.min("src_pos").alias("first_pos"), F.min_by("line", "src_pos").alias("example")
+    )
+
+
 def deduplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first of each set of equal observations, with how often and in how many deliveries it came."""
     observations = read_table(spark, data_dir, "observations")
@@ -56,6 +64,29 @@ def deduplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct.select("src_pos", "copies", "deliveries", *FILE_COLUMNS)
 
 
+def trace_repeats(observations: DataFrame) -> DataFrame:
+    """For each delivery and earlier source of its repeats, how many of its rows, and what share, first came there.
+
+    Every copy is matched with the first one only, so a row that is in many deliveries never pairs them all.
+    """
+    arrivals = materialize(deduplicate(observations, [*FILE_COLUMNS, "delivery_id"], copies=F.count("*")))
+    origins = (
+        arrivals.groupBy(*FILE_COLUMNS)
+        .agg(F.min_by("delivery_id", "src_pos").alias("first_delivery_id"), F.count("*").alias("deliveries"))
+        .where("deliveries > 1")
+    )
+    repeats = lookup(arrivals, materialize(origins), FILE_COLUMNS).where("delivery_id <> first_delivery_id")
+    flows = group_sum(repeats, ["delivery_id", "first_delivery_id"], "copies", "repeated_rows")
+    sizes = materialize(group_sum(arrivals, ["delivery_id"], "copies", "delivery_rows"))
+    sized = lookup(flows, sizes, ["delivery_id"], costly=True)
+    return sized.withColumn("share", F.col("repeated_rows") / F.col("delivery_rows"))
+
+
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which deliveries repeat which others; a share near 1 is a batch that the supplier sent twice."""
+    return trace_repeats(read_table(spark, data_dir, "observations"))
+
+
 def profile_columns(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """For each numeric column, its gaps and non-numbers, and the number, extremes and mode of its finite values."""
     value, n, finite = F.col("value"), F.col("n"), is_finite("value")

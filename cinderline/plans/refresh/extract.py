@@ -10,7 +10,7 @@ from cinderline.operators.columns import compute_once
 from cinderline.operators.weather import DOCUMENT, apply_fallback, parse_document, parse_weather
 from cinderline.schemas import FALLBACK_SOURCE, FILE_COLUMNS, RAW_SCHEMA, WEATHER_MEASURES, WEATHER_SCHEMA
 from cinderline.session import concurrently
-from cinderline.sources.deliveries import parse_lines, readable_rows, rejected_files, rejected_lines
+from cinderline.sources.deliveries import file_headers, parse_lines, readable_rows, rejected_files, rejected_lines
 from cinderline.sources.scratch import materialize
 from cinderline.sources.stages import read_csv
 from cinderline.sources.tables import read_for_parsing, read_table
@@ -27,13 +27,14 @@ def stage_observations(observations: DataFrame, workspace: Workspace) -> str:
 
 def extract_files(lines: DataFrame, workspace: Workspace) -> DataFrame:
     """Type and stage the lines of delivered files; files and lines that cannot be read go to the quarantine."""
-    parsed = materialize(parse_lines(lines))
+    headers = materialize(file_headers(lines))
+    parsed = materialize(parse_lines(lines, headers))
     rows = readable_rows(parsed)
     counts = parsed.agg(F.count_if(F.isnull("reason")).alias("read"), F.count("reason").alias("quarantined_lines"))
     concurrently(
         workspace.spark,
         lambda: stage_observations(rows, workspace),
-        lambda: workspace.quarantine("files", rejected_files(lines)),
+        lambda: workspace.quarantine("files", rejected_files(headers)),
         lambda: workspace.quarantine("lines", rejected_lines(parsed)),
         lambda: workspace.record("extract_counts", counts.first().asDict()),
     )

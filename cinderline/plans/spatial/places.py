@@ -71,6 +71,32 @@ def fires_near_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_surroundings(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "locations"))
 
 
+def find_unwatched(observations: DataFrame, locations: DataFrame, radius_m: int = 50_000) -> DataFrame:
+    """The one-degree cells with distinct fires that have no watched place in reach, and the site with most of them."""
+    fires = deduplicate(observations.where(is_mapped_fire()))
+    sites = materialize(fires.groupBy(*SITE).agg(F.count("*").alias("burned")))
+    spots = mapped_places(locations).groupBy(*SITE).agg(F.min("location_id").alias("location_id"))
+    watchers = nearest_within(sites.select(*SITE), spots, "location_id", radius_m)
+
+    unwatched = F.isnull("location_id")
+    worst = F.min(F.when(unwatched, F.struct(-F.col("burned"), *SITE)))
+    return (
+        sites.join(watchers, list(SITE), "left")
+        .groupBy(*grid_cell(1))
+        .agg(
+            F.sum("burned").alias("fires"),
+            F.sum(F.when(unwatched, F.col("burned"))).alias("unwatched_fires"),
+            *(worst[name].alias(name) for name in SITE),
+        )
+        .where("unwatched_fires > 0")
+    )
+
+
+def unwatched_fire_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where fires occur over 50 km from every watched place, with a site in each area to add to the list."""
+    return find_unwatched(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "locations"))
+
+
 def cluster_fires(observations: DataFrame, radius_m: int = 5000, min_neighbours: int = 4) -> DataFrame:
     """Density clusters of each month's distinct fire sites; a site is named by its first fire of that month."""
     fires = observations.where(is_mapped_fire() & has_calendar_month())

@@ -2,14 +2,13 @@
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist, and cannot span two tables. So Spark
 writes new rows to a folder that no reader knows of, and one small numbered record then says which folders make up
-each table. Readers follow the highest record. Nothing is deleted here: retention is left to the storage's own rules.
+each table. Readers follow the highest record. Nothing is deleted here; `unused_folders` tells the owner what could be.
 """
 
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
-from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,10 +37,10 @@ class TableFiles:
         """These rows appended to `earlier`, whose files stay as they are."""
         return replace(self, folders=(earlier.folders if earlier else ()) + self.folders)
 
-    def divide(self, partitions: Collection[str]) -> tuple["TableFiles", "TableFiles"]:
-        """The rows in the partitions, each named like `week=3`, and all other rows."""
-        inside = tuple(folder for folder in self.folders if basename(folder) in partitions)
-        outside = tuple(folder for folder in self.folders if basename(folder) not in partitions)
+    def divide(self, chosen: Callable[[int], bool]) -> tuple["TableFiles", "TableFiles"]:
+        """Of a table partitioned by a whole number, the `chosen` partitions and the others."""
+        inside = tuple(folder for folder in self.folders if chosen(int(folder.rpartition("=")[2])))
+        outside = tuple(folder for folder in self.folders if folder not in inside)
         return replace(self, folders=inside), replace(self, folders=outside)
 
 
@@ -63,11 +62,20 @@ class Warehouse:
         self._commits = self._folder.child("_commits")
         self._last_seen = 0
 
+    def _latest_number(self) -> int:
+        """Commits are numbered without gaps, so doubling strides find the last without listing a long history."""
+        number, stride = self._last_seen, 1
+        while stride:
+            if self._commits.has(f"{number + stride}.json"):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_seen = number
+        return number
+
     def snapshot(self) -> Snapshot:
         """The latest commit."""
-        while self._commits.has(f"{self._last_seen + 1}.json"):
-            self._last_seen += 1
-        number = self._last_seen
+        number = self._latest_number()
         if not number:
             return Snapshot()
         record = self._commits.read_record(f"{number}.json")
@@ -135,6 +143,17 @@ class Warehouse:
         self.publish({spec.name: None for spec in specs})
         self.create_table(*specs)
 
+    def unused_folders(self) -> list[str]:
+        """The written folders of which the latest commit uses nothing: replaced, never published, or being written."""
+        tables = self.snapshot().tables
+        used = {(name, folder.split("/")[0]) for name, files in tables.items() for folder in files.folders}
+        return [
+            f"{self._folder.path}/{name}/{write}"
+            for name in self._folder.names("*")
+            for write in self._folder.child(name).names("write=*")
+            if (name, write) not in used
+        ]
+
     def query_tables(self, statement: str) -> DataFrame:
         """Offer the tables of the latest commit as views under their names, and run SQL over them."""
         for name, files in self.snapshot().tables.items():

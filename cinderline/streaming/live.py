@@ -1,5 +1,6 @@
 """What the streaming jobs share: dropping repeats, and applying each micro-batch to the warehouse exactly once."""
 
+import operator
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -47,17 +48,23 @@ class Batch:
         return {name: files.after(self.base.tables.get(name)) for name, files in staged.items()}
 
     def merge(
-        self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], partition_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        partition_by: str | None = None,
+        affects: Callable[[int, int], bool] = operator.eq,
     ) -> Changes:
         """Replace a table by `combine` of its rows and the new ones.
 
-        With `partition_by`, a whole number with few values, only the partitions that gain rows are rewritten.
+        With `partition_by`, a whole number with few values such as the week, a stored partition is rewritten only if
+        the partition of some new row `affects` it. A batch then costs the same however long the table's history is.
         """
         stored, untouched = self.base.tables.get(name), None
         if stored and partition_by:
             rows = materialize(rows)
-            touched = rows.select(partition_by).distinct().collect()
-            stored, untouched = stored.divide({f"{partition_by}={value}" for (value,) in touched})
+            arrived = [value for (value,) in rows.select(partition_by).distinct().collect()]
+            stored, untouched = stored.divide(lambda partition: any(affects(new, partition) for new in arrived))
         if stored:
             rows = stored.read(rows.sparkSession).unionByName(rows, allowMissingColumns=True)
         return {name: self.warehouse.stage(name, combine(rows), partition_by).after(untouched)}

@@ -119,23 +119,36 @@ def join_outages(spans: DataFrame, gap: int = 25 * HOUR) -> DataFrame:
 
 
 def outages_job(responses: DataFrame) -> LiveJob:
-    """Keep each place's outages in `live_outages`. A late failure may join two, which `session_window` could drop."""
-    failures = responses.where(call_failed()).selectExpr(
-        "response_id",
-        "location_id",
-        "requested_at AS started_at",
-        "bigint(error <=> 'timeout') AS timeouts",
-    )
-    spans = first_arrivals(failures).selectExpr(
-        "location_id", "started_at", "started_at AS ended_at", "1L AS failures", "timeouts"
-    )
-    return LiveJob("outages", spans, lambda rows, batch: batch.merge("live_outages", rows, join_outages))
+    """Keep each place's outages in `live_outages`, stored by the week in which they ended.
+
+    A failure may join two outages however late it comes, whereas `session_window` drops what its watermark has passed.
+    """
+
+    def with_week(spans: DataFrame) -> DataFrame:
+        return spans.withColumn("week", period_number("ended_at", WEEK))
+
+    def apply(calls: DataFrame, batch: Batch) -> Changes:
+        spans = calls.selectExpr(
+            "location_id", "requested_at AS started_at", "requested_at AS ended_at", "1L AS failures", "timeouts"
+        )
+        return batch.merge(
+            "live_outages",
+            with_week(spans),
+            lambda together: with_week(join_outages(together)),
+            partition_by="week",
+            # An outage that ended over a week before a failure is out of its reach.
+            affects=lambda failure_week, stored_week: stored_week >= failure_week - 1,
+        )
+
+    timeouts = F.col("error").eqNullSafe("timeout").cast("long").alias("timeouts")
+    failures = responses.where(call_failed()).select("response_id", "location_id", "requested_at", timeouts)
+    return LiveJob("outages", first_arrivals(failures), apply)
 
 
 def stream_outage_sessions(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Group each place's failed weather calls into outages as they stream in."""
     replay = Replay(spark, data_dir, waves)
-    return replay.run(outages_job(replay.stream("weather_responses", "logged_at"))).read("live_outages")
+    return replay.run(outages_job(replay.stream("weather_responses", "logged_at"))).read("live_outages").drop("week")
 
 
 def fires_with_weather_job(observations: DataFrame, responses: DataFrame, locations: DataFrame) -> LiveJob:

@@ -57,7 +57,15 @@ def test_a_late_failure_joins_two_outages(spark, tmp_path):
     feed.run(job, response(1, hours=0, error="timeout"), response(2, hours=50, body=None), response(3, hours=9000))
     assert feed.warehouse.read("live_outages").count() == 2
     feed.run(job, response(4, hours=25, http_status=503), response(1, hours=0, error="timeout"))
-    assert rows_of(feed.warehouse.read("live_outages")) == [(1, at(0), at(50), 3, 1)]
+    assert rows_of(feed.warehouse.read("live_outages").drop("week")) == [(1, at(0), at(50), 3, 1)]
+
+
+def test_a_late_failure_extends_an_outage_that_ended_weeks_later(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "weather_responses")
+    job = outages_job(feed.stream)
+    feed.run(job, *(response(day, hours=24 * day, body=None) for day in range(1, 31)))
+    feed.run(job, response(0, hours=0, body=None))
+    assert rows_of(feed.warehouse.read("live_outages").drop("week")) == [(1, at(0), at(720), 31, 0)]
 
 
 def test_an_alert_is_sent_in_the_batch_that_raises_it_and_never_again(spark, tmp_path):

@@ -62,6 +62,22 @@ def test_a_reader_keeps_the_version_it_opened(spark):
     assert opened.count() == 3
 
 
+def test_a_new_reader_finds_the_last_of_many_commits_and_what_it_no_longer_uses(spark, tmp_path):
+    writer = Warehouse(spark, str(tmp_path))
+    old, new = (writer.stage("numbers", spark.range(size)) for size in (1, 2))
+    for files in [old] * 20 + [new]:
+        writer.publish({"numbers": files})
+    reader = Warehouse(spark, str(tmp_path))
+    assert reader.snapshot().number == 21
+    assert reader.unused_folders() == [f"{old.home}/{old.folders[0]}"]
+
+
+def test_a_partitioned_table_is_read_one_partition_at_a_time(spark):
+    levels = Warehouse(spark).replace_table("map", spark.range(9).selectExpr("id % 3 AS level", "id"), "level")
+    assert rows_of(levels.where("level = 1")) == [(1, 1), (1, 4), (1, 7)]
+    assert "PartitionFilters: [isnotnull(level" in plan_of(levels.where("level = 1"))
+
+
 def test_a_commit_on_a_stale_snapshot_is_refused(spark):
     warehouse = Warehouse(spark)
     stale = warehouse.snapshot()
