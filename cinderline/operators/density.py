@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinderline.functions.geo import SITE, within_metres
+from cinderline.functions.numbers import floor_quotient
 from cinderline.operators.components import with_component
 from cinderline.operators.joins import lookup
 from cinderline.operators.proximity import (
@@ -34,36 +35,57 @@ _CUBES_PER_BLOCK = 128
 
 
 def _sparse_neighbours(points: DataFrame, groups: Sequence[str], radius_m: int) -> DataFrame:
-    """Each `point_id` of a sparse cube with each `neighbour`. Only a few such points can lie near any one point."""
+    """For each `point_id` of a sparse cube, the `count` of its neighbours that each `neighbour` stands for.
+
+    Only a few sparse points can lie near any one point, so the comparisons grow linearly. The points of a dense cube
+    are all core and in one cluster, so the first of them stands for the rest.
+    """
     side = cube_side(radius_m)
     sparse = points.where("sparse").selectExpr(*groups, "point_id", *(f"point_{a} AS query_{a}" for a in AXES))
-    others = in_cube(points.selectExpr(*groups, "point_id AS neighbour", *_POSITION), "point", side)
-    pairs = lookup(others, cubes_in_reach(sparse, "query", side), [*groups, *CUBE])
-    return pairs.where(within_metres(chord_to_point(), radius_m)).select("point_id", "neighbour")
+    others = points.selectExpr(*groups, "if(sparse, point_id, first_in_cube) AS neighbour", *_POSITION)
+    return (
+        lookup(in_cube(others, "point", side), cubes_in_reach(sparse, "query", side), [*groups, *CUBE])
+        .where(within_metres(chord_to_point(), radius_m))
+        .groupBy("point_id", "neighbour")
+        .count()
+    )
 
 
-def _cube_links(core: DataFrame, cubes: DataFrame, groups: Sequence[str], radius_m: int) -> DataFrame:
-    """The pairs of cubes, `node` and `other`, that have core points within the radius of each other."""
-    forward = [offset for offset in product(range(-2, 3), repeat=3) if offset > (0, 0, 0)]
-    moves = F.explode(F.expr(f"array({', '.join(f'array{offset}' for offset in forward)})"))
-    others = cubes.withColumn("move", moves).selectExpr(
+def _close_cubes(cubes: DataFrame, groups: Sequence[str], radius_m: int) -> DataFrame:
+    """The pairs of cubes, `node` and `other`, whose boxes are in reach; `evident` if their sample points are too."""
+    one_way = [f"array{offset}" for offset in product(range(-2, 3), repeat=3) if offset > (0, 0, 0)]
+    others = cubes.withColumn("offset", F.expr(f"explode(array({', '.join(one_way)}))")).selectExpr(
         *groups,
         "node AS other",
-        *(f"{name} - move[{index}] AS {name}" for index, name in enumerate(_HOME)),
+        *(f"{name} - offset[{index}] AS {name}" for index, name in enumerate(_HOME)),
         *(f"{role}_{axis} AS other_{role}_{axis}" for role in ("low", "high", "sample") for axis in AXES),
     )
     gap = chord("greatest(low_{0} - other_high_{0}, other_low_{0} - high_{0}, 0)")
-    block = F.expr(f"array({', '.join(f'{name} div {_CUBES_PER_BLOCK}' for name in _HOME)})").alias("block")
-    evident = within_metres(chord("sample_{0} - other_sample_{0}"), radius_m).alias("evident")
+    evident = within_metres(chord("sample_{0} - other_sample_{0}"), radius_m)
     close = lookup(others, cubes, [*groups, *_HOME]).where(within_metres(gap, radius_m))
-    close = materialize(close.select(*groups, *_HOME, "node", "other", block, evident))
+    return close.select(*groups, *_HOME, "node", "other", evident.alias("evident"))
+
 
+def _cube_links(core: DataFrame, cubes: DataFrame, groups: Sequence[str], radius_m: int) -> DataFrame:
+    """The pairs of cubes, `node` and `other`, that have core points within the radius of each other."""
+    close = materialize(_close_cubes(cubes, groups, radius_m))
     # Where two sample points don't prove a link, each point of one cube searches the other.
     doubtful = close.where("NOT evident")
     queries = lookup(core, doubtful, [*groups, *_HOME]).select("node", "other", *SITE)
     targets = lookup(core, cubes.selectExpr(*groups, *_HOME, "node AS other"), [*groups, *_HOME])
     proven = nearest_within(queries, targets, "point_id", radius_m, groups=["other"]).select("node", "other").distinct()
-    return close.where("evident").unionByName(doubtful.join(proven, ["node", "other"])).select("node", "other", "block")
+    links = close.where("evident").unionByName(doubtful.join(proven, ["node", "other"]))
+    block = F.array(*(floor_quotient(F.col(name), _CUBES_PER_BLOCK) for name in _HOME))
+    return links.select("node", "other", block.alias("block"))
+
+
+def _cluster_core(core: DataFrame, groups: Sequence[str], radius_m: int) -> DataFrame:
+    """Add `cluster_id` to the core points."""
+    home = [*groups, *_HOME]
+    samples = [F.min_by(f"point_{axis}", "point_id").alias(f"sample_{axis}") for axis in AXES]
+    cubes = materialize(core.groupBy(*home).agg(F.min("point_id").alias("node"), *bounding_box("point"), *samples))
+    clusters = with_component(cubes.select(*home, "node"), _cube_links(core, cubes, groups, radius_m), "cluster_id")
+    return lookup(core, materialize(clusters.drop("node")), home)
 
 
 def density_clusters(points: DataFrame, radius_m: int, min_neighbours: int, groups: Sequence[str] = ()) -> DataFrame:
@@ -76,21 +98,18 @@ def density_clusters(points: DataFrame, radius_m: int, min_neighbours: int, grou
     home = [*groups, *_HOME]
     # The straight line through a cube is shorter than the way over the surface, hence the margin.
     placed = materialize(in_cube(place_in_space(points, "point"), "point", 0.99 * radius_m / sqrt(3), _HOME))
-    crowding = placed.groupBy(*home).agg((F.count("*") < min_neighbours).alias("sparse"))
-    placed = lookup(placed, materialize(crowding), home)
-
-    neighbours = materialize(_sparse_neighbours(placed, groups, radius_m))
-    lonely = neighbours.groupBy("point_id").agg((F.count("*") < min_neighbours).alias("lonely")).where("lonely")
-    judged = materialize(placed.join(lonely, "point_id", "left").withColumn("core", F.isnull("lonely")))
-    core = judged.where("core").select(*points.columns, *_HOME, *_POSITION)
-
-    samples = [F.min_by(f"point_{axis}", "point_id").alias(f"sample_{axis}") for axis in AXES]
-    cubes = materialize(core.groupBy(*home).agg(F.min("point_id").alias("node"), *bounding_box("point"), *samples))
-    clusters = with_component(cubes.select(*home, "node"), _cube_links(core, cubes, groups, radius_m), "cluster_id")
-    core = lookup(core, materialize(clusters), home).select(*points.columns, F.lit("core").alias("role"), "cluster_id")
-
-    reachable = neighbours.join(core.selectExpr("point_id AS neighbour", "cluster_id"), "neighbour")
-    joined = reachable.groupBy("point_id").agg(F.min("cluster_id").alias("cluster_id"))
-    rest = judged.where("NOT core").join(joined, "point_id", "left")
-    role = F.when(F.isnull("cluster_id"), "noise").otherwise("border")
-    return core.union(rest.select(*points.columns, role, "cluster_id"))
+    crowding = placed.groupBy(*home).agg(
+        (F.count("*") < min_neighbours).alias("sparse"), F.min("point_id").alias("first_in_cube")
+    )
+    neighbours = materialize(_sparse_neighbours(materialize(lookup(placed, crowding, home)), groups, radius_m))
+    lonely = neighbours.groupBy("point_id").agg((F.sum("count") < min_neighbours).alias("lonely")).where("lonely")
+    judged = materialize(placed.join(lonely, "point_id", "left"))
+
+    core = _cluster_core(judged.where("lonely IS NULL"), groups, radius_m).withColumn("role", F.lit("core"))
+    adopted = (
+        neighbours.join(core.selectExpr("point_id AS neighbour", "cluster_id"), "neighbour")
+        .groupBy("point_id")
+        .agg(F.min("cluster_id").alias("cluster_id"), F.lit("border").alias("role"))
+    )
+    rest = judged.where("lonely").join(adopted, "point_id", "left").fillna({"role": "noise"})
+    return core.unionByName(rest).select(*points.columns, "role", "cluster_id")

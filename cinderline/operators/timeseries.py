@@ -107,57 +107,61 @@ def trailing_window(
     return lookup(rows, materialize(answers), [*keys, "_at"]).drop("_at")
 
 
-def collapse_runs(rows: DataFrame, keys: Sequence[str], time: str, state: Sequence[str]) -> DataFrame:
-    """One row per longest run of a key's rows with equal `state`: `run_no`, `valid_from`, `valid_to` and `run_rows`.
+def _run_context(marked: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """What each slot must know of its key's other slots.
 
-    Keys must not be null, and no two rows of a key may share a `time`. The last run's `valid_to` is null.
+    That is whether its first row `opens` a run, the `rows_before` and `runs_before` it, and the `next_time` and
+    `next_place` at which a later slot starts a run.
     """
-    slot_key = [*keys, "_slot"]
-    in_slot = Window.partitionBy(*slot_key).orderBy(time)
-    marked = materialize(
-        rows.select(*keys, time, period_number(time, HOUR).alias("_slot"), F.struct(*state).alias("state"))
-        .withColumn("place", F.row_number().over(in_slot).cast("long"))
-        .withColumn("changed", F.col("state") != F.lag("state").over(in_slot))
-    )
-    slots = marked.groupBy(*slot_key).agg(
+    slots = marked.groupBy(*keys, "_slot").agg(
         F.count("*").alias("size"),
         F.count_if("changed").alias("changes"),
-        F.min(F.struct(time, "state")).alias("first"),
+        F.min(time).alias("first_time"),
+        F.min_by("state", time).alias("first_state"),
         F.max_by("state", time).alias("last_state"),
         F.min(F.when(F.col("changed"), F.col(time))).alias("change_time"),
         F.min(F.when(F.col("changed"), F.col("place"))).alias("change_place"),
     )
-
     series = Window.partitionBy(*keys)
     earlier = series.orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     later = series.orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
     opens, rows_before = F.col("opens"), F.col("rows_before")
-    first_start_time = F.when(opens, F.col("first")[time]).otherwise(F.col("change_time"))
-    first_start_place = rows_before + F.when(opens, 1).otherwise(F.col("change_place"))
-    context = slots.withColumns(
-        {
-            "opens": ~F.col("first.state").eqNullSafe(F.lag("last_state").over(series.orderBy("_slot"))),
-            "rows_before": F.coalesce(F.sum("size").over(earlier), F.lit(0)),
-        }
-    ).select(
-        *slot_key,
-        opens,
-        rows_before,
-        F.coalesce(F.sum(F.col("changes") + opens.cast("long")).over(earlier), F.lit(0)).alias("runs_before"),
-        F.min(first_start_time).over(later).alias("next_time"),
-        F.coalesce(F.min(first_start_place).over(later), F.sum("size").over(series) + 1).alias("next_place"),
-    )
-
-    place = rows_before + F.col("place")
+    start_time = F.when(opens, F.col("first_time")).otherwise(F.col("change_time"))
+    start_place = rows_before + F.when(opens, 1).otherwise(F.col("change_place"))
     return (
-        marked.join(context, slot_key)
-        .where(F.coalesce("changed", opens))
+        slots.withColumn("opens", ~F.col("first_state").eqNullSafe(F.lag("last_state").over(series.orderBy("_slot"))))
+        .withColumn("rows_before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
         .select(
             *keys,
-            (F.col("runs_before") + F.row_number().over(in_slot)).alias("run_no"),
-            F.col(time).alias("valid_from"),
-            F.coalesce(F.lead(time).over(in_slot), "next_time").alias("valid_to"),
-            (F.coalesce(F.lead(place).over(in_slot), "next_place") - place).alias("run_rows"),
-            "state.*",
+            "_slot",
+            opens,
+            rows_before,
+            F.coalesce(F.sum(F.col("changes") + opens.cast("long")).over(earlier), F.lit(0)).alias("runs_before"),
+            F.min(start_time).over(later).alias("next_time"),
+            F.coalesce(F.min(start_place).over(later), F.sum("size").over(series) + 1).alias("next_place"),
         )
     )
+
+
+def collapse_runs(rows: DataFrame, keys: Sequence[str], time: str, state: Sequence[str]) -> DataFrame:
+    """One row per longest run of a key's rows with equal `state`: `run_no`, `valid_from`, `valid_to` and `run_rows`.
+
+    Keys must not be null, and no two rows of a key may share a `time`. The last run's `valid_to` is null.
+    """
+    in_slot = Window.partitionBy(*keys, "_slot").orderBy(time)
+    marked = materialize(
+        rows.select(*keys, time, period_number(time, HOUR).alias("_slot"), F.struct(*state).alias("state"))
+        .withColumn("place", F.row_number().over(in_slot).cast("long"))
+        .withColumn("changed", F.col("state") != F.lag("state").over(in_slot))
+    )
+    # `changed` is null for the first row of a slot, which only the slot before can decide.
+    starts = marked.join(_run_context(marked, keys, time), [*keys, "_slot"]).where(F.coalesce("changed", "opens"))
+    place = F.col("rows_before") + F.col("place")
+    return starts.select(
+        *keys,
+        (F.col("runs_before") + F.row_number().over(in_slot)).alias("run_no"),
+        F.col(time).alias("valid_from"),
+        F.coalesce(F.lead(time).over(in_slot), "next_time").alias("valid_to"),
+        (F.coalesce(F.lead(place).over(in_slot), "next_place") - place).alias("run_rows"),
+        "state.*",
+    )

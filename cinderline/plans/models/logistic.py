@@ -49,7 +49,7 @@ def ridge_logistic(penalty: float, **settings: object) -> LogisticRegression:
 
     MLlib halves its penalty, hence the factor of two.
     """
-    return LogisticRegression(labelCol=FIRE_FLAG, regParam=2 * penalty, **{"tol": 1e-12, "maxIter": 500, **settings})
+    return LogisticRegression(labelCol=FIRE_FLAG, regParam=2 * penalty, **{"tol": 1e-10, "maxIter": 500, **settings})
 
 
 def fit_fire_model(training: DataFrame, features: Sequence[str], penalty: float = PENALTY) -> PipelineModel | None:

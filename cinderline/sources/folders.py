@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+import threading
 import uuid
 from typing import Any
 
@@ -9,6 +10,9 @@ from pyspark.sql import SparkSession
 
 from cinderline.session import runs_in_one_process
 
+# On some file systems a rename replaces its target, so threads take turns to look and then rename.
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """A folder addressed through the session's Hadoop configuration; it need not exist yet."""
@@ -59,8 +63,11 @@ class Folder:
             stream.write(json.dumps(record, indent=1).encode())
         finally:
             stream.close()
-        if file_system.exists(final) or not file_system.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name} has already been written")
+        with _RENAMING:
+            if not file_system.exists(final) and file_system.rename(draft, final):
+                return
+        file_system.delete(draft, False)
+        raise (FileExistsError if self.has(name) else OSError)(f"cannot create {self.path}/{name}")
 
 
 def shared_folder(spark: SparkSession) -> Folder:

@@ -7,6 +7,7 @@ each table. Readers follow the highest record. Nothing is deleted here; `unused_
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -19,6 +20,10 @@ from cinderline.sources.folders import target_folder
 from cinderline.sources.tables import small_table
 
 
+class ConcurrentChangeError(RuntimeError):
+    """A table changed between being read and being replaced."""
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """The Parquet folders, relative to the table's `home`, that hold a table or rows about to join one."""
@@ -54,7 +59,11 @@ class Snapshot:
 
 
 class Warehouse:
-    """The tables under `<target>/tables`. It takes one writer at a time and any number of readers."""
+    """The tables under `<target>/tables`.
+
+    Jobs of one application may write different tables at the same time. Several applications may do so only where a
+    rename never replaces a file, as on HDFS.
+    """
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
@@ -117,15 +126,23 @@ class Warehouse:
         base: Snapshot | None = None,
         progress: Mapping[str, int] | None = None,
     ) -> None:
-        """Replace the named tables in one commit; None drops one. It fails if another commit has followed `base`."""
-        base = base or self.snapshot()
-        tables = {
-            name: {"schema": files.schema.jsonValue(), "folders": files.folders}
-            for name, files in {**base.tables, **changes}.items()
-            if files is not None
-        }
-        record = {"tables": tables, "progress": {**base.progress, **(progress or {})}}
-        self._commits.write_record(f"{base.number + 1}.json", record)
+        """Replace the named tables in one commit; None drops one.
+
+        Changes that were derived from the snapshot `base` are refused if one of their tables has changed since.
+        """
+        while True:
+            latest = self.snapshot()
+            if base and any(latest.tables.get(name) != base.tables.get(name) for name in changes):
+                raise ConcurrentChangeError(f"another writer has changed one of {', '.join(changes)}")
+            tables = {
+                name: {"schema": files.schema.jsonValue(), "folders": files.folders}
+                for name, files in {**latest.tables, **changes}.items()
+                if files is not None
+            }
+            record = {"tables": tables, "progress": {**latest.progress, **(progress or {})}}
+            # If a writer of other tables takes this number first, the commit is made again on top of that one.
+            with suppress(FileExistsError):
+                return self._commits.write_record(f"{latest.number + 1}.json", record)
 
     def replace_table(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace all rows of one table, creating it if need be, and return it as read back."""

@@ -88,7 +88,10 @@ class LiveJob:
 
         def commit(rows: DataFrame, number: int) -> None:
             base = warehouse.snapshot()
-            if number <= base.progress.get(self.name, -1):
+            applied = base.progress.get(self.name, -1)
+            if number < applied:
+                raise ValueError(f"the checkpoint of {self.name} is at batch {number}, but its tables at {applied}")
+            if number == applied:
                 # The stream's state advances only if the batch is read.
                 rows.write.format("noop").mode("append").save()
                 return

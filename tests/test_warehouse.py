@@ -1,5 +1,7 @@
 """Loads into the warehouse and into a database: all or nothing, and safe to repeat."""
 
+from functools import partial
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ from cinderline.plans.refresh.extract import current_weather
 from cinderline.plans.refresh.load import load_tables, strict_load
 from cinderline.plans.reports.standard import rank_critical, summarise_months
 from cinderline.schemas import FACT_TABLE, WAREHOUSE_TABLES, WEATHER_TABLE
+from cinderline.session import concurrently
 from cinderline.sources.database import embedded_database
-from cinderline.sources.warehouse import Warehouse
+from cinderline.sources.warehouse import ConcurrentChangeError, Warehouse
 from cinderline.sources.workspace import Workspace
 from tests.builders import START, at, location, observation, response, rows_of, table
 from tests.comparison import assert_same_rows, plan_of
@@ -78,14 +81,28 @@ def test_a_partitioned_table_is_read_one_partition_at_a_time(spark):
     assert "PartitionFilters: [isnotnull(level" in plan_of(levels.where("level = 1"))
 
 
-def test_a_commit_on_a_stale_snapshot_is_refused(spark):
+def test_a_commit_is_refused_only_if_its_own_table_has_changed(spark):
     warehouse = Warehouse(spark)
-    stale = warehouse.snapshot()
-    warehouse.create_table(FACT_TABLE)
-    with pytest.raises(FileExistsError):
-        warehouse.publish({"numbers": warehouse.stage("numbers", spark.range(1))}, stale)
+    stale, numbers = warehouse.snapshot(), warehouse.stage("numbers", spark.range(1))
     with pytest.raises(LookupError):
         warehouse.read("numbers")
+    warehouse.create_table(FACT_TABLE)
+    warehouse.publish({"numbers": numbers}, stale)
+    with pytest.raises(ConcurrentChangeError):
+        warehouse.publish({"numbers": None}, stale)
+    assert set(warehouse.snapshot().tables) == {FACT_TABLE.name, "numbers"}
+
+
+def test_writers_of_different_tables_lose_no_commit(spark, tmp_path):
+    names, schema = [f"table_{number}" for number in range(8)], spark.range(0).schema
+
+    def create(name):
+        warehouse = Warehouse(spark, str(tmp_path))
+        warehouse.publish({name: warehouse.files(name, schema)}, warehouse.snapshot(), {name: 1})
+
+    concurrently(spark, *(partial(create, name) for name in names))
+    latest = Warehouse(spark, str(tmp_path)).snapshot()
+    assert sorted(latest.tables) == sorted(latest.progress) == names
 
 
 def test_a_database_holds_the_same_rows_and_enforces_its_keys(spark, loaded):
