@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderline.functions.numbers import percent, rate_percent, rounded_mean
+from cinderline.sources.scratch import materialize
 
 
 def group_by_expressions(
@@ -44,9 +45,8 @@ def event_rate(df: DataFrame, keys: Sequence[str], flag: str, name: str = "rate_
 def share_of_total(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Each group's `row_count`, its `share_pct` of all rows, and any further `aggregates`.
 
-    The total is a one-value subquery, so the groups never have to meet in one task.
+    The total is summed from the stored groups, so they never have to meet in one task as under a window.
     """
-    total = df.agg(F.count("*")).scalar()
-    groups = group_by_expressions(df, keys, {"row_count": F.count("*"), **aggregates})
-    share = percent(F.col("row_count"), F.col("_total"))
-    return groups.withColumn("_total", total).withColumn("share_pct", share).drop("_total")
+    groups = materialize(group_by_expressions(df, keys, {"row_count": F.count("*"), **aggregates}))
+    (total,) = groups.agg(F.sum("row_count")).first()
+    return groups.withColumn("share_pct", percent(F.col("row_count"), F.lit(total).cast("long")))

@@ -1,6 +1,6 @@
 """Appending new deliveries to the curated table, leaving its rows, keys and medians as they are."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderline.operators.arrivals import arrived_lately
@@ -8,6 +8,7 @@ from cinderline.operators.cleaning import deduplicate
 from cinderline.operators.joins import sized_for_join
 from cinderline.plans.refresh.curate import curate
 from cinderline.schemas import FILE_COLUMNS
+from cinderline.sources.scratch import materialize
 from cinderline.sources.tables import read_table, small_table
 from cinderline.sources.warehouse import Warehouse
 
@@ -16,6 +17,22 @@ MEDIANS = "curation_medians"
 SEEN = "seen_observations"
 
 
+def _fingerprint() -> Column:
+    return F.xxhash64(*FILE_COLUMNS).alias("fingerprint")
+
+
+def drop_seen(observations: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct observations that equal no row of `seen`.
+
+    The long history is first narrowed by fingerprints alone, so its values are not shuffled for every small load.
+    Equality is then decided on the values. Both sides are distinct, so no key is hot.
+    """
+    distinct = materialize(deduplicate(observations).select("*", _fingerprint()))
+    known = seen.select("fingerprint").join(sized_for_join(distinct.select("fingerprint")), "fingerprint", "left_semi")
+    suspects = seen.join(sized_for_join(materialize(known)), "fingerprint", "left_semi")
+    return distinct.join(suspects, [distinct[name].eqNullSafe(suspects[name]) for name in FILE_COLUMNS], "left_anti")
+
+
 def append_load(warehouse: Warehouse, observations: DataFrame) -> None:
     """Curate observations and append them as the next `load_no`.
 
@@ -27,10 +44,7 @@ def append_load(warehouse: Warehouse, observations: DataFrame) -> None:
     if CURATED in base.tables:
         last_id, last_load = base.progress[f"{CURATED}.foco_id"], base.progress[f"{CURATED}.load_no"]
         medians = dict(base.tables[MEDIANS].read(spark).collect())
-        # Both sides are distinct, so no key of this join is hot.
-        distinct, seen = deduplicate(observations), base.tables[SEEN].read(spark)
-        equal = [distinct[name].eqNullSafe(seen[name]) for name in FILE_COLUMNS]
-        observations = distinct.join(sized_for_join(seen), equal, "left_anti")
+        observations = drop_seen(observations, base.tables[SEEN].read(spark))
 
     curation = curate(observations, last_id + 1, medians)
     added = curation.kept.count()
@@ -38,7 +52,7 @@ def append_load(warehouse: Warehouse, observations: DataFrame) -> None:
         return
     additions = {
         CURATED: curation.rows.withColumn("load_no", F.lit(last_load + 1)),
-        SEEN: curation.kept.select(*FILE_COLUMNS),
+        SEEN: curation.kept.select(*FILE_COLUMNS, _fingerprint()),
     }
     if not last_load:
         additions[MEDIANS] = small_table(spark, curation.medians.items(), "column_name string, median_value double")

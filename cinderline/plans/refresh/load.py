@@ -1,6 +1,6 @@
 """Loading: curated rows are rounded to the stored types, checked, and replace the warehouse tables together."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
@@ -8,10 +8,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinderline.operators.columns import MissingColumnsError, select_columns
+from cinderline.operators.columns import select_columns
 from cinderline.operators.conform import conform_types, misfits, require_primary_key, stamp_load_time
 from cinderline.plans.refresh.curate import Curation, curate, curate_weather
-from cinderline.schemas import FACT_TABLE, WAREHOUSE_TABLES, WEATHER_TABLE, TableSpec
+from cinderline.schemas import FACT_TABLE, WAREHOUSE_TABLE_NAMES, WAREHOUSE_TABLES, WEATHER_TABLE, TableSpec
 from cinderline.session import concurrently
 from cinderline.sources.tables import read_table, small_table
 from cinderline.sources.warehouse import TableFiles, Warehouse
@@ -59,11 +59,20 @@ def stage_table(workspace: Workspace, spec: TableSpec, curated: DataFrame, loade
 
 
 def load_tables(
-    workspace: Workspace, curated: Mapping[TableSpec, DataFrame], loaded_at: datetime | None = None
+    workspace: Workspace,
+    curated: Mapping[TableSpec, DataFrame],
+    loaded_at: datetime | None = None,
+    on_staged: Callable[[TableSpec], None] = lambda spec: None,
 ) -> None:
-    """Replace the tables in one commit, once all are written and checked. If anything fails, none has changed."""
+    """Replace the tables in one commit, once all are written and checked. If anything fails, none has changed.
+
+    `on_staged` is told of each table that is ready, and may call the load off by raising.
+    """
     loaded_at = loaded_at or datetime.now(UTC)
-    staged = {spec.name: stage_table(workspace, spec, rows, loaded_at) for spec, rows in curated.items()}
+    staged = {}
+    for spec, rows in curated.items():
+        staged[spec.name] = stage_table(workspace, spec, rows, loaded_at)
+        on_staged(spec)
     workspace.warehouse.publish(staged)
 
 
@@ -87,11 +96,9 @@ def load_weather_table(
 
 def table_sizes(warehouse: Warehouse, moment: str) -> DataFrame:
     """Rows, distinct keys and highest key of both tables as a reader sees them now, labelled with `moment`."""
-    tables = warehouse.snapshot().tables
+    tables = warehouse.read_together(WAREHOUSE_TABLE_NAMES)
     sizes = [
-        tables[spec.name]
-        .read(warehouse.spark)
-        .agg(
+        tables[spec.name].agg(
             F.lit(moment).alias("moment"),
             F.lit(spec.name).alias("table_name"),
             F.count("*").alias("row_count"),
@@ -103,6 +110,10 @@ def table_sizes(warehouse: Warehouse, moment: str) -> DataFrame:
     return reduce(DataFrame.union, sizes)
 
 
+def _interrupt(spec: TableSpec) -> None:
+    raise InterruptedError(f"the load was broken off after {spec.name}")
+
+
 def recreate_and_load_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Recreate both tables, then show that a broken load leaves no trace and that a repeated one adds nothing."""
     workspace = Workspace(spark, "load", target)
@@ -111,9 +122,8 @@ def recreate_and_load_tables(spark: SparkSession, data_dir: str, target: str | N
 
     workspace.warehouse.reset_table(*WAREHOUSE_TABLES)
     seen = [table_sizes(workspace.warehouse, "created")]
-    # Weather without its key is refused only after the facts have been written.
-    with suppress(MissingColumnsError):
-        load_tables(workspace, {**curated, WEATHER_TABLE: weather.drop(WEATHER_TABLE.key)})
+    with suppress(InterruptedError):
+        load_tables(workspace, curated, on_staged=_interrupt)
     seen.append(table_sizes(workspace.warehouse, "failed"))
     for moment in ("loaded", "reloaded"):
         load_tables(workspace, curated)

@@ -166,3 +166,4 @@ WEATHER_TABLE = TableSpec(
     load_time="coletado_em",
 )
 WAREHOUSE_TABLES = (FACT_TABLE, WEATHER_TABLE)
+WAREHOUSE_TABLE_NAMES = tuple(spec.name for spec in WAREHOUSE_TABLES)

@@ -6,7 +6,7 @@ each table. Readers follow the highest record. Nothing is deleted here; `unused_
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -96,10 +96,14 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table as of the latest commit; later commits don't change the result."""
+        return self.read_together([name])[name]
+
+    def read_together(self, names: Collection[str]) -> dict[str, DataFrame]:
+        """Several tables as of one and the same commit."""
         tables = self.snapshot().tables
-        if name not in tables:
-            raise LookupError(f"there is no table {name} in {self._folder.path}")
-        return tables[name].read(self.spark)
+        if absent := [name for name in names if name not in tables]:
+            raise LookupError(f"{self._folder.path} has no table {', '.join(absent)}")
+        return {name: tables[name].read(self.spark) for name in names}
 
     def files(self, name: str, schema: StructType, folders: Iterable[str] = ()) -> TableFiles:
         """The table `name` as made up of `folders`; without any, an empty one."""

@@ -22,6 +22,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Neither the split of the state nor the listing of new files adapts to size, so by default each has a task per core.
+_PER_CORE_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -100,7 +102,6 @@ class LiveJob:
 
         checkpoint = Folder(spark, target).child("checkpoints").child(self.name).path
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        # State is split once and for all and cannot adapt, so by default there is one part per core.
-        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        one_per_core = dict.fromkeys(_PER_CORE_SETTINGS, str(spark.sparkContext.defaultParallelism))
         with default_settings(spark, _STATE_SETTINGS | one_per_core):
             return writer.trigger(**(trigger or {"availableNow": True})).foreachBatch(commit).start()

@@ -11,7 +11,7 @@ from cinderline.plans.refresh.run import LoadRefusedError, Refresh, Sources
 from cinderline.sources.deliveries import read_lines
 from cinderline.sources.warehouse import Warehouse
 from cinderline.sources.weather_service import default_locations
-from tests.builders import HEADER, START, observation, response, rows_of, table
+from tests.builders import HEADER, START, csv_line, observation, response, rows_of, table
 from tests.comparison import assert_same_rows
 
 LINES = [
@@ -121,10 +121,10 @@ def test_counts_are_recorded(refresh):
     assert loaded == {"foco_queimada": 8, "clima_atual": 5}
 
 
-def test_a_strict_refresh_that_is_refused_leaves_the_tables(spark, refresh):
-    monthless = table(spark, "observations", [observation(1), observation(2, mes=None)])
-    with pytest.raises(LoadRefusedError, match="missing_integer"):
-        Refresh(spark, refresh.target.path, strict=True).run(sources_of(spark, monthless))
+def test_a_strict_refresh_that_is_refused_leaves_the_tables(spark, refresh, tmp_path):
+    (tmp_path / "flawed.csv").write_text("\n".join([HEADER, csv_line(), csv_line(mes=""), csv_line(mes="July")]))
+    with pytest.raises(LoadRefusedError, match="'missing_integer': 1, 'unreadable_line': 1"):
+        Refresh(spark, refresh.target.path, strict=True).run(sources_of(spark, read_lines(spark, str(tmp_path))))
     assert stored_facts(refresh).count() == 8
 
 
