@@ -1,17 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cinderline.sources.scratch import materialize
 
-BROADCAST_LIMIT_SETTING = "spark.cinderline.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_ROWS_SETTING = "spark.cinderline.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 20_000
 
 # Any key beyond the most frequent ones holds under 0.01% of the rows, and is joined without salt.
 _MOST_HOT_KEYS = 10_000
@@ -30,11 +29,20 @@ def _bytes_sql(value: str, kind: DataType) -> str:
     return "8"
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table, uncompressed, against the session's broadcast limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = table.selectExpr("struct(*) AS entry").selectExpr(f"sum({_bytes_sql('entry', table.schema)})").first()[0]
-    return (size or 0) <= limit
+    """Measure the table against the session's broadcast threshold.
+
+    Spark itself goes by the compressed size of the files, and overlooks rows that a plan multiplies.
+    """
+    limit = _broadcast_limit(table.sparkSession)
+    size = table.selectExpr("struct(*) AS entry").selectExpr(f"sum({_bytes_sql('entry', table.schema)})")
+    return limit >= 0 and (size.first()[0] or 0) <= limit
 
 
 def sized_for_join(table: DataFrame) -> DataFrame:
@@ -48,14 +56,14 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, stra
     return rows.join(table.withColumnsRenamed(renamed).hint(strategy), same, how).drop(*renamed.values())
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread each hot key's rows over as many salts as it needs, and copy only its table rows to each salt.
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, and how many `_salts` each needs.
 
-    How hot a key is comes from a sample. That decides only where rows meet; every row is joined.
+    The counts are estimated from a sample. They decide only where rows meet; every row is joined.
     """
     per_salt = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sampled_per_salt = min(per_salt, _SAMPLED_ROWS_PER_SALT)
-    hot = materialize(
+    return (
         rows.select(*keys)
         .sample(sampled_per_salt / per_salt, seed=0)
         .groupBy(*keys)
@@ -64,6 +72,13 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
         .orderBy(F.desc("_salts"))
         .limit(_MOST_HOT_KEYS)
     )
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Spread each hot key's rows over as many salts as it needs, and copy only its table rows to each salt."""
+    hot = materialize(_hot_keys(rows, keys))
+    if hot.isEmpty():
+        return _join(rows, table, keys, how, "merge")
     salts = F.coalesce("_salts", F.lit(1))
     # The salt follows from the row's content, so a task that is run again sends every row to the same place.
     spread = _join(rows, hot, keys, "left", "broadcast").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))

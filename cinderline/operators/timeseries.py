@@ -51,7 +51,7 @@ def as_of_join(
     answers = (
         instants.withColumn("_reading", in_slot)
         .where("_asked")
-        .join(carried, [*keys, "_slot"])
+        .join(carried.hint("merge"), [*keys, "_slot"])
         .select(*keys, "_at", F.coalesce("_reading", "_carried").alias(name))
         .where(F.isnotnull(name))
     )
@@ -154,8 +154,9 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], time: str, state: Sequen
         .withColumn("place", F.row_number().over(in_slot).cast("long"))
         .withColumn("changed", F.col("state") != F.lag("state").over(in_slot))
     )
+    context = _run_context(marked, keys, time)
     # `changed` is null for the first row of a slot, which only the slot before can decide.
-    starts = marked.join(_run_context(marked, keys, time), [*keys, "_slot"]).where(F.coalesce("changed", "opens"))
+    starts = marked.join(context.hint("merge"), [*keys, "_slot"]).where(F.coalesce("changed", "opens"))
     place = F.col("rows_before") + F.col("place")
     return starts.select(
         *keys,

@@ -61,7 +61,7 @@ def current_weather(locations: DataFrame, responses: DataFrame) -> DataFrame:
     """
     answer = F.max_by(F.struct("http_status", "error", "body"), F.struct("requested_at", "response_id"))
     latest = responses.groupBy("location_id").agg(answer.alias("answer"))
-    answered = locations.join(latest, "location_id", "left").select("*", "answer.*")
+    answered = locations.join(latest.hint("merge"), "location_id", "left").select("*", "answer.*")
     weather = apply_fallback(parse_weather(answered)).select(
         "location_id",
         "regiao",

@@ -90,7 +90,7 @@ def join_patches(observations: DataFrame, cells_per_degree: int = 64) -> DataFra
     one_way = [offset for offset in offsets_within(1) if offset > (0, 0)]
     beside = shift_cells(cells.selectExpr(*CELL, "node AS other"), one_way)
     tile = F.array(*(floor_quotient(F.col(name), TILE_SIDE) for name in CELL))
-    edges = cells.join(beside, list(CELL)).select("node", "other", tile.alias("block"))
+    edges = cells.join(beside.hint("merge"), list(CELL)).select("node", "other", tile.alias("block"))
 
     cells = materialize(with_component(cells, edges, "patch_id").drop("node"))
     patches = cells.groupBy("patch_id").agg(F.count("*").alias("patch_cells"), F.sum("fires").alias("patch_fires"))

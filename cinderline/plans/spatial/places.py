@@ -121,7 +121,7 @@ def choose_bases(
     burning = deduplicate(observations.where(is_mapped_fire())).groupBy(*cell).agg(F.count("*").alias("fires"))
     candidates = mapped_places(locations).groupBy(*cell).agg(F.min("location_id").alias("location_id"))
     candidates = candidates.selectExpr("*", "cell_y AS base_y", "cell_x AS base_x")
-    uncovered = materialize(shift_cells(candidates, offsets_within(reach)).join(burning, list(CELL)))
+    uncovered = materialize(shift_cells(candidates, offsets_within(reach)).join(burning.hint("merge"), list(CELL)))
 
     chosen, covered = [], 0
     for turn in range(1, bases + 1):

@@ -53,6 +53,8 @@ class Replay:
         """
         lines, landing = read_table(self.spark, self.data_dir, name), self._landing(name)
         in_use = lines.agg(*(F.bool_or(F.col("line").contains(ending)) for ending in _LINE_ENDINGS)).first()
+        if all(in_use):
+            raise ValueError(f"the records of {name} contain every line ending that could separate them")
         ending = next(ending for ending, used in zip(_LINE_ENDINGS, in_use) if not used)
 
         def deliver(wave: int) -> None:

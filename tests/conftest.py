@@ -33,7 +33,6 @@ def strained(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "5")
-    session.conf.set("spark.cinderline.broadcastBytes", "0")
     session.conf.set("spark.cinderline.hotKeyRows", "10")
     return session
 
