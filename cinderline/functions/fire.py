@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from cinderline.functions.geo import on_globe
 from cinderline.schemas import DRY_MONTHS, DRY_SEASON, FIRE_FLAG, FWI, RISK_CLASSES, RISK_CUTS, WET_SEASON
 
-PLAUSIBLE_FWI = (0, 500)
+# Parquet sorts -0.0 below 0.0, so a range that began at 0.0 could make a scan skip rows that Spark takes for zero.
+ZERO = -0.0
+PLAUSIBLE_FWI = (ZERO, 500)
 
 
 def risk_class(
@@ -28,14 +30,18 @@ def season(dry_months: tuple[int, int] = DRY_MONTHS) -> Column:
     return F.when(F.col("mes").between(*dry_months), DRY_SEASON).otherwise(WET_SEASON)
 
 
+def _is_whole_between(name: str, low: float, high: float) -> Column:
+    return F.col(name).between(low, high) & (F.rint(name) == F.col(name))
+
+
 def has_calendar_month() -> Column:
     """`mes` is a whole number from 1 to 12."""
-    return F.col("mes").between(1, 12) & (F.rint("mes") == F.col("mes"))
+    return _is_whole_between("mes", 1, 12)
 
 
 def has_fire_label() -> Column:
     """The fire flag is 0 or 1."""
-    return F.col(FIRE_FLAG).isin(0, 1)
+    return _is_whole_between(FIRE_FLAG, ZERO, 1)
 
 
 def has_plausible_fwi() -> Column:

@@ -1,6 +1,6 @@
 """A fire model for raw rows: it takes gaps, fault codes and any spelling of a land cover as they come."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cinderline.functions.fire import has_fire_label
 from cinderline.functions.text import standard_label_sql
+from cinderline.operators.columns import by_measure
+from cinderline.operators.quantiles import group_quantiles
 from cinderline.plans.models.logistic import (
     USABLE_RANGE,
     has_both_labels,
@@ -23,14 +25,14 @@ from cinderline.sources.workspace import Workspace
 
 # Covers are free text, so they are hashed with the months into a fixed number of features.
 _LABEL_FEATURES = 512
-_CLIP_SHARES = [0.005, 0.5, 0.995]
+_CLIP_SHARES = {"low": 0.005, "median": 0.5, "high": 0.995}
 
 
-def _preparation(limits: Mapping[str, list[float] | None]) -> SQLTransformer:
+def _preparation(limits: Mapping[str, Sequence[float]]) -> SQLTransformer:
     """Clips each condition to its usual range, fills gaps and faults with its median, and flags where it did."""
     columns = []
-    for name, quantiles in limits.items():
-        low, median, high = quantiles or (0.0, 0.0, 0.0)
+    for name in CONDITIONS:
+        low, median, high = limits.get(name, (0.0, 0.0, 0.0))
         known = f"{name} BETWEEN {USABLE_RANGE[0]} AND {USABLE_RANGE[1]}"
         columns.append(f"if({known}, least(greatest({name}, {low!r}D), {high!r}D), {median!r}D) AS {name}_value")
         columns.append(f"if({known}, 0D, 1D) AS {name}_gap")
@@ -41,15 +43,17 @@ def _preparation(limits: Mapping[str, list[float] | None]) -> SQLTransformer:
 
 def fit_risk_classifier(training: DataFrame) -> PipelineModel:
     """A pipeline from raw file columns to a probability of fire. All that it knows comes from `training`."""
-    quantiles = [F.percentile_approx(F.when(usable([name]), F.col(name)), _CLIP_SHARES, 2000) for name in CONDITIONS]
-    rows, *limits = training.agg(F.count("*"), *quantiles).first()
+    # Exact quantiles, unlike a sketch's, don't depend on how the rows happen to be split.
+    readings = by_measure(training, [], CONDITIONS).where(usable(["value"]))
+    coarse = readings.withColumn("value", F.rint(F.col("value") * 100) / 100)
+    limits = {name: found for name, *found in group_quantiles(coarse, ["measure"], "value", _CLIP_SHARES).collect()}
     numbers = [f"{name}_{part}" for name in CONDITIONS for part in ("value", "gap")]
     stages = [
-        _preparation(dict(zip(CONDITIONS, limits))),
+        _preparation(limits),
         FeatureHasher(inputCols=["cover", "month"], outputCol="labels", numFeatures=_LABEL_FEATURES),
         VectorAssembler(inputCols=[*numbers, "labels"], outputCol="features"),
         # The penalty acts as a fixed prior, so its weight falls as rows are added.
-        ridge_logistic(max(20 / rows, 1e-4), tol=1e-6, maxIter=100),
+        ridge_logistic(max(20 / training.count(), 1e-4), tol=1e-6, maxIter=100),
     ]
     return Pipeline(stages=stages).fit(training)
 

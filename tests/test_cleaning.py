@@ -6,14 +6,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cinderline.functions.fire import has_fire_label, has_plausible_fwi
 from cinderline.functions.numbers import percent, plain_decimal, rounded_ratio
 from cinderline.functions.text import WHITE_SPACE
 from cinderline.operators.cleaning import cast_integers, classify_risk, deduplicate, impute_median, normalize_text
 from cinderline.operators.columns import MissingColumnsError, select_columns
 from cinderline.operators.conform import conform_types, misfits
 from cinderline.schemas import FACT_TABLE
-from cinderline.sources.tables import small_table
-from tests.builders import INF, NAN, observation, rows_of, table
+from cinderline.sources.tables import read_table, small_table
+from tests.builders import INF, NAN, observation, rows_of, table, write_tables
 
 
 def observations_with(spark, name, values):
@@ -29,6 +30,12 @@ def test_repeats_are_judged_by_value_and_raw_text(spark):
     assert deduplicate(observations_with(spark, "tipo_cobertura", ["a", "A", " a", "", None])).count() == 5
 
 
+def test_a_file_that_holds_only_negative_zeros_is_not_skipped_at_the_scan(spark, tmp_path):
+    data_dir = write_tables(tmp_path, observations=[observation(1, ocorrencia_foco=-0.0, indice_fwi=-0.0)])
+    observations = read_table(spark, data_dir, "observations")
+    assert [observations.where(test).count() for test in (has_fire_label(), has_plausible_fwi())] == [1, 1]
+
+
 def test_integers_are_truncated_toward_zero(spark):
     assert values_of(cast_integers(observations_with(spark, "mes", [3.7, -3.7, 13])), "mes") == [3, -3, 13]
 

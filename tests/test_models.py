@@ -17,6 +17,7 @@ from cinderline.plans.models.logistic import (
 )
 from cinderline.plans.models.regimes import find_regimes, weather_regimes
 from cinderline.schemas import CONDITIONS, FILE_COLUMNS, WEATHER_CONDITIONS, WEATHER_MEASURES
+from tests.awkward import awkward_tables
 from tests.builders import INF, NAN, at, observation, rows_of, table, write_tables
 from tests.comparison import defined_rows
 
@@ -114,6 +115,15 @@ def test_the_classifier_beats_the_index_on_unseen_deliveries_and_takes_raw_rows(
     assert chances[0] == chances[1] and all(0 < chance < 1 for chance in chances)
 
 
+def test_the_last_week_does_not_influence_the_classifier(spark, awkward_dir, tmp_path):
+    rows = awkward_tables()["observations"]
+    latest = max(row["received_at"] for row in rows)
+    extra = [observation(10**6 + n, received_at=latest, ndvi=n, ocorrencia_foco=1) for n in range(300)]
+    before = dict(rows_of(fire_risk_classifier(spark, awkward_dir).drop("ocorrencia_foco")))
+    after = fire_risk_classifier(spark, write_tables(tmp_path, observations=extra + rows))
+    assert {n: chance for n, _, chance in rows_of(after) if n in before} == pytest.approx(before, abs=1e-9)
+
+
 def test_missing_indexes_come_from_the_least_squares_fit(spark, data_dir):
     rows = usable(distinct_rows(data_dir), WEATHER_CONDITIONS).assign(one=1.0)
     training, gaps = rows[rows.indice_fwi.between(0, 500)], rows[rows.indice_fwi.isna()]
