@@ -48,7 +48,7 @@ def reclassify_by_quartiles(facts: DataFrame) -> DataFrame:
 
 def quartile_risk_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many facts would change class if the risk classes were cut at the data's quartiles."""
-    return reclassify_by_quartiles(read_facts(spark, data_dir))
+    return reclassify_by_quartiles(read_facts(spark, data_dir, filled=[FWI]))
 
 
 def judge_thresholds(observations: DataFrame, measure: str = FWI) -> DataFrame:

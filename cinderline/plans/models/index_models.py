@@ -70,4 +70,4 @@ def calibrate_index(facts: DataFrame) -> DataFrame:
 
 def fwi_calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn for each land cover a never-falling curve from fire weather index to probability of fire."""
-    return calibrate_index(read_facts(spark, data_dir))
+    return calibrate_index(read_facts(spark, data_dir, filled=[FWI]))

@@ -11,7 +11,14 @@ from cinderline.operators.quantiles import exact_medians
 from cinderline.plans.refresh.curate import Curation, curate
 from cinderline.plans.refresh.extract import read_current_weather
 from cinderline.plans.refresh.load import read_facts
-from cinderline.schemas import FACT_TABLE, FALLBACK_SOURCE, FILE_COLUMNS, NUMERIC_COLUMNS, WEATHER_TABLE
+from cinderline.schemas import (
+    FACT_TABLE,
+    FALLBACK_SOURCE,
+    FILE_COLUMNS,
+    FILLABLE_COLUMNS,
+    NUMERIC_COLUMNS,
+    WEATHER_TABLE,
+)
 from cinderline.session import concurrently
 from cinderline.sources.scratch import materialize
 from cinderline.sources.tables import read_table, small_table
@@ -108,4 +115,4 @@ def find_impossible_values(facts: DataFrame) -> DataFrame:
 
 def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impossible values in the fact table, such as month 13 or a fire flag of 2."""
-    return find_impossible_values(read_facts(spark, data_dir, keyed=True))
+    return find_impossible_values(read_facts(spark, data_dir, filled=FILLABLE_COLUMNS, keyed=True))

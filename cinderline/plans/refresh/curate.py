@@ -105,7 +105,13 @@ def curate(
 
     `foco_id` numbers the kept rows from `first_id` by `src_pos`. With None there is no key, which saves a sort.
     """
-    screened = screen(observations)
+    return curate_screened(screen(observations), first_id, medians)
+
+
+def curate_screened(
+    screened: DataFrame, first_id: int | None = 1, medians: Mapping[str, float | None] | None = None
+) -> Curation:
+    """`curate` for observations that have been through `screen`."""
     if first_id is None:
         screened = materialize(screened)
     else:

@@ -43,7 +43,7 @@ def extract_files(lines: DataFrame, workspace: Workspace) -> DataFrame:
 
 def extract_observation_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The readable rows of the delivered CSV files, bound by column name and otherwise uncleaned."""
-    return extract_files(read_table(spark, data_dir, "observation_lines"), Workspace(spark, "extract", target))
+    return extract_files(read_for_parsing(spark, data_dir, "observation_lines"), Workspace(spark, "extract", target))
 
 
 def csv_stage_round_trip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

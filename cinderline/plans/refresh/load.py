@@ -1,6 +1,6 @@
 """Loading: curated rows are rounded to the stored types, checked, and replace the warehouse tables together."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 
 from cinderline.operators.columns import select_columns
 from cinderline.operators.conform import conform_types, misfits, require_primary_key, stamp_load_time
-from cinderline.plans.refresh.curate import Curation, curate, curate_weather
-from cinderline.schemas import FACT_TABLE, WAREHOUSE_TABLE_NAMES, WAREHOUSE_TABLES, WEATHER_TABLE, TableSpec
+from cinderline.plans.refresh.curate import Curation, curate, curate_screened, curate_weather, screen
+from cinderline.schemas import (
+    FACT_TABLE,
+    FILLABLE_COLUMNS,
+    FWI,
+    WAREHOUSE_TABLE_NAMES,
+    WAREHOUSE_TABLES,
+    WEATHER_TABLE,
+    TableSpec,
+)
 from cinderline.session import concurrently
 from cinderline.sources.tables import read_table, small_table
 from cinderline.sources.warehouse import TableFiles, Warehouse
@@ -23,15 +31,27 @@ FIXED_LOAD_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 STRICT_RULES = ("missing_integer", "huge_number", "overflow", "text_too_long", "malformed_response", "weather_rejected")
 
 
-def read_facts(spark: SparkSession, data_dir: str, keyed: bool = False) -> DataFrame:
-    """The rows that a load would put in the fact table, without loading them; `foco_id` only if `keyed`."""
-    curation = curate(read_table(spark, data_dir, "observations"), first_id=1 if keyed else None)
-    return conform_types(curation.rows, FACT_TABLE)
+def read_facts(spark: SparkSession, data_dir: str, filled: Sequence[str] = (), keyed: bool = False) -> DataFrame:
+    """The rows that a load would put in the fact table, without loading them.
+
+    Of the columns whose gaps are filled, only those in `filled` are returned, and `foco_id` only if `keyed`. Of the
+    others it matters only whether a value fits, so fitting values become 0: cheap to store, and to find the median of.
+    """
+    screened, first_id = screen(read_table(spark, data_dir, "observations")), 1 if keyed else None
+    unread = {name: FACT_TABLE.column(name).overflows_at for name in FILLABLE_COLUMNS if name not in filled}
+    zeroed = {name: F.expr(f"if(abs({name}) < {limit}D, 0, {name})") for name, limit in unread.items()}
+    curation = curate_screened(screened.withColumns(zeroed), first_id)
+    if any(curation.medians[name] for name in unread):
+        # Half of a column overflows, so only its true median tells whether its gaps do too.
+        curation = curate_screened(screened, first_id)
+    return conform_types(curation.rows, FACT_TABLE).drop(*unread)
 
 
 def read_facts_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """`read_facts`, and the rows that a load would put in the weather table."""
-    facts, weather = concurrently(spark, partial(read_facts, spark, data_dir), partial(curate_weather, spark, data_dir))
+    """`read_facts` with latitude and index, and the rows that a load would put in the weather table."""
+    facts, weather = concurrently(
+        spark, lambda: read_facts(spark, data_dir, ["latitude", FWI]), lambda: curate_weather(spark, data_dir)
+    )
     return facts, conform_types(weather, WEATHER_TABLE)
 
 

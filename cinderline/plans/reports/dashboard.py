@@ -66,7 +66,8 @@ def cube_fire_rates(facts: DataFrame) -> DataFrame:
 
 def fire_rate_cube(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the dashboard's table of fire rates with all subtotals."""
-    return Warehouse(spark, target).replace_table("fire_rate_cube", cube_fire_rates(read_facts(spark, data_dir)))
+    cube = cube_fire_rates(read_facts(spark, data_dir, filled=[FWI]))
+    return Warehouse(spark, target).replace_table("fire_rate_cube", cube)
 
 
 def tabulate_dryness(facts: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def rank_critical_by_band(facts: DataFrame, k: int = 10) -> DataFrame:
 
 def critical_lists_by_band(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the lists of each band's ten worst observations, stored as one folder per band."""
-    lists = rank_critical_by_band(read_facts(spark, data_dir, keyed=True))
+    lists = rank_critical_by_band(read_facts(spark, data_dir, filled=["latitude", "longitude", FWI], keyed=True))
     return Warehouse(spark, target).replace_table("critical_lists", lists, partition_by="band")
 
 

@@ -117,7 +117,7 @@ def monthly_fires(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_cover_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather extremes and fire rate for each land cover."""
-    return summarise_covers(read_facts(spark, data_dir))
+    return summarise_covers(read_facts(spark, data_dir, filled=[FWI]))
 
 
 def season_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +132,12 @@ def top_fire_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, share and mean index of each risk class."""
-    return summarise_risk_classes(read_facts(spark, data_dir))
+    return summarise_risk_classes(read_facts(spark, data_dir, filled=[FWI]))
 
 
 def critical_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten worst observations in critical, dry conditions."""
-    return rank_critical(read_facts(spark, data_dir, keyed=True))
+    return rank_critical(read_facts(spark, data_dir, filled=[FWI], keyed=True))
 
 
 def weather_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def numbered_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated observations that fit the fact table, in its types."""
-    return read_facts(spark, data_dir)
+    return read_facts(spark, data_dir, filled=FILLABLE_COLUMNS)
 
 
 def stamped_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,12 +20,12 @@ from cinderline.operators.columns import decimals_to_double
 from cinderline.operators.joins import join_latitude_band
 from cinderline.operators.ordering import sort_rows, top_groups, top_rows
 from cinderline.plans.refresh.load import read_facts, read_facts_and_weather
-from cinderline.schemas import COVER, FIRE_FLAG, FWI
+from cinderline.schemas import COVER, FILLABLE_COLUMNS, FIRE_FLAG, FWI
 
 
 def critical_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts of the top risk class in dry air and a long drought."""
-    return decimals_to_double(filter_critical(read_facts(spark, data_dir)))
+    return decimals_to_double(filter_critical(read_facts(spark, data_dir, filled=FILLABLE_COLUMNS)))
 
 
 def facts_by_month_and_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +40,13 @@ def fires_by_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's mean temperature, dry days and index."""
-    return group_mean(read_facts(spark, data_dir), ["mes"], ["temperatura_c", "dias_sem_chuva", FWI])
+    return group_mean(read_facts(spark, data_dir, filled=[FWI]), ["mes"], ["temperatura_c", "dias_sem_chuva", FWI])
 
 
 def monthly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's driest air and highest index."""
-    return decimals_to_double(group_extremes(read_facts(spark, data_dir), ["mes"], ["umidade_relativa"], [FWI]))
+    facts = read_facts(spark, data_dir, filled=[FWI])
+    return decimals_to_double(group_extremes(facts, ["mes"], lowest=["umidade_relativa"], highest=[FWI]))
 
 
 def fire_rate_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def band_history_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts, from the highest index down."""
-    facts = read_facts(spark, data_dir).select("src_pos", FWI, "risco_classe")
+    facts = read_facts(spark, data_dir, filled=[FWI]).select("src_pos", FWI, "risco_classe")
     return sort_rows(decimals_to_double(facts), [f"-{FWI}"], ties=["src_pos"])
 
 

@@ -12,6 +12,7 @@ from cinderline.functions.text import WHITE_SPACE
 from cinderline.operators.cleaning import cast_integers, classify_risk, deduplicate, impute_median, normalize_text
 from cinderline.operators.columns import MissingColumnsError, select_columns
 from cinderline.operators.conform import conform_types, misfits
+from cinderline.plans.refresh.load import read_facts
 from cinderline.schemas import FACT_TABLE
 from cinderline.sources.tables import read_table, small_table
 from tests.builders import INF, NAN, observation, rows_of, table, write_tables
@@ -92,6 +93,12 @@ def test_a_value_that_does_not_fit_is_set_aside_or_fails_a_strict_job(spark, nam
         conform_types(rows, FACT_TABLE, strict=True).collect()
 
 
+@pytest.mark.parametrize(("values", "stored"), [([10, 150, None], [0, 2]), ([90, 150, None], [0])])
+def test_a_gap_fits_only_if_its_median_does_even_in_a_column_that_is_not_read(spark, tmp_path, values, stored):
+    data_dir = write_tables(tmp_path, observations=[observation(n, ndvi=value) for n, value in enumerate(values)])
+    assert sorted(row.src_pos for row in read_facts(spark, data_dir).collect()) == stored
+
+
 def test_ratios_are_rounded_once(spark):
     pairs = small_table(spark, [(23, 80), (-23, 80), (1, 0), (5 * 10**13 - 1, 10**15)], "part long, whole long")
     part, whole = F.col("part"), F.col("whole")
