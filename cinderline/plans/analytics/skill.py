@@ -51,7 +51,7 @@ def quartile_risk_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reclassify_by_quartiles(read_facts(spark, data_dir, filled=[FWI]))
 
 
-def judge_thresholds(observations: DataFrame, measure: str = FWI) -> DataFrame:
+def score_thresholds(observations: DataFrame, measure: str = FWI) -> DataFrame:
     """For every value of the measure, the outcome of alerting all distinct observations that reach it."""
     labelled = deduplicate(observations.where(has_fire_label() & is_finite(measure)))
     outcomes = _label_totals(labelled, [], measure).selectExpr(
@@ -71,7 +71,7 @@ def judge_thresholds(observations: DataFrame, measure: str = FWI) -> DataFrame:
 
 def fwi_threshold_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fires caught and false alarms raised by every possible alert threshold on the fire weather index."""
-    return judge_thresholds(read_table(spark, data_dir, "observations"))
+    return score_thresholds(read_table(spark, data_dir, "observations"))
 
 
 def rank_measures(observations: DataFrame, measures: Sequence[str] = RANKED_MEASURES) -> DataFrame:

@@ -102,7 +102,7 @@ def cross_validate(
 ) -> DataFrame:
     """The log loss of each penalty on each fold, with folds made of diagonal stripes of one-degree cells.
 
-    A site never lies in two folds, so no model is judged on a place that it has seen.
+    A site never lies in two folds, so no model is tested on a place that it has seen.
     """
     spark = observations.sparkSession
     stripe = F.pmod(F.floor("latitude") + F.floor("longitude"), F.lit(folds)).alias("fold")
@@ -115,14 +115,14 @@ def cross_validate(
     against = vector_to_array("rawPrediction")[1] * F.when(is_fire(), -1).otherwise(1)
     log_loss = F.avg(F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against))))
 
-    def judge(penalty: float, fold: int) -> tuple:
+    def score(penalty: float, fold: int) -> tuple:
         test_rows = sum(count for (other, _), count in sizes.items() if other == fold)
         if not test_rows or len({flag for other, flag in sizes if other != fold}) < 2:
             return penalty, fold, test_rows, None
         model = ridge_logistic(penalty).fit(rows.where(F.col("fold") != fold))
         return penalty, fold, test_rows, model.transform(rows.where(F.col("fold") == fold)).agg(log_loss).first()[0]
 
-    scores = concurrently(spark, *(partial(judge, penalty, fold) for penalty in penalties for fold in range(folds)))
+    scores = concurrently(spark, *(partial(score, penalty, fold) for penalty in penalties for fold in range(folds)))
     return small_table(spark, scores, "penalty double, fold int, test_rows bigint, log_loss double")
 
 

@@ -34,8 +34,9 @@ STRICT_RULES = ("missing_integer", "huge_number", "overflow", "text_too_long", "
 def read_facts(spark: SparkSession, data_dir: str, filled: Sequence[str] = (), keyed: bool = False) -> DataFrame:
     """The rows that a load would put in the fact table, without loading them.
 
-    Of the columns whose gaps are filled, only those in `filled` are returned, and `foco_id` only if `keyed`. Of the
-    others it matters only whether a value fits, so fitting values become 0: cheap to store, and to find the median of.
+    Of the columns whose gaps are filled, only those in `filled` are returned; `risco_classe` comes with the index, and
+    `foco_id` if `keyed`. Of the others it matters only whether a value fits, so fitting values become 0, which is cheap
+    to store and to find the median of.
     """
     screened, first_id = screen(read_table(spark, data_dir, "observations")), 1 if keyed else None
     unread = {name: FACT_TABLE.column(name).overflows_at for name in FILLABLE_COLUMNS if name not in filled}
@@ -44,7 +45,8 @@ def read_facts(spark: SparkSession, data_dir: str, filled: Sequence[str] = (), k
     if any(curation.medians[name] for name in unread):
         # Half of a column overflows, so only its true median tells whether its gaps do too.
         curation = curate_screened(screened, first_id)
-    return conform_types(curation.rows, FACT_TABLE).drop(*unread)
+    facts = conform_types(curation.rows, FACT_TABLE).drop(*unread)
+    return facts if FWI in filled else facts.drop("risco_classe")
 
 
 def read_facts_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -30,7 +30,7 @@ def critical_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts_by_month_and_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of facts per month and risk class."""
-    return group_count(read_facts(spark, data_dir), ["mes", "risco_classe"])
+    return group_count(read_facts(spark, data_dir, filled=[FWI]), ["mes", "risco_classe"])
 
 
 def fires_by_cover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +51,14 @@ def monthly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fire_rate_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each risk class burns."""
-    return event_rate(read_facts(spark, data_dir), ["risco_classe"], FIRE_FLAG)
+    return event_rate(read_facts(spark, data_dir, filled=[FWI]), ["risco_classe"], FIRE_FLAG)
 
 
 def fires_by_band_and_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts and fires per latitude band and season."""
     keys = [latitude_band().alias("band"), season().alias("estacao")]
-    return group_by_expressions(read_facts(spark, data_dir), keys, {"facts": F.count("*"), "fires": F.sum(FIRE_FLAG)})
+    facts = read_facts(spark, data_dir, filled=["latitude"])
+    return group_by_expressions(facts, keys, {"facts": F.count("*"), "fires": F.sum(FIRE_FLAG)})
 
 
 def cover_shares(spark: SparkSession, data_dir: str) -> DataFrame:

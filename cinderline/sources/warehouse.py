@@ -146,7 +146,8 @@ class Warehouse:
             record = {"tables": tables, "progress": {**latest.progress, **(progress or {})}}
             # If a writer of other tables takes this number first, the commit is made again on top of that one.
             with suppress(FileExistsError):
-                return self._commits.write_record(f"{latest.number + 1}.json", record)
+                self._commits.write_record(f"{latest.number + 1}.json", record)
+                return
 
     def replace_table(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace all rows of one table, creating it if need be, and return it as read back."""

@@ -1,6 +1,6 @@
 """The folder in which one run of a job keeps its stages, quarantines, results and counts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +35,10 @@ class Workspace:
         write_json(df, self.path(name), mode="overwrite")
         return self.path(name)
 
-    def save(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(self, name: str, df: DataFrame) -> DataFrame:
         """Overwrite a Parquet table and return it as read back."""
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+        df.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def quarantine(self, name: str, df: DataFrame) -> DataFrame:
         """Keep rows that a job set aside; they carry a `reason`."""
