@@ -1,5 +1,6 @@
 """Spark session settings, and helpers for working with a session that someone else configured."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CHANGING_SETTINGS = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,16 +36,21 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session's owner has left unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def temporary_settings(spark: SparkSession, defaults: Mapping[str, str], forced: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, apply the `forced` settings, and those `defaults` that the session leaves unset."""
+    with _CHANGING_SETTINGS:
+        before = {key: spark.conf.get(key, None) for key in (*defaults, *forced)}
+        changes = {key: value for key, value in defaults.items() if before[key] is None} | dict(forced)
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in changes:
+                if before[key] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before[key])
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

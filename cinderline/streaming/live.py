@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinderline.session import default_settings
+from cinderline.session import temporary_settings
 from cinderline.sources.folders import Folder
 from cinderline.sources.scratch import materialize, scratch_scope
 from cinderline.sources.warehouse import Snapshot, TableFiles, Warehouse
@@ -80,10 +80,11 @@ class LiveJob:
     stream: DataFrame
     apply: Callable[[DataFrame, Batch], Changes]
 
-    def start(self, target: str, **trigger: object) -> StreamingQuery:
+    def start(self, target: str, partitions: int | None = None, **trigger: object) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint under `target`; `trigger` goes to Spark's `trigger`.
 
-        A batch's number is committed together with its changes, so a batch that is replayed changes nothing.
+        A batch's number is committed together with its changes, so a batch that is replayed changes nothing. The job's
+        state is split into `partitions` for good; by default, the session's shuffle partitions.
         """
         spark = self.stream.sparkSession
         warehouse = Warehouse(spark, target)
@@ -103,5 +104,6 @@ class LiveJob:
         checkpoint = Folder(spark, target).child("checkpoints").child(self.name).path
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         one_per_core = dict.fromkeys(_PER_CORE_SETTINGS, str(spark.sparkContext.defaultParallelism))
-        with default_settings(spark, _STATE_SETTINGS | one_per_core):
+        chosen = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with temporary_settings(spark, _STATE_SETTINGS | one_per_core, chosen):
             return writer.trigger(**(trigger or {"availableNow": True})).foreachBatch(commit).start()

@@ -15,6 +15,8 @@ from cinderline.streaming.live import LiveJob
 
 # In order of preference; a file is written with the first that occurs inside no record.
 _LINE_ENDINGS = ("\n", "\r\n", "\x1e\n")
+# The whole input is known, so the state is sized by it. A split of Parquet is several times as large unpacked.
+_STATE_PARTITIONS_PER_SPLIT = 3
 
 
 class Replay:
@@ -25,16 +27,19 @@ class Replay:
         self.data_dir = data_dir
         self.waves = waves
         self.workspace = Workspace(spark, "replay")
+        self._input_splits = 0
         self._deliveries: list[Callable[[int], None]] = []
 
-    def _landing(self, name: str) -> Folder:
-        folder = self.workspace.folder.child(name)
-        folder.create()
-        return folder
+    def _open(self, name: str) -> tuple[DataFrame, Folder]:
+        """An input table, and the new, empty folder in which it will land."""
+        rows, landing = read_table(self.spark, self.data_dir, name), self.workspace.folder.child(name)
+        landing.create()
+        self._input_splits += rows.rdd.getNumPartitions()
+        return rows, landing
 
     def stream(self, name: str, arrival: str) -> DataFrame:
         """An input table as a stream, whose waves are equal spans of the timestamp `arrival`."""
-        rows, landing = read_table(self.spark, self.data_dir, name), self._landing(name)
+        rows, landing = self._open(name)
         instant = F.unix_micros(arrival)
         first, last = (bound or 0 for bound in rows.agg(F.min(instant), F.max(instant)).first())
         span = (last - first) // self.waves + 1
@@ -51,15 +56,16 @@ class Replay:
 
         A file lands as a folder `file_id=<number>` of ordered parts, so that many tasks can write a large one.
         """
-        lines, landing = read_table(self.spark, self.data_dir, name), self._landing(name)
+        lines, landing = self._open(name)
         in_use = lines.agg(*(F.bool_or(F.col("line").contains(ending)) for ending in _LINE_ENDINGS)).first()
         if all(in_use):
             raise ValueError(f"the records of {name} contain every line ending that could separate them")
         ending = next(ending for ending, used in zip(_LINE_ENDINGS, in_use) if not used)
+        writers, order = max(self._input_splits, self.spark.sparkContext.defaultParallelism), ("file_id", "src_pos")
 
         def deliver(wave: int) -> None:
             arriving = lines.where(F.pmod(F.xxhash64("file_id"), F.lit(self.waves)) == wave)
-            ordered = arriving.repartitionByRange("file_id", "src_pos").sortWithinPartitions("file_id", "src_pos")
+            ordered = arriving.repartitionByRange(writers, *order).sortWithinPartitions(*order)
             ordered.drop("src_pos").write.mode("append").partitionBy("file_id").text(landing.path, lineSep=ending)
 
         self._deliveries.append(deliver)
@@ -67,7 +73,9 @@ class Replay:
 
     def run(self, job: LiveJob) -> Warehouse:
         """Deliver each wave, run the job from its checkpoint until it has caught up, and return its tables."""
+        most = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
+        partitions = min(max(self._input_splits, 1) * _STATE_PARTITIONS_PER_SPLIT, most)
         for wave in range(self.waves):
             concurrently(self.spark, *(partial(deliver, wave) for deliver in self._deliveries))
-            job.start(self.workspace.target.path).awaitTermination()
+            job.start(self.workspace.target.path, partitions).awaitTermination()
         return self.workspace.warehouse

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from itertools import product, zip_longest
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from cinderline.plans.refresh.extract import extract_files
 from cinderline.sources.deliveries import parse_lines, read_lines
+from cinderline.sources.folders import shared_folder
 from cinderline.sources.scratch import materialize, scratch_scope
 from cinderline.sources.stages import read_csv, read_json, write_csv
 from cinderline.sources.tables import small_table
@@ -113,6 +115,13 @@ def test_a_callers_folder_is_not_overwritten_unasked(spark, tmp_path):
     assert (tmp_path / "keep.txt").read_text() == "mine"
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     def file_of(df):
         return Path(df.inputFiles()[0].removeprefix("file://"))

@@ -26,7 +26,7 @@ class Feed:
     def run(self, job, *rows):
         if rows:
             pq.write_table(arrow_table(self.name, rows), self.landing / f"{len(list(self.landing.iterdir()))}.parquet")
-        job.start(str(self.target)).awaitTermination()
+        job.start(str(self.target), partitions=2).awaitTermination()
 
 
 def test_a_batch_counts_once_whether_a_crash_comes_before_or_after_its_commit(spark, tmp_path, monkeypatch):
@@ -51,6 +51,15 @@ def test_a_batch_counts_once_whether_a_crash_comes_before_or_after_its_commit(sp
     assert rows_of(feed.warehouse.read("live_monthly_fires")) == [(7, "cerrado", 2, 1, 50.0)]
 
 
+def test_a_job_leaves_the_session_as_it_was_and_refuses_a_checkpoint_behind_its_tables(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "observations")
+    job, settings = monthly_fires_job(feed.stream), spark.conf.getAll
+    feed.warehouse.publish({}, progress={job.name: 5})
+    with pytest.raises(StreamingQueryException, match="its tables at 5"):
+        feed.run(job, observation(1))
+    assert spark.conf.getAll == settings
+
+
 def test_a_late_failure_joins_two_outages(spark, tmp_path):
     feed = Feed(spark, tmp_path, "weather_responses")
     job = outages_job(feed.stream)
