@@ -96,21 +96,25 @@ def measure_fire_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_measures(read_table(spark, data_dir, "observations"))
 
 
+def _centred_ranks(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Stored rows with each measure replaced by its rank less the mean rank; equal values share their mean rank.
+
+    Measures are looked up one by one, so rows are shuffled only for those with too many values to broadcast.
+    """
+    counted = value_ranks(by_measure(rows, [], measures), ["measure"], "value")
+    ranks = materialize(counted.selectExpr("measure", "value", "n_through - (n + n_total) / 2 AS rank"))
+    for name in measures:
+        of_column = ranks.where(F.col("measure") == name).select(F.col("value").alias(name), "rank")
+        rows = lookup(rows, of_column, [name], costly=True).drop(name).withColumnRenamed("rank", name)
+    return rows
+
+
 def correlate_ranks(observations: DataFrame, measures: Sequence[str] = CORRELATED_MEASURES) -> DataFrame:
     """Spearman's coefficient for each pair of measures, over the distinct observations in which all are finite."""
     measures = sorted(measures)
     for name in measures:
         observations = observations.where(is_finite(name))
-    values = by_measure(materialize(deduplicate(observations).select("src_pos", *measures)), ["src_pos"], measures)
-
-    # Equal values share their mean rank. Centred on zero, ranks need no means to be taken off their products.
-    centred_rank = F.expr("n_through - (n + n_total) / 2").alias("rank")
-    ranks = value_ranks(values, ["measure"], "value").select("measure", "value", centred_rank)
-    ranked = (
-        lookup(values, materialize(ranks), ["measure", "value"])
-        .groupBy("src_pos")
-        .agg(*(F.expr(f"max(rank) FILTER (WHERE measure = '{name}') AS {name}") for name in measures))
-    )
+    ranked = _centred_ranks(materialize(deduplicate(observations).select("src_pos", *measures)), measures)
     products = (f"sum({a} * {b}) AS `{a}*{b}`" for a, b in combinations_with_replacement(measures, 2))
     pairs = [
         f"('{a}', '{b}', row_count, try_divide(`{a}*{b}`, sqrt(`{a}*{a}` * `{b}*{b}`)))"
