@@ -12,7 +12,7 @@ from cinderline.plans.refresh.export import export_tables
 from cinderline.plans.refresh.run import Refresh, Sources
 from cinderline.session import build_session
 from cinderline.sources.database import Database
-from cinderline.sources.deliveries import read_lines
+from cinderline.sources.deliveries import read_lines, read_multiline
 from cinderline.sources.warehouse import Warehouse
 from cinderline.sources.weather_service import PUBLIC_SERVICE, default_locations
 
@@ -34,7 +34,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     if refresh.needs_sources:
         locations = spark.read.parquet(options.locations) if options.locations else default_locations(spark)
         responses = spark.read.parquet(options.responses) if options.responses else None
-        sources = Sources(read_lines(spark, options.observations), locations, responses, options.service)
+        read = read_multiline if options.multiline else read_lines
+        sources = Sources(read(spark, options.observations), locations, responses, options.service)
     for name, report in refresh.run(sources).reports().items():
         print(name)
         report.orderBy("row_no").show(options.rows, truncate=False)
@@ -64,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", help="load both tables from CSV files and weather lookups, and report")
     refresh.add_argument("observations", help="a CSV file, or a folder of them")
     refresh.add_argument("target", help="the folder for tables, stages, quarantines and reports")
+    refresh.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     refresh.add_argument("--locations", help="a Parquet table of places; by default five Brazilian cities")
     refresh.add_argument("--responses", help="a Parquet log of lookups to use in place of calling the service")
     refresh.add_argument("--service", default=PUBLIC_SERVICE, help="the weather service's address")

@@ -8,12 +8,11 @@ from pyspark.sql.types import StructType
 
 from cinderline.functions.csv_text import missing_to_null
 
-# Spark's defaults trim text, escape with backslashes and guess the line ending, each of which changes values.
+# Spark's defaults trim text and escape with backslashes and NUL, each of which changes values.
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -25,18 +24,21 @@ ROWS_PER_CSV_FILE = 1_000_000
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files, each with a header. Null is an empty field and empty text is `""`."""
-    df.write.mode(mode).options(**_CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(path)
+    df.write.mode(mode).options(**_CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(path, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, missing_tokens: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str, missing_tokens: bool = True, line_ending: str | None = "\n"
+) -> DataFrame:
     """Read CSV files that share one header, binding the columns of `schema` by name; an absent one is an error.
 
     With `missing_tokens`, empty text and tokens such as `NA` are null. Without, a stage is read back unchanged.
+    A `line_ending` of None is guessed for each file, which also alters the line breaks inside its fields.
     For deliveries whose headers differ from file to file, see `cinderline.sources.deliveries`.
     """
     # Spark reads both an empty field and `""` as null unless null has a name that no field holds.
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex)
-    text = reader.csv(path)
+    text = reader.csv(path, lineSep=line_ending)
     fields = StructType.fromDDL(schema)
     if absent := [name for name in fields.names if name not in text.columns]:
         raise ValueError(f"the header of {path} lacks {', '.join(absent)}")

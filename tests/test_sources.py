@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from cinderline.plans.refresh.extract import extract_files
-from cinderline.sources.deliveries import parse_lines, read_lines
+from cinderline.sources.deliveries import parse_lines, read_lines, read_multiline
 from cinderline.sources.folders import shared_folder
 from cinderline.sources.scratch import materialize, scratch_scope
 from cinderline.sources.stages import read_csv, read_json, write_csv
@@ -60,6 +60,14 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
     assert lines.select("file_id").distinct().count() == 2
 
 
+def test_a_quoted_line_break_can_be_read_as_part_of_its_field(spark, tmp_path):
+    files = {"b.csv": [csv_line(mes=3)], "a.csv": [csv_line(tipo_cobertura='"roça\nvelha"'), csv_line(mes="NA")]}
+    for (name, lines), ending in zip(files.items(), ["\r\n", "\n"]):
+        (tmp_path / name).write_text(ending.join([HEADER, *lines, ""]), encoding="utf-8")
+    rows = read_multiline(spark, str(tmp_path)).select("src_pos", "mes", "tipo_cobertura")
+    assert rows_of(rows) == [(1, 7, "roça\nvelha"), (2, None, "cerrado"), (3, 3, "cerrado")]
+
+
 def test_a_file_that_lacks_a_column_is_quarantined_with_its_lines(spark, tmp_path):
     (tmp_path / "good.csv").write_text(f"{HEADER}\n{csv_line()}\n")
     (tmp_path / "short.csv").write_text("mes,ndvi\n7,0.5\n")

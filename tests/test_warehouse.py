@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cinderline.operators.conform import PrimaryKeyError
@@ -105,7 +106,20 @@ def test_writers_of_different_tables_lose_no_commit(spark, tmp_path):
     assert sorted(latest.tables) == sorted(latest.progress) == names
 
 
-def test_a_database_holds_the_same_rows_and_enforces_its_keys(spark, loaded):
+def test_rows_that_a_retried_task_wrote_twice_are_loaded_once(spark, loaded, monkeypatch):
+    weather, write = loaded.warehouse.read(WEATHER_TABLE.name), DataFrameWriter.jdbc
+
+    def write_twice(writer, url, side_table, properties):
+        for mode in ("errorifexists", "append"):
+            write(writer, url, side_table, mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    with embedded_database(spark) as database:
+        database.replace_tables({WEATHER_TABLE: weather})
+        assert_same_rows(database.read(WEATHER_TABLE), weather)
+
+
+def test_a_database_holds_the_same_rows_and_enforces_keys_and_sizes(spark, loaded):
     facts, weather = (loaded.warehouse.read(spec.name) for spec in WAREHOUSE_TABLES)
     with embedded_database(spark) as database:
         first = rows_of(export_tables(loaded.warehouse, database))
@@ -114,6 +128,8 @@ def test_a_database_holds_the_same_rows_and_enforces_its_keys(spark, loaded):
         one_key = weather.withColumn("clima_id", F.lit(1))
         with pytest.raises(Py4JJavaError, match="duplicate key"):
             database.replace_tables({FACT_TABLE: facts.limit(1), WEATHER_TABLE: one_key})
+        with pytest.raises(Py4JJavaError, match="truncation"):
+            database.replace_tables({WEATHER_TABLE: weather.withColumn("regiao", F.lit("x" * 41))})
         assert_same_rows(database.read(FACT_TABLE), facts)
         assert_same_rows(database.read(WEATHER_TABLE), weather)
 
