@@ -11,9 +11,17 @@ from cinderline.operators.cleaning import drop_incomplete, nan_to_null, normaliz
 from cinderline.operators.joins import lookup
 from cinderline.plans.spatial.places import mapped_places
 from cinderline.schemas import COVER, DRY_AIR_HUMIDITY, FILE_COLUMNS, FIRE_FLAG, FWI, LONG_DROUGHT_DAYS, RISK_CUTS
-from cinderline.sources.deliveries import number_lines, parse_lines, readable_rows, rejected_lines, with_origin
+from cinderline.sources.deliveries import (
+    number_lines,
+    original_positions,
+    parse_lines,
+    readable_rows,
+    rejected_lines,
+    with_origin,
+)
 from cinderline.sources.scratch import materialize
 from cinderline.sources.tables import read_table, small_table
+from cinderline.sources.warehouse import Warehouse
 from cinderline.streaming.live import Batch, Changes, LiveJob, first_arrivals
 from cinderline.streaming.replay import Replay
 
@@ -21,21 +29,39 @@ from cinderline.streaming.replay import Replay
 _POSITIONS_PER_BATCH = 2**38
 
 
-def ingest_job(spark: SparkSession, folder: str, line_ending: str | None = None) -> LiveJob:
-    """Append the rows of CSV files that land in a folder to `raw_observations`, and the rest to `rejected_lines`."""
+def ingest_job(
+    spark: SparkSession, folder: str, line_ending: str | None = None, archive: DataFrame | None = None
+) -> LiveJob:
+    """Append the rows of CSV files that land in a folder to `raw_observations`, and the rest to `rejected_lines`.
+
+    Lines are numbered in order of arrival. Those of files restored from a table of lines, the `archive`, get back
+    the `src_pos` they have there.
+    """
 
     def apply(text: DataFrame, batch: Batch) -> Changes:
-        parsed = materialize(parse_lines(number_lines(text, first=batch.number * _POSITIONS_PER_BATCH + 1)))
+        first = batch.number * _POSITIONS_PER_BATCH + 1
+        lines = number_lines(text, first)
+        parsed = parse_lines(lines)
+        if archive is not None:
+            restored = parsed.join(original_positions(lines, archive, first), "src_pos", "left")
+            parsed = restored.withColumn("src_pos", F.col("original")).drop("original")
+        parsed = materialize(parsed)
         return batch.append(raw_observations=readable_rows(parsed), rejected_lines=rejected_lines(parsed))
 
     files = spark.readStream.text(folder, lineSep=line_ending, recursiveFileLookup=True)
     return LiveJob("ingest", with_origin(files), apply)
 
 
+def replay_ingest(spark: SparkSession, data_dir: str, waves: int = 3) -> Warehouse:
+    """Restore the delivered files from the table of their lines, and ingest them as they land."""
+    replay = Replay(spark, data_dir, waves)
+    folder, line_ending = replay.files("observation_lines")
+    return replay.run(ingest_job(spark, folder, line_ending, read_table(spark, data_dir, "observation_lines")))
+
+
 def stream_ingest_files(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Ingest the delivered files as they land; returns each file's loaded rows, fires and quarantined lines."""
-    replay = Replay(spark, data_dir, waves)
-    warehouse = replay.run(ingest_job(spark, *replay.files("observation_lines")))
+    warehouse = replay_ingest(spark, data_dir, waves)
     if not warehouse.snapshot().tables:
         return small_table(spark, [], "file_id bigint, loaded bigint, fires bigint, quarantined bigint")
     lines = warehouse.read("raw_observations").unionByName(warehouse.read("rejected_lines"), allowMissingColumns=True)

@@ -8,7 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from cinderline.sources.tables import INPUT_SCHEMAS
 from cinderline.sources.warehouse import Warehouse
-from cinderline.streaming.observations import alerts_job, ingest_job, monthly_fires_job, stream_monthly_fires
+from cinderline.streaming.observations import (
+    alerts_job,
+    ingest_job,
+    monthly_fires_job,
+    replay_ingest,
+    stream_monthly_fires,
+)
 from cinderline.streaming.weather import band_windows_job, outages_job
 from tests.builders import HEADER, arrow_table, at, csv_line, location, observation, response, rows_of, table
 from tests.comparison import assert_same_rows, defined_rows
@@ -109,6 +115,11 @@ def test_plain_csv_files_are_ingested_in_order_of_arrival(spark, tmp_path):
     assert rows_of(feed.warehouse.read("rejected_lines").select("line")) == [(csv_line(mes="March"),)]
 
 
+def test_replayed_files_leave_exactly_the_rows_of_a_batch_extract(spark, awkward_dir):
+    raw = replay_ingest(spark, awkward_dir, waves=2).read("raw_observations")
+    assert_same_rows(raw, defined_rows("extract_observation_files", awkward_dir))
+
+
 @pytest.mark.parametrize("waves", [1, 5])
 def test_the_number_of_batches_does_not_matter(spark, awkward_dir, waves):
     assert_same_rows(stream_monthly_fires(spark, awkward_dir, waves), defined_rows("stream_monthly_fires", awkward_dir))
