@@ -12,7 +12,7 @@ from cinderline.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits, and names the partition above them.
-ROW_BITS = 33
+_ROW_BITS = 33
 
 
 def sort_keys(*names: str) -> list[Column]:
@@ -61,11 +61,11 @@ def assign_ids(df: DataFrame, name: str, order: Order, first: int = 1) -> DataFr
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ranged.withColumn("_place", F.monotonically_increasing_id()))
-    range_no = F.shiftright("_place", ROW_BITS).cast("int")
+    range_no = F.shiftright("_place", _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
     range_start = F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), range_no)
-    return placed.select((range_start + F.col("_place") % (1 << ROW_BITS)).alias(name), *df.columns)
+    return placed.select((range_start + F.col("_place") % (1 << _ROW_BITS)).alias(name), *df.columns)
 
 
 def number_many(df: DataFrame, order: Order) -> DataFrame:

@@ -12,6 +12,7 @@ from cinderline.functions.numbers import finite_or_null
 from cinderline.operators.cleaning import normalize_text
 from cinderline.operators.columns import by_measure
 from cinderline.schemas import COVER, FIRE_FLAG, WEATHER_MEASURES
+from cinderline.session import parallel_tasks
 from cinderline.sources.scratch import materialize
 from cinderline.sources.tables import read_table, small_table
 from cinderline.sources.warehouse import Warehouse
@@ -44,7 +45,9 @@ def sketch_quantiles(
         estimates = F.percentile_approx(value, shares, _QUANTILE_ACCURACY)
         return F.struct(F.count(value).alias("value_count"), estimates.alias("estimates")).alias(name)
 
-    summaries = normalize_text(observations).groupBy(COVER).agg(*map(summary, measures))
+    # A cover's summaries are merged in one task, so their number follows the cluster and not the input's splits.
+    scan = observations.coalesce(parallel_tasks(observations.sparkSession))
+    summaries = normalize_text(scan).groupBy(COVER).agg(*map(summary, measures))
     percent = F.get(F.lit(list(percents)), F.col("place"))
     return (
         by_measure(summaries, [COVER], measures)

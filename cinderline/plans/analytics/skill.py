@@ -35,8 +35,11 @@ def _label_totals(labelled: DataFrame, keys: Sequence[str], value: str) -> DataF
 
 def reclassify_by_quartiles(facts: DataFrame) -> DataFrame:
     """Facts and fires for each pair of stored class and the class that the index's own quartiles would give."""
-    counts = facts.where(F.isnotnull(FWI)).groupBy("risco_classe", F.col(FWI).cast("double").alias("index"))
-    counts = materialize(counts.agg(F.count("*").alias("facts"), F.sum(FIRE_FLAG).alias("fires")))
+    counts = materialize(
+        facts.where(F.isnotnull(FWI))
+        .groupBy("risco_classe", F.col(FWI).cast("double").alias("index"))
+        .agg(F.count("*").alias("facts"), F.sum(FIRE_FLAG).alias("fires"))
+    )
     quartiles = group_quantiles(counts, [], "index", QUARTILES, weight="facts").first()
     cuts = [F.lit(cut).cast("double") for cut in quartiles]
     return (

@@ -85,8 +85,11 @@ def peak_fire_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_patches(observations: DataFrame, cells_per_degree: int = 64) -> DataFrame:
     """Each burning cell with its patch of touching cells, named by the patch's first fire, and the patch's size."""
-    fires = deduplicate(observations.where(is_mapped_fire())).groupBy(*grid_cell(cells_per_degree))
-    cells = materialize(fires.agg(F.count("*").alias("fires"), F.min("src_pos").alias("node")))
+    cells = materialize(
+        deduplicate(observations.where(is_mapped_fire()))
+        .groupBy(*grid_cell(cells_per_degree))
+        .agg(F.count("*").alias("fires"), F.min("src_pos").alias("node"))
+    )
     one_way = [offset for offset in offsets_within(1) if offset > (0, 0)]
     beside = shift_cells(cells.selectExpr(*CELL, "node AS other"), one_way)
     tile = F.array(*(floor_quotient(F.col(name), TILE_SIDE) for name in CELL))

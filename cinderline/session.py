@@ -35,6 +35,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """How many tasks a large stage should have: the session's shuffle partitions, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, defaults: Mapping[str, str], forced: Mapping[str, str]) -> Iterator[None]:
     """For the length of the block, apply the `forced` settings, and those `defaults` that the session leaves unset."""

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinderline.session import concurrently
+from cinderline.session import concurrently, parallel_tasks
 from cinderline.sources.folders import Folder
 from cinderline.sources.tables import read_table
 from cinderline.sources.warehouse import Warehouse
@@ -73,8 +73,7 @@ class Replay:
 
     def run(self, job: LiveJob) -> Warehouse:
         """Deliver each wave, run the job from its checkpoint until it has caught up, and return its tables."""
-        most = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
-        partitions = min(max(self._input_splits, 1) * _STATE_PARTITIONS_PER_SPLIT, most)
+        partitions = min(max(self._input_splits, 1) * _STATE_PARTITIONS_PER_SPLIT, parallel_tasks(self.spark))
         for wave in range(self.waves):
             concurrently(self.spark, *(partial(deliver, wave) for deliver in self._deliveries))
             job.start(self.workspace.target.path, partitions).awaitTermination()
