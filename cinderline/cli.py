@@ -4,6 +4,7 @@ import argparse
 import inspect
 import os
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,8 +54,11 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    target = {"target": options.target} if options.target else {}
-    _deliver(find_queries()[options.query](spark, options.data_dir, **target), options)
+    query = find_queries()[options.query]
+    arguments = {"target": options.target} if options.target else {}
+    if "loaded_at" in inspect.signature(query).parameters:
+        arguments["loaded_at"] = datetime.now(UTC)
+    _deliver(query(spark, options.data_dir, **arguments), options)
 
 
 def _parser() -> argparse.ArgumentParser:

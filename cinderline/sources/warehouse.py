@@ -32,6 +32,11 @@ class TableFiles:
     schema: StructType
     folders: tuple[str, ...] = ()
 
+    @property
+    def partition_column(self) -> str | None:
+        """The column that names the subfolders of each write, if it has any."""
+        return next((folder.split("/")[1].partition("=")[0] for folder in self.folders if "/" in folder), None)
+
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.folders:
             return small_table(spark, [], self.schema)
@@ -165,6 +170,12 @@ class Warehouse:
         self.publish({spec.name: None for spec in specs})
         self.create_table(*specs)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have left in small files; refused if it changes in the meantime."""
+        base = self.snapshot()
+        files = base.tables[name]
+        self.publish({name: self.stage(name, files.read(self.spark), files.partition_column)}, base)
+
     def unused_folders(self) -> list[str]:
         """The written folders of which the latest commit uses nothing: replaced, never published, or being written."""
         tables = self.snapshot().tables

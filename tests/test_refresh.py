@@ -1,6 +1,7 @@
 """The refresh from real CSV files, against results worked out by hand."""
 
 import json
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -154,6 +155,12 @@ def test_refreshing_again_from_the_command_line_leaves_the_same_facts(spark, ref
     assert rows_of(spark.read.parquet(output)) == [("fallback", 5)]
 
 
+def test_a_load_from_the_command_line_is_stamped_by_the_clock(spark, small_dir, tmp_path):
+    main(["run", "load_weather_table", small_dir, "--target", str(tmp_path)])
+    ((stamp,),) = rows_of(Warehouse(spark, str(tmp_path)).read("clima_atual").select("coletado_em").distinct())
+    assert timedelta(0) <= datetime.now(UTC) - stamp < timedelta(hours=1)
+
+
 def test_the_command_line_lists_and_runs_queries(spark, small_dir, capsys):
     main(["list"])
     assert "monthly_fires: Observations, fires" in capsys.readouterr().out

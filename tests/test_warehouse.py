@@ -82,6 +82,16 @@ def test_a_partitioned_table_is_read_one_partition_at_a_time(spark):
     assert "PartitionFilters: [isnotnull(level" in plan_of(levels.where("level = 1"))
 
 
+@pytest.mark.parametrize(("partition_by", "folders"), [(None, 1), ("week", 2)])
+def test_compacting_keeps_rows_and_partitions(spark, partition_by, folders):
+    warehouse, rows = Warehouse(spark), spark.range(4).selectExpr("id % 2 AS week", "id")
+    first, second = (warehouse.stage("log", rows, partition_by) for _ in range(2))
+    warehouse.publish({"log": second.after(first)})
+    warehouse.compact("log")
+    assert len(warehouse.snapshot().tables["log"].folders) == folders
+    assert_same_rows(warehouse.read("log"), rows.union(rows))
+
+
 def test_a_commit_is_refused_only_if_its_own_table_has_changed(spark):
     warehouse = Warehouse(spark)
     stale, numbers = warehouse.snapshot(), warehouse.stage("numbers", spark.range(1))
