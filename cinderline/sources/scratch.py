@@ -3,12 +3,20 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
 from cinderline.sources.folders import Folder, shared_folder
 
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_tables", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
+
+def _remove(folder: Folder) -> None:
+    file_system, path = folder.hadoop_path()
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -23,7 +31,16 @@ def materialize(df: DataFrame) -> DataFrame:
     file_system.deleteOnExit(path)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    _folder_of[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again; any other DataFrame is ignored."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            _remove(folder)
 
 
 @contextmanager
@@ -36,6 +53,4 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, path = folder.hadoop_path()
-            file_system.cancelDeleteOnExit(path)
-            file_system.delete(path, True)
+            _remove(folder)
