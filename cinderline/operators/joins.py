@@ -16,6 +16,7 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 _MOST_HOT_KEYS = 10_000
 _MOST_SALTS = 4096
 _SAMPLED_ROWS_PER_SALT = 100
+_FILTER_WORDS = 1 << 18
 
 
 def _bytes_sql(value: str, kind: DataType) -> str:
@@ -50,33 +51,49 @@ def sized_for_join(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
+def prefilter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, rows whose `keys` are surely not in a stored `table`; a join must decide on the rest.
+
+    This is a Bloom filter of at most 2**18 words, whatever the table's size. It never drops a match. Beyond some ten
+    million keys it lets most rows through. The keys must have the same types on both sides.
+    """
+    hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = F.expr(f"{hashed} & {_FILTER_WORDS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (32, 40, 48)))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, strategy: str) -> DataFrame:
     renamed = {key: f"_table_{key}" for key in keys}
     same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed).hint(strategy), same, how).drop(*renamed.values())
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: str | None) -> DataFrame:
     """The keys with too many rows for one task, and how many `_salts` each needs.
 
-    The counts are estimated from a sample. They decide only where rows meet; every row is joined.
+    Unless the table has their `counts`, these are estimated from a sample. They decide only where rows meet; every row
+    is joined.
     """
     per_salt = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sampled_per_salt = min(per_salt, _SAMPLED_ROWS_PER_SALT)
+    if counts:
+        loads = table.select(*keys, (F.col(counts) / per_salt).alias("_salts"))
+    else:
+        sampled_per_salt = min(per_salt, _SAMPLED_ROWS_PER_SALT)
+        sample = rows.select(*keys).sample(sampled_per_salt / per_salt, seed=0)
+        loads = sample.groupBy(*keys).agg((F.count("*") / sampled_per_salt).alias("_salts"))
     return (
-        rows.select(*keys)
-        .sample(sampled_per_salt / per_salt, seed=0)
-        .groupBy(*keys)
-        .agg(F.least(F.ceil(F.count("*") / sampled_per_salt), F.lit(_MOST_SALTS)).alias("_salts"))
-        .where(F.col("_salts") > 1)
+        loads.where(F.col("_salts") > 1)
+        .withColumn("_salts", F.least(F.ceil("_salts"), F.lit(_MOST_SALTS)))
         .orderBy(F.desc("_salts"))
         .limit(_MOST_HOT_KEYS)
     )
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, counts: str | None) -> DataFrame:
     """Spread each hot key's rows over as many salts as it needs, and copy only its table rows to each salt."""
-    hot = materialize(_hot_keys(rows, keys))
+    hot = materialize(_hot_keys(rows, table, keys, counts))
     if hot.isEmpty():
         return _join(rows, table, keys, how, "merge")
     salts = F.coalesce("_salts", F.lit(1))
@@ -88,18 +105,24 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    costly: bool = False,
+    counts: str | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a stored `table` that has few rows per key. Null keys match each other.
 
     The table is measured, and broadcast if it is small. Otherwise both sides are shuffled and hot keys are salted;
-    finding those takes a pass over the keys of `rows`, which are stored first if they are `costly` to compute.
+    finding those takes a pass over the keys of `rows`, which are stored first if they are `costly` to compute. That
+    pass is spared if the table has one row per key, whose column `counts` says how many of `rows` have it.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops rows of its left side; it cannot be a {how} join")
     if fits_broadcast(table):
         return _join(rows, table, keys, how, "broadcast")
-    return _salted_join(materialize(rows) if costly else rows, table, keys, how)
+    return _salted_join(materialize(rows) if costly else rows, table, keys, how, counts)
 
 
 def join_latitude_band(
