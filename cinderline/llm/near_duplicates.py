@@ -20,7 +20,7 @@ from cinderline.llm.superminhash import band_keys, shingle_sets, signatures
 from cinderline.llm.tables import read_table, spread, store
 from cinderline.llm.texts import slices
 from cinderline.llm.union_find import union_find
-from cinderline.operators.joins import lookup, sized_for_join
+from cinderline.operators.joins import lookup, prefilter, sized_for_join
 from cinderline.sources.scratch import discard
 
 _SKETCH_SLICE_BYTES = 1 << 19
@@ -142,8 +142,10 @@ def _components(sets: DataFrame, documents: DataFrame, similarity: Similarity) -
     banded = sets.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     extremes = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     buckets = store(extremes.where("pivot < last").drop("last"))
-    members = store(lookup(banded, buckets, ["bucket"]))
-    texts = store(documents.toDF("node", "text").join(members.select("node").distinct(), "node", "left_semi"))
+    members = store(lookup(prefilter(banded, buckets, ["bucket"]), buckets, ["bucket"]))
+    involved = store(members.select("node").distinct())
+    texts = prefilter(documents.toDF("node", "text"), involved, ["node"])
+    texts = store(texts.join(sized_for_join(involved), "node", "left_semi"))
     star_links = _confirm(_stars(members), texts, similarity, exhaustive=False)
     settled = union_find(star_links)
 
@@ -155,7 +157,7 @@ def _components(sets: DataFrame, documents: DataFrame, similarity: Similarity) -
     pooled = lookup(labelled, mixed, ["bucket"]).select(pool, "node", "n_shingles", "component", core).distinct()
     other_links = _confirm(pooled, texts, similarity, exhaustive=True)
     components = union_find(settled.union(other_links))
-    discard(buckets, members, texts, star_links, settled, labelled, mixed, other_links)
+    discard(buckets, members, involved, texts, star_links, settled, labelled, mixed, other_links)
     return components
 
 
