@@ -37,7 +37,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return embeddings.where(usable).select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
 
 
-def build_index(embeddings: DataFrame, degree: int = 24, passes: int = 6) -> GraphIndex:
+def build_index(embeddings: DataFrame, degree: int = 24, passes: int = 4) -> GraphIndex:
     """Index every row of `vec_id` and `embedding`. Equal vectors share a node, so any number of copies costs nothing.
 
     A row takes no part if its id or vector is null, or if the vector is zero, holds a null or a value that is not
@@ -98,7 +98,7 @@ def _walk(index: GraphIndex, queries: DataFrame, beam: int, width: int) -> DataF
     return states
 
 
-def search_index(index: GraphIndex, queries: DataFrame, k: int = 10, beam: int = 192, width: int = 96) -> DataFrame:
+def search_index(index: GraphIndex, queries: DataFrame, k: int = 10, beam: int = 288, width: int = 192) -> DataFrame:
     """The `k` nearest rows found for each query, other than that with its own id: `query_id`, `rank`, `vec_id`, `score`.
 
     The score is the Euclidean distance in double precision, and ties go to the lower id. A query keeps the `beam` best

@@ -115,7 +115,8 @@ def descend(nodes: DataFrame, size: int, degree: int, passes: int, settled_share
         members = neighbourhoods(graph, degree).join(located.hint("merge"), "node")
         gathering = members.repartition("pivot").sortWithinPartitions("pivot")
         offers = gathering.mapInArrow(partial(_local_joins, degree=degree), GRAPH_SCHEMA)
-        competing = offers.union(graph).repartition("node").sortWithinPartitions("node")
+        known = graph.withColumn("fresh", F.array_repeat(F.lit(False), F.size("other")))
+        competing = offers.union(known).repartition("node").sortWithinPartitions("node")
         earlier, graph = graph, store(competing.mapInArrow(partial(_merge, degree=degree), GRAPH_SCHEMA))
         discard(earlier, located)
         if (graph.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0) <= settled_share * size * degree:
