@@ -2,6 +2,8 @@
 
 Every stretch of every document is compared with the benchmark's passages by its cosine in a latent semantic space. A
 candidate is then confirmed by the longest common subsequence of words, and by whether the item's answer stands near.
+Stretches advance in strides of eight words. A single stride that points the same way as some eight words of a passage
+is a candidate too, so 15 words in a row are found whatever stands around them.
 """
 
 from collections.abc import Iterator
@@ -36,13 +38,14 @@ class Evidence:
 
     A stretch with at least `cosine` is a candidate. It is a leak if it has `share` of the passage's words in order, or
     `share_with_answer` of them and the item's answer as well; in either case at least `min_words` words, so shorter
-    items are never reported.
+    items are never reported. It is also one if it quotes `run_words` words of the passage in a row.
     """
 
-    cosine: float = 0.55
+    cosine: float = 0.6
     share: float = 0.7
     share_with_answer: float = 0.5
     min_words: int = 8
+    run_words: int = 15
 
 
 def common_subsequence(one: list[int], other: list[int]) -> int:
@@ -56,31 +59,55 @@ def common_subsequence(one: list[int], other: list[int]) -> int:
     return len(one) - row.bit_count()
 
 
-class _Passages(NamedTuple):
-    """Benchmark items cut into passages, each with its item's row, its unit vector and its width in strides."""
+def _longest_quotation(sought: np.ndarray, words: np.ndarray, start: int) -> int:
+    """The longest run of equal words if `sought` is laid on `words` from `start`, which may lie outside them."""
+    places = np.arange(max(start, 0), min(start + len(sought), len(words)))
+    differences = np.flatnonzero(sought[places - start] != words[places])
+    return int(np.diff(differences, prepend=-1, append=len(places)).max()) - 1
 
-    terms: Terms
-    item: np.ndarray
-    vectors: np.ndarray
-    strides: np.ndarray
 
+def _direction_keys(vectors: np.ndarray) -> np.ndarray:
+    """The sides of 64 hyperplanes on which each vector lies; only vectors with a cosine near 1 agree in all."""
+    return np.packbits(vectors[:, :64] > 0, axis=1).view(np.uint64).ravel()
 
-def _cut_passages(items: Terms, term_vectors: np.ndarray) -> _Passages:
-    counts = np.diff(items.offsets)
-    parts = -(-counts // _LONGEST_PASSAGE)
-    item = owners_of(parts)
-    sizes = (counts[item] + ranges(0, parts)) // parts[item]
-    terms = Terms(items.hashes, offsets_of(sizes))
-    vectors = embed(terms.rows(_LONGEST_PASSAGE, len(term_vectors))[0], term_vectors)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
-    return _Passages(terms, item, vectors, -(-(sizes + _STRIDE // 4) // _STRIDE))
+
+class _Passages:
+    """Benchmark items cut into passages, each with its `item`'s row, its unit vector and its width in `strides`."""
+
+    def __init__(self, items: Terms, term_vectors: np.ndarray):
+        counts = np.diff(items.offsets)
+        parts = -(-counts // _LONGEST_PASSAGE)
+        self.item = owners_of(parts)
+        sizes = (counts[self.item] + ranges(0, parts)) // parts[self.item]
+        self.terms, self.strides = Terms(items.hashes, offsets_of(sizes)), -(-(sizes + _STRIDE // 4) // _STRIDE)
+        rows = self.terms.rows(_LONGEST_PASSAGE, len(term_vectors))[0]
+        self.vectors = embed(rows, term_vectors)
+        self.vectors /= np.linalg.norm(self.vectors, axis=1, keepdims=True) + 1e-9
+
+        spans = np.maximum(sizes - _STRIDE + 1, 0)
+        passage, start, keys = owners_of(spans), ranges(0, spans), np.empty(spans.sum(), np.uint64)
+        for first in range(spans.max(initial=0)):
+            keys[start == first] = _direction_keys(embed(rows[spans > first, first : first + _STRIDE], term_vectors))
+        order = np.argsort(keys)
+        self._keys, self._key_passage, self._key_start = keys[order], passage[order], start[order]
+
+    def parallel_to(self, strides: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each stride that points the way of a span of a passage, that passage, and where the span starts in it."""
+        keys = _direction_keys(strides)
+        low, high = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
+        spans = ranges(low, high - low)
+        return owners_of(high - low), self._key_passage[spans], self._key_start[spans]
 
 
 def _candidates(texts: Terms, passages: _Passages, term_vectors: np.ndarray, least: float) -> Iterator[tuple]:
-    """The text, first word, passage and cosine of each window that is close to a passage of its own length."""
+    """The text, first word, passage and cosine of each stretch that is close to a passage, or to a span of one."""
     rows, offsets = texts.rows(_STRIDE, len(term_vectors))
     steps, text = embed(rows, term_vectors), owners_of(np.diff(offsets))
     before, remaining = np.arange(len(rows)) - offsets[text], offsets[text + 1] - np.arange(len(rows))
+    stride, passage, start = passages.parallel_to(steps)
+    found = (text[stride], before[stride] * _STRIDE - start, passage, np.ones(len(stride)))
+    yield from set(zip(*(column.tolist() for column in found), strict=True))
+
     windows = np.zeros_like(steps)
     for width in range(1, passages.strides.max(initial=0) + 1):
         added = steps[width - 1 :]
@@ -112,7 +139,7 @@ def _search(
     batches: Iterator[pa.RecordBatch], items: pa.RecordBatch, term_vectors: np.ndarray, evidence: Evidence
 ) -> Iterator[pa.RecordBatch]:
     item_terms = terms_of(items["text"])
-    passages, answers = _cut_passages(item_terms, term_vectors), _answers(items, item_terms)
+    passages, answers = _Passages(item_terms, term_vectors), _answers(items, item_terms)
     for batch in slices(batches, SLICE_BYTES):
         texts, best = terms_of(batch["text"]), {}
         for text, start, passage, cosine in _candidates(texts, passages, term_vectors, evidence.cosine):
@@ -122,8 +149,10 @@ def _search(
             common = common_subsequence(sought.tolist(), words[low:high].tolist())
             answered = answers[item] in words[low : high + len(answers[item]) // words.itemsize].tobytes()
             needed = evidence.share_with_answer if answered else evidence.share
-            if common >= max(needed * len(sought), evidence.min_words):
-                best[text, item] = max(best.get((text, item), ()), (common / len(sought), answered, cosine, start))
+            quoted = common >= evidence.run_words and _longest_quotation(sought, words, start) >= evidence.run_words
+            if quoted or common >= max(needed * len(sought), evidence.min_words):
+                match = (common / len(sought), answered, cosine, max(start, 0))
+                best[text, item] = max(best.get((text, item), match), match)
         if best:
             (text, item), (share, answered, cosine, start) = zip(*best, strict=True), zip(*best.values(), strict=True)
             columns = [batch["doc_id"].take(text), items["item_id"].take(item), start, cosine, share, answered]

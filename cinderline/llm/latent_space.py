@@ -20,7 +20,7 @@ PASSAGE_WORDS = 32
 
 _ALPHANUMERIC = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256))
 _OVERSAMPLING = 8
-_SKETCHES_PER_PASSAGE = 2
+_SIGNS_PER_ROW = 2
 
 
 class Terms(NamedTuple):
@@ -53,7 +53,7 @@ def embed(rows: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
     return total
 
 
-def _sketch(texts: DataFrame, columns: int, width: int) -> tuple[np.ndarray, np.ndarray, float]:
+def _sketch(texts: DataFrame, columns: int, width: int, signs_per_row: int) -> tuple[np.ndarray, np.ndarray, float]:
     """The term counts times a random matrix of signs; how many passages have each term; and how many there are."""
 
     def add_passages(total: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -63,14 +63,14 @@ def _sketch(texts: DataFrame, columns: int, width: int) -> tuple[np.ndarray, np.
             holders[0] = len(rows)
             total[width] += holders
             draw = mix(rows).sum(axis=1)
-            for _ in range(_SKETCHES_PER_PASSAGE):
+            for band in np.array_split(np.arange(width), signs_per_row):
                 draw = mix(draw)
-                places = rows + (draw % width).astype(np.int64)[:, None] * columns
+                places = rows + band[draw % len(band), None] * columns
                 signs = np.repeat(np.where(draw >> 63, 1.0, -1.0), PASSAGE_WORDS)
                 np.add.at(total.reshape(-1), places.ravel(), signs)
 
     total = sum_over_tasks(texts, add_passages, (width + 1, columns), np.float64)
-    return total[:width].T, total[width], total[width, 0]
+    return total[:width].T / np.sqrt(signs_per_row), total[width], total[width, 0]
 
 
 def _gram(texts: DataFrame, basis: np.ndarray) -> np.ndarray:
@@ -88,20 +88,22 @@ def _gram(texts: DataFrame, basis: np.ndarray) -> np.ndarray:
 
 
 def fit_term_vectors(
-    corpus: DataFrame, focus: DataFrame, rank: int = 96, columns: int = 1 << 15, focus_weight: float = 4.0
+    corpus: DataFrame, focus: DataFrame, rank: int = 128, columns: int = 1 << 15, focus_weight: float = 3.0
 ) -> np.ndarray:
-    """Each hashed term's IDF times its row of the top `rank` right singular vectors; both tables have a `text`.
+    """The vectors that fold term counts into the space of the top `rank` singular vectors; both tables have a `text`.
 
+    Each direction is divided by its singular value, or else a passage's language would outweigh what it says.
     The passages of `focus`, the texts that will be searched for, together weigh `focus_weight` times as much as the
     corpus, so that the space keeps what tells them apart however large the corpus is.
     """
     width = rank + _OVERSAMPLING
-    sketch, holders, passages = _sketch(corpus.select("text"), columns, width)
-    focus_sketch, focus_holders, focus_passages = _sketch(focus.select("text"), columns, width)
+    sketch, holders, passages = _sketch(corpus.select("text"), columns, width, _SIGNS_PER_ROW)
+    focus_sketch, focus_holders, focus_passages = _sketch(focus.select("text"), columns, width, width)
     weight = np.sqrt(focus_weight * max(passages, 1) / max(focus_passages, 1))
     idf = np.log((passages + focus_passages + 2) / (holders + focus_holders + 1))[:, None].astype(np.float32)
     idf[0] = 0
     basis = idf * np.linalg.qr(idf * (sketch + weight * focus_sketch).astype(np.float32)).Q
     weighted = corpus.selectExpr("text", "1F AS weight").union(focus.selectExpr("text", f"float({weight})"))
-    directions = np.linalg.eigh(_gram(weighted, basis)).eigenvectors[:, : -rank - 1 : -1]
-    return basis @ directions.astype(np.float32)
+    squares, directions = np.linalg.eigh(_gram(weighted, basis))
+    singular_values = np.sqrt(squares[-rank:].clip(1e-4 * max(squares[-1], 1)) / max(squares[-1], 1))
+    return basis @ (directions[:, -rank:] / singular_values).astype(np.float32)
