@@ -19,7 +19,10 @@ from cinderline.sources.tables import read_table, small_table
 from cinderline.sources.workspace import Workspace
 
 HUMIDITY = "umidade_relativa"
-_MOST_ITERATIONS = 300
+
+
+class UnsettledError(RuntimeError):
+    """The clusters were still moving when the iterations ran out."""
 
 
 class Regimes(NamedTuple):
@@ -53,7 +56,7 @@ def _describe(rows: DataFrame, assignment: Column, earlier: Column) -> list[Row]
     return sorted(clusters.agg(*counts, *means).collect())
 
 
-def _cluster(rows: DataFrame, count: int, tolerance: float) -> tuple[Column, list[Row]]:
+def _cluster(rows: DataFrame, count: int, tolerance: float, most_iterations: int) -> tuple[Column, list[Row]]:
     """The expression that gives a row's cluster, and the clusters. `rows` have a `rank` by humidity, from 0."""
     moments = (f"if(min({name}) < max({name}), (avg({name}), stddev_pop({name})), NULL)" for name in WEATHER_CONDITIONS)
     total, *found = rows.selectExpr("count(*)", *moments).first()
@@ -62,21 +65,28 @@ def _cluster(rows: DataFrame, count: int, tolerance: float) -> tuple[Column, lis
     size, longer = divmod(total, count)
     assignment = F.expr(f"greatest(rank div {size + 1}, (rank - {longer}) div {max(size, 1)})")
     clusters = _describe(rows, assignment, assignment)
-    for iteration in range(_MOST_ITERATIONS if total else 0):
+    if not total:
+        return assignment, clusters
+    for iteration in range(most_iterations):
         proposal = _nearest(clusters, scaling)
         proposed = _describe(rows, proposal, assignment)
         # The slices themselves are never kept, since they may part rows with equal features.
         if iteration and sum(cluster.moved for cluster in proposed) <= tolerance * total:
-            break
+            return assignment, clusters
         assignment, clusters = proposal, proposed
-    return assignment, clusters
+    raise UnsettledError(f"over {tolerance:.1%} of the rows still change regime after {most_iterations} iterations")
 
 
-def find_regimes(observations: DataFrame, count: int = 6, tolerance: float = 0.03) -> Regimes:
-    """Cluster the distinct labelled observations until at most `tolerance` of them lie nearer another's mean."""
+def find_regimes(
+    observations: DataFrame, count: int = 6, tolerance: float = 0.03, most_iterations: int = 1000
+) -> Regimes:
+    """Cluster the distinct labelled observations until at most `tolerance` of them lie nearer another's mean.
+
+    If `most_iterations` do not get there, this raises; unsettled clusters are never returned.
+    """
     distinct = deduplicate(observations.where(usable(WEATHER_CONDITIONS) & has_fire_label()))
     rows = assign_ids(distinct.select("src_pos", FIRE_FLAG, *WEATHER_CONDITIONS), "rank", [HUMIDITY, "src_pos"], 0)
-    assignment, clusters = _cluster(rows, count, tolerance)
+    assignment, clusters = _cluster(rows, count, tolerance, most_iterations)
 
     driest_first = enumerate(sorted(clusters, key=lambda cluster: cluster[HUMIDITY]), start=1)
     centre = ", ".join(f"{name} double" for name in WEATHER_CONDITIONS)

@@ -3,10 +3,11 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from cinderline.functions.csv_text import missing_to_null
+from cinderline.functions.csv_text import missing_to_null, to_number
 
 # Spark's defaults trim text and escape with backslashes and NUL, each of which changes values.
 _CSV_OPTIONS = {
@@ -16,6 +17,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Spark's defaults cut wide lines and guess where a quote should have ended, and then say nothing.
+_STRICT_READING = {"mode": "FAILFAST", "columnPruning": "false", "unescapedQuoteHandling": "RAISE_ERROR"}
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # A file with quoted line breaks cannot be split, so files are kept to a size that suits one task.
@@ -27,23 +30,46 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**_CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(path, lineSep="\n")
 
 
+def _typed(text: Column, field: StructField) -> Column:
+    """The field in its declared type. Text that is no such value fails the job."""
+    if field.dataType == StringType():
+        return text.alias(field.name)
+    if field.dataType == DoubleType():
+        value = F.when(text == "NaN", float("nan")).otherwise(to_number(text))
+    else:
+        value = text.try_cast(field.dataType)
+    complaint = F.format_string("%s holds '%s', which is no %s", F.lit(field.name), text, F.lit(field.dataType.typeName()))
+    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(field.name)
+
+
+def _require_paired_quotes(spark: SparkSession, path: str) -> None:
+    quotes = F.sum(F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'))))
+    files = spark.read.text(path).groupBy("_metadata.file_path").agg(quotes.alias("quotes"))
+    if unpaired := files.where("quotes % 2 = 1").first():
+        raise ValueError(f"{unpaired.file_path} has a quote that is never closed")
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: str, missing_tokens: bool = True, line_ending: str | None = "\n"
 ) -> DataFrame:
-    """Read CSV files that share one header, binding the columns of `schema` by name; an absent one is an error.
+    """Read CSV files that share one header, binding the columns of `schema` by name.
+
+    Nothing is guessed: an absent column, a line with too many or too few fields, an unclosed quote, and a number such
+    as `3d` each fail the job. To set such lines aside and go on, see `cinderline.sources.deliveries`.
 
     With `missing_tokens`, empty text and tokens such as `NA` are null. Without, a stage is read back unchanged.
     A `line_ending` of None is guessed for each file, which also alters the line breaks inside its fields.
-    For deliveries whose headers differ from file to file, see `cinderline.sources.deliveries`.
     """
     # Spark reads both an empty field and `""` as null unless null has a name that no field holds.
-    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex)
-    text = reader.csv(path, lineSep=line_ending)
+    reader = spark.read.options(**_CSV_OPTIONS, **_STRICT_READING, nullValue=uuid.uuid4().hex)
+    text = reader.csv(path, lineSep=line_ending, multiLine=True, enforceSchema=False)
     fields = StructType.fromDDL(schema)
     if absent := [name for name in fields.names if name not in text.columns]:
         raise ValueError(f"the header of {path} lacks {', '.join(absent)}")
-    values = [missing_to_null(text[name]) if missing_tokens else text[name] for name in fields.names]
-    return text.select(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, fields)))
+    # An open quote swallows the rest of its file. That shows as a short line or a bad value, except in final text.
+    if missing_tokens and not any(f.name == text.columns[-1] and f.dataType != StringType() for f in fields):
+        _require_paired_quotes(spark, path)
+    return text.select(*(_typed(missing_to_null(text[f.name]) if missing_tokens else text[f.name], f) for f in fields))
 
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:

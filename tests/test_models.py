@@ -15,7 +15,7 @@ from cinderline.plans.models.logistic import (
     spatial_cross_validation,
     with_probability,
 )
-from cinderline.plans.models.regimes import find_regimes, weather_regimes
+from cinderline.plans.models.regimes import UnsettledError, find_regimes, weather_regimes
 from cinderline.schemas import CONDITIONS, FILE_COLUMNS, WEATHER_CONDITIONS, WEATHER_MEASURES
 from tests.awkward import awkward_tables
 from tests.builders import INF, NAN, at, observation, rows_of, table, write_tables
@@ -179,3 +179,8 @@ def test_regimes_are_settled_and_tighter_than_slices_by_humidity(spark, data_dir
 def test_rows_with_equal_weather_share_one_regime(spark):
     rows = table(spark, "observations", [observation(n, altitude_m=n) for n in range(20)])
     assert rows_of(find_regimes(rows).members.select("regime", "regime_rows").distinct()) == [(1, 20)]
+
+
+def test_regimes_that_have_not_settled_are_never_returned(spark, small_dir):
+    with pytest.raises(UnsettledError):
+        find_regimes(spark.read.parquet(f"{small_dir}/observations.parquet"), tolerance=0, most_iterations=2)

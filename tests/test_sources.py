@@ -7,7 +7,8 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 
 from cinderline.plans.refresh.extract import extract_files
 from cinderline.sources.deliveries import parse_lines, read_lines, read_multiline
@@ -68,6 +69,29 @@ def test_a_quoted_line_break_can_be_read_as_part_of_its_field(spark, tmp_path):
     assert rows_of(rows) == [(1, 7, "roça\nvelha"), (2, None, "cerrado"), (3, 3, "cerrado")]
 
 
+@pytest.mark.parametrize(
+    "lines",
+    [
+        [csv_line(dias_sem_chuva="3d")],
+        [csv_line(temperatura_c="86F")],
+        [csv_line() + ",0"],
+        [csv_line(umidade_relativa="40,5")],
+        [csv_line(tipo_cobertura='"cerrado'), csv_line()],
+        [csv_line(tipo_cobertura='"cerrado'), csv_line(), csv_line(tipo_cobertura='"urbano')],
+    ],
+)
+def test_a_multiline_file_with_an_unreadable_line_fails_the_job(spark, tmp_path, lines):
+    (tmp_path / "file.csv").write_text("\n".join([HEADER, csv_line(), *lines, csv_line(), ""]))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_multiline(spark, str(tmp_path))
+
+
+def test_a_quote_left_open_in_the_last_column_is_noticed(spark, tmp_path):
+    (tmp_path / "file.csv").write_text('a,note\n1,"cut off\n2,fine\n')
+    with pytest.raises(ValueError, match="never closed"):
+        read_csv(spark, str(tmp_path), "a double")
+
+
 def test_a_file_that_lacks_a_column_is_quarantined_with_its_lines(spark, tmp_path):
     (tmp_path / "good.csv").write_text(f"{HEADER}\n{csv_line()}\n")
     (tmp_path / "short.csv").write_text("mes,ndvi\n7,0.5\n")
