@@ -33,6 +33,7 @@ from cinderline.schemas import (
 )
 from cinderline.session import concurrently
 from cinderline.sources.scratch import materialize
+from cinderline.sources.staging import CURATED_OBSERVATIONS
 from cinderline.sources.tables import read_table
 from cinderline.sources.workspace import Workspace
 
@@ -127,7 +128,7 @@ def stage_curation(curation: Curation, workspace: Workspace) -> dict[str, int]:
     counts, *_ = concurrently(
         workspace.spark,
         curation.counts,
-        lambda: workspace.stage_csv("curated_observations", curation.rows),
+        lambda: workspace.stage_csv(CURATED_OBSERVATIONS, curation.rows),
         lambda: workspace.quarantine("observations", curation.quarantined),
     )
     workspace.record("curation_counts", counts)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from cinderline.functions.json_values import json_number, json_string
+from cinderline.operators.arrivals import arrived_lately
 from cinderline.operators.cleaning import nan_to_null
 from cinderline.operators.columns import compute_once
 from cinderline.operators.weather import DOCUMENT, apply_fallback, parse_document, parse_weather
@@ -13,6 +14,7 @@ from cinderline.session import concurrently
 from cinderline.sources.deliveries import file_headers, parse_lines, readable_rows, rejected_files, rejected_lines
 from cinderline.sources.scratch import materialize
 from cinderline.sources.stages import read_csv
+from cinderline.sources.staging import RAW_OBSERVATIONS, RAW_WEATHER
 from cinderline.sources.tables import read_for_parsing, read_table
 from cinderline.sources.weather_service import PLACEHOLDER_SERVICE, fetch_weather
 from cinderline.sources.workspace import Workspace
@@ -22,7 +24,7 @@ WEATHER_SERVICE_SETTING = "spark.cinderline.weatherService"
 
 def stage_observations(observations: DataFrame, workspace: Workspace) -> str:
     """Overwrite the raw CSV stage with `src_pos` and the file columns, and return its path."""
-    return workspace.stage_csv("raw_observations", nan_to_null(observations.select("src_pos", *FILE_COLUMNS)))
+    return workspace.stage_csv(RAW_OBSERVATIONS, nan_to_null(observations.select("src_pos", *FILE_COLUMNS)))
 
 
 def extract_files(lines: DataFrame, workspace: Workspace) -> DataFrame:
@@ -47,10 +49,10 @@ def extract_observation_files(spark: SparkSession, data_dir: str, target: str |
 
 
 def csv_stage_round_trip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The observations as any CSV reader sees them once they have replaced an earlier, empty stage."""
+    """The observations as any CSV reader sees them once they have replaced the stage of a week before."""
     workspace = Workspace(spark, "stage", target)
     observations = read_table(spark, data_dir, "observations")
-    stage_observations(observations.where(F.lit(False)), workspace)
+    stage_observations(observations.where(~arrived_lately(observations)), workspace)
     return read_csv(spark, stage_observations(observations, workspace), RAW_SCHEMA)
 
 
@@ -85,7 +87,7 @@ def stage_weather(weather: DataFrame, workspace: Workspace) -> DataFrame:
     fallbacks = weather.where(F.col("fonte") == FALLBACK_SOURCE).selectExpr("location_id", "outcome AS reason")
     concurrently(
         workspace.spark,
-        lambda: workspace.stage_json("raw_weather", weather),
+        lambda: workspace.stage_json(RAW_WEATHER, weather),
         lambda: workspace.save("weather_fallbacks", fallbacks),
     )
     return weather
@@ -142,7 +144,7 @@ def curate_weather_files(spark: SparkSession, data_dir: str, target: str | None
     )
     concurrently(
         spark,
-        lambda: workspace.stage_json("curated_weather", records),
+        lambda: workspace.stage_json("curated_clima_files.json", records),
         lambda: workspace.quarantine("weather_files", unreadable),
     )
     return records

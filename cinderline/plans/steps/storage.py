@@ -1,4 +1,4 @@
-"""Each source, stage format and table operation alone. All of them work in a new folder of their own."""
+"""Each source, stage format and table operation alone. Without a `target`, each works in a new folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ from cinderline.plans.refresh.load import curate_sources, load_tables, table_siz
 from cinderline.plans.weather.lookups import read_log
 from cinderline.schemas import CURATED_SCHEMA, FACT_TABLE, RAW_SCHEMA, WAREHOUSE_TABLES, WEATHER_TABLE
 from cinderline.sources.stages import read_csv, read_json
+from cinderline.sources.staging import CURATED_OBSERVATIONS, CURATED_WEATHER
 from cinderline.sources.tables import read_table
 from cinderline.sources.warehouse import Warehouse
 from cinderline.sources.workspace import Workspace
@@ -20,29 +21,29 @@ GROUP BY mes, tipo_cobertura
 """
 
 
-def raw_csv_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_csv_stage(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The raw observations as the transform task reads them from their CSV stage, where `NA` is still text."""
-    stage = stage_observations(read_table(spark, data_dir, "observations"), Workspace(spark, "stage"))
+    stage = stage_observations(read_table(spark, data_dir, "observations"), Workspace(spark, "stage", target))
     return read_csv(spark, stage, RAW_SCHEMA, missing_tokens=False)
 
 
-def curated_csv_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def curated_csv_stage(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The curated observations, written to a CSV stage and read back."""
     curation = curate(read_table(spark, data_dir, "observations"))
-    stage = Workspace(spark, "stage").stage_csv("curated_observations", curation.rows)
+    stage = Workspace(spark, "stage", target).stage_csv(CURATED_OBSERVATIONS, curation.rows)
     return read_csv(spark, stage, CURATED_SCHEMA, missing_tokens=False)
 
 
-def weather_json_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_json_stage(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The curated weather, written to a JSON stage and read back."""
     weather = curate_weather(spark, data_dir)
-    return read_json(spark, Workspace(spark, "stage").stage_json("curated_weather", weather), weather.schema)
+    return read_json(spark, Workspace(spark, "stage", target).stage_json(CURATED_WEATHER, weather), weather.schema)
 
 
-def lookup_json_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_json_stage(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The parsed log of lookups as read from a JSON stage, timestamps and nulls included."""
     log = read_log(spark, data_dir)
-    return read_json(spark, Workspace(spark, "stage").stage_json("lookups", log), log.schema)
+    return read_json(spark, Workspace(spark, "stage", target).stage_json("lookups.json", log), log.schema)
 
 
 def live_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,10 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
@@ -37,6 +41,12 @@ class Folder:
         file_system, path = self.hadoop_path()
         file_system.mkdirs(path)
 
+    def move_to(self, other: "Folder") -> None:
+        """Rename this folder to a path at which there is nothing yet."""
+        (file_system, path), (_, destination) = self.hadoop_path(), other.hadoop_path()
+        if file_system.exists(destination) or not file_system.rename(path, destination):
+            raise OSError(f"cannot move {self.path} to {other.path}")
+
     def has(self, name: str) -> bool:
         file_system, path = self.hadoop_path(name)
         return file_system.exists(path)

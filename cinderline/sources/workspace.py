@@ -1,25 +1,29 @@
-"""The folder in which one run of a job keeps its stages, quarantines, results and counts."""
+"""Where one run of a job keeps its stages, quarantines, results and counts."""
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinderline.sources.folders import target_folder
+from cinderline.sources.folders import Folder, target_folder
 from cinderline.sources.stages import write_csv, write_json
+from cinderline.sources.staging import Staging
 from cinderline.sources.warehouse import Warehouse
 
 
 class Workspace:
     """A new folder under `<target>/runs`, beside the lasting tables in `<target>/tables`.
 
-    Writing a name again overwrites it. The folder belongs to this run alone, so nothing else is ever overwritten.
+    Quarantines, results and counts go to that folder, which belongs to this run alone. Stages go to `staging`, by
+    default `<target>/stages`, where each replaces the one that an earlier run left.
     """
 
-    def __init__(self, spark: SparkSession, job: str, target: str | None = None):
+    def __init__(self, spark: SparkSession, job: str, target: str | None = None, staging: str | None = None):
         self.spark = spark
         self.target = target_folder(spark, target)
         self.folder = self.target.child("runs").unique_child(f"{job}-{datetime.now(UTC):%Y%m%dT%H%M%S}")
+        self.staging = Staging(Folder(spark, staging) if staging else self.target.child("stages"))
         self.warehouse = Warehouse(spark, self.target.path)
 
     def path(self, name: str) -> str:
@@ -27,13 +31,11 @@ class Workspace:
 
     def stage_csv(self, name: str, df: DataFrame) -> str:
         """Overwrite a CSV stage and return its path."""
-        write_csv(df, self.path(name), mode="overwrite")
-        return self.path(name)
+        return self.staging.replace(name, partial(write_csv, df), self.folder.name)
 
     def stage_json(self, name: str, df: DataFrame) -> str:
         """Overwrite a JSON stage and return its path."""
-        write_json(df, self.path(name), mode="overwrite")
-        return self.path(name)
+        return self.staging.replace(name, partial(write_json, df), self.folder.name)
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
         """Overwrite a Parquet table and return it as read back."""

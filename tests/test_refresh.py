@@ -5,15 +5,16 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from cinderline.cli import main
-from cinderline.plans.refresh.run import LoadRefusedError, Refresh, Sources
+from cinderline.plans.refresh.run import LoadRefusedError, Refresh, Sources, overwrite_named_stages
 from cinderline.sources.deliveries import read_lines
 from cinderline.sources.warehouse import Warehouse
 from cinderline.sources.weather_service import default_locations
 from tests.builders import HEADER, START, csv_line, observation, response, rows_of, table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, defined_rows
 
 LINES = [
     "5,35.0,29.9,10.0,0.0,21,0.200,24.0,-15.5,-47.9,1000, Cerrado ,1",
@@ -116,9 +117,9 @@ def test_a_fallback_place_keeps_its_history_and_a_place_without_history_is_left_
 
 
 def test_counts_are_recorded(refresh):
-    counts = json.loads(Path(refresh.stage_path("transform", "curation_counts.json")).read_text())
+    counts = json.loads(Path(refresh.output_path("transform", "curation_counts.json")).read_text())
     assert [counts[step] for step in ("read", "repeated", "incomplete", "quarantined", "curated")] == [11, 1, 2, 0, 8]
-    loaded = json.loads(Path(refresh.stage_path("load", "load_counts.json")).read_text())
+    loaded = json.loads(Path(refresh.output_path("load", "load_counts.json")).read_text())
     assert loaded == {"foco_queimada": 8, "clima_atual": 5}
 
 
@@ -132,13 +133,42 @@ def test_a_strict_refresh_that_is_refused_leaves_the_tables(spark, refresh, tmp_
 def test_a_half_written_stage_is_redone_with_all_that_follows(spark):
     sources = sources_of(spark, table(spark, "observations", [observation(1)]))
     first = Refresh(spark).run(sources, stop_after="create_tables")
-    Path(first.stage_path("transform", "curated_observations"), "_SUCCESS").unlink()
+    Path(first.staging.path("curated_focos.csv"), "_SUCCESS").unlink()
     Refresh(spark, first.target.path, first.name).run(stop_after="transform")
     third = Refresh(spark, first.target.path, first.name).run(stop_after="load")
     attempts = dict(rows_of(third.progress().select("task", "attempt")))
     assert attempts == {"extract_csv": 1, "extract_weather": 1, "transform": 2, "create_tables": 3, "load": 3}
 
 
+def test_a_stopped_refresh_does_not_resume_from_the_stages_of_a_later_one(spark):
+    first = Refresh(spark).run(sources_of(spark, table(spark, "observations", [observation(1)])), "extract_csv")
+    assert not Refresh(spark, first.target.path, first.name).needs_sources
+    Refresh(spark, first.target.path).run(sources_of(spark, table(spark, "observations", [])), "extract_csv")
+    assert Refresh(spark, first.target.path, first.name).needs_sources
+
+
+def test_a_second_run_replaces_the_four_named_stages_and_nothing_else(spark, awkward_dir, tmp_path):
+    def described(definition, key=None):
+        rows = defined_rows(definition, awkward_dir).to_pandas()
+        hottest = rows.temperatura_c[np.isfinite(rows.temperatura_c)].max()
+        return len(rows), rows.velocidade_vento_kmh.isna().sum(), key and rows[key].max(), hottest
+
+    (tmp_path / "keep.txt").write_text("mine")
+    seen = {row[:2]: row[2:] for row in rows_of(overwrite_named_stages(spark, awkward_dir, str(tmp_path)))}
+    places = described("extract_weather")[0]
+    assert seen == {
+        (1, "raw_focos.csv"): described("file_values"),
+        (1, "curated_focos.csv"): described("curate_observations", "foco_id"),
+        (1, "raw_clima.json"): (places, places, None, None),
+        (1, "curated_clima.json"): (places, places, places, None),
+        (2, "raw_focos.csv"): described("extract_observation_files"),
+        (2, "curated_focos.csv"): described("curated_deliveries", "foco_id"),
+        (2, "raw_clima.json"): described("extract_weather"),
+        (2, "curated_clima.json"): described("curate_weather", "clima_id"),
+    }
+    assert {path.name for path in tmp_path.iterdir()} == {"keep.txt", *(stage for _, stage in seen)}
+
+
 def test_a_new_refresh_needs_sources(spark):
     with pytest.raises(ValueError, match="sources"):
         Refresh(spark).run()

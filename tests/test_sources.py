@@ -114,10 +114,26 @@ def test_stages_change_no_value(spark):
     assert rows_of(read_json(spark, workspace.stage_json("json", df), schema)) == rows
 
 
-def test_staging_again_leaves_one_copy(spark):
+def test_a_later_run_replaces_a_stage_and_leaves_one_copy(spark, tmp_path):
+    paths = {Workspace(spark, "test", str(tmp_path)).stage_csv("numbers", spark.range(size)) for size in (9, 2)}
+    assert paths == {str(path.parent) for path in tmp_path.rglob("*.csv")} == {str(tmp_path / "stages/numbers")}
+    assert rows_of(read_csv(spark, paths.pop(), "id long")) == [(0,), (1,)]
+
+
+def test_a_stage_that_this_application_did_not_write_is_kept_aside(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    (tmp_path / "numbers/old.csv").write_text("id\n7\n")
+    stage = Workspace(spark, "test", staging=str(tmp_path)).stage_csv("numbers", spark.range(1))
+    assert rows_of(read_csv(spark, stage, "id long")) == [(0,)]
+    assert [path.read_text() for path in tmp_path.glob("_replaced/*/old.csv")] == ["id\n7\n"]
+
+
+def test_a_failed_write_leaves_the_earlier_stage(spark):
     workspace = Workspace(spark, "test")
-    workspace.stage_csv("numbers", spark.range(9))
-    assert rows_of(read_csv(spark, workspace.stage_csv("numbers", spark.range(2)), "id long")) == [(0,), (1,)]
+    stage = workspace.stage_csv("numbers", spark.range(1))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        workspace.stage_csv("numbers", spark.range(1).selectExpr("bigint(raise_error('on purpose')) AS id"))
+    assert rows_of(read_csv(spark, stage, "id long")) == [(0,)]
 
 
 def test_json_keeps_microseconds_and_null_fields(spark):
