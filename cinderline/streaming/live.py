@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ _STATE_SETTINGS = {
 }
 # Neither the split of the state nor the listing of new files adapts to size, so by default each has a task per core.
 _PER_CORE_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+_APPENDS_PER_MERGE = 8
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -38,16 +39,32 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch's access to the warehouse. Each method stages a table's next contents and returns the change."""
+    """One micro-batch's access to the warehouse. Each method stages a table's next contents and returns the change.
+
+    Counters that a job puts in `progress` are committed together with the changes.
+    """
 
     number: int
     warehouse: Warehouse
     base: Snapshot
+    progress: dict[str, int] = field(default_factory=dict)
 
     def append(self, **tables: DataFrame) -> Changes:
-        """Add rows to tables."""
-        staged = self.warehouse.stage_all(tables)
-        return {name: files.after(self.base.tables.get(name)) for name, files in staged.items()}
+        """Add rows to tables.
+
+        Every 8th batch folds the 7 appends before it into its own, every 64th also the 7 folders of 8 before those, and
+        so on. So the folders of a table, and how often a row is rewritten, grow only with the logarithm of the batches.
+        """
+        folded, count = 0, self.number + 1
+        while count % _APPENDS_PER_MERGE == 0:
+            folded, count = folded + _APPENDS_PER_MERGE - 1, count // _APPENDS_PER_MERGE
+        kept = {name: self.base.tables.get(name) for name in tables}
+        for name, stored in kept.items():
+            if stored and folded:
+                recent = replace(stored, folders=stored.folders[-folded:])
+                tables[name] = recent.read(self.warehouse.spark).unionByName(tables[name])
+                kept[name] = replace(stored, folders=stored.folders[:-folded])
+        return {name: files.after(kept[name]) for name, files in self.warehouse.stage_all(tables).items()}
 
     def merge(
         self,
@@ -99,7 +116,8 @@ class LiveJob:
                 rows.write.format("noop").mode("append").save()
                 return
             with scratch_scope():
-                warehouse.publish(self.apply(rows, Batch(number, warehouse, base)), base, {self.name: number})
+                batch = Batch(number, warehouse, base, {self.name: number})
+                warehouse.publish(self.apply(rows, batch), base, batch.progress)
 
         checkpoint = Folder(spark, target).child("checkpoints").child(self.name).path
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

@@ -1,5 +1,7 @@
 """Observations as they arrive: ingested, curated, totalled and turned into alerts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,38 +27,43 @@ from cinderline.sources.warehouse import Warehouse
 from cinderline.streaming.live import Batch, Changes, LiveJob, first_arrivals
 from cinderline.streaming.replay import Replay
 
-# Each micro-batch numbers its lines within a span of its own, so `src_pos` is unique and follows arrival.
-_POSITIONS_PER_BATCH = 2**38
+_LINES_NUMBERED = "ingest.lines"
 
 
 def ingest_job(
-    spark: SparkSession, folder: str, line_ending: str | None = None, archive: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    line_ending: str | None = None,
+    batch_bytes: int | None = 1 << 38,
+    restored: Callable[[], DataFrame] | None = None,
 ) -> LiveJob:
     """Append the rows of CSV files that land in a folder to `raw_observations`, and the rest to `rejected_lines`.
 
-    Lines are numbered in order of arrival. Those of files restored from a table of lines, the `archive`, get back
-    the `src_pos` they have there.
+    Lines are numbered without gaps in order of arrival; the count is committed with each batch. A backlog is taken in
+    batches of whole files of about `batch_bytes`; pass None if files come as folders of parts, which must not be parted.
+    If a batch's files were `restored` from a table of lines, their lines get back the `src_pos` they have there.
     """
 
     def apply(text: DataFrame, batch: Batch) -> Changes:
-        first = batch.number * _POSITIONS_PER_BATCH + 1
-        lines = number_lines(text, first)
+        numbered = batch.base.progress.get(_LINES_NUMBERED, 0)
+        lines = number_lines(text, numbered + 1)
+        batch.progress[_LINES_NUMBERED] = numbered + lines.count()
         parsed = parse_lines(lines)
-        if archive is not None:
-            restored = parsed.join(original_positions(lines, archive, first), "src_pos", "left")
-            parsed = restored.withColumn("src_pos", F.col("original")).drop("original")
+        if restored:
+            matched = parsed.join(original_positions(restored(), numbered + 1), "src_pos", "left")
+            parsed = matched.withColumn("src_pos", F.col("original")).drop("original")
         parsed = materialize(parsed)
         return batch.append(raw_observations=readable_rows(parsed), rejected_lines=rejected_lines(parsed))
 
-    files = spark.readStream.text(folder, lineSep=line_ending, recursiveFileLookup=True)
-    return LiveJob("ingest", with_origin(files), apply)
+    reader = spark.readStream.options(**({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}))
+    return LiveJob("ingest", with_origin(reader.text(folder, lineSep=line_ending, recursiveFileLookup=True)), apply)
 
 
 def replay_ingest(spark: SparkSession, data_dir: str, waves: int = 3) -> Warehouse:
-    """Restore the delivered files from the table of their lines, and ingest them as they land."""
+    """Restore the delivered files from the table of their lines, and ingest them as they land, a wave per batch."""
     replay = Replay(spark, data_dir, waves)
-    folder, line_ending = replay.files("observation_lines")
-    return replay.run(ingest_job(spark, folder, line_ending, read_table(spark, data_dir, "observation_lines")))
+    folder, line_ending, landed = replay.files("observation_lines")
+    return replay.run(ingest_job(spark, folder, line_ending, batch_bytes=None, restored=landed))
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:

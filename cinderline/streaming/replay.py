@@ -27,7 +27,7 @@ class Replay:
         self.data_dir = data_dir
         self.waves = waves
         self.workspace = Workspace(spark, "replay")
-        self._input_splits = 0
+        self._input_splits = self._wave = 0
         self._deliveries: list[Callable[[int], None]] = []
 
     def _open(self, name: str) -> tuple[DataFrame, Folder]:
@@ -51,10 +51,11 @@ class Replay:
         self._deliveries.append(deliver)
         return self.spark.readStream.schema(rows.schema).parquet(landing.path)
 
-    def files(self, name: str) -> tuple[str, str]:
+    def files(self, name: str) -> tuple[str, str, Callable[[], DataFrame]]:
         """The folder in which a table of lines will land as CSV files, each whole in one wave, and their line ending.
 
-        A file lands as a folder `file_id=<number>` of ordered parts, so that many tasks can write a large one.
+        A file lands as a folder `file_id=<number>` of ordered parts, so that many tasks can write a large one. The third
+        result gives the `file_id` and `src_pos` of the lines of the latest wave.
         """
         lines, landing = self._open(name)
         in_use = lines.agg(*(F.bool_or(F.col("line").contains(ending)) for ending in _LINE_ENDINGS)).first()
@@ -63,18 +64,21 @@ class Replay:
         ending = next(ending for ending, used in zip(_LINE_ENDINGS, in_use) if not used)
         writers, order = max(self._input_splits, self.spark.sparkContext.defaultParallelism), ("file_id", "src_pos")
 
+        wave_of_file = F.pmod(F.xxhash64("file_id"), F.lit(self.waves)).alias("wave")
+        positions = self.workspace.warehouse.stage(name, lines.select(*order, wave_of_file), partition_by="wave")
+
         def deliver(wave: int) -> None:
-            arriving = lines.where(F.pmod(F.xxhash64("file_id"), F.lit(self.waves)) == wave)
-            ordered = arriving.repartitionByRange(writers, *order).sortWithinPartitions(*order)
+            ordered = lines.where(wave_of_file == wave).repartitionByRange(writers, *order).sortWithinPartitions(*order)
             ordered.drop("src_pos").write.mode("append").partitionBy("file_id").text(landing.path, lineSep=ending)
 
         self._deliveries.append(deliver)
-        return landing.path, ending
+        return landing.path, ending, lambda: positions.read(self.spark).where(F.col("wave") == self._wave)
 
     def run(self, job: LiveJob) -> Warehouse:
         """Deliver each wave, run the job from its checkpoint until it has caught up, and return its tables."""
         partitions = min(max(self._input_splits, 1) * _STATE_PARTITIONS_PER_SPLIT, parallel_tasks(self.spark))
         for wave in range(self.waves):
+            self._wave = wave
             concurrently(self.spark, *(partial(deliver, wave) for deliver in self._deliveries))
             job.start(self.workspace.target.path, partitions).awaitTermination()
         return self.workspace.warehouse

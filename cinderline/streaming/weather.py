@@ -23,22 +23,27 @@ def _readings(responses: DataFrame) -> DataFrame:
     return readings.select("response_id", "location_id", "requested_at", *WEATHER_MEASURES)
 
 
-def current_weather_job(responses: DataFrame) -> LiveJob:
+def current_weather_job(responses: DataFrame, buckets: int = 16) -> LiveJob:
     """Keep each place's `last` response and last `good` one in `live_weather`; see `flatten_current_weather`.
 
-    Both are maxima by time of request, so a late, failed or repeated response never displaces a newer good one.
+    Both are maxima by time of request, so a late, failed or repeated response never displaces a newer good one. Places
+    are stored in `buckets`, and a batch rewrites only those of its own places; keep the number for the table's life.
     """
     turn = ("requested_at", "response_id")
     updates = parse_weather(responses).select(
+        F.pmod(F.xxhash64("location_id"), F.lit(buckets)).alias("bucket"),
         "location_id",
         F.struct(*turn, "outcome").alias("last"),
         F.when(is_reading(), F.struct(*turn, *WEATHER_MEASURES)).alias("good"),
     )
 
     def keep_latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("location_id").agg(F.max("last").alias("last"), F.max("good").alias("good"))
+        return rows.groupBy("bucket", "location_id").agg(F.max("last").alias("last"), F.max("good").alias("good"))
 
-    return LiveJob("current_weather", updates, lambda rows, batch: batch.merge("live_weather", rows, keep_latest))
+    def apply(rows: DataFrame, batch: Batch) -> Changes:
+        return batch.merge("live_weather", rows, keep_latest, partition_by="bucket")
+
+    return LiveJob("current_weather", updates, apply)
 
 
 def flatten_current_weather(live_weather: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from cinderline.sources.tables import INPUT_SCHEMAS
 from cinderline.sources.warehouse import Warehouse
+from cinderline.streaming.live import Batch
 from cinderline.streaming.observations import (
     alerts_job,
     ingest_job,
@@ -15,7 +16,7 @@ from cinderline.streaming.observations import (
     replay_ingest,
     stream_monthly_fires,
 )
-from cinderline.streaming.weather import band_windows_job, outages_job
+from cinderline.streaming.weather import band_windows_job, current_weather_job, outages_job
 from tests.builders import HEADER, arrow_table, at, csv_line, location, observation, response, rows_of, table
 from tests.comparison import assert_same_rows, defined_rows
 
@@ -115,6 +116,35 @@ def test_plain_csv_files_are_ingested_in_order_of_arrival(spark, tmp_path):
     assert rows_of(feed.warehouse.read("rejected_lines").select("line")) == [(csv_line(mes="March"),)]
 
 
+def test_a_backlog_is_taken_in_batches_whose_positions_follow_each_other(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "observation_lines")
+    for name in ("a.csv", "b.csv"):
+        (feed.landing / name).write_text("\n".join([HEADER, csv_line(), csv_line()]))
+    feed.run(ingest_job(spark, str(feed.landing), batch_bytes=10))
+    assert feed.warehouse.snapshot().progress["ingest"] == 1
+    assert rows_of(feed.warehouse.read("raw_observations").select("src_pos")) == [(2,), (3,), (5,), (6,)]
+
+
+def test_a_batch_for_one_place_rewrites_one_bucket(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "weather_responses")
+    job = current_weather_job(feed.stream)
+    feed.run(job, *(response(place, place) for place in range(20)))
+    before = set(feed.warehouse.snapshot().tables["live_weather"].folders)
+    feed.run(job, response(99, 3, hours=1))
+    after = set(feed.warehouse.snapshot().tables["live_weather"].folders)
+    assert len(before) == len(after) > 1 and len(after - before) == 1
+    assert feed.warehouse.read("live_weather").count() == 20
+
+
+def test_appends_are_folded_so_that_the_commit_record_stays_small(spark):
+    warehouse = Warehouse(spark)
+    for number in range(66):
+        rows = spark.range(number, number + 1, numPartitions=1)
+        warehouse.publish(Batch(number, warehouse, warehouse.snapshot()).append(numbers=rows))
+    assert len(warehouse.snapshot().tables["numbers"].folders) == 3
+    assert rows_of(warehouse.read("numbers")) == [(number,) for number in range(66)]
+
+
 def test_replayed_files_leave_exactly_the_rows_of_a_batch_extract(spark, awkward_dir):
     raw = replay_ingest(spark, awkward_dir, waves=2).read("raw_observations")
     assert_same_rows(raw, defined_rows("extract_observation_files", awkward_dir))
