@@ -4,7 +4,6 @@ import argparse
 import inspect
 import os
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,15 +27,22 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
+    credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+    return Database(spark, options.url, credentials, options.connections)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    refresh = Refresh(spark, options.target, options.name, strict=options.strict)
+    database = _database(spark, options) if options.url else None
+    refresh = Refresh(spark, options.target, options.name, None, options.strict, options.staging, database)
     print(f"Refresh {refresh.name}; give this as --name to resume it.")
     sources = None
     if refresh.needs_sources:
         locations = spark.read.parquet(options.locations) if options.locations else default_locations(spark)
         responses = spark.read.parquet(options.responses) if options.responses else None
         read = read_multiline if options.multiline else read_lines
-        sources = Sources(read(spark, options.observations), locations, responses, options.service)
+        calling = {"tasks": options.tasks}
+        sources = Sources(read(spark, options.observations), locations, responses, options.service, calling)
     for name, report in refresh.run(sources).reports().items():
         print(name)
         report.orderBy("row_no").show(options.rows, truncate=False)
@@ -48,16 +54,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    database = Database(spark, options.url, credentials, options.connections)
-    export_tables(Warehouse(spark, options.target), database).show(truncate=False)
+    export_tables(Warehouse(spark, options.target), _database(spark, options)).show(truncate=False)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     query = find_queries()[options.query]
     arguments = {"target": options.target} if options.target else {}
-    if "loaded_at" in inspect.signature(query).parameters:
-        arguments["loaded_at"] = datetime.now(UTC)
     _deliver(query(spark, options.data_dir, **arguments), options)
 
 
@@ -73,6 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--locations", help="a Parquet table of places; by default five Brazilian cities")
     refresh.add_argument("--responses", help="a Parquet log of lookups to use in place of calling the service")
     refresh.add_argument("--service", default=PUBLIC_SERVICE, help="the weather service's address")
+    refresh.add_argument("--tasks", type=int, help="how many tasks may call the service, eight calls each at a time")
+    refresh.add_argument("--staging", help="the folder for the four stages; by default stages under the target")
+    refresh.add_argument("--database", dest="url", help="a JDBC URL; also load the tables there, and report from them")
     refresh.add_argument("--name", help="the name of this refresh; one that was stopped is resumed")
     refresh.add_argument("--strict", action="store_true", help="load nothing if any row would be set aside")
     refresh.set_defaults(action=_refresh)
@@ -85,7 +90,6 @@ def _parser() -> argparse.ArgumentParser:
     export = commands.add_parser("export", help="copy both tables of a target into a database")
     export.add_argument("target")
     export.add_argument("url", help=f"a JDBC URL; credentials are read from {', '.join(CREDENTIAL_VARIABLES.values())}")
-    export.add_argument("--connections", type=int, default=8, help="how many tasks may write at a time")
     export.set_defaults(action=_export)
 
     run = commands.add_parser("run", help="run one query on a folder of input tables")
@@ -94,6 +98,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--target", help="where a query that keeps tables or stages puts them")
     run.set_defaults(action=_run)
 
+    for command in (refresh, export):
+        command.add_argument("--connections", type=int, default=8, help="how many tasks may use the database at a time")
     for command in (refresh, sql, run):
         command.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
     for command in (sql, run):

@@ -104,15 +104,16 @@ def extract_weather(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def fetch_live_weather(
-    spark: SparkSession, data_dir: str, target: str | None = None, service: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, service: str | None = None, **calling: object
 ) -> DataFrame:
     """Call the weather service once per listed place, and keep each body or error.
 
     The address is `service`, or else the setting `spark.cinderline.weatherService`. Without either, no coordinates
-    leave for a third party: calls go to a placeholder address and are logged as connection errors.
+    leave for a third party: calls go to a placeholder address and are logged as connection errors. `calling` goes to
+    `fetch_weather`.
     """
     service = service or spark.conf.get(WEATHER_SERVICE_SETTING, PLACEHOLDER_SERVICE)
-    log = fetch_weather(read_table(spark, data_dir, "locations"), service)
+    log = fetch_weather(read_table(spark, data_dir, "locations"), service, **calling)
     return Workspace(spark, "fetch", target).save("weather_responses", log)
 
 

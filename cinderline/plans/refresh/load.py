@@ -25,7 +25,7 @@ from cinderline.sources.tables import read_table, small_table
 from cinderline.sources.warehouse import TableFiles, Warehouse
 from cinderline.sources.workspace import Workspace
 
-# The load time of the queries in this module, so that they can be repeated; pass None to use the clock.
+# The load time of the queries that show how loads behave, so that they can be repeated. Real loads use the clock.
 FIXED_LOAD_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
 STRICT_RULES = ("missing_integer", "huge_number", "overflow", "text_too_long", "malformed_response", "weather_rejected")
@@ -99,7 +99,7 @@ def load_tables(
 
 
 def load_fact_table(
-    spark: SparkSession, data_dir: str, target: str | None = None, loaded_at: datetime | None = FIXED_LOAD_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Replace `foco_queimada` with the curated observations that fit it, and read it back."""
     workspace = Workspace(spark, "load", target)
@@ -108,7 +108,7 @@ def load_fact_table(
 
 
 def load_weather_table(
-    spark: SparkSession, data_dir: str, target: str | None = None, loaded_at: datetime | None = FIXED_LOAD_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Replace `clima_atual` with the listed places' weather rows that fit it, and read it back."""
     workspace = Workspace(spark, "load", target)

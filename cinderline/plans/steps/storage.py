@@ -46,9 +46,9 @@ def lookup_json_stage(spark: SparkSession, data_dir: str, target: str | None = N
     return read_json(spark, Workspace(spark, "stage", target).stage_json("lookups.json", log), log.schema)
 
 
-def live_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_weather_rows(spark: SparkSession, data_dir: str, **calling: object) -> DataFrame:
     """Each listed place's weather row from a call made now, and not from the recorded lookups."""
-    return current_weather(read_table(spark, data_dir, "locations"), fetch_live_weather(spark, data_dir))
+    return current_weather(read_table(spark, data_dir, "locations"), fetch_live_weather(spark, data_dir, **calling))
 
 
 def sizes_around_reset(spark: SparkSession, data_dir: str) -> DataFrame:

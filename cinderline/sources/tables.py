@@ -1,6 +1,6 @@
 """The six input tables, and small tables made from a job's own figures."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,3 +38,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def query_over(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run one SQL query in which the `tables` go by their names. No view of the session is replaced or left behind."""
+    if not tables:
+        return spark.sql(statement)
+    bound = ", ".join(f"`{name}` AS (SELECT * FROM {{table_{index}}})" for index, name in enumerate(tables))
+    query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    frames = {f"table_{index}": rows for index, rows in enumerate(tables.values())}
+    return spark.sql(f"WITH {bound} (\n{query}\n)", **frames)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from cinderline.schemas import TableSpec
 from cinderline.session import concurrently
 from cinderline.sources.folders import target_folder
-from cinderline.sources.tables import small_table
+from cinderline.sources.tables import query_over, small_table
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -188,7 +188,6 @@ class Warehouse:
         ]
 
     def query_tables(self, statement: str) -> DataFrame:
-        """Offer the tables of the latest commit as views under their names, and run SQL over them."""
-        for name, files in self.snapshot().tables.items():
-            files.read(self.spark).createOrReplaceTempView(name)
-        return self.spark.sql(statement)
+        """Run an SQL query over the tables of the latest commit, which go by their names for this query alone."""
+        tables = {name: files.read(self.spark) for name, files in self.snapshot().tables.items()}
+        return query_over(self.spark, statement, tables)

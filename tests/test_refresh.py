@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 
 from cinderline.cli import main
+from cinderline.plans.refresh.load import load_weather_table
 from cinderline.plans.refresh.run import LoadRefusedError, Refresh, Sources, overwrite_named_stages
+from cinderline.sources.database import embedded_database
 from cinderline.sources.deliveries import read_lines
 from cinderline.sources.warehouse import Warehouse
 from cinderline.sources.weather_service import default_locations
@@ -123,6 +125,17 @@ def test_counts_are_recorded(refresh):
     assert loaded == {"foco_queimada": 8, "clima_atual": 5}
 
 
+def test_reports_come_from_what_the_database_holds(spark, refresh, deliveries):
+    sources = sources_of(spark, read_lines(spark, deliveries))
+    with embedded_database(spark) as database:
+        loaded = Refresh(spark, database=database).run(sources, stop_after="load")
+        database.execute(["DELETE FROM clima_atual"])
+        reports = loaded.run().reports()
+    assert reports.pop("weather_vs_history").isEmpty()
+    for name, rows in reports.items():
+        assert_same_rows(rows, spark.read.parquet(refresh.output_path("analyse", f"reports/{name}")))
+
+
 def test_a_strict_refresh_that_is_refused_leaves_the_tables(spark, refresh, tmp_path):
     (tmp_path / "flawed.csv").write_text("\n".join([HEADER, csv_line(), csv_line(mes=""), csv_line(mes="July")]))
     with pytest.raises(LoadRefusedError, match="'missing_integer': 1, 'unreadable_line': 1"):
@@ -185,9 +198,8 @@ def test_refreshing_again_from_the_command_line_leaves_the_same_facts(spark, ref
     assert rows_of(spark.read.parquet(output)) == [("fallback", 5)]
 
 
-def test_a_load_from_the_command_line_is_stamped_by_the_clock(spark, small_dir, tmp_path):
-    main(["run", "load_weather_table", small_dir, "--target", str(tmp_path)])
-    ((stamp,),) = rows_of(Warehouse(spark, str(tmp_path)).read("clima_atual").select("coletado_em").distinct())
+def test_a_load_is_stamped_by_the_clock(spark, small_dir):
+    ((stamp,),) = rows_of(load_weather_table(spark, small_dir).select("coletado_em").distinct())
     assert timedelta(0) <= datetime.now(UTC) - stamp < timedelta(hours=1)
 
 

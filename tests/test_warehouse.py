@@ -145,3 +145,17 @@ def test_a_database_holds_the_same_rows_and_enforces_keys_and_sizes(spark, loade
 
         database.reset_table(FACT_TABLE)
         assert database.query_tables("SELECT * FROM foco_queimada").isEmpty()
+
+
+def test_concurrent_queries_see_their_own_warehouse_and_leave_the_callers_view(spark):
+    session = spark.newSession()
+    session.range(7).createTempView("numbers")
+    warehouses = {size: Warehouse(session) for size in (1, 2)}
+    for size, warehouse in warehouses.items():
+        warehouse.replace_table("numbers", session.range(size))
+    statement = "WITH some AS (SELECT * FROM numbers WHERE '{a}' <> '') SELECT count(*) FROM some; "
+    sizes = [1, 2] * 8
+    asking = (lambda size=size: warehouses[size].query_tables(statement).first()[0] for size in sizes)
+    assert concurrently(session, *asking) == sizes
+    assert [view.name for view in session.catalog.listTables()] == ["numbers"] and session.table("numbers").count() == 7
+    assert [row.id for row in warehouses[2].query_tables("FROM numbers SELECT id ORDER BY -id").collect()] == [1, 0]
