@@ -52,8 +52,17 @@ def rate_percent(flag: Column | str) -> Column:
 
 
 def plain_decimal(name: str) -> Column:
-    """A double below ten million as text, with at least one decimal place and never an exponent."""
-    text = F.col(name).cast("string")
-    sign, lead, rest, exponent = (F.regexp_extract(text, r"^(-?)(\d)\.(\d*?)0*E-(\d+)$", part) for part in (1, 2, 3, 4))
-    spelled_out = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), exponent.try_cast("int") - 1), lead, rest)
-    return F.when(text.contains("E-"), spelled_out).otherwise(text)
+    """A double below ten million as the shortest text that reads back equal, with a decimal place and no exponent."""
+    value = F.col(name)
+    roundings = F.array(*(F.format_string(f"%.{places}e", value) for places in range(17)))
+
+    def spelled_out(scientific: Column) -> Column:
+        sign, lead, rest, power = (F.regexp_extract(scientific, r"^(-?)(\d)\.?(\d*)e(.*)", n) for n in (1, 2, 3, 4))
+        power = power.try_cast("int")
+        digits = F.concat(F.repeat(F.lit("0"), -power), lead, F.rpad(rest, F.greatest(F.length(rest), power + 1), "0"))
+        return F.concat(sign, F.overlay(digits, F.lit("."), F.greatest(power, F.lit(0)) + 2, 0))
+
+    exact = F.filter(roundings, lambda scientific: scientific.try_cast("double") == value)
+    return F.when(F.abs(value) < 1e7, F.get(F.transform(F.slice(exact, 1, 1), spelled_out), 0)).otherwise(
+        value.cast("string")
+    )

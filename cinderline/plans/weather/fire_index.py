@@ -2,12 +2,12 @@
 
 The equations are those of Van Wagner and Pickett (1985); day lengths away from Canada follow Lawson and Armitage
 (2008). Three moisture codes each depend on the day before, which no window function can express. Spark reduces the log
-to one row per place and day, and a small Python helper steps through each place's days.
+to one row per place and day, and NumPy steps through the days for a whole batch of places at once.
 """
 
-from math import exp, log, sqrt
-
+import numpy as np
 import pyarrow as pa
+from numpy import exp, log, maximum, minimum, sqrt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,58 +44,60 @@ PLAUSIBLE_WEATHER = {
     "precipitacao_mm": (0, 500),
 }
 
+# How long before a lookup the rain that it reports has fallen; the public service sums up a quarter of an hour.
+RAIN_PERIOD = HOUR // 4
+
+Values = np.ndarray
+
 
-def fine_fuel_code(yesterday: float, heat: float, humidity: float, wind: float, rain: float) -> float:
+def fine_fuel_code(yesterday: Values, heat: Values, humidity: Values, wind: Values, rain: Values) -> Values:
     """The moisture code of litter and fine fuels, which dry within a day."""
-    moisture = 147.2 * (101 - yesterday) / (59.5 + yesterday)
-    if rain > 0.5:
-        soaked = 42.5 * (rain - 0.5) * exp(-100 / (251 - moisture)) * (1 - exp(-6.93 / (rain - 0.5)))
-        moisture = min(moisture + soaked + 0.0015 * max(moisture - 150, 0) ** 2 * sqrt(rain - 0.5), 250)
+    moisture, through_canopy = 147.2 * (101 - yesterday) / (59.5 + yesterday), maximum(rain - 0.5, 0)
+    soaked = 42.5 * through_canopy * exp(-100 / (251 - moisture)) * (1 - exp(-6.93 / maximum(through_canopy, 1e-9)))
+    moisture = minimum(moisture + soaked + 0.0015 * maximum(moisture - 150, 0) ** 2 * sqrt(through_canopy), 250)
     damp_air, chill = exp((humidity - 100) / 10), 0.18 * (21.1 - heat) * (1 - exp(-0.115 * humidity))
     dries_to = 0.942 * humidity**0.679 + 11 * damp_air + chill
     wets_to = 0.618 * humidity**0.753 + 10 * damp_air + chill
-    level, brake = (dries_to, humidity / 100) if moisture > dries_to else (max(wets_to, moisture), 1 - humidity / 100)
+    level = np.where(moisture > dries_to, dries_to, maximum(wets_to, moisture))
+    brake = np.where(moisture > dries_to, humidity / 100, 1 - humidity / 100)
     rate = (0.424 * (1 - brake**1.7) + 0.0694 * sqrt(wind) * (1 - brake**8)) * 0.581 * exp(0.0365 * heat)
     moisture = level + (moisture - level) * 10**-rate
-    return min(59.5 * (250 - moisture) / (147.2 + moisture), 101)
+    return minimum(59.5 * (250 - moisture) / (147.2 + moisture), 101)
 
 
-def duff_code(yesterday: float, heat: float, humidity: float, rain: float, day_length: float) -> float:
+def duff_code(yesterday: Values, heat: Values, humidity: Values, rain: Values, day_length: Values) -> Values:
     """The moisture code of loose organic layers, which dry within weeks."""
-    if rain > 1.5:
-        if yesterday <= 33:
-            slope = 100 / (0.5 + 0.3 * yesterday)
-        else:
-            slope = 14 - 1.3 * log(yesterday) if yesterday <= 65 else 6.2 * log(yesterday) - 17.2
-        effective = 0.92 * rain - 1.27
-        free_moisture = exp(5.6348 - yesterday / 43.43) + 1000 * effective / (48.77 + slope * effective)
-        yesterday = max(244.72 - 43.43 * log(free_moisture), 0)
-    return yesterday + 1.894e-4 * max(heat + 1.1, 0) * (100 - humidity) * day_length
-
-
-def drought_code(yesterday: float, heat: float, rain: float, adjustment: float) -> float:
+    dryness, effective = log(maximum(yesterday, 1)), 0.92 * maximum(rain, 1.5) - 1.27
+    slopes = [100 / (0.5 + 0.3 * yesterday), 14 - 1.3 * dryness]
+    slope = np.select([yesterday <= 33, yesterday <= 65], slopes, 6.2 * dryness - 17.2)
+    free_moisture = exp(5.6348 - yesterday / 43.43) + 1000 * effective / (48.77 + slope * effective)
+    after_rain = np.where(rain > 1.5, maximum(244.72 - 43.43 * log(free_moisture), 0), yesterday)
+    return after_rain + 1.894e-4 * maximum(heat + 1.1, 0) * (100 - humidity) * day_length
+
+
+def drought_code(yesterday: Values, heat: Values, rain: Values, adjustment: Values) -> Values:
     """The moisture code of deep, compact layers, which dry over a season."""
-    if rain > 2.8:
-        yesterday = max(400 * log(800 / (800 * exp(-yesterday / 400) + 3.937 * (0.83 * rain - 1.27))), 0)
-    return yesterday + max(0.36 * max(heat + 2.8, 0) + adjustment, 0) / 2
+    moisture = 800 * exp(-yesterday / 400) + 3.937 * (0.83 * maximum(rain, 2.8) - 1.27)
+    after_rain = np.where(rain > 2.8, maximum(400 * log(800 / moisture), 0), yesterday)
+    return after_rain + maximum(0.36 * maximum(heat + 2.8, 0) + adjustment, 0) / 2
 
 
 def _moisture_codes(places: pa.Array) -> pa.Array:
     """For each place's days in order, the three codes of each day."""
-    series = []
-    for days in places.to_pylist():
-        codes = [START_CODES]
-        for heat, humidity, wind, rain, day_length, adjustment in days:
-            fine, duff, drought = codes[-1]
-            codes.append(
-                (
-                    fine_fuel_code(fine, heat, humidity, wind, rain),
-                    duff_code(duff, heat, humidity, rain, day_length),
-                    drought_code(drought, heat, rain, adjustment),
-                )
-            )
-        series.append(codes[1:])
-    return pa.array(series, pa.list_(pa.list_(pa.float64())))
+    counts = places.value_lengths().to_numpy()
+    inputs = places.flatten().flatten().to_numpy().reshape(counts.sum(), -1)
+    offsets = np.append(0, np.cumsum(counts))
+    latest, codes = np.tile(START_CODES, (len(places), 1)), np.empty((len(inputs), len(START_CODES)))
+    for day in range(counts.max()):
+        going = np.flatnonzero(counts > day)
+        (fine, duff, drought), rows = latest[going].T, offsets[going] + day
+        heat, humidity, wind, rain, day_length, adjustment = inputs[rows].T
+        codes[rows, 0] = fine_fuel_code(fine, heat, humidity, wind, rain)
+        codes[rows, 1] = duff_code(duff, heat, humidity, rain, day_length)
+        codes[rows, 2] = drought_code(drought, heat, rain, adjustment)
+        latest[going] = codes[rows]
+    days = pa.StructArray.from_arrays(list(codes.T), ["ffmc", "dmc", "dc"])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), days)
 
 
 def _initial_spread() -> Column:
@@ -122,22 +124,30 @@ def _by_zone_and_month(zones: dict[int, tuple[float, ...]]) -> Column:
     return F.element_at(months, F.month("day")).cast("double")
 
 
-def noon_weather(locations: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Per listed place and local solar day: the plausible reading nearest noon, and the rain of all such readings."""
-    for name, (low, high) in PLAUSIBLE_WEATHER.items():
-        lookups = lookups.where(F.col(name).between(low, high))
+def noon_weather(locations: DataFrame, lookups: DataFrame, rain_period: int = RAIN_PERIOD) -> DataFrame:
+    """Per listed place and local solar day: each measure's plausible reading nearest noon, and the day's rain.
+
+    A reading of rain covers `rain_period` microseconds. Readings are averaged within each hour and then over the hours
+    that have any, and that rate is extended to the day, so the rain does not follow how often a place is looked up.
+    A day is left out only if one of the four measures has no plausible reading at all.
+    """
+    plausible = {name: F.when(F.col(name).between(*limits), F.col(name)) for name, limits in PLAUSIBLE_WEATHER.items()}
+    *at_noon, rain = plausible
     places = locations.where(on_globe("lat", "lon")).select("location_id", "lat", "lon")
+    readings = lookup(lookups.withColumns(plausible), places, ["location_id"], costly=True)
+
     solar_time = F.unix_micros("requested_at") + F.floor(F.col("lon") / 15 * HOUR)
-    from_noon = F.struct(F.abs(F.pmod(solar_time, F.lit(DAY)) - 12 * HOUR), "response_id")
-    return (
-        lookup(lookups, places, ["location_id"], costly=True)
-        .groupBy("location_id", "lat", utc_day(F.timestamp_micros(solar_time)).alias("day"))
-        .agg(
-            F.min_by(F.struct("temperatura_c", "umidade_relativa", "velocidade_vento_kmh"), from_noon).alias("noon"),
-            F.sum(F.col("precipitacao_mm").cast("decimal(9,4)")).cast("double").alias("precipitacao_mm"),
-        )
-        .select("location_id", "lat", "day", "noon.*", "precipitacao_mm")
+    day, time_of_day = utc_day(F.timestamp_micros(solar_time)).alias("day"), F.pmod(solar_time, F.lit(DAY))
+    from_noon = (F.abs(time_of_day - 12 * HOUR), "response_id")
+    hours = readings.groupBy("location_id", "lat", day, F.floor(time_of_day / HOUR)).agg(
+        *(F.min(F.when(F.isnotnull(name), F.struct(*from_noon, name))).alias(name) for name in at_noon),
+        F.avg(F.col(rain).cast("decimal(9,4)")).alias(rain),
     )
+    days = hours.groupBy("location_id", "lat", "day").agg(
+        *(F.min(name)[name].alias(name) for name in at_noon),
+        (F.avg(rain).cast("double") * (DAY / rain_period)).alias(rain),
+    )
+    return days.dropna()
 
 
 def daily_fire_index(days: DataFrame) -> DataFrame:
@@ -149,15 +159,14 @@ def daily_fire_index(days: DataFrame) -> DataFrame:
     # A place has one entry per calendar day, however often it was looked up.
     entries = F.collect_list(F.struct("day", inputs.alias("inputs")))
     series = days.groupBy("location_id").agg(F.array_sort(entries).alias("days"))
-    codes = F.arrow_udf(_moisture_codes, "array<array<double>>")(F.col("days.inputs"))
+    codes = F.arrow_udf(_moisture_codes, "array<struct<ffmc: double, dmc: double, dc: double>>")(F.col("days.inputs"))
     coded = series.withColumn("codes", codes).selectExpr("location_id", "inline(arrays_zip(days, codes))")
-    coded = coded.selectExpr(
-        "location_id", "days.day", "days.inputs[2] AS wind", "codes[0] AS ffmc", "codes[1] AS dmc", "codes[2] AS dc"
-    )
+    coded = coded.selectExpr("location_id", "days.day", "days.inputs[2] AS wind", "codes.*")
     behaviour = coded.withColumns({"isi": _initial_spread(), "bui": _buildup()}).drop("wind")
     return classify_risk(behaviour.withColumn("indice_fwi", _fire_weather_index()))
 
 
-def fwi_from_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def fwi_from_weather(spark: SparkSession, data_dir: str, rain_period: int = RAIN_PERIOD) -> DataFrame:
     """Compute a daily fire weather index for each place, so that current weather gets a risk class too."""
-    return daily_fire_index(noon_weather(read_table(spark, data_dir, "locations"), read_log(spark, data_dir)))
+    locations = read_table(spark, data_dir, "locations")
+    return daily_fire_index(noon_weather(locations, read_log(spark, data_dir), rain_period))

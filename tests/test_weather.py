@@ -3,21 +3,26 @@
 import io
 import urllib.error
 import urllib.request
+import urllib.response
 from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
+from cinderline.functions.clock import HOUR
+from cinderline.functions.numbers import plain_decimal
 from cinderline.operators.weather import apply_fallback, parse_weather
-from cinderline.plans.refresh.extract import current_weather
+from cinderline.plans.refresh.extract import current_weather, fetch_live_weather
+from cinderline.plans.steps.storage import live_weather_rows
 from cinderline.plans.weather.fire_index import daily_fire_index, fwi_from_weather, noon_weather
 from cinderline.plans.weather.lookups import archive_lookups, parse_log
 from cinderline.schemas import WEATHER_MEASURES
 from cinderline.sources.folders import Folder
 from cinderline.sources.tables import small_table
 from cinderline.sources.weather_service import default_locations, fetch_weather, http_get
-from tests.builders import answer, location, response, rows_of, table
+from tests.builders import answer, location, response, rows_of, table, write_tables
 
 GOOD = answer()
 OUTCOMES = {
@@ -120,12 +125,47 @@ def test_the_index_matches_the_published_example(spark):
     assert [row[1:] for row in found] == [pytest.approx(row, abs=0.06) for row in published]
 
 
-def test_the_index_uses_the_plausible_reading_nearest_local_noon(spark):
-    readings = {13: answer(heat=20, rain=1), 15: answer(heat=999999), 16: answer(heat=31), 26: answer(heat=15, rain=2)}
+def test_the_index_uses_each_measures_plausible_reading_nearest_local_noon(spark):
+    readings = {13: answer(heat=20, rain=1), 15: answer(heat=999999, humidity=9), 16: answer(heat=31)}
+    readings[26] = answer(heat=15, wind=None, rain=2)
     responses = [response(hours, hours=hours, body=body) for hours, body in readings.items()]
     log = parse_log(table(spark, "weather_responses", responses))
-    days = noon_weather(table(spark, "locations", [location(1, lon=-45)]), log)
-    assert rows_of(days.select("day", "temperatura_c", "precipitacao_mm")) == [(date(2025, 8, 1), 31, 3)]
+    days = noon_weather(table(spark, "locations", [location(1, lon=-45)]), log, rain_period=6 * HOUR)
+    assert rows_of(days.select("day", *WEATHER_MEASURES)) == [(date(2025, 8, 1), 31, 9, 10, 3)]
+
+
+def test_the_index_does_not_follow_how_often_a_place_is_looked_up(spark):
+    body, per_day = answer(heat=33, humidity=25, wind=15, rain=0.01), (1, 24, 288)
+    responses = [response(1000 * n + turn, n, 24 * turn / n, body=body) for n in per_day for turn in range(3 * n)]
+    places = table(spark, "locations", [location(n, lon=0) for n in per_day])
+    index = daily_fire_index(noon_weather(places, parse_log(table(spark, "weather_responses", responses))))
+    assert rows_of(index.groupBy("day", "indice_fwi", "risco_classe").count().select("count")) == [(3,)] * 3
+
+
+def test_coordinates_are_written_as_their_shortest_plain_decimals(spark):
+    values = [0.0, 5.0, -3.1, 100.0, 0.1 + 0.2, 0.002, -179.99999999999997, 5e-324, *(2.0**-n for n in range(1, 45))]
+    table_of_values = small_table(spark, enumerate(values), "place int, value double")
+    written = [text for _, text in rows_of(table_of_values.select("place", plain_decimal("value").alias("text")))]
+    assert written == [np.format_float_positional(value, trim="0") for value in values]
+
+
+def test_a_successful_call_returns_its_body(monkeypatch):
+    reply = urllib.response.addinfourl(io.BytesIO(GOOD.encode()), {}, "https://weather.example", 200)
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: reply)
+    assert http_get("https://weather.example", 15) == (200, None, GOOD)
+
+
+def test_both_live_queries_record_a_success_a_timeout_and_an_http_error(spark, tmp_path):
+    replies = {"1.0": (200, None, GOOD), "2.0": (None, "timeout", None), "3.0": (503, "http", "busy")}
+
+    def fetch(url, timeout):
+        return replies[url.partition("latitude=")[2][:3]]
+
+    data_dir = write_tables(tmp_path, locations=[location(number, lat=number) for number in (1, 2, 3)])
+    log = fetch_live_weather(spark, data_dir, fetch=fetch, tasks=2).select("location_id", "http_status", "error", "body")
+    assert [row[1:] for row in rows_of(log)] == list(replies.values())
+    weather = live_weather_rows(spark, data_dir, fetch=fetch).select("location_id", "temperatura_c", "fonte")
+    assert rows_of(weather) == [(1, 30, "open-meteo"), (2, None, "fallback"), (3, None, "fallback")]
 
 
 def test_the_index_stays_in_range_on_a_whole_log(spark, medium_dir):
