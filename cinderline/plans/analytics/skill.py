@@ -102,13 +102,14 @@ def measure_fire_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def _centred_ranks(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Stored rows with each measure replaced by its rank less the mean rank; equal values share their mean rank.
 
-    Measures are looked up one by one, so rows are shuffled only for those with too many values to broadcast.
+    Measures are looked up one by one, so rows are shuffled only for those with too many values to broadcast. The
+    counts behind the ranks also tell which values are hot, so the rows are read only once.
     """
     counted = value_ranks(by_measure(rows, [], measures), ["measure"], "value")
-    ranks = materialize(counted.selectExpr("measure", "value", "n_through - (n + n_total) / 2 AS rank"))
+    ranks = materialize(counted.selectExpr("measure", "value", "n", "n_through - (n + n_total) / 2 AS rank"))
     for name in measures:
-        of_column = ranks.where(F.col("measure") == name).select(F.col("value").alias(name), "rank")
-        rows = lookup(rows, of_column, [name], costly=True).drop(name).withColumnRenamed("rank", name)
+        of_column = ranks.where(F.col("measure") == name).select(F.col("value").alias(name), "n", "rank")
+        rows = lookup(rows, of_column, [name], counts="n").drop(name, "n").withColumnRenamed("rank", name)
     return rows
 
 

@@ -14,6 +14,7 @@ from cinderline.sources.warehouse import Warehouse
 
 CURATED = "curated_observations"
 MEDIANS = "curation_medians"
+REFUSED = "refused_observations"
 SEEN = "seen_observations"
 
 
@@ -36,8 +37,9 @@ def drop_seen(observations: DataFrame, seen: DataFrame) -> DataFrame:
 def append_load(warehouse: Warehouse, observations: DataFrame) -> None:
     """Curate observations and append them as the next `load_no`.
 
-    The first load fixes the medians that fill the gaps of all loads. The raw values of every curated row are kept, and
-    a row equal to one of them is dropped, so applying a load twice adds nothing. Keys continue without gaps.
+    The first load fixes the medians that fill the gaps of all loads. Rows that cannot be curated are kept with their
+    reason in `refused_observations`. A row equal to one seen before is dropped, so applying a load twice adds nothing.
+    Keys continue without gaps.
     """
     spark, base = warehouse.spark, warehouse.snapshot()
     last_id, last_load, medians = 0, 0, None
@@ -48,11 +50,13 @@ def append_load(warehouse: Warehouse, observations: DataFrame) -> None:
 
     curation = curate(observations, last_id + 1, medians)
     added = curation.kept.count()
-    if last_load and not added:
+    if last_load and not added and curation.screened.isEmpty():
         return
+    load_no = last_load + 1 if added or not last_load else last_load
     additions = {
-        CURATED: curation.rows.withColumn("load_no", F.lit(last_load + 1)),
-        SEEN: curation.kept.select(*FILE_COLUMNS, _fingerprint()),
+        CURATED: curation.rows.withColumn("load_no", F.lit(load_no)),
+        REFUSED: curation.screened.where(F.isnotnull("reason")).select("src_pos", *FILE_COLUMNS, "reason"),
+        SEEN: curation.screened.select(*FILE_COLUMNS, _fingerprint()),
     }
     if not last_load:
         additions[MEDIANS] = small_table(spark, curation.medians.items(), "column_name string, median_value double")
@@ -60,7 +64,7 @@ def append_load(warehouse: Warehouse, observations: DataFrame) -> None:
     warehouse.publish(
         {name: files.after(base.tables.get(name)) for name, files in staged.items()},
         base,
-        {f"{CURATED}.foco_id": last_id + added, f"{CURATED}.load_no": last_load + 1},
+        {f"{CURATED}.foco_id": last_id + added, f"{CURATED}.load_no": load_no},
     )
 
 

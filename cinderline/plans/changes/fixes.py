@@ -1,13 +1,19 @@
-"""The supplier's corrections: merged into the raw observations, and carried through to stored monthly totals."""
+"""The supplier's corrections: merged into the raw observations, and carried through to totals and facts."""
+
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderline.functions.fire import counts_toward_totals, is_fire
+from cinderline.functions.numbers import whole_quotient
 from cinderline.operators.aggregates import group_count, group_sum
 from cinderline.operators.cleaning import deduplicate, nan_to_null
-from cinderline.operators.joins import lookup, sized_for_join
-from cinderline.schemas import FILE_COLUMNS
+from cinderline.operators.conform import conform_types
+from cinderline.operators.joins import prefilter, sized_for_join
+from cinderline.plans.refresh.curate import curate
+from cinderline.plans.refresh.load import load_tables
+from cinderline.schemas import FACT_TABLE, FILE_COLUMNS
 from cinderline.session import concurrently
 from cinderline.sources.scratch import materialize
 from cinderline.sources.tables import read_table
@@ -15,8 +21,10 @@ from cinderline.sources.warehouse import Warehouse
 from cinderline.sources.workspace import Workspace
 
 OBSERVATIONS = "corrected_observations"
-LEDGER = "applied_fixes"
 MONTHLY_TOTALS = "monthly_totals"
+FACT_CHANGES = "fact_changes"
+
+_RANGE_WIDTH = f"{OBSERVATIONS}.range_width"
 
 
 def _flaw() -> Column:
@@ -34,47 +42,54 @@ def winning_fixes(fixes: DataFrame) -> DataFrame:
     return valid.groupBy("src_pos").agg(F.max_by(F.struct("*"), _version()).alias("fix")).select("fix.*")
 
 
-def store_observations(warehouse: Warehouse, observations: DataFrame) -> None:
-    """Make the observations the table that fixes are merged into, and forget any fixes applied to an earlier one."""
-    originals = nan_to_null(observations).selectExpr(
-        "src_pos", "'original' AS origin", "bigint(NULL) AS fix_id", *FILE_COLUMNS
-    )
-    warehouse.publish({OBSERVATIONS: warehouse.stage(OBSERVATIONS, originals), LEDGER: None})
+def _range(width: int) -> Column:
+    return whole_quotient(F.col("src_pos"), width)
+
+
+def store_observations(warehouse: Warehouse, observations: DataFrame, rows_per_range: int = 20_000_000) -> None:
+    """Make the observations the table that fixes are merged into, and forget any fixes applied to an earlier one.
+
+    The table is stored in equally wide ranges of `src_pos` that hold `rows_per_range` rows on average.
+    """
+    count, low, high = observations.agg(F.count("*"), F.min("src_pos"), F.max("src_pos")).first()
+    width = min(ceil((high - low + 1) / count * rows_per_range), 1 << 62) if count else rows_per_range
+    unfixed = ("true AS existed", "string(NULL) AS fix_kind", "timestamp(NULL) AS issued_at", "bigint(NULL) AS fix_id")
+    originals = nan_to_null(observations).selectExpr("src_pos", *unfixed, *FILE_COLUMNS).withColumn("range", _range(width))
+    warehouse.publish({OBSERVATIONS: warehouse.stage(OBSERVATIONS, originals, "range")}, progress={_RANGE_WIDTH: width})
 
 
 def merge_fixes(workspace: Workspace, fixes: DataFrame) -> None:
     """Update, insert and delete stored observations by position, and quarantine the fixes that are invalid.
 
-    A ledger keeps the winning fix of every position, deletes too. Fixes can so come in any order, in any number of
-    batches and any number of times, and the table ends up the same.
+    Only the ranges that a fix falls in are read, joined once and rewritten. Each row keeps the version of its winning
+    fix, and a deleted one stays as a tombstone. Fixes can so come in any order, in any number of batches and any number
+    of times, and the table ends up the same.
     """
     spark, warehouse = workspace.spark, workspace.warehouse
     base = warehouse.snapshot()
-    stored = base.tables[OBSERVATIONS].read(spark)
-    winners = materialize(winning_fixes(fixes))
-
-    untouched = stored.where(F.col("origin") == "original")
-    positions = sized_for_join(winners.select("src_pos"))
-    replaced = untouched.join(positions, "src_pos", "left_semi").selectExpr("src_pos", "true AS existed")
-    ledger = winners.join(replaced, "src_pos", "left").fillna({"existed": False})
-    if LEDGER in base.tables:
-        ledger = (
-            ledger.unionByName(base.tables[LEDGER].read(spark))
-            .groupBy("src_pos")
-            .agg(F.max_by(F.struct(*winners.columns), _version()).alias("fix"), F.bool_or("existed").alias("existed"))
-            .select("fix.*", "existed")
-        )
-    ledger_files = warehouse.stage(LEDGER, ledger)
-
-    upserts = ledger_files.read(spark).where(F.col("fix_kind") == "upsert")
-    upserts = upserts.withColumn("origin", F.when(F.col("existed"), "updated").otherwise("inserted"))
-    merged = untouched.join(positions, "src_pos", "left_anti").union(upserts.select(*stored.columns))
-    merged_files, _ = concurrently(
+    in_range, winners = _range(base.progress[_RANGE_WIDTH]), materialize(winning_fixes(fixes))
+    ranges = {number for (number,) in winners.select(in_range).distinct().collect()}
+    touched, untouched = base.tables[OBSERVATIONS].divide(ranges.__contains__)
+
+    contents = F.struct("fix_kind", "issued_at", "fix_id", *FILE_COLUMNS)
+    stored = touched.read(spark).select("src_pos", "existed", contents.alias("row"), _version().alias("version"))
+    offered = winners.select("src_pos", contents.alias("fix"), _version().alias("fix_version"))
+    newer = F.coalesce(F.col("fix_version") > F.col("version"), F.isnull("row"))
+    merged = stored.join(offered, "src_pos", "full").withColumn("row", F.when(newer, F.col("fix")).otherwise(F.col("row")))
+    merged = merged.fillna({"existed": False}).select("src_pos", "existed", "row.*", in_range.alias("range"))
+    rewritten, _ = concurrently(
         spark,
-        lambda: warehouse.stage(OBSERVATIONS, merged),
+        lambda: warehouse.stage(OBSERVATIONS, merged, "range"),
         lambda: workspace.quarantine("fixes", fixes.withColumn("reason", _flaw()).dropna(subset="reason").distinct()),
     )
-    warehouse.publish({OBSERVATIONS: merged_files, LEDGER: ledger_files}, base)
+    warehouse.publish({OBSERVATIONS: rewritten.after(untouched)}, base)
+
+
+def corrected_observations(warehouse: Warehouse) -> DataFrame:
+    """The stored observations that are not deleted, each with its `origin` and the `fix_id` that it last took."""
+    origin = F.when(F.isnull("fix_id"), "original").when(F.col("existed"), "updated").otherwise("inserted")
+    present = warehouse.read(OBSERVATIONS).where(~F.col("fix_kind").eqNullSafe("delete"))
+    return present.select("src_pos", origin.alias("origin"), "fix_id", *FILE_COLUMNS)
 
 
 def merge_observation_fixes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -82,7 +97,43 @@ def merge_observation_fixes(spark: SparkSession, data_dir: str, target: str | No
     workspace = Workspace(spark, "merge", target)
     store_observations(workspace.warehouse, read_table(spark, data_dir, "observations"))
     merge_fixes(workspace, read_table(spark, data_dir, "observation_fixes"))
-    return workspace.warehouse.read(OBSERVATIONS)
+    return corrected_observations(workspace.warehouse)
+
+
+def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The facts, matched by `src_pos`, that were 'added', 'removed' or 'changed', and in which columns."""
+    compared = sorted([*FILE_COLUMNS, "risco_classe"])
+    old, new = (facts.select("src_pos", F.struct("foco_id", *compared)) for facts in (before, after))
+    differing = F.concat_ws(",", *(F.expr(f"if(old.{name} <=> new.{name}, NULL, '{name}')") for name in compared))
+    kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").when(differing != "", "changed")
+    changes = old.toDF("src_pos", "old").join(new.toDF("src_pos", "new"), "src_pos", "full").select(
+        "src_pos",
+        kind.alias("change_kind"),
+        F.when(kind == "changed", differing).alias("changed_columns"),
+        *(F.col(f"{side}.foco_id").alias(f"{side}_foco_id") for side in ("old", "new")),
+        *(F.col(f"{side}.risco_classe").alias(f"{side}_class") for side in ("old", "new")),
+    )
+    return changes.dropna(subset="change_kind")
+
+
+def refresh_after_fixes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Reload the fact table from the corrected observations, and list each fact that this adds, removes or changes.
+
+    Repeats, medians and keys are worked out anew. A change that is not `corrected` is a side effect of other fixes.
+    """
+    workspace = Workspace(spark, "load", target)
+    observations = read_table(spark, data_dir, "observations").select("src_pos", *FILE_COLUMNS)
+    winners = materialize(winning_fixes(read_table(spark, data_dir, "observation_fixes")))
+    fixed = sized_for_join(winners.selectExpr("src_pos", "true AS corrected"))
+    upserts = winners.where(F.col("fix_kind") == "upsert").select(*observations.columns)
+    corrected = observations.join(fixed, "src_pos", "left_anti").union(upserts)
+
+    curations = concurrently(spark, lambda: curate(observations), lambda: curate(corrected))
+    for curation in curations:
+        load_tables(workspace, {FACT_TABLE: curation.rows})
+    changes = compare_facts(*(conform_types(curation.rows, FACT_TABLE) for curation in curations))
+    listed = changes.join(fixed, "src_pos", "left").fillna({"corrected": False})
+    return workspace.warehouse.replace_table(FACT_CHANGES, listed)
 
 
 def _total_by_month(distinct: DataFrame, weight: Column) -> DataFrame:
@@ -100,20 +151,21 @@ def corrected_totals(totals: DataFrame, observations: DataFrame, fixes: DataFram
     """The `monthly_totals` of observations, brought up to date with fixes without recounting the table.
 
     Equal rows count once, so a total moves only when a set of values gains its first copy or loses its last. Only the
-    sets of values that a fix adds or removes are counted.
+    sets of values that a fix adds or removes are counted, and Bloom filters keep the other rows out of every shuffle.
     """
     winners = materialize(winning_fixes(fixes))
     counting = nan_to_null(observations.where(counts_toward_totals()))
-    removed = counting.join(sized_for_join(winners.select("src_pos")), "src_pos", "left_semi")
+    positions = winners.select("src_pos")
+    removed = prefilter(counting, positions, ["src_pos"]).join(sized_for_join(positions), "src_pos", "left_semi")
     added = winners.where((F.col("fix_kind") == "upsert") & counts_toward_totals())
     signed = removed.selectExpr(*FILE_COLUMNS, "-1 AS change").union(added.selectExpr(*FILE_COLUMNS, "1 AS change"))
     changes = materialize(group_sum(signed, FILE_COLUMNS, "change", "change").where("change <> 0"))
 
-    copies = group_count(lookup(counting, changes, FILE_COLUMNS, "left_semi"), FILE_COLUMNS, name="copies")
+    copies = group_count(prefilter(counting, changes, FILE_COLUMNS), FILE_COLUMNS, name="copies")
     touched = changes.unionByName(copies, allowMissingColumns=True).groupBy(*FILE_COLUMNS).agg(
         F.sum("change").alias("change"), F.coalesce(F.sum("copies"), F.lit(0)).alias("copies")
     )
-    moves = _total_by_month(touched, F.expr("int(copies + change > 0) - int(copies > 0)"))
+    moves = _total_by_month(touched.dropna(subset="change"), F.expr("int(copies + change > 0) - int(copies > 0)"))
     updated = totals.union(moves).groupBy("mes").agg(*(F.sum(name).alias(name) for name in ("observations", "fires")))
     return updated.where("observations > 0")
 

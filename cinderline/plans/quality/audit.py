@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinderline.functions.numbers import INFINITY
 from cinderline.operators.cleaning import nan_to_null
 from cinderline.operators.conform import misfit_reason, misfits
-from cinderline.operators.joins import lookup, sized_for_join
+from cinderline.operators.joins import lookup, prefilter, sized_for_join
 from cinderline.operators.quantiles import exact_medians
 from cinderline.plans.refresh.curate import Curation, curate
 from cinderline.plans.refresh.extract import read_current_weather
@@ -79,20 +79,20 @@ def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_rejections(observations: DataFrame, curation: Curation) -> DataFrame:
     """Each observation that does not reach the fact table, with its raw values and the first `reason` that applies.
 
-    A 'repeated' row names the copy that came first in `kept_src_pos`.
+    A 'repeated' row names the copy that came first in `kept_src_pos`. Of the whole table only positions are shuffled;
+    values travel only for the rows that are left out.
     """
-    repeated = curation.screened.where("copies > 1").select(*FILE_COLUMNS, F.col("src_pos").alias("first_pos"))
     refused = curation.screened.where(F.isnotnull("reason")).select("src_pos", "reason")
-    refused = refused.union(misfits(curation.rows, FACT_TABLE).select("src_pos", "reason"))
-
-    rows = nan_to_null(observations.select(F.struct("*").alias("raw"), "src_pos", *FILE_COLUMNS))
-    rows = lookup(rows, repeated, FILE_COLUMNS, "left").join(sized_for_join(materialize(refused)), "src_pos", "left")
-    is_copy = F.col("first_pos") < F.col("src_pos")
-    return rows.select(
-        "raw.*",
-        F.when(is_copy, "repeated").otherwise(F.col("reason")).alias("reason"),
-        F.when(is_copy, F.col("first_pos")).alias("kept_src_pos"),
-    ).where(F.isnotnull("reason"))
+    copies = observations.select("src_pos").join(curation.screened.select("src_pos"), "src_pos", "left_anti")
+    verdicts = refused.union(misfits(curation.rows, FACT_TABLE).select("src_pos", "reason"))
+    verdicts = materialize(verdicts.union(copies.withColumn("reason", F.lit("repeated"))))
+    rejected = materialize(prefilter(observations, verdicts, ["src_pos"]).join(sized_for_join(verdicts), "src_pos"))
+
+    is_copy = F.col("reason") == "repeated"
+    firsts = curation.screened.where("copies > 1").select(*FILE_COLUMNS, F.col("src_pos").alias("kept_src_pos"))
+    values = nan_to_null(rejected.where(is_copy).select(F.struct("*").alias("raw"), *FILE_COLUMNS))
+    repeated = lookup(values, firsts, FILE_COLUMNS).select("raw.*", "kept_src_pos")
+    return repeated.unionByName(rejected.where(~is_copy), allowMissingColumns=True)
 
 
 def rejected_observations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -31,14 +31,8 @@ FIXED_LOAD_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 STRICT_RULES = ("missing_integer", "huge_number", "overflow", "text_too_long", "malformed_response", "weather_rejected")
 
 
-def read_facts(spark: SparkSession, data_dir: str, filled: Sequence[str] = (), keyed: bool = False) -> DataFrame:
-    """The rows that a load would put in the fact table, without loading them.
-
-    Of the columns whose gaps are filled, only those in `filled` are returned; `risco_classe` comes with the index, and
-    `foco_id` if `keyed`. Of the others it matters only whether a value fits, so fitting values become 0, which is cheap
-    to store and to find the median of.
-    """
-    screened, first_id = screen(read_table(spark, data_dir, "observations")), 1 if keyed else None
+def _curated_facts(observations: DataFrame, filled: Sequence[str], keyed: bool) -> tuple[DataFrame, Curation]:
+    screened, first_id = screen(observations), 1 if keyed else None
     unread = {name: FACT_TABLE.column(name).overflows_at for name in FILLABLE_COLUMNS if name not in filled}
     zeroed = {name: F.expr(f"if(abs({name}) < {limit}D, 0, {name})") for name, limit in unread.items()}
     curation = curate_screened(screened.withColumns(zeroed), first_id)
@@ -46,7 +40,26 @@ def read_facts(spark: SparkSession, data_dir: str, filled: Sequence[str] = (), k
         # Half of a column overflows, so only its true median tells whether its gaps do too.
         curation = curate_screened(screened, first_id)
     facts = conform_types(curation.rows, FACT_TABLE).drop(*unread)
-    return facts if FWI in filled else facts.drop("risco_classe")
+    return facts if FWI in filled else facts.drop("risco_classe"), curation
+
+
+def read_facts(spark: SparkSession, data_dir: str, filled: Sequence[str] = (), keyed: bool = False) -> DataFrame:
+    """The rows that a load would put in the fact table, without loading them.
+
+    Of the columns whose gaps are filled, only those in `filled` are returned; `risco_classe` comes with the index, and
+    `foco_id` if `keyed`. Of the others it matters only whether a value fits, so fitting values become 0, which is cheap
+    to store and to find the median of.
+    """
+    return _curated_facts(read_table(spark, data_dir, "observations"), filled, keyed)[0]
+
+
+def read_facts_by_position(spark: SparkSession, data_dir: str, filled: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """`read_facts` with `src_pos` standing in for `foco_id`, and the `src_pos` of all rows that get a key.
+
+    Both rise together, so a report can choose its few rows first and work out only their keys.
+    """
+    facts, curation = _curated_facts(read_table(spark, data_dir, "observations"), filled, keyed=False)
+    return facts.withColumnRenamed("src_pos", "foco_id"), curation.kept.select("src_pos")
 
 
 def read_facts_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

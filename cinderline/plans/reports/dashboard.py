@@ -9,8 +9,14 @@ from cinderline.operators.aggregates import group_count
 from cinderline.operators.cleaning import filter_critical, label_season
 from cinderline.operators.columns import decimals_to_double
 from cinderline.operators.joins import join_latitude_band
-from cinderline.operators.ordering import number_many, sort_keys, top_per_group
-from cinderline.plans.refresh.load import curate_sources, load_tables, read_facts, read_facts_and_weather
+from cinderline.operators.ordering import assign_ids, number_many, sort_keys, top_per_group
+from cinderline.plans.refresh.load import (
+    curate_sources,
+    load_tables,
+    read_facts,
+    read_facts_and_weather,
+    read_facts_by_position,
+)
 from cinderline.schemas import COVER, DRY_AIR_HUMIDITY, FACT_TABLE, FIRE_FLAG, FWI, WEATHER_TABLE
 from cinderline.sources.warehouse import Warehouse
 from cinderline.sources.workspace import Workspace
@@ -104,8 +110,12 @@ def rank_critical_by_band(facts: DataFrame, k: int = 10) -> DataFrame:
 
 def critical_lists_by_band(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the lists of each band's ten worst observations, stored as one folder per band."""
-    lists = rank_critical_by_band(read_facts(spark, data_dir, filled=["latitude", "longitude", FWI], keyed=True))
-    return Warehouse(spark, target).replace_table("critical_lists", lists, partition_by="band")
+    facts, positions = read_facts_by_position(spark, data_dir, filled=["latitude", "longitude", FWI])
+    lists = rank_critical_by_band(facts)
+    # Only the positions are sorted for the keys. There are at most ten rows for each of 20,001 bands.
+    chosen = F.broadcast(lists.withColumnRenamed("foco_id", "src_pos"))
+    keyed = assign_ids(positions, "foco_id", ["src_pos"]).join(chosen, "src_pos").select(*lists.columns)
+    return Warehouse(spark, target).replace_table("critical_lists", keyed, partition_by="band")
 
 
 def rank_dry_places(facts: DataFrame, weather: DataFrame) -> DataFrame:

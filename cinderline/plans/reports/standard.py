@@ -15,8 +15,9 @@ from cinderline.operators.cleaning import filter_critical, label_season
 from cinderline.operators.columns import decimals_to_double
 from cinderline.operators.joins import join_latitude_band
 from cinderline.operators.ordering import number_few, number_many, sort_keys, top_groups, top_rows
-from cinderline.plans.refresh.load import read_facts, read_facts_and_weather
+from cinderline.plans.refresh.load import read_facts, read_facts_and_weather, read_facts_by_position
 from cinderline.schemas import COVER, FACT_TABLE, FIRE_FLAG, FWI, WAREHOUSE_TABLES, TableSpec
+from cinderline.sources.tables import small_table
 
 
 def summarise_months(facts: DataFrame) -> DataFrame:
@@ -137,7 +138,11 @@ def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def critical_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten worst observations in critical, dry conditions."""
-    return rank_critical(read_facts(spark, data_dir, filled=[FWI], keyed=True))
+    facts, positions = read_facts_by_position(spark, data_dir, filled=[FWI])
+    report = rank_critical(facts)
+    worst = report.collect()
+    keys = positions.agg(*(F.count_if(F.col("src_pos") <= row.foco_id) for row in worst)).first() if worst else ()
+    return small_table(spark, [(row.row_no, key, *row[2:]) for row, key in zip(worst, keys)], report.schema)
 
 
 def weather_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,20 @@
 
 import pytest
 
-from cinderline.plans.changes.deliveries import CURATED, append_load
+from cinderline.plans.changes.deliveries import CURATED, REFUSED, append_load
 from cinderline.plans.changes.fixes import (
     OBSERVATIONS,
+    corrected_observations,
     corrected_totals,
     merge_fixes,
     monthly_totals,
+    refresh_after_fixes,
     store_observations,
 )
 from cinderline.sources.warehouse import Warehouse
 from cinderline.sources.workspace import Workspace
-from tests.builders import NAN, fix, observation, rows_of, table
+from tests.builders import NAN, fix, observation, rows_of, table, write_tables
+from tests.comparison import defined_rows, run_sql
 
 
 def test_appends_keep_earlier_files_keys_and_medians(spark):
@@ -42,7 +45,7 @@ def test_fixes_may_come_in_any_order_and_again(spark, arrival):
     store_observations(workspace.warehouse, table(spark, "observations", [observation(n, mes=12) for n in (1, 2, 3)]))
     for name in arrival:
         merge_fixes(workspace, table(spark, "observation_fixes", batches[name]))
-    merged = workspace.warehouse.read(OBSERVATIONS).select("src_pos", "origin", "fix_id", "mes")
+    merged = corrected_observations(workspace.warehouse).select("src_pos", "origin", "fix_id", "mes")
     assert rows_of(merged) == [(1, "updated", 5, 5), (3, "original", None, 12), (9, "inserted", 7, 7)]
 
 
@@ -52,3 +55,37 @@ def test_a_total_moves_only_with_the_first_or_last_copy_of_a_row(strained):
     fixes = [fix(1, 1, kind="delete"), fix(2, 3, mes=3), fix(3, 9, mes=4, ocorrencia_foco=1)]
     totals = corrected_totals(monthly_totals(rows), rows, table(strained, "observation_fixes", fixes))
     assert rows_of(totals) == [(1, 1, 0), (3, 1, 0), (4, 1, 1)]
+
+
+def test_an_append_keeps_the_rows_it_refuses_once_and_with_their_reason(spark):
+    warehouse = Warehouse(spark)
+    flawed = [observation(2, mes=None), observation(3, temperatura_c=None)]
+    for load in ([observation(1)], flawed, flawed, [observation(4, mes=1)]):
+        append_load(warehouse, table(spark, "observations", load))
+    assert rows_of(warehouse.read(REFUSED).select("src_pos", "reason")) == [(2, "missing_integer"), (3, "incomplete")]
+    assert rows_of(warehouse.read(CURATED).select("foco_id", "load_no")) == [(1, 1), (2, 2)]
+
+
+def test_a_fix_rewrites_only_its_own_range(spark):
+    workspace = Workspace(spark, "test")
+    store_observations(workspace.warehouse, table(spark, "observations", map(observation, range(40))), rows_per_range=10)
+    before = set(workspace.warehouse.snapshot().tables[OBSERVATIONS].folders)
+    merge_fixes(workspace, table(spark, "observation_fixes", [fix(1, 15, kind="delete")]))
+    assert len(before) == 4 and len(before & set(workspace.warehouse.snapshot().tables[OBSERVATIONS].folders)) == 3
+    assert corrected_observations(workspace.warehouse).count() == 39
+
+
+def test_the_listed_changes_are_the_difference_of_two_full_loads(spark, small_dir, tmp_path):
+    merged = defined_rows("merge_observation_fixes", small_dir).to_pylist()
+    folders = (small_dir, write_tables(tmp_path, observations=merged))
+    old, new = ({row["src_pos"]: row for row in defined_rows("facts_by_position", at).to_pylist()} for at in folders)
+    named = run_sql("SELECT src_pos FROM observation_fixes WHERE fix_kind IN ('upsert', 'delete')", small_dir)
+    fixed, expected = set(named["src_pos"].to_pylist()), []
+    for position in sorted(old.keys() | new.keys()):
+        one, other = old.get(position, {}), new.get(position, {})
+        columns = ",".join(sorted(name for name in one.keys() & other.keys() - {"foco_id"} if one[name] != other[name]))
+        if kind := "added" if not one else "removed" if not other else columns and "changed":
+            sides = [side.get(name) for name in ("foco_id", "risco_classe") for side in (one, other)]
+            expected.append((position, kind, columns or None, *sides, position in fixed))
+    assert {row[1] for row in expected} == {"added", "removed", "changed"}
+    assert rows_of(refresh_after_fixes(spark, small_dir)) == expected
