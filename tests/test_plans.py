@@ -2,12 +2,22 @@
 
 import re
 
+import pytest
+
+from cinderline.operators.joins import prefilter
 from cinderline.plans.analytics.estimates import approx_measure_quantiles
+from cinderline.plans.analytics.skill import measure_correlations
+from cinderline.plans.refresh.extract import read_current_weather
+from cinderline.plans.reports.standard import critical_observations
 from cinderline.plans.spatial.maps import fire_spread_steps, peak_fire_season
 from cinderline.plans.steps.cleaning import first_copies
 from cinderline.plans.weather.lookups import parse_log
+from cinderline.sources.deliveries import parse_lines, read_lines
+from cinderline.sources.scratch import materialize
 from cinderline.sources.tables import read_table
+from tests.builders import HEADER, csv_line
 from tests.comparison import plan_of
+from tests.watching import refuse_unscalable, watching_plans
 
 
 def shuffled_columns(plan):
@@ -15,6 +25,50 @@ def shuffled_columns(plan):
     return re.findall(r"\(\d+\) Exchange\nInput (.*)", plan)
 
 
+def executed_plans(job):
+    """All plans that a job executes, its result's too."""
+    plans = []
+    with watching_plans(lambda df: plans.append(plan_of(df))):
+        job().toArrow()
+    return plans
+
+
+def test_a_cross_join_before_a_stored_table_is_noticed(spark):
+    with watching_plans(refuse_unscalable), pytest.raises(AssertionError, match="NestedLoop|Cartesian"):
+        materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
+def test_lines_are_numbered_and_parsed_without_being_shuffled_or_sorted(spark, tmp_path):
+    (tmp_path / "file.csv").write_text(f"{HEADER}\n{csv_line()}\n")
+    plans = "".join(executed_plans(lambda: parse_lines(read_lines(spark, str(tmp_path)))))
+    moved = re.findall(r"\(\d+\) (?:Exchange|Sort\w*)\nInput (.*)", plans)
+    assert moved and not any("line#" in columns for columns in moved)
+
+
+def test_the_latest_response_is_chosen_without_sorting_the_bodies(spark, small_dir):
+    choice, *later = executed_plans(lambda: read_current_weather(spark, small_dir))
+    assert "body" not in choice and "Sort" not in choice and "SortAggregate" not in "".join(later)
+
+
+def test_the_worst_observations_are_keyed_without_sorting_the_table(spark, small_dir):
+    plans = "".join(executed_plans(lambda: critical_observations(spark, small_dir)))
+    assert "rangepartitioning" not in plans
+    assert sum("tipo_cobertura" in columns for columns in shuffled_columns(plans)) == 1
+
+
+def test_ranks_are_looked_up_without_storing_the_rows_again(strained, small_dir):
+    plans = executed_plans(lambda: measure_correlations(strained, small_dir))
+    assert sum("src_pos" in plan for plan in plans) == 2
+
+
+def test_a_prefilter_keeps_every_match_and_shuffles_no_row(strained):
+    rows = strained.range(100_000).selectExpr("id", "string(id) AS payload")
+    wanted = materialize(strained.range(0, 100_000, 50))
+    kept = prefilter(rows, wanted, ["id"])
+    assert kept.where("id % 50 = 0").count() == 2000 and kept.count() < 2020
+    assert not any("payload" in columns for columns in shuffled_columns(plan_of(kept)))
+
+
 def test_copies_are_combined_before_the_only_shuffle(spark, small_dir):
     plan = plan_of(first_copies(spark, small_dir))
     assert len(shuffled_columns(plan)) == 1 and "partial_min(src_pos" in plan
