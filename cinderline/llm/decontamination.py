@@ -41,7 +41,7 @@ class Evidence:
     items are never reported. It is also one if it quotes `run_words` words of the passage in a row.
     """
 
-    cosine: float = 0.6
+    cosine: float = 0.5
     share: float = 0.7
     share_with_answer: float = 0.5
     min_words: int = 8
@@ -66,11 +66,6 @@ def _longest_quotation(sought: np.ndarray, words: np.ndarray, start: int) -> int
     return int(np.diff(differences, prepend=-1, append=len(places)).max()) - 1
 
 
-def _direction_keys(vectors: np.ndarray) -> np.ndarray:
-    """The sides of 64 hyperplanes on which each vector lies; only vectors with a cosine near 1 agree in all."""
-    return np.packbits(vectors[:, :64] > 0, axis=1).view(np.uint64).ravel()
-
-
 class _Passages:
     """Benchmark items cut into passages, each with its `item`'s row, its unit vector and its width in `strides`."""
 
@@ -80,20 +75,25 @@ class _Passages:
         self.item = owners_of(parts)
         sizes = (counts[self.item] + ranges(0, parts)) // parts[self.item]
         self.terms, self.strides = Terms(items.hashes, offsets_of(sizes)), -(-(sizes + _STRIDE // 4) // _STRIDE)
-        rows = self.terms.rows(_LONGEST_PASSAGE, len(term_vectors))[0]
-        self.vectors = embed(rows, term_vectors)
+        self.vectors = embed(self.terms.rows(_LONGEST_PASSAGE, len(term_vectors))[0], term_vectors)
         self.vectors /= np.linalg.norm(self.vectors, axis=1, keepdims=True) + 1e-9
 
+        self._hyperplanes = np.ascontiguousarray(term_vectors[:, -64:])
+        rows, _ = self.terms.rows(_LONGEST_PASSAGE, len(term_vectors), echoes=True)
         spans = np.maximum(sizes - _STRIDE + 1, 0)
         passage, start, keys = owners_of(spans), ranges(0, spans), np.empty(spans.sum(), np.uint64)
         for first in range(spans.max(initial=0)):
-            keys[start == first] = _direction_keys(embed(rows[spans > first, first : first + _STRIDE], term_vectors))
+            keys[start == first] = self._directions(rows[spans > first, first : first + _STRIDE])
         order = np.argsort(keys)
         self._keys, self._key_passage, self._key_start = keys[order], passage[order], start[order]
 
+    def _directions(self, rows: np.ndarray) -> np.ndarray:
+        """On which sides of 64 hyperplanes each row's vector lies; only vectors with a cosine near 1 agree in all."""
+        return np.packbits(embed(rows, self._hyperplanes) > 0, axis=1).view(np.uint64).ravel()
+
     def parallel_to(self, strides: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each stride that points the way of a span of a passage, that passage, and where the span starts in it."""
-        keys = _direction_keys(strides)
+        keys = self._directions(strides)
         low, high = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
         spans = ranges(low, high - low)
         return owners_of(high - low), self._key_passage[spans], self._key_start[spans]
@@ -104,7 +104,7 @@ def _candidates(texts: Terms, passages: _Passages, term_vectors: np.ndarray, lea
     rows, offsets = texts.rows(_STRIDE, len(term_vectors))
     steps, text = embed(rows, term_vectors), owners_of(np.diff(offsets))
     before, remaining = np.arange(len(rows)) - offsets[text], offsets[text + 1] - np.arange(len(rows))
-    stride, passage, start = passages.parallel_to(steps)
+    stride, passage, start = passages.parallel_to(texts.rows(_STRIDE, len(term_vectors), echoes=True)[0])
     found = (text[stride], before[stride] * _STRIDE - start, passage, np.ones(len(stride)))
     yield from set(zip(*(column.tolist() for column in found), strict=True))
 

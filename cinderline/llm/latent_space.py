@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cinderline.llm.arrays import mix, offsets_of, ranges
+from cinderline.llm.arrays import mix, offsets_of, owners_of, ranges
 from cinderline.llm.sums import sum_over_tasks
 from cinderline.llm.texts import SPACE, slices, split_words
 
@@ -29,12 +29,21 @@ class Terms(NamedTuple):
     hashes: np.ndarray
     offsets: np.ndarray
 
-    def rows(self, width: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
-        """The words' columns in rows of `width`, and the texts' offsets among those. Column 0 fills a text's last row."""
-        counts = np.diff(self.offsets)
+    def rows(self, width: int, columns: int, echoes: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The words' columns in rows of `width`, and the texts' offsets among those. Column 0 fills a text's last row.
+
+        It also stands for `echoes`, words that occurred just before, unless those are asked for. That damps the term
+        frequencies, so that a word which is said over and over does not drown the others.
+        """
+        counts, column = np.diff(self.offsets), ((self.hashes >> 32) * (columns - 1) >> 32).view(np.int64) + 1
+        if not echoes:
+            ordered, text = np.sort(column << 32 | np.arange(len(column))), owners_of(counts)
+            close = np.flatnonzero(np.diff(ordered) <= PASSAGE_WORDS)
+            earlier, later = ordered[close] & 0xFFFFFFFF, ordered[close + 1] & 0xFFFFFFFF
+            column[later[text[earlier] == text[later]]] = 0
         offsets = offsets_of(-(-counts // width))
         rows = np.zeros((offsets[-1], width), np.int32)
-        rows.reshape(-1)[ranges(offsets[:-1] * width, counts)] = ((self.hashes >> 32) * (columns - 1) >> 32) + 1
+        rows.reshape(-1)[ranges(offsets[:-1] * width, counts)] = column
         return rows, offsets
 
 
