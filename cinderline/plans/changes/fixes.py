@@ -54,8 +54,9 @@ def store_observations(warehouse: Warehouse, observations: DataFrame, rows_per_r
     count, low, high = observations.agg(F.count("*"), F.min("src_pos"), F.max("src_pos")).first()
     width = min(ceil((high - low + 1) / count * rows_per_range), 1 << 62) if count else rows_per_range
     unfixed = ("true AS existed", "string(NULL) AS fix_kind", "timestamp(NULL) AS issued_at", "bigint(NULL) AS fix_id")
-    originals = nan_to_null(observations).selectExpr("src_pos", *unfixed, *FILE_COLUMNS).withColumn("range", _range(width))
-    warehouse.publish({OBSERVATIONS: warehouse.stage(OBSERVATIONS, originals, "range")}, progress={_RANGE_WIDTH: width})
+    originals = nan_to_null(observations).selectExpr("src_pos", *unfixed, *FILE_COLUMNS)
+    staged = warehouse.stage(OBSERVATIONS, originals.withColumn("range", _range(width)), "range")
+    warehouse.publish({OBSERVATIONS: staged}, progress={_RANGE_WIDTH: width})
 
 
 def merge_fixes(workspace: Workspace, fixes: DataFrame) -> None:
@@ -75,8 +76,9 @@ def merge_fixes(workspace: Workspace, fixes: DataFrame) -> None:
     stored = touched.read(spark).select("src_pos", "existed", contents.alias("row"), _version().alias("version"))
     offered = winners.select("src_pos", contents.alias("fix"), _version().alias("fix_version"))
     newer = F.coalesce(F.col("fix_version") > F.col("version"), F.isnull("row"))
-    merged = stored.join(offered, "src_pos", "full").withColumn("row", F.when(newer, F.col("fix")).otherwise(F.col("row")))
-    merged = merged.fillna({"existed": False}).select("src_pos", "existed", "row.*", in_range.alias("range"))
+    both = stored.join(offered, "src_pos", "full").fillna({"existed": False})
+    merged = both.withColumn("row", F.when(newer, F.col("fix")).otherwise(F.col("row")))
+    merged = merged.select("src_pos", "existed", "row.*", in_range.alias("range"))
     rewritten, _ = concurrently(
         spark,
         lambda: warehouse.stage(OBSERVATIONS, merged, "range"),

@@ -16,4 +16,6 @@ WITH originals AS (
 )
 SELECT * EXCLUDE (place_in_file) FROM candidates
 WHERE coalesce(temperatura_c, umidade_relativa, velocidade_vento_kmh, precipitacao_mm) IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY location_id, read_at ORDER BY origin DESC, source_id DESC, place_in_file DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY location_id, read_at ORDER BY origin DESC, source_id DESC, place_in_file DESC
+) = 1

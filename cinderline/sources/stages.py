@@ -38,7 +38,7 @@ def _typed(text: Column, field: StructField) -> Column:
         value = F.when(text == "NaN", float("nan")).otherwise(to_number(text))
     else:
         value = text.try_cast(field.dataType)
-    complaint = F.format_string("%s holds '%s', which is no %s", F.lit(field.name), text, F.lit(field.dataType.typeName()))
+    complaint = F.concat(F.lit(f"{field.name} holds text that is no {field.dataType.typeName()}: "), text)
     return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(field.name)
 
 

@@ -40,7 +40,7 @@ def ingest_job(
     """Append the rows of CSV files that land in a folder to `raw_observations`, and the rest to `rejected_lines`.
 
     Lines are numbered without gaps in order of arrival; the count is committed with each batch. A backlog is taken in
-    batches of whole files of about `batch_bytes`; pass None if files come as folders of parts, which must not be parted.
+    batches of whole files of about `batch_bytes`; pass None if files come in parts, which must stay together.
     If a batch's files were `restored` from a table of lines, their lines get back the `src_pos` they have there.
     """
 

@@ -54,8 +54,8 @@ class Replay:
     def files(self, name: str) -> tuple[str, str, Callable[[], DataFrame]]:
         """The folder in which a table of lines will land as CSV files, each whole in one wave, and their line ending.
 
-        A file lands as a folder `file_id=<number>` of ordered parts, so that many tasks can write a large one. The third
-        result gives the `file_id` and `src_pos` of the lines of the latest wave.
+        A file lands as a folder `file_id=<number>` of ordered parts, so that many tasks can write a large one. The
+        third result gives the `file_id` and `src_pos` of the lines of the latest wave.
         """
         lines, landing = self._open(name)
         in_use = lines.agg(*(F.bool_or(F.col("line").contains(ending)) for ending in _LINE_ENDINGS)).first()

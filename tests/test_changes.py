@@ -68,7 +68,8 @@ def test_an_append_keeps_the_rows_it_refuses_once_and_with_their_reason(spark):
 
 def test_a_fix_rewrites_only_its_own_range(spark):
     workspace = Workspace(spark, "test")
-    store_observations(workspace.warehouse, table(spark, "observations", map(observation, range(40))), rows_per_range=10)
+    observations = table(spark, "observations", map(observation, range(40)))
+    store_observations(workspace.warehouse, observations, rows_per_range=10)
     before = set(workspace.warehouse.snapshot().tables[OBSERVATIONS].folders)
     merge_fixes(workspace, table(spark, "observation_fixes", [fix(1, 15, kind="delete")]))
     assert len(before) == 4 and len(before & set(workspace.warehouse.snapshot().tables[OBSERVATIONS].folders)) == 3

@@ -162,8 +162,9 @@ def test_both_live_queries_record_a_success_a_timeout_and_an_http_error(spark, t
         return replies[url.partition("latitude=")[2][:3]]
 
     data_dir = write_tables(tmp_path, locations=[location(number, lat=number) for number in (1, 2, 3)])
-    log = fetch_live_weather(spark, data_dir, fetch=fetch, tasks=2).select("location_id", "http_status", "error", "body")
-    assert [row[1:] for row in rows_of(log)] == list(replies.values())
+    log = fetch_live_weather(spark, data_dir, fetch=fetch, tasks=2)
+    answers = rows_of(log.select("location_id", "http_status", "error", "body"))
+    assert [row[1:] for row in answers] == list(replies.values())
     weather = live_weather_rows(spark, data_dir, fetch=fetch).select("location_id", "temperatura_c", "fonte")
     assert rows_of(weather) == [(1, 30, "open-meteo"), (2, None, "fallback"), (3, None, "fallback")]
 
