@@ -2,10 +2,11 @@
 
 Each bit is predicted from its counts under several hashed contexts: the last one to four bytes, and the word so far.
 A mixer adds the predictions' logits, with weights chosen by how often the longest contexts were seen. A second stage
-refines the result, with weights chosen by the bits of the byte so far and the mixed prediction itself. Both learn online.
+refines the result, with weights chosen by the bits of the byte so far and the mixed prediction itself. Both stages
+learn online.
 
-An event is a byte with all its contexts, packed into 64 bits: the four bytes before it from the lowest byte up, the byte
-itself, and a 24-bit hash of the word so far. Equal events are counted and predicted once.
+An event is a byte with all its contexts, packed into 64 bits: the four bytes before it from the lowest byte up, the
+byte itself, and a 24-bit hash of the word so far. Equal events are counted and predicted once.
 """
 
 from typing import NamedTuple

@@ -127,7 +127,7 @@ def _candidates(texts: Terms, passages: _Passages, term_vectors: np.ndarray, lea
 
 
 def _answers(items: pa.RecordBatch, terms: Terms) -> list[bytes]:
-    """Each item's answer as the bytes of its word hashes. Without one, an item is a text to complete: its last words."""
+    """The bytes of each answer's word hashes. An item without one is a text to complete, answered by its end."""
     given = terms_of(items["answer"])
     return [
         given.hashes[start:end].tobytes() or terms.hashes[low:high][-_CLOSING_WORDS:].tobytes()

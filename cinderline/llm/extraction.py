@@ -113,14 +113,14 @@ def _fit_template(page: Page, template: dict[int, dict]) -> tuple[set[Element],
     for element in page.elements:
         if element.parent in nested and class_of(element.role) in ordered:
             nested.add(element)
-    fixed = {
-        block.token
-        for block in page.blocks
-        if class_of(block.token) in ordered
-        and block.element.container in nested
-        and (class_of(block.token) == class_of(block.element.role) or template[block.token]["pages"] >= _CONVINCING_PAGES)
-    }
-    return nested, fixed
+
+    def is_fixed(block: Block) -> bool:
+        if class_of(block.token) not in ordered or block.element.container not in nested:
+            return False
+        with_its_element = class_of(block.token) == class_of(block.element.role)
+        return with_its_element or template[block.token]["pages"] >= _CONVINCING_PAGES
+
+    return nested, {block.token for block in page.blocks if is_fixed(block)}
 
 
 def _article_blocks(page: Page, role: int, fixed: set[int]) -> list[Block]:

@@ -122,7 +122,8 @@ class _Level:
         positions, keys, successors, total = [position[:0]], [], [], 0
         while True:
             before = self.text[position - 1].astype(np.int64)
-            stay = np.flatnonzero((position > 0) & (sign * (before - symbol) >= needed) & (self.block_of[before] == block))
+            induces = (position > 0) & (sign * (before - symbol) >= needed)
+            stay = np.flatnonzero(induces & (self.block_of[before] == block))
             if keys:
                 successors.append(total - len(position) + stay)
             else:
@@ -148,7 +149,8 @@ class _Level:
                 queued = Suffixes(*queue.pop(block, most))
                 stop = start if block % 2 and len(queued.position) else min(start + most, end)
                 taken, start = seeds.take(slice(start, stop)), stop
-                parts = (queued, queued.take(slice(0)) if block % 2 else self._chained(queued, taken, block, sign), taken)
+                chained = queued.take(slice(0)) if block % 2 else self._chained(queued, taken, block, sign)
+                parts = (queued, chained, taken)
                 batch = Suffixes(*map(np.concatenate, zip(*parts, strict=True)))
                 kind = np.repeat(np.int8([_QUEUED, _CHAINED, _SEED]), [len(part.position) for part in parts])
                 order = slice(None) if block % 2 else _stable_order(sign * batch.symbol)
@@ -166,7 +168,8 @@ class _Level:
             sources = sources[_stable_order(before[sources])]
             symbols, common = before[sources], 0
             if prefixes:
-                seams = np.flatnonzero((kind == _CHAINED) | (kind == _SEED) & (np.append(last_kind, kind[:-1]) != _SEED))
+                first_seeds = (kind == _SEED) & (np.append(last_kind, kind[:-1]) != _SEED)
+                seams = np.flatnonzero((kind == _CHAINED) | first_seeds)
                 previous = np.where(seams > 0, batch.position[seams - 1], last_position)
                 batch.common[seams] = self._compare(previous, batch.position[seams], self.limit)
                 common = prefixes.induce(batch.common, sources, symbols)

@@ -82,28 +82,30 @@ def _sketch(texts: DataFrame, columns: int, width: int, signs_per_row: int) -> t
     return total[:width].T / np.sqrt(signs_per_row), total[width], total[width, 0]
 
 
-def _gram(texts: DataFrame, basis: np.ndarray) -> np.ndarray:
-    shared = texts.sparkSession.sparkContext.broadcast(basis)
-
-    def add_passages(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for part in slices([batch], SLICE_BYTES):
-            rows, offsets = terms_of(part["text"]).rows(PASSAGE_WORDS, len(shared.value))
-            projected = embed(rows, shared.value) * np.repeat(part["weight"].to_numpy(), np.diff(offsets))[:, None]
-            total += projected.T @ projected
-
-    gram = sum_over_tasks(texts, add_passages, (basis.shape[1],) * 2, np.float64)
+def _grams(corpus: DataFrame, focus: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """For both tables, the Gram matrix of their passages' projections on the basis."""
+    shared = corpus.sparkSession.sparkContext.broadcast(basis)
+
+    def add_passages(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+        for side, total in enumerate(totals):
+            for part in slices([batch.filter(pc.equal(batch["side"], side))], SLICE_BYTES):
+                projected = embed(terms_of(part["text"]).rows(PASSAGE_WORDS, len(shared.value))[0], shared.value)
+                total += projected.T @ projected
+
+    both = corpus.selectExpr("text", "0 AS side").union(focus.selectExpr("text", "1 AS side"))
+    grams = sum_over_tasks(both, add_passages, (2, basis.shape[1], basis.shape[1]), np.float64)
     shared.destroy()
-    return gram
+    return grams
 
 
 def fit_term_vectors(
-    corpus: DataFrame, focus: DataFrame, rank: int = 128, columns: int = 1 << 15, focus_weight: float = 3.0
+    corpus: DataFrame, focus: DataFrame, rank: int = 128, columns: int = 1 << 15, focus_weight: float = 1.0
 ) -> np.ndarray:
     """The vectors that fold term counts into the space of the top `rank` singular vectors; both tables have a `text`.
 
-    Each direction is divided by its singular value, or else a passage's language would outweigh what it says.
     The passages of `focus`, the texts that will be searched for, together weigh `focus_weight` times as much as the
-    corpus, so that the space keeps what tells them apart however large the corpus is.
+    corpus, so that the space keeps what tells them apart however large the corpus is. Directions in which the corpus
+    varies more than on average are damped, or else a passage's language would outweigh what it says.
     """
     width = rank + _OVERSAMPLING
     sketch, holders, passages = _sketch(corpus.select("text"), columns, width, _SIGNS_PER_ROW)
@@ -112,7 +114,8 @@ def fit_term_vectors(
     idf = np.log((passages + focus_passages + 2) / (holders + focus_holders + 1))[:, None].astype(np.float32)
     idf[0] = 0
     basis = idf * np.linalg.qr(idf * (sketch + weight * focus_sketch).astype(np.float32)).Q
-    weighted = corpus.selectExpr("text", "1F AS weight").union(focus.selectExpr("text", f"float({weight})"))
-    squares, directions = np.linalg.eigh(_gram(weighted, basis))
-    singular_values = np.sqrt(squares[-rank:].clip(1e-4 * max(squares[-1], 1)) / max(squares[-1], 1))
-    return basis @ (directions[:, -rank:] / singular_values).astype(np.float32)
+    gram, focus_gram = _grams(corpus, focus, basis)
+    top = np.linalg.eigh(gram + weight**2 * focus_gram).eigenvectors[:, -rank:]
+    variances, axes = np.linalg.eigh(top.T @ gram @ top)
+    damping = np.sqrt(np.maximum(variances / max(variances.mean(), 1e-9), 1))
+    return basis @ (top @ axes / damping).astype(np.float32)

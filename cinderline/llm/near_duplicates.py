@@ -109,9 +109,10 @@ def _confirm(pooled: DataFrame, texts: DataFrame, similarity: Similarity, exhaus
     lowest = F.when(core | F.lit(exhaustive), 0).otherwise(others)
     partners = F.array_remove(F.sequence(lowest, F.when(core, others).otherwise(others + cores) - 1), block)
     tile = F.xxhash64("pool", F.least(block, "partner"), F.greatest(block, "partner"))
-    placed = lookup(pooled, pools, ["pool"]).join(texts.hint("merge"), "node").withColumn("partner", F.explode(partners))
-    tiled = placed.select(tile.alias("tile"), "component", "text").repartition("tile")
-    links = store(tiled.sortWithinPartitions("tile", "component").mapInArrow(link, "node long, component long"))
+    placed = lookup(pooled, pools, ["pool"]).join(texts.hint("merge"), "node")
+    copies = placed.withColumn("partner", F.explode(partners)).select(tile.alias("tile"), "component", "text")
+    tiles = copies.repartition("tile").sortWithinPartitions("tile", "component")
+    links = store(tiles.mapInArrow(link, "node long, component long"))
     discard(pooled, pools)
     return links
 
@@ -127,7 +128,8 @@ def _stars(members: DataFrame) -> DataFrame:
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    return nodes.join(sized_for_join(components), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = nodes.join(sized_for_join(components), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _mixed_buckets(labelled: DataFrame) -> DataFrame:

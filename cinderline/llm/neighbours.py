@@ -99,7 +99,7 @@ def _walk(index: GraphIndex, queries: DataFrame, beam: int, width: int) -> DataF
 
 
 def search_index(index: GraphIndex, queries: DataFrame, k: int = 10, beam: int = 288, width: int = 192) -> DataFrame:
-    """The `k` nearest rows found for each query, other than that with its own id: `query_id`, `rank`, `vec_id`, `score`.
+    """The `k` nearest rows found for each query, its own id aside: `query_id`, `rank`, `vec_id`, `score`.
 
     The score is the Euclidean distance in double precision, and ties go to the lower id. A query keeps the `beam` best
     nodes that it has met and follows the links of `width` of them per step. It starts from random nodes, and from its

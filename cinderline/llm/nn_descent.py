@@ -52,8 +52,8 @@ def _offers(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         points = vectors[rows].astype(np.float64) - vectors[rows[:, :1]]
         squares = np.einsum("gmd,gmd->gm", points, points)
         distances = points @ (-2 * points).transpose(0, 2, 1) + np.where(present, squares, np.inf)[:, None, :]
-        known = (node[rows][:, :, None] == node[rows][:, None, :]) | ~(fresh[rows][:, :, None] | fresh[rows][:, None, :])
-        np.putmask(distances, known, np.inf)
+        down, across = rows[:, :, None], rows[:, None, :]
+        np.putmask(distances, (node[down] == node[across]) | ~(fresh[down] | fresh[across]), np.inf)
         group, member = np.nonzero(present)
         distances, offered = distances[group, member], []
         for _ in range(_OFFERS_PER_MEETING):

@@ -110,7 +110,8 @@ def _shard(pieces: DataFrame, length: int, anchor_length: int, shard_bytes: int)
 
     example = (F.first(name).alias(name) for name in (*_PIECE, "start", "windows", "occurrences"))
     variants = store(candidates.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), *example))
-    copies = lookup(candidates, variants.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi")
+    repeated = variants.where("copies > 1").select("anchor", "digest")
+    copies = lookup(candidates, repeated, repeated.columns, "left_semi")
     start, size = F.col("origin") + F.col("start"), F.col("windows") + length - 1
     copied = store(copies.select("doc_id", "version", start.alias("start"), (start + size).alias("end")))
 
@@ -167,7 +168,7 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def shared_spill(spark: SparkSession) -> Spill:
-    """Spill into the shared folder if it is a mounted one. An object store cannot be mapped; shards then stay in memory."""
+    """Spill into the shared folder if it is mounted. An object store cannot be mapped; shards then stay in memory."""
     folder = shared_folder(spark)
     folder.create()
     file_system, path = folder.hadoop_path()

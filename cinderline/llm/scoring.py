@@ -1,4 +1,4 @@
-"""Scoring how predictable each document is under a context-mixing model of the corpus; junk costs many bits per byte."""
+"""Scoring how predictable each document is under a context-mixing model of the corpus; junk costs many bits."""
 
 from collections.abc import Iterator
 from itertools import pairwise
@@ -119,7 +119,8 @@ def encoded_size(text: Column, model: MixingModel) -> Column:
     @F.arrow_udf("bits double, bits_per_byte double")
     def measure(texts: pa.Array) -> pa.Array:
         predictor = Predictor(model.counts.value, model.table_bits, model.weights)
-        return pa.concat_arrays([_encoded_size(predictor, texts[rows]) for rows in slice_bounds(texts, _COMBINED_BYTES)])
+        parts = (texts[rows] for rows in slice_bounds(texts, _COMBINED_BYTES))
+        return pa.concat_arrays([_encoded_size(predictor, part) for part in parts])
 
     return measure(text)
 

@@ -49,7 +49,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def count_unigrams(documents: DataFrame, training: Column, common_words: int = 400_000) -> Unigrams:
-    """Count the words, and one end per text, of the `training` rows. At most `common_words` short words are collected."""
+    """Count the words, and one end per text, of the `training` rows. At most `common_words` are collected."""
     texts = documents.select("text", F.coalesce(training, F.lit(False)).alias("training"))
     counted = texts.mapInArrow(_count_words, "word binary, uses long, count long").groupBy("word")
     level = F.when(F.length("word") <= _COMMON_WORD_BYTES, F.floor(4 * F.log2(F.sum("uses")))).otherwise(-1)

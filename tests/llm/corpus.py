@@ -22,7 +22,7 @@ SYLLABLES = {
 }
 
 # Names that the operators give to their results or use on the way.
-_CLASHING = "row page node host path rule score spans version origin component digest length start kept cut place".split()
+_CLASHING = "row page node host path rule score spans version origin component digest length start cut place".split()
 
 
 def words(seed, count, lang="aa"):

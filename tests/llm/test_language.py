@@ -24,7 +24,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
     marginals, expected = np.zeros_like(potentials), np.zeros_like(transitions)
     for rows in np.split(np.arange(sizes.sum()), np.cumsum(sizes)[:-1]):
         paths = list(product(range(3), repeat=len(rows)))
-        weights = [potentials[rows, path].prod() * np.exp(sum(transitions[move] for move in pairwise(path))) for path in paths]
+        moves = np.exp([sum(transitions[move] for move in pairwise(path)) for path in paths])
+        weights = moves * [potentials[rows, path].prod() for path in paths]
         for path, chance in zip(paths, weights / np.sum(weights)):
             marginals[rows, path] += chance
             for move in pairwise(path):

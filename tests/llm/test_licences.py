@@ -1,5 +1,6 @@
 """Licence texts and notices under the changes that do not matter, and some that do. The holders are made up."""
 
+import re
 import textwrap
 
 import pytest
@@ -12,14 +13,16 @@ from tests.llm.corpus import frame, prose, read_rows, with_clashes
 from tests.watching import watching_plans
 
 MIT, BSD = WHOLE_TEXTS["MIT"], WHOLE_TEXTS["BSD-3-Clause"]
+RESTYLED_BSD = BSD.replace("1.", "(a)").replace("holder", "owner")
+TWO_NOTICES = "// released under the MIT licence\nLicensed under CC BY-NC 4.0."
 CASES = [
     (f"MIT License\r\n\r\nCopyright (c) 2021 Example Ltd\r\n\r\n{MIT}", ["MIT"], True, 0),
     (textwrap.indent("© Someone\n" + textwrap.fill(MIT.upper(), 30), " * "), ["MIT"], True, 0),
     (MIT.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & "), ["MIT"], True, 0),
-    ("Copyright 1999 A. All rights reserved.\n" + BSD.replace("1.", "(a)").replace("holder", "owner"), ["BSD-3-Clause"], True, 1),
+    (f"Copyright 1999 A. All rights reserved.\n{RESTYLED_BSD}", ["BSD-3-Clause"], True, 1),
     (MIT.replace("without restriction", "with restriction"), [], False, 0),
     (f"{MIT} And never on Sundays.", [], False, 0),
-    (f"{prose(1, 100_000)}\n// released under the MIT licence\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"], False, 2),
+    (f"{prose(1, 100_000)}\n{TWO_NOTICES}", ["CC-BY-NC-4.0", "MIT"], False, 2),
     ("It is not released under the MIT License.\nLicensed under CC BY-NC 4.1.", [], False, 0),
     ("Copyright © 2020 Example. All Rights Reserved", [ALL_RIGHTS_RESERVED], True, 1),
     (None, [], False, 0),
@@ -50,6 +53,6 @@ def test_a_corpus_is_scanned_without_python(spark, medium_dir):
     with watching_plans(lambda df: plans.append(plan_of(df))):
         found = rows_of(document_licences(spark, medium_dir).select("doc_id", "n_notices"))
     assert not [word for word in ("Python", "Pandas", "Arrow", "ExistingRDD") if word in "".join(plans)]
-    lines = {row["doc_id"]: row["text"].lower().splitlines() for row in read_rows(medium_dir, "documents")}
-    stated = {doc_id: sum("ed under " in line or "rights reserved" in line for line in text) for doc_id, text in lines.items()}
+    notice = re.compile("^.*(?:ed under |rights reserved)", re.MULTILINE | re.IGNORECASE)
+    stated = {row["doc_id"]: len(notice.findall(row["text"])) for row in read_rows(medium_dir, "documents")}
     assert any(stated.values()) and dict(found) == stated

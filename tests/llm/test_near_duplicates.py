@@ -6,7 +6,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cinderline.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates, near_duplicate_groups
+from cinderline.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    group_near_duplicates,
+    near_duplicate_groups,
+)
 from cinderline.llm.superminhash import signatures
 from cinderline.llm.tables import store
 from cinderline.llm.union_find import union_find

@@ -12,8 +12,8 @@ from tests.llm.corpus import frame, read_rows, with_clashes
 
 def by_all_distances(vectors, query_id, k=10):
     query = np.float32(vectors[query_id]).astype(float)
-    nearest = sorted((np.linalg.norm(np.float32(v) - query), vec_id) for vec_id, v in vectors.items() if vec_id != query_id)
-    return [(query_id, rank, vec_id, pytest.approx(gap, rel=1e-12)) for rank, (gap, vec_id) in enumerate(nearest[:k], 1)]
+    gaps = sorted((np.linalg.norm(np.float32(vectors[n]) - query), n) for n in vectors.keys() - {query_id})
+    return [(query_id, rank, n, pytest.approx(gap, rel=1e-12)) for rank, (gap, n) in enumerate(gaps[:k], 1)]
 
 
 def test_the_descent_finds_nearly_all_true_neighbours(spark):
@@ -30,7 +30,8 @@ def test_copies_ties_and_unusable_rows(strained):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0], [1.0, 1.0, 1.0]]
     rows = [*usable.items(), *enumerate(unusable, 1000), (None, [1.0, 1.0]), (3, usable[3])]
     embeddings = with_clashes(frame(strained, "embeddings", rows))
-    found = search_index(build_index(embeddings, degree=6, passes=2), embeddings.where("vec_id % 3 = 0 OR vec_id >= 1000"))
+    queries = embeddings.where("vec_id % 3 = 0 OR vec_id >= 1000")
+    found = search_index(build_index(embeddings, degree=6, passes=2), queries)
     assert rows_of(found) == [row for n in sorted(usable) if n % 3 == 0 for row in by_all_distances(usable, n)]
 
 

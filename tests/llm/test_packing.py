@@ -18,7 +18,8 @@ from cinderline.llm.tokens import Encoder, tokenize_pieces, tokenizer_path
 from tests.builders import rows_of
 from tests.llm.corpus import frame, prose, read_rows, with_clashes
 
-AWKWARD_TEXTS = ["", " \n", "It's 12.5%!", "a\u00a0b\u2003c\x1cd", "e \u0301 ΟΔΟΣ İ", "x<|endoftext|>y <|ENDOFTEXT|>", "\0"]
+AWKWARD_TEXTS = ["", " \n", "It's 12.5%!", "a\u00a0b\u2003c\x1cd", "e \u0301 ΟΔΟΣ İ", "\0"]
+AWKWARD_TEXTS += ["x<|endoftext|>y <|ENDOFTEXT|>"]
 
 
 def sequences_used(lengths, capacity, **options):

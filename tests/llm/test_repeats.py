@@ -28,7 +28,8 @@ def by_counting(texts, length):
         for start in range(len(text) - length + 1):
             if counts[text[start : start + length]] > 1:
                 covered[start : start + length] = True
-        yield [run.span() for run in re.finditer(b"\1+", covered.tobytes())], np.frombuffer(text, "u1")[~covered].tobytes()
+        spans = [run.span() for run in re.finditer(b"\1+", covered.tobytes())]
+        yield spans, np.frombuffer(text, "u1")[~covered].tobytes()
 
 
 @settings(max_examples=120, deadline=None)
@@ -86,9 +87,8 @@ def test_no_documents(spark):
 
 
 def test_the_digests_of_a_corpus(spark, small_dir):
-    documents = read_rows(small_dir, "documents")
-    expected = [
-        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for row, (spans, kept) in zip(documents, by_counting([row["text"] for row in documents], 400))
-    ]
+    documents, expected = read_rows(small_dir, "documents"), []
+    for row, (spans, kept) in zip(documents, by_counting([row["text"] for row in documents], 400)):
+        size = len(row["text"].encode())
+        expected.append((row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert any(row[2] for row in expected) and rows_of(repeated_passages(spark, small_dir)) == sorted(expected)

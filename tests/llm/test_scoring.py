@@ -71,7 +71,8 @@ def test_scrambled_text_costs_more(spark, model, unseen):
     """The scrambled texts are made up for the test."""
     texts = [text for text in unseen if len(text) > 300]
     scrambled = ["".join(random.Random(1).sample(text, len(text))) for text in texts]
-    sizes = frame(spark, "documents", enumerate(texts + scrambled)).withColumn("size", encoded_size(F.col("text"), model))
+    documents = frame(spark, "documents", enumerate(texts + scrambled))
+    sizes = documents.withColumn("size", encoded_size(F.col("text"), model))
     clean, junk = np.split(np.array(rows_of(sizes.select("doc_id", "size.bits_per_byte")))[:, 1], 2)
     assert (junk > clean + 1).all()
 

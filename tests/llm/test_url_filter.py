@@ -17,7 +17,8 @@ AWKWARD_URLS = [
     *(None, "", "example.com/en/", "://", "x://com/", "http://example.com", "http://example.com?q=/en/"),
     *("HTTP://WWW.Example.COM/en/a", "http://a.www.example.com/en/", "http://notexample.com/en/", "http://É.net/es/"),
     *("http://example.com/EN/", "http://example.com/en", "http://example.com:80/en/", "http://example.com./en/"),
-    *("http://a.net/fr/?to=http://b.com/", "http://a.net#/es/", "http://a..net/es/\n", "http://com.net/fr/" + "x" * 99_999),
+    *("http://a.net/fr/?to=http://b.com/", "http://a.net#/es/", "http://a..net/es/\n"),
+    "http://com.net/fr/" + "x" * 99_999,
 ]
 
 
