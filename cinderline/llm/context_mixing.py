@@ -19,8 +19,8 @@ from cinderline.llm.texts import BYTE_MASKS, LOWER_CASE, SPACE, text_bytes
 
 END_OF_TEXT = 0x0A
 
-# The bits of an event that each predictor looks at: orders one to four, then the word so far with order three.
-_CONTEXTS = (0xFF000000, 0xFFFF0000, 0xFFFFFF00, 0xFFFFFFFF, 0xFFFFFF00_FFFFFF00)
+# The bits of an event that each predictor looks at: orders one to four, then the word so far.
+_CONTEXTS = (0xFF000000, 0xFFFF0000, 0xFFFFFF00, 0xFFFFFFFF, 0xFFFFFF00_FF000000)
 TABLE_BITS = (17, 19, 20, 20, 22)
 
 _ORDER = 4
@@ -28,6 +28,7 @@ _COUNT_LEVELS = 16
 _LOGIT_LEVELS = 8
 _PRIOR_COUNT = 0.2
 _MOST_LOGIT = 14
+_LONGEST_STEP = 0.1
 _LETTER_CODES = mix(np.arange(1 << 12)).astype(np.uint32)
 
 
@@ -106,7 +107,8 @@ class GatedMixer:
             self.curvature[:, column, row] = self.curvature[:, row, column]
         used = np.flatnonzero(np.bincount(gates))
         gradient = np.stack([np.bincount(gates, row * times * errors)[used] for row in inputs], axis=1)
-        self.weights[used] += np.linalg.solve(self.curvature[used], 2 * gradient[..., None])[..., 0].clip(-0.25, 0.25)
+        steps = np.linalg.solve(self.curvature[used], gradient[..., None])[..., 0]
+        self.weights[used] += steps / np.maximum(np.abs(steps).max(axis=1, keepdims=True) / _LONGEST_STEP, 1)
         return logits
 
 
