@@ -2,7 +2,8 @@
 
 No table of pairs is ever made. Equal sets count once. Each remaining document is first compared around the one it
 shares most bands with, which settles a group of any size in linear time. Only buckets that still mix groups after that
-are compared in full, in tiles of bounded size, and never within their largest group.
+are compared in full, in tiles of bounded size, and never within their largest group. Before that, counting shingles
+clears a large bucket of all documents that merely share a passage.
 """
 
 from collections.abc import Iterator
@@ -86,9 +87,9 @@ def merge_similar(values: np.ndarray, sizes: np.ndarray, labels: np.ndarray, sim
 def _confirm(pooled: DataFrame, texts: DataFrame, similarity: Similarity, exhaustive: bool) -> DataFrame:
     """Links between the components of documents that are similar and in one pool.
 
-    `pooled` has `pool`, `node`, `n_shingles`, `component` and `core`, which marks members known to be connected. The
-    core and the others are cut into blocks. Every other block meets every core block in a tile; if `exhaustive`, the
-    other blocks also meet each other.
+    `pooled`, a stored table that is used up, has `pool`, `node`, `n_shingles`, `component` and `core`, which marks
+    members known to be connected. The core and the others are cut into blocks. Every other block meets every core block
+    in a tile; if `exhaustive`, the other blocks also meet each other.
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,10 +101,9 @@ def _confirm(pooled: DataFrame, texts: DataFrame, similarity: Similarity, exhaus
                 merge_similar(values[offsets[start] : offsets[end]], sizes[start:end], after[start:end], similarity)
             yield pa.record_batch([before, after], ["node", "component"]).filter(before != after)
 
-    pooled = store(pooled)
     core, cores, others = F.col("core"), F.col("cores"), F.col("others")
     load = (F.col("n_shingles") + _SHINGLES_PER_DOCUMENT) / similarity.block_shingles
-    blocks = (F.ceil(F.sum(F.when(side, F.least(load, F.lit(1))))) for side in (core, ~core))
+    blocks = (F.ceil(F.coalesce(F.sum(F.when(side, F.least(load, F.lit(1)))), F.lit(1))) for side in (core, ~core))
     pools = store(pooled.groupBy("pool").agg(*blocks).toDF("pool", "cores", "others"))
     block = F.when(core, others + F.pmod(F.xxhash64("node"), cores)).otherwise(F.pmod(F.xxhash64("node"), others))
     lowest = F.when(core | F.lit(exhaustive), 0).otherwise(others)
@@ -140,6 +140,47 @@ def _mixed_buckets(labelled: DataFrame) -> DataFrame:
     return buckets.where("parts > 1").drop("parts")
 
 
+def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The stored `node` of those members that have enough shingles in common with all other components together.
+
+    No other member can be similar to a single document of another component, so leaving it out loses no link.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            values, offsets = shingle_sets(batch["text"], similarity.shingle_words)
+            yield batch.drop_columns(["text"]).append_column("shingles", list_array(values.view(np.int64), offsets))
+
+    named = members.join(texts, "node").select("node", F.xxhash64("text").alias("version"), "component", "text")
+    sets = store(named.mapInArrow(list_shingles, "node long, version long, component long, shingles array<long>"))
+    shingles = sets.withColumn("size", F.size("shingles")).withColumn("shingles", F.explode("shingles"))
+    shingles = shingles.withColumnRenamed("shingles", "shingle")
+    spans = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("bridges"))
+    bridges = store(spans.where("bridges").select("shingle"))
+    bridging = lookup(prefilter(shingles, bridges, ["shingle"]), bridges, ["shingle"], "left_semi")
+    counted = bridging.groupBy("node", "version", "size").count()
+    able = store(counted.where(100 * F.col("count") >= similarity.percent * F.col("size")).select("node"))
+    discard(sets, bridges)
+    return able
+
+
+def _open_pools(labelled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pool the buckets that hold several components. Overlapping ones share a pool, so a text travels once for all."""
+    mixed = store(_mixed_buckets(labelled))
+    large = (F.col("size") > _SMALL_BUCKET).alias("large")
+    pool = F.xxhash64("largest", F.when(~large, F.col("pivot"))).alias("pool")
+    core = (F.col("component") == F.col("largest")).alias("core")
+    members = lookup(labelled, mixed, ["bucket"]).select(pool, "node", "n_shingles", "component", core, large)
+    pooled = store(members.distinct())
+    discard(mixed)
+    if (crowded := pooled.where("large")).isEmpty():
+        return pooled
+    able = _able_to_link(crowded.select("node", "component").distinct(), texts, similarity)
+    cleared = store(pooled.where("NOT large").unionByName(crowded.join(sized_for_join(able), "node", "left_semi")))
+    discard(pooled, able)
+    return cleared
+
+
 def _components(sets: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
     banded = sets.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     extremes = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
@@ -148,18 +189,13 @@ def _components(sets: DataFrame, documents: DataFrame, similarity: Similarity) -
     involved = store(members.select("node").distinct())
     texts = prefilter(documents.toDF("node", "text"), involved, ["node"])
     texts = store(texts.join(sized_for_join(involved), "node", "left_semi"))
-    star_links = _confirm(_stars(members), texts, similarity, exhaustive=False)
+    star_links = _confirm(store(_stars(members)), texts, similarity, exhaustive=False)
     settled = union_find(star_links)
 
     labelled = store(_with_component(members, settled))
-    mixed = store(_mixed_buckets(labelled))
-    # Buckets that overlap much share a pool, so that a text travels once for all of its bands.
-    pool = F.xxhash64("largest", F.when(F.col("size") <= _SMALL_BUCKET, F.col("pivot"))).alias("pool")
-    core = (F.col("component") == F.col("largest")).alias("core")
-    pooled = lookup(labelled, mixed, ["bucket"]).select(pool, "node", "n_shingles", "component", core).distinct()
-    other_links = _confirm(pooled, texts, similarity, exhaustive=True)
+    other_links = _confirm(_open_pools(labelled, texts, similarity), texts, similarity, exhaustive=True)
     components = union_find(settled.union(other_links))
-    discard(buckets, members, involved, texts, star_links, settled, labelled, mixed, other_links)
+    discard(buckets, members, involved, texts, star_links, settled, labelled, other_links)
     return components
 
 

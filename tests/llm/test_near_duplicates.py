@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from cinderline.llm import near_duplicates
 from cinderline.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
@@ -79,6 +80,20 @@ def test_groups_equal_those_of_comparing_all_pairs(request, session, block_shing
     assert rows_of(found) == by_all_pairs(numbered, 5)
 
 
+def test_documents_that_only_share_a_passage_are_never_compared_in_tiles(spark, monkeypatch):
+    texts = {number: f"{prose('shared', 60)} {prose(number, 20)}" for number in range(400)}
+    texts |= {900: f"{prose('shared', 60)} one", 901: f"{prose('shared', 60)} two"}
+    confirm, compared = near_duplicates._confirm, []
+
+    def counting(pooled, *arguments, exhaustive):
+        compared.append(pooled.where("large").select("node").distinct().count() if exhaustive else None)
+        return confirm(pooled, *arguments, exhaustive=exhaustive)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    assert rows_of(group_near_duplicates(frame(spark, "documents", texts.items()))) == by_all_pairs(texts, 5)
+    assert compared[-1] == 2
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     rows = [(2, prose(1, 50)), (2, prose(1, 50)), (5, prose(1, 49)), (None, prose(2, 9)), (7, None), (8, None)]
     documents = with_clashes(frame(spark, "documents", rows))
