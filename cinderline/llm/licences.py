@@ -56,8 +56,9 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Look up each entire `text`, and each entire line of it, among the wordings (`licence`, `text`) of a catalogue.
 
     Returns per `doc_id` the sorted `licences`, the first of them as `licence` (null if none), `is_licence_text` if the
-    entire document is one wording, and `n_notices`, the lines that are one. A null or empty text matches nothing. Rows
-    that share an id, null too, are reported together. Other columns, and wordings with a null, are ignored.
+    entire document is one wording, which then overrules its lines, and `n_notices`, the lines that are one. A null or
+    empty text matches nothing. Rows that share an id, null too, are reported together. Other columns, and wordings
+    with a null, are ignored.
     """
     canonical = F.col("canonical")
     wordings = catalogue.select("licence", canonical_lines(F.col("text")).alias("canonical")).dropna()
@@ -66,7 +67,8 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", canonical_lines(F.coalesce("text", F.lit(""))).alias("canonical"))
     units = texts.select("doc_id", F.posexplode(F.array_prepend(F.split(canonical, "\n"), _entire(canonical))))
     hashed = units.select("doc_id", (F.col("pos") == 0).alias("entire"), _digest(F.col("col")))
-    found, licences = F.col("licence").isNotNull(), F.array_sort(F.collect_set("licence"))
+    found, of_entire = F.col("licence").isNotNull(), F.collect_set(F.when(F.col("entire"), F.col("licence")))
+    licences = F.array_sort(F.when(F.size(of_entire) > 0, of_entire).otherwise(F.collect_set("licence")))
     return (
         lookup(hashed, digests, ["digest"], "left", costly=True)
         .where(found | F.col("entire"))
@@ -74,7 +76,7 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
         .agg(
             F.get(licences, 0).alias("licence"),
             licences.alias("licences"),
-            F.bool_or(found & F.col("entire")).alias("is_licence_text"),
+            (F.size(of_entire) > 0).alias("is_licence_text"),
             F.count_if(~F.col("entire")).alias("n_notices"),
         )
     )
