@@ -64,6 +64,16 @@ def prefilter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
 
 
+def join_few(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or semi join, without hot keys, to a stored `table` that matches few of the `rows`.
+
+    The table is broadcast if it is small. Otherwise a `prefilter` keeps most other rows out of the shuffle.
+    """
+    if fits_broadcast(table):
+        return rows.join(table.hint("broadcast"), list(keys), how)
+    return prefilter(rows, table, keys).join(table.hint("merge"), list(keys), how)
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, strategy: str) -> DataFrame:
     renamed = {key: f"_table_{key}" for key in keys}
     same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))

@@ -10,7 +10,7 @@ from cinderline.functions.numbers import whole_quotient
 from cinderline.operators.aggregates import group_count, group_sum
 from cinderline.operators.cleaning import deduplicate, nan_to_null
 from cinderline.operators.conform import conform_types
-from cinderline.operators.joins import prefilter, sized_for_join
+from cinderline.operators.joins import join_few, prefilter, sized_for_join
 from cinderline.plans.refresh.curate import curate
 from cinderline.plans.refresh.load import load_tables
 from cinderline.schemas import FACT_TABLE, FILE_COLUMNS
@@ -157,8 +157,7 @@ def corrected_totals(totals: DataFrame, observations: DataFrame, fixes: DataFram
     """
     winners = materialize(winning_fixes(fixes))
     counting = nan_to_null(observations.where(counts_toward_totals()))
-    positions = winners.select("src_pos")
-    removed = prefilter(counting, positions, ["src_pos"]).join(sized_for_join(positions), "src_pos", "left_semi")
+    removed = join_few(counting, winners.select("src_pos"), ["src_pos"], "left_semi")
     added = winners.where((F.col("fix_kind") == "upsert") & counts_toward_totals())
     signed = removed.selectExpr(*FILE_COLUMNS, "-1 AS change").union(added.selectExpr(*FILE_COLUMNS, "1 AS change"))
     changes = materialize(group_sum(signed, FILE_COLUMNS, "change", "change").where("change <> 0"))

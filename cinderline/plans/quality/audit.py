@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinderline.functions.numbers import INFINITY
 from cinderline.operators.cleaning import nan_to_null
 from cinderline.operators.conform import misfit_reason, misfits
-from cinderline.operators.joins import lookup, prefilter, sized_for_join
+from cinderline.operators.joins import join_few, lookup
 from cinderline.operators.quantiles import exact_medians
 from cinderline.plans.refresh.curate import Curation, curate
 from cinderline.plans.refresh.extract import read_current_weather
@@ -86,7 +86,7 @@ def explain_rejections(observations: DataFrame, curation: Curation) -> DataFrame
     copies = observations.select("src_pos").join(curation.screened.select("src_pos"), "src_pos", "left_anti")
     verdicts = refused.union(misfits(curation.rows, FACT_TABLE).select("src_pos", "reason"))
     verdicts = materialize(verdicts.union(copies.withColumn("reason", F.lit("repeated"))))
-    rejected = materialize(prefilter(observations, verdicts, ["src_pos"]).join(sized_for_join(verdicts), "src_pos"))
+    rejected = materialize(join_few(observations, verdicts, ["src_pos"]))
 
     is_copy = F.col("reason") == "repeated"
     firsts = curation.screened.where("copies > 1").select(*FILE_COLUMNS, F.col("src_pos").alias("kept_src_pos"))

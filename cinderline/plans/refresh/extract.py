@@ -8,7 +8,7 @@ from cinderline.functions.json_values import json_number, json_string
 from cinderline.operators.arrivals import arrived_lately
 from cinderline.operators.cleaning import nan_to_null
 from cinderline.operators.columns import compute_once
-from cinderline.operators.joins import prefilter, sized_for_join
+from cinderline.operators.joins import join_few
 from cinderline.operators.weather import DOCUMENT, apply_fallback, parse_document, parse_weather
 from cinderline.schemas import FALLBACK_SOURCE, FILE_COLUMNS, RAW_SCHEMA, WEATHER_MEASURES, WEATHER_SCHEMA
 from cinderline.session import concurrently
@@ -65,8 +65,7 @@ def current_weather(locations: DataFrame, responses: DataFrame) -> DataFrame:
     """
     turn = F.expr("unix_micros(requested_at) * 18446744073709551616BD + response_id")
     chosen = materialize(responses.groupBy("location_id").agg(F.max_by("response_id", turn).alias("response_id")))
-    wanted = chosen.select("response_id")
-    winners = prefilter(responses, wanted, ["response_id"]).join(sized_for_join(wanted), "response_id", "left_semi")
+    winners = join_few(responses, chosen.select("response_id"), ["response_id"], "left_semi")
     latest = winners.select("location_id", F.struct("http_status", "error", "body").alias("answer")).distinct()
     answered = locations.join(latest.hint("merge"), "location_id", "left").select("*", "answer.*")
     weather = apply_fallback(parse_weather(answered)).select(
