@@ -21,7 +21,7 @@ from cinderline.llm.superminhash import band_keys, shingle_sets, signatures
 from cinderline.llm.tables import read_table, spread, store
 from cinderline.llm.texts import slices
 from cinderline.llm.union_find import union_find
-from cinderline.operators.joins import lookup, prefilter, sized_for_join
+from cinderline.operators.joins import join_few, lookup, prefilter, sized_for_join
 from cinderline.sources.scratch import discard
 
 _SKETCH_SLICE_BYTES = 1 << 19
@@ -187,8 +187,7 @@ def _components(sets: DataFrame, documents: DataFrame, similarity: Similarity) -
     buckets = store(extremes.where("pivot < last").drop("last"))
     members = store(lookup(prefilter(banded, buckets, ["bucket"]), buckets, ["bucket"]))
     involved = store(members.select("node").distinct())
-    texts = prefilter(documents.toDF("node", "text"), involved, ["node"])
-    texts = store(texts.join(sized_for_join(involved), "node", "left_semi"))
+    texts = store(join_few(documents.toDF("node", "text"), involved, ["node"], "left_semi"))
     star_links = _confirm(store(_stars(members)), texts, similarity, exhaustive=False)
     settled = union_find(star_links)
 

@@ -23,7 +23,7 @@ from cinderline.llm.induced_sorting import sort_suffixes
 from cinderline.llm.spill import Spill
 from cinderline.llm.tables import read_table, spread, store
 from cinderline.llm.texts import slices, text_bytes
-from cinderline.operators.joins import lookup, prefilter, sized_for_join
+from cinderline.operators.joins import join_few, lookup, prefilter, sized_for_join
 from cinderline.sources.folders import shared_folder
 from cinderline.sources.scratch import discard
 
@@ -123,7 +123,7 @@ def _shard(pieces: DataFrame, length: int, anchor_length: int, shard_bytes: int)
     routes = store(variants.groupBy("anchor").agg(F.when(undecided, route).alias("route")).dropna())
     wanted = F.sort_array(F.collect_list(F.struct("route", "start", "windows"))).alias("wanted")
     requests = store(lookup(variants, routes, ["anchor"]).groupBy(*_PIECE).agg(wanted))
-    asked = prefilter(pieces, requests, ["doc_id"]).join(sized_for_join(requests), _PIECE)
+    asked = join_few(pieces, requests, _PIECE)
     excerpts = store(asked.mapInArrow(partial(_excerpts, length=length), f"{_PIECE_SCHEMA}, route long, text binary"))
     discard(candidates, variants, routes, requests)
     return copied, excerpts
