@@ -3,7 +3,8 @@
 A token is an element or a run of text, in the role that its path gives it. Its occurrence vector counts it on each page
 of the host, and tokens with equal vectors form an equivalence class. A class that is large and frequent was hardly made
 by chance, but by one part of a template. Where such classes keep their order and nest, they are the page's template.
-What remains are the slots, and the article is the slot that holds most of the host's changing prose.
+What remains are the slots. A slot that only rotates a stock of texts is set aside too, and the article is the slot that
+holds most of the host's changing prose.
 """
 
 from collections import Counter, defaultdict
@@ -22,47 +23,54 @@ from cinderline.operators.joins import lookup
 from cinderline.sources.scratch import discard
 
 _PAGE_TOKEN = 0
-_TOTALS = ("pages", "vector", "place", "weight")
-_TOKEN_SCHEMA = f"host string, token long, is_text boolean, {', '.join(f'{name} long' for name in _TOTALS)}"
+_TOTALS = ("pages", "vector", "place", "weight", "texts")
+_TOKEN_SCHEMA = f"host string, token long, slot long, {', '.join(f'{name} long' for name in _TOTALS)}"
 
 # Fixed text inside an element that repeats freely may be chance, unless at least this many pages agree.
 _CONVINCING_PAGES = 8
+_STOCK_SHARE = 0.9
 _TITLE_FACTOR = 3
 _ARTICLE_FACTOR = 10
 
 
 def _slot_weights(blocks: list[Block]) -> dict[int, int]:
-    """For each role of container, the prose that one instance holds; more if it has the title or lies in an article."""
+    """For each role of container, the prose that one instance holds; more if it follows a title or is an article."""
     prose: Counter[Element] = Counter()
+    blocks = [block for block in blocks if not block.furniture]
+    titled = {block.element.container for title, block in pairwise(blocks) if title.element.tag == "h1" and title.prose}
     for block in blocks:
-        if not block.furniture:
-            prose[block.element.container] += block.prose
+        prose[block.element.container] += block.prose
     totals, instances = Counter(), Counter()
     for container, chars in prose.items():
-        factor = (_TITLE_FACTOR if container.has_title else 1) * (_ARTICLE_FACTOR if container.article else 1)
+        factor = (_TITLE_FACTOR if container in titled else 1) * (_ARTICLE_FACTOR if container.article else 1)
         totals[container.role] += chars * factor
         instances[container.role] += 1
     return {role: total // instances[role] for role, total in totals.items()}
 
 
 def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums per host and token. A vector is kept as its product with a random number per page, which adds up."""
+    """Sums per host and token. A vector is kept as its product with a random number per page, which adds up.
+
+    A text comes with the role of its container as `slot`, and a container with the number of its `texts`.
+    """
     for batch in batches:
         sums = defaultdict(lambda: [0] * len(_TOTALS))
         for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
             page, draw = Page(html.as_py()), (xxh3_64_intdigest(html.as_buffer()) >> 36) + 1
             weights = _slot_weights(page.blocks)
-            found = [(element.role, False, element.place) for element in page.elements]
-            found += [(block.token, True, block.place) for block in page.blocks if not block.furniture]
-            counts = Counter(token for token, _, _ in found)
-            for token, is_text, place in found:
+            slots = {block.token: block.element.container.role for block in page.blocks if not block.furniture}
+            found = [(element.role, element.place) for element in page.elements]
+            found += [(block.token, block.place) for block in page.blocks if block.token in slots]
+            counts, texts = Counter(token for token, _ in found), Counter(slots.values())
+            for token, place in found:
                 if count := counts.pop(token, 0):
-                    totals = sums[host, token, is_text]
-                    for index, amount in enumerate((1, count * draw, place, weights.get(token, 0))):
+                    totals = sums[host, token, slots.get(token)]
+                    for index, amount in enumerate((1, count * draw, place, weights.get(token, 0), texts[token])):
                         totals[index] += amount
         if sums:
             columns = [*zip(*sums, strict=True), *zip(*sums.values(), strict=True)]
-            yield pa.record_batch(columns, ["host", "token", "is_text", *_TOTALS])
+            types = {"host": pa.string()} | dict.fromkeys(["token", "slot", *_TOTALS], pa.int64())
+            yield pa.record_batch(columns, schema=pa.schema(types))
 
 
 def _host() -> Column:
@@ -74,21 +82,23 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
 
     A class is frequent if it is on `min_pages` pages and `min_share` of the host's, which bounds a template by the size
     of 1 / `min_share` average pages; it is large if it has an element and another token. Each token comes with its
-    class, its number of pages, its mean place and, for a container, the mean weight of its slot.
+    class, its number of pages, its mean place and, for a container, the mean weight of its slot and whether nearly all
+    its texts are `stock`, that is, on `min_pages` pages or more.
     """
     located = pages.select(_host(), F.make_valid_utf8("html").alias("html")).where("host <> '' AND html <> ''")
     tallies = located.mapInArrow(_tally_tokens, _TOKEN_SCHEMA).withColumn("vector", F.col("vector").cast("decimal(28)"))
-    summed = tallies.groupBy("host", "token", "is_text").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    summed = tallies.groupBy("host", "token", "slot").agg(*(F.sum(name).alias(name) for name in _TOTALS))
     tokens = store(summed.where(F.col("pages") >= min_pages))
     hosts = tokens.where(F.col("token") == _PAGE_TOKEN).select("host", F.col("pages").alias("host_pages"))
     frequent = lookup(tokens, hosts, ["host"]).where(F.col("pages") >= min_share * F.col("host_pages"))
+    recurring = tokens.groupBy("host", F.col("slot").alias("token")).agg(F.sum("pages").alias("recurring")).dropna()
+    stock = F.coalesce(F.col("recurring") >= _STOCK_SHARE * F.col("texts"), F.lit(False)).alias("stock")
 
     means = ((F.col(name) / F.col("pages")).alias(name) for name in ("place", "weight"))
-    member = F.struct("token", F.xxhash64("pages", "vector").alias("class_id"), "pages", *means)
-    classes = frequent.groupBy("host", "pages", "vector").agg(
-        F.collect_list(member).alias("members"), F.bool_and("is_text").alias("only_text")
-    )
-    large = classes.where((F.size("members") > 1) & ~F.col("only_text"))
+    member = F.struct("token", F.xxhash64("pages", "vector").alias("class_id"), "pages", *means, stock)
+    classes = frequent.join(recurring, ["host", "token"], "left").groupBy("host", "pages", "vector")
+    gathered = classes.agg(F.collect_list(member).alias("members"), F.bool_or(F.isnull("slot")).alias("has_element"))
+    large = gathered.where((F.size("members") > 1) & F.col("has_element"))
     templates = store(large.groupBy("host").agg(F.flatten(F.collect_list("members")).alias("template")))
     discard(tokens)
     return templates
@@ -115,7 +125,11 @@ def _fit_template(page: Page, template: dict[int, dict]) -> tuple[set[Element],
             nested.add(element)
 
     def is_fixed(block: Block) -> bool:
-        if class_of(block.token) not in ordered or block.element.container not in nested:
+        if (container := block.element.container) not in nested or container.role not in template:
+            return False
+        if template[container.role]["stock"] and container.tag not in ("article", "main") and not container.has_title:
+            return True
+        if class_of(block.token) not in ordered:
             return False
         with_its_element = class_of(block.token) == class_of(block.element.role)
         return with_its_element or template[block.token]["pages"] >= _CONVINCING_PAGES
@@ -126,9 +140,8 @@ def _fit_template(page: Page, template: dict[int, dict]) -> tuple[set[Element],
 def _article_blocks(page: Page, role: int, fixed: set[int]) -> list[Block]:
     """The blocks in the slot of this role, or in the article around it, with the title if that stands just before."""
     holders = [element for element in page.elements if element.role == role]
-    slot = holders[0] if len(holders) == 1 else holders[0].parent
-    slot = slot.article or slot
-    blocks = page.blocks[slot.first : max(slot.end, holders[-1].end)]
+    slot, last = (holder.article or holder for holder in (holders[0], holders[-1]))
+    blocks = page.blocks[slot.first : last.end]
     if blocks and slot.parent and not slot.has_title:
         before = page.blocks[slot.parent.first : slot.first]
         masthead = slot.parent.tag in ("", "html", "body")

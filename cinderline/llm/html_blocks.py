@@ -88,6 +88,10 @@ def _token(role: int, text: str) -> int:
     return xxh3_64_intdigest(text.encode(), role) >> 1
 
 
+def _wraps_a_paragraph(element: Element) -> bool:
+    return element.tag == "div" and not element.name and element.end - element.first == 1
+
+
 class Page:
     """The `elements` and `blocks` of a page, each in page order. The first element is an unnamed root."""
 
@@ -177,10 +181,13 @@ class Page:
         root.container = root
         for block in self.blocks:
             prose_before.append(prose_before[-1] + block.prose)
+        wrappers = Counter(element.parent for element in self.elements if _wraps_a_paragraph(element))
         for element in self.elements[1:]:
             parent, tag = element.parent, element.tag
             name = "" if tag in ("html", "body") else element.name
             box = tag in ("div", "td") and not name and (element.branches or element.end - element.first > 1)
+            # Boxes of one paragraph each that make up most of their parent are one running text.
+            box &= not (_wraps_a_paragraph(element) and wrappers[parent] >= max(2, 0.6 * (parent.end - parent.first)))
             boxes[parent] += box
             element.role = _token(parent.role, f"<{tag} {boxes[parent] if box else name}")
             element.furniture = self._is_furniture(element, prose_before)

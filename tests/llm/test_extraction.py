@@ -30,13 +30,20 @@ def named_layout(number, paragraphs):
     )
 
 
+def rotating_layout(number, paragraphs):
+    """Names mean nothing, each paragraph has a box of its own, and a few long texts take turns in and beside them."""
+    boxes = [f"<div><p>{paragraph}</p></div>" for paragraph in paragraphs]
+    boxes.insert(1, f'<div class="q7">{prose(f"offer {number % 3}", 30)}</div>')
+    return f'<div class="zx">{prose(f"teaser {number % 4}", 400)}</div><div class="k2">{"".join(boxes)}</div>'
+
+
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_a_hosts_template_sets_its_articles_apart(request, session):
-    articles = {n: [prose(f"{n}.{place}", 20) for place in range(2 + n % 4)] for n in range(24)}
-    for number in range(0, 24, 4):
+    articles = {n: [prose(f"{n}.{place}", 20) for place in range(2 + n % 4)] for n in range(36)}
+    for number in range(0, 36, 4):
         articles[number].append("A line that many articles quote.")
-    layouts = {n: ("bare", bare_layout) if n < 12 else ("named", named_layout) for n in articles}
-    rows = [(n, f"https://{host}.example/{n}", layout(n, articles[n])) for n, (host, layout) in layouts.items()]
+    layouts = (bare_layout, named_layout, rotating_layout)
+    rows = [(n, f"https://site{n // 12}.example/{n}", layouts[n // 12](n, articles[n])) for n in articles]
     pages = frame(request.getfixturevalue(session), "pages", rows)
     extracted = extract_main_text(pages, deduce_templates(pages)).select("page_id", "text")
     assert dict(rows_of(extracted)) == {number: "\n\n".join(blocks) for number, blocks in articles.items()}
