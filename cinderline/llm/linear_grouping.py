@@ -15,6 +15,8 @@ from cinderline.llm.arrays import offsets_of
 _OPTIMALITY_GAP = 2e-4
 _MOST_PRICINGS = 200
 _ZERO = 1e-7
+_TOLERATED_WASTE = 0.002
+_MOST_FINE_GROUPS = 512
 
 
 class Placement(NamedTuple):
@@ -138,8 +140,8 @@ class _Plan:
             rank += filled.sequences * each
 
 
-def plan_packing(counts: np.ndarray, groups: int = 384, small_share: float = 0.125) -> list[Placement]:
-    """Place `counts[length]` pieces of each length from 1 to the capacity, `len(counts) - 1`.
+def _plan_by_grouping(counts: np.ndarray, groups: int, small_share: float) -> _Plan:
+    """One run of the scheme.
 
     Pieces longer than `small_share` of the capacity are cut into `groups` of equal cardinality and rounded up to the
     longest of their group. The configurations of those few sizes are optimised, and actual pieces take their slots.
@@ -166,4 +168,17 @@ def plan_packing(counts: np.ndarray, groups: int = 384, small_share: float = 0.1
         for rank, end in zip(next_rank, ends.tolist(), strict=True):
             plan.best_fit(rank, end)
     plan.best_fit(max(full, large_end), int(counts[1:].sum()))
+    return plan
+
+
+def plan_packing(counts: np.ndarray, groups: int = 1024) -> list[Placement]:
+    """Place `counts[length]` pieces of each length from 1 to the capacity, `len(counts) - 1`.
+
+    Where short pieces abound, it pays to call only those over a third large: the short ones fill what rounding leaves.
+    If that wastes room, the scheme is run again with far more pieces in the configurations, and the better plan wins.
+    """
+    plan = _plan_by_grouping(counts, groups, small_share=1 / 3)
+    if plan.sequences - 1 > (1 + _TOLERATED_WASTE) * (counts @ np.arange(len(counts))) / plan.capacity:
+        finer = _plan_by_grouping(counts, min(groups, _MOST_FINE_GROUPS), small_share=1 / 8)
+        plan = finer if finer.sequences < plan.sequences else plan
     return plan.placements

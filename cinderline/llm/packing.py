@@ -12,7 +12,7 @@ from cinderline.sources.scratch import discard
 from cinderline.sources.tables import small_table
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, groups: int = 384) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, groups: int = 1024) -> DataFrame:
     """Add the `sequence_id` and `offset` of each of the `pieces`, which have `doc_id`, `piece` and `length`.
 
     Only the histogram of lengths is collected. The plan made from it has a few rows per length whatever the corpus's
