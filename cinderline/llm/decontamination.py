@@ -173,14 +173,14 @@ def find_leaks(
     answer = F.make_valid_utf8("answer") if "answer" in benchmark.columns else F.lit("")
     items = store(benchmark.select(F.col("item_id").cast("long"), text, answer.alias("answer")).distinct())
     texts = documents.select(F.col("doc_id").cast("long"), text)
-    term_vectors = context.broadcast(fit_term_vectors(texts, items))
+    term_vectors = context.broadcast(fit_term_vectors(texts, items).astype(np.float16))
 
     def search_for(block: DataFrame) -> DataFrame:
         shared = context.broadcast(block.toArrow())
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sought = pa.record_batch([column.combine_chunks() for column in shared.value], shared.value.column_names)
-            return _search(batches, sought, term_vectors.value, evidence)
+            return _search(batches, sought, term_vectors.value.astype(np.float32), evidence)
 
         matches = store(texts.mapInArrow(search, _MATCH_SCHEMA))
         shared.destroy()

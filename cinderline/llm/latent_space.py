@@ -84,12 +84,13 @@ def _sketch(texts: DataFrame, columns: int, width: int, signs_per_row: int) -> t
 
 def _grams(corpus: DataFrame, focus: DataFrame, basis: np.ndarray) -> np.ndarray:
     """For both tables, the Gram matrix of their passages' projections on the basis."""
-    shared = corpus.sparkSession.sparkContext.broadcast(basis)
+    shared = corpus.sparkSession.sparkContext.broadcast(basis.astype(np.float16))
 
     def add_passages(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+        vectors = shared.value.astype(np.float32)
         for side, total in enumerate(totals):
             for part in slices([batch.filter(pc.equal(batch["side"], side))], SLICE_BYTES):
-                projected = embed(terms_of(part["text"]).rows(PASSAGE_WORDS, len(shared.value))[0], shared.value)
+                projected = embed(terms_of(part["text"]).rows(PASSAGE_WORDS, len(vectors))[0], vectors)
                 total += projected.T @ projected
 
     both = corpus.selectExpr("text", "0 AS side").union(focus.selectExpr("text", "1 AS side"))
