@@ -26,8 +26,8 @@ _PAGE_TOKEN = 0
 _TOTALS = ("pages", "vector", "place", "weight", "texts")
 _TOKEN_SCHEMA = f"host string, token long, slot long, {', '.join(f'{name} long' for name in _TOTALS)}"
 
-# Fixed text inside an element that repeats freely may be chance, unless at least this many pages agree.
-_CONVINCING_PAGES = 8
+# A class whose tokens change places, or whose text lies in a repeating element, may be chance on fewer pages than this.
+_CONVINCING_PAGES = 5
 _STOCK_SHARE = 0.9
 _TITLE_FACTOR = 3
 _ARTICLE_FACTOR = 10
@@ -98,7 +98,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     member = F.struct("token", F.xxhash64("pages", "vector").alias("class_id"), "pages", *means, stock)
     classes = frequent.join(recurring, ["host", "token"], "left").groupBy("host", "pages", "vector")
     gathered = classes.agg(F.collect_list(member).alias("members"), F.bool_or(F.isnull("slot")).alias("has_element"))
-    large = gathered.where((F.size("members") > 1) & F.col("has_element"))
+    large = gathered.where((F.size("members") > 1) & F.col("has_element") | F.array_contains("members.stock", True))
     templates = store(large.groupBy("host").agg(F.flatten(F.collect_list("members")).alias("template")))
     discard(tokens)
     return templates
@@ -111,10 +111,11 @@ def _fit_template(page: Page, template: dict[int, dict]) -> tuple[set[Element],
     """
     first_places = {element.role: element.place for element in reversed(page.elements)}
     first_places |= {block.token: block.place for block in reversed(page.blocks)}
-    orders = defaultdict(list)
-    for token in sorted(first_places.keys() & template.keys(), key=first_places.get):
+    known, orders = sorted(first_places.keys() & template.keys(), key=first_places.get), defaultdict(list)
+    for token in known:
         orders[template[token]["class_id"]].append(template[token]["place"])
     ordered = {class_id for class_id, places in orders.items() if all(a < b for a, b in pairwise(places))}
+    ordered |= {template[token]["class_id"] for token in known if template[token]["pages"] >= _CONVINCING_PAGES}
 
     def class_of(token: int) -> int | None:
         return template[token]["class_id"] if token in template else None
@@ -137,11 +138,27 @@ def _fit_template(page: Page, template: dict[int, dict]) -> tuple[set[Element],
     return nested, {block.token for block in page.blocks if is_fixed(block)}
 
 
-def _article_blocks(page: Page, role: int, fixed: set[int]) -> list[Block]:
-    """The blocks in the slot of this role, or in the article around it, with the title if that stands just before."""
+def _holders(page: Page, role: int, template: dict[int, dict]) -> list[Element]:
+    """The elements of a role, and their like beside them if the template does not fix how many of those there are."""
     holders = [element for element in page.elements if element.role == role]
+    first = holders[0]
+    if not first.ordinal or not (first.name or first.tag == "section"):
+        return holders
+    alike = [e for e in page.elements if (e.parent, e.tag, e.name) == (first.parent, first.tag, first.name)]
+    classes = {template.get(element.role, {}).get("class_id") for element in (first.parent, *alike)}
+    one_more = first.role_as(max(element.ordinal for element in alike) + 1)
+    return holders if len(classes) == 1 and None not in classes and one_more not in template else alike
+
+
+def _article_blocks(page: Page, holders: list[Element], fixed: set[int]) -> list[Block]:
+    """The blocks of the holders, or of the article around them, with the title if that stands just before.
+
+    Boxes within boxes after the last of the running text, as a thread of comments has them, are left out.
+    """
     slot, last = (holder.article or holder for holder in (holders[0], holders[-1]))
-    blocks = page.blocks[slot.first : last.end]
+    blocks, near = page.blocks[slot.first : last.end], {slot, last, *holders}
+    while blocks and (box := blocks[-1].element.container) not in near and box.parent.container not in near:
+        blocks.pop()
     if blocks and slot.parent and not slot.has_title:
         before = page.blocks[slot.parent.first : slot.first]
         masthead = slot.parent.tag in ("", "html", "body")
@@ -171,7 +188,8 @@ def main_text(html: str, template: dict[int, dict]) -> str:
             weights[role] = template[role]["weight"] - constant.get(role, 0)
     if max(weights.values(), default=0) <= 0:
         return ""
-    return "\n\n".join(block.text for block in _article_blocks(page, max(weights, key=weights.get), fixed))
+    holders = _holders(page, max(weights, key=weights.get), template)
+    return "\n\n".join(block.text for block in _article_blocks(page, holders, fixed))
 
 
 def _extract(hosts: pa.Array, htmls: pa.Array, templates: pa.Array) -> pa.Array:

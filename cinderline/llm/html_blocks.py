@@ -16,6 +16,7 @@ _FLOW = HEADINGS | frozenset(
 _FURNITURE = frozenset("head nav aside footer menu dialog button select label".split())
 _BLOCKS = _FLOW | frozenset("html head body main article section div td center form fieldset nav aside footer".split())
 _BLOCKS |= {"menu", "dialog"}
+_BOXES = ("div", "td", "section")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr", "tbody", "tfoot"})
@@ -37,7 +38,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORDS = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"[-_]\d{2,}\b")
+# Eight digits already exceed every code point, and Python refuses to read thousands.
+_OVERLONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -55,12 +59,17 @@ class Element:
     branches: bool = False
     has_title: bool = False
     has_main: bool = False
+    ordinal: int = 0
     role: int = 0
     furniture: bool = False
     in_header: bool = False
     article: "Element | None" = None
     container: "Element | None" = None
 
+    def role_as(self, ordinal: int) -> int:
+        """The role of the element at this place among its like."""
+        return _token(self.parent.role, f"<{self.tag} {self.name} {ordinal}")
+
 
 @dataclass(slots=True)
 class Block:
@@ -79,7 +88,8 @@ class Block:
 
 def _name_and_hiding(attributes: str) -> tuple[str, bool]:
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
-    name = " ".join(_NAME_WORDS.findall(" ".join(values.get(key, "") for key in ("class", "id", "role")))).lower()
+    names = _SERIAL_NUMBER.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
+    name = " ".join(_NAME_WORDS.findall(names)).lower()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     return name, bool(hidden)
 
@@ -114,7 +124,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if self._top.tag in _BLOCKS or self._top.parent is None:
-            self._runs.append(text := unescape(text))
+            self._runs.append(text := unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)))
             self._linked += len(text) * self._in_link
             self._after_break &= text.isspace()
 
@@ -144,7 +154,7 @@ class Page:
                 self._runs.append(" ")
                 self._after_break = True
             return
-        name, hidden = _name_and_hiding(attributes) if attributes else ("", False)
+        name, hidden = _name_and_hiding(attributes) if attributes and tag not in ("html", "body") else ("", False)
         self._in_link |= tag == "a"
         if tag in _BLOCKS:
             while tag in _ENDED_BY.get(self._top.tag, ()):
@@ -172,28 +182,29 @@ class Page:
             return True
         suspect = element.tag == "form" or _FURNITURE_WORDS.intersection(element.name.split())
         holds_most = 2 * (prose_before[element.end] - prose_before[element.first]) > prose_before[-1]
-        wraps_page = element.tag in ("html", "body", "main") or element.has_main or (element.has_title and holds_most)
+        is_story = element.has_title and (holds_most or element.tag == "article")
+        wraps_page = element.tag == "main" or element.has_main or is_story
         return bool(suspect) and not wraps_page
 
     def _assign_roles(self) -> None:
-        """Give equal tags different roles by their paths; unnamed layout boxes also by their place among their like."""
+        """Give equal tags different roles by their paths; layout boxes also by their place among their like."""
         root, boxes, prose_before = self.elements[0], Counter(), [0]
         root.container = root
         for block in self.blocks:
             prose_before.append(prose_before[-1] + block.prose)
         wrappers = Counter(element.parent for element in self.elements if _wraps_a_paragraph(element))
         for element in self.elements[1:]:
-            parent, tag = element.parent, element.tag
-            name = "" if tag in ("html", "body") else element.name
-            box = tag in ("div", "td") and not name and (element.branches or element.end - element.first > 1)
+            parent, tag, name = element.parent, element.tag, element.name
+            box = tag in _BOXES and (element.branches or element.end - element.first > 1)
             # Boxes of one paragraph each that make up most of their parent are one running text.
             box &= not (_wraps_a_paragraph(element) and wrappers[parent] >= max(2, 0.6 * (parent.end - parent.first)))
-            boxes[parent] += box
-            element.role = _token(parent.role, f"<{tag} {boxes[parent] if box else name}")
+            if box:
+                element.ordinal = boxes[parent.container, name] = boxes[parent.container, name] + 1
+            element.role = element.role_as(element.ordinal)
             element.furniture = self._is_furniture(element, prose_before)
             element.in_header = parent.in_header or tag == "header" or name.endswith("header")
             element.article = element if tag == "article" else parent.article
-            flows = tag in _FLOW or (tag in ("div", "td", "section") and not name and not box)
+            flows = tag in _FLOW or (tag in _BOXES and not name and not box)
             element.container = parent.container if flows else element
         for block in self.blocks:
             block.token = _token(block.element.role, f">{block.text}")

@@ -37,13 +37,43 @@ def rotating_layout(number, paragraphs):
     return f'<div class="zx">{prose(f"teaser {number % 4}", 400)}</div><div class="k2">{"".join(boxes)}</div>'
 
 
+def paragraphs_of(texts):
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+def remarks_on(number):
+    return paragraphs_of(prose(f"{number}:{place}", 7) for place in range(2))
+
+
+def numbered_layout(number, paragraphs):
+    thread = f'<div class="c4"><div class="c5">{remarks_on(number)}</div></div>'
+    return f'<div class="c1">{remarks_on(-number)}</div><div class="c2ad">{paragraphs_of(paragraphs)}{thread}</div>'
+
+
+def uniform_layout(number, paragraphs):
+    boxes = (remarks_on(-number), paragraphs_of(paragraphs), remarks_on(number))
+    return "".join(f'<div class="box">{content}</div>' for content in boxes)
+
+
+def sectioned_layout(number, paragraphs):
+    sections = "".join(f"<section><p>{text}</p></section>" for text in paragraphs)
+    return f"<div>{sections}</div><div>{remarks_on(number)}</div>"
+
+
+def table_layout(number, paragraphs):
+    rows = (f"<td>{remarks_on(-number)}", f"<td>{'<br><br>'.join(paragraphs)}<td>{remarks_on(number)}")
+    return f"<TABLE><tr>{'<tr>'.join(rows)}</TABLE>"
+
+
+LAYOUTS = (bare_layout, named_layout, rotating_layout, numbered_layout, uniform_layout, sectioned_layout, table_layout)
+
+
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_a_hosts_template_sets_its_articles_apart(request, session):
-    articles = {n: [prose(f"{n}.{place}", 20) for place in range(2 + n % 4)] for n in range(36)}
-    for number in range(0, 36, 4):
+    articles = {n: [prose(f"{n}.{place}", 20) for place in range(2 + n % 4)] for n in range(12 * len(LAYOUTS))}
+    for number in range(0, len(articles), 4):
         articles[number].append("A line that many articles quote.")
-    layouts = (bare_layout, named_layout, rotating_layout)
-    rows = [(n, f"https://site{n // 12}.example/{n}", layouts[n // 12](n, articles[n])) for n in articles]
+    rows = [(n, f"https://site{n // 12}.example/{n}", LAYOUTS[n // 12](n, articles[n])) for n in articles]
     pages = frame(request.getfixturevalue(session), "pages", rows)
     extracted = extract_main_text(pages, deduce_templates(pages)).select("page_id", "text")
     assert dict(rows_of(extracted)) == {number: "\n\n".join(blocks) for number, blocks in articles.items()}
@@ -63,11 +93,12 @@ def test_a_hosts_template_sets_its_articles_apart(request, session):
         ("<form><main><p>wrapped</p><ul><li><a href=x>More</a></ul></main></form>", "wrapped"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table></article>", "a\n\nb\n\nc"),
         ("plain text", "plain text"),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \N{REPLACEMENT CHARACTER}"),
         ("<nav><a href=/>Home</a></nav><p>cut off <a href='", "cut off"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=range(13),
+    ids=range(14),
 )
 def test_a_page_without_a_template_is_judged_by_its_structure(page, text):
     assert main_text(page, {}) == text
