@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from cinderline.llm.arrays import eight_bytes, mix, offsets_of
+from cinderline.llm.arrays import eight_bytes, mix
 from cinderline.llm.texts import BYTE_MASKS, LOWER_CASE, SPACE, text_bytes
 
 END_OF_TEXT = 0x0A

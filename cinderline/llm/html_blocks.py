@@ -26,8 +26,8 @@ _ENDED_BY |= dict.fromkeys(("p", "head"), _BLOCKS) | dict.fromkeys(HEADINGS, HEA
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split()
+    "pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
+    "subscribe toolbar widget".split()
 )
 
 _MARKUP = re.compile(

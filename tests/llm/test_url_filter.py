@@ -56,4 +56,5 @@ def test_many_nested_rules_across_many_ranges(strained):
 def test_without_a_usable_rule_every_row_gets_the_default(spark, rules):
     pages = with_clashes(frame(spark, "pages", [(None, "http://a.org/x")] * 2))
     judged = judge_urls(pages, small_table(spark, rules, RULE_SCHEMA))
-    assert rows_of(judged.select("host", "path", "rule", "verdict", "page")) == [("a.org", "/x", None, "allow", "theirs")] * 2
+    found = rows_of(judged.select("host", "path", "rule", "verdict", "page"))
+    assert found == [("a.org", "/x", None, "allow", "theirs")] * 2
