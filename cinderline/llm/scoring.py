@@ -6,7 +6,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +26,22 @@ _EVENTS_PER_STREAM = 2_000_000
 _LEAST_STEPS = 64
 
 
+class SharedCounts:
+    """The table of bit counts, broadcast in compressed form, since every machine keeps a copy on its disk."""
+
+    def __init__(self, spark: SparkSession, counts: np.ndarray):
+        self._bytes = counts.nbytes
+        self._packed = spark.sparkContext.broadcast(pa.compress(counts, "zstd", asbytes=True))
+
+    @property
+    def value(self) -> np.ndarray:
+        return np.frombuffer(pa.decompress(self._packed.value, self._bytes, "zstd"), np.float32).reshape(-1, 2)
+
+
 class MixingModel(NamedTuple):
     """The broadcast bit `counts`, whose size `table_bits` fixes, and the `weights` of the mixer and the refinement."""
 
-    counts: Broadcast
+    counts: SharedCounts
     table_bits: tuple[int, ...]
     weights: list[np.ndarray]
 
@@ -52,7 +63,7 @@ def _steps(batch: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, np.nd
     return ((events[start : start + size], times[start : start + size]) for start in range(0, len(batch), size))
 
 
-def _learn_weights(events: DataFrame, counts: Broadcast, table_bits: tuple[int, ...]) -> list[np.ndarray]:
+def _learn_weights(events: DataFrame, counts: SharedCounts, table_bits: tuple[int, ...]) -> list[np.ndarray]:
     """Learn online along shuffled streams that together hold all events; average each gate by what it has seen."""
     total = events.count()
     step = min(_EVENTS_AT_ONCE, total // _LEAST_STEPS + 1)
@@ -92,7 +103,7 @@ def train_mixing_model(documents: DataFrame, table_bits: tuple[int, ...] = TABLE
             context_mixing.count_bits(counts, context_mixing.bits_of(some, table_bits), times)
 
     shape = (context_mixing.table_size(table_bits), 2)
-    counts = documents.sparkSession.sparkContext.broadcast(sum_over_tasks(events, add_events, shape, np.float32))
+    counts = SharedCounts(documents.sparkSession, sum_over_tasks(events, add_events, shape, np.float32))
     weights = _learn_weights(events, counts, table_bits)
     discard(events)
     return MixingModel(counts, table_bits, weights)
