@@ -75,11 +75,31 @@ def _sketch(texts: DataFrame, columns: int, width: int, signs_per_row: int) -> t
             for band in np.array_split(np.arange(width), signs_per_row):
                 draw = mix(draw)
                 places = rows + band[draw % len(band), None] * columns
-                signs = np.repeat(np.where(draw >> 63, 1.0, -1.0), PASSAGE_WORDS)
+                signs = np.repeat(np.where(draw >> 63, 1, -1).astype(total.dtype), PASSAGE_WORDS)
                 np.add.at(total.reshape(-1), places.ravel(), signs)
 
-    total = sum_over_tasks(texts, add_passages, (width + 1, columns), np.float64)
-    return total[:width].T / np.sqrt(signs_per_row), total[width], total[width, 0]
+    total = sum_over_tasks(texts, add_passages, (width + 1, columns), np.float32)
+    total[:width] /= signs_per_row**0.5
+    return total[:width], total[width], float(total[width, 0])
+
+
+def _basis(corpus: DataFrame, focus: DataFrame, columns: int, width: int, share: float) -> tuple[np.ndarray, float]:
+    """Each term's IDF times its row of an orthonormal basis of the sketch, and the weight of a passage of `focus`.
+
+    The sketches are the largest arrays that the application itself holds, so they are changed in place.
+    """
+    sketch, holders, passages = _sketch(corpus.select("text"), columns, width, _SIGNS_PER_ROW)
+    focus_sketch, focus_holders, focus_passages = _sketch(focus.select("text"), columns, width, width)
+    weight = (share * max(passages, 1) / max(focus_passages, 1)) ** 0.5
+    idf = np.log((passages + focus_passages + 2) / (holders + focus_holders + 1))
+    idf[0] = 0
+    focus_sketch *= weight
+    sketch += focus_sketch
+    sketch *= idf
+    blocks = (block.astype(np.float64) for block in np.array_split(sketch, 64, axis=1))
+    squares, axes = np.linalg.eigh(sum(block @ block.T for block in blocks))
+    sketch *= idf
+    return sketch.T @ (axes / np.sqrt(squares.clip(1e-10 * max(squares[-1], 1)))).astype(np.float32), weight
 
 
 def _grams(corpus: DataFrame, focus: DataFrame, basis: np.ndarray) -> np.ndarray:
@@ -108,13 +128,7 @@ def fit_term_vectors(
     corpus, so that the space keeps what tells them apart however large the corpus is. Directions in which the corpus
     varies more than on average are damped, or else a passage's language would outweigh what it says.
     """
-    width = rank + _OVERSAMPLING
-    sketch, holders, passages = _sketch(corpus.select("text"), columns, width, _SIGNS_PER_ROW)
-    focus_sketch, focus_holders, focus_passages = _sketch(focus.select("text"), columns, width, width)
-    weight = np.sqrt(focus_weight * max(passages, 1) / max(focus_passages, 1))
-    idf = np.log((passages + focus_passages + 2) / (holders + focus_holders + 1))[:, None].astype(np.float32)
-    idf[0] = 0
-    basis = idf * np.linalg.qr(idf * (sketch + weight * focus_sketch).astype(np.float32)).Q
+    basis, weight = _basis(corpus, focus, columns, rank + _OVERSAMPLING, focus_weight)
     gram, focus_gram = _grams(corpus, focus, basis)
     top = np.linalg.eigh(gram + weight**2 * focus_gram).eigenvectors[:, -rank:]
     variances, axes = np.linalg.eigh(top.T @ gram @ top)

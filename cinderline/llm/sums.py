@@ -42,7 +42,7 @@ def sum_over_tasks(
         stripes = branches.applyInArrow(add_stripes, "start long, stripe binary, branch int")
         if tasks == 1:
             break
-    total, found = np.zeros(shape, dtype), stripes.toArrow()
-    for start, stripe in zip(found["start"].to_pylist(), found["stripe"], strict=True):
-        total.reshape(-1)[start : start + _STRIPE_ITEMS] = np.frombuffer(stripe.as_buffer(), dtype)
+    total = np.zeros(shape, dtype)
+    for start, stripe in stripes.select("start", "stripe").collect():
+        total.reshape(-1)[start : start + _STRIPE_ITEMS] = np.frombuffer(stripe, dtype)
     return total
