@@ -3,7 +3,7 @@
 No table of pairs is ever made. Equal sets count once. Each remaining document is first compared around the one it
 shares most bands with, which settles a group of any size in linear time. Only buckets that still mix groups after that
 are compared in full, in tiles of bounded size, and never within their largest group. Before that, counting shingles
-clears a large bucket of all documents that merely share a passage.
+clears any bucket that would take many tiles of the documents that merely share a passage.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -27,6 +27,8 @@ from cinderline.sources.scratch import discard
 _SKETCH_SLICE_BYTES = 1 << 19
 _SHINGLES_PER_DOCUMENT = 200
 _SMALL_BUCKET = 64
+# Counting a pool's shingles costs about as much as sending its texts to this many tiles each.
+_BLOCKS_WORTH_CLEARING = 4
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,9 @@ class Similarity:
     def reached(self, common: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         return 100 * common >= self.percent * (both_sizes - common)
 
+    def share_of_block(self) -> Column:
+        return F.least((F.col("n_shingles") + _SHINGLES_PER_DOCUMENT) / self.block_shingles, F.lit(1))
+
 
 def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,8 +107,7 @@ def _confirm(pooled: DataFrame, texts: DataFrame, similarity: Similarity, exhaus
             yield pa.record_batch([before, after], ["node", "component"]).filter(before != after)
 
     core, cores, others = F.col("core"), F.col("cores"), F.col("others")
-    load = (F.col("n_shingles") + _SHINGLES_PER_DOCUMENT) / similarity.block_shingles
-    blocks = (F.ceil(F.coalesce(F.sum(F.when(side, F.least(load, F.lit(1)))), F.lit(1))) for side in (core, ~core))
+    blocks = (F.ceil(F.coalesce(F.sum(F.when(side, similarity.share_of_block())), F.lit(1))) for side in (core, ~core))
     pools = store(pooled.groupBy("pool").agg(*blocks).toDF("pool", "cores", "others"))
     block = F.when(core, others + F.pmod(F.xxhash64("node"), cores)).otherwise(F.pmod(F.xxhash64("node"), others))
     lowest = F.when(core | F.lit(exhaustive), 0).otherwise(others)
@@ -173,11 +177,15 @@ def _open_pools(labelled: DataFrame, texts: DataFrame, similarity: Similarity) -
     members = lookup(labelled, mixed, ["bucket"]).select(pool, "node", "n_shingles", "component", core, large)
     pooled = store(members.distinct())
     discard(mixed)
-    if (crowded := pooled.where("large")).isEmpty():
+    loads = pooled.where("large AND NOT core").groupBy("pool").agg(F.sum(similarity.share_of_block()).alias("blocks"))
+    costly = store(loads.where(F.col("blocks") > _BLOCKS_WORTH_CLEARING))
+    if costly.isEmpty():
         return pooled
+    marked = store(lookup(pooled, costly, ["pool"], "left"))
+    crowded = marked.where(F.isnotnull("blocks"))
     able = _able_to_link(crowded.select("node", "component").distinct(), texts, similarity)
-    cleared = store(pooled.where("NOT large").unionByName(crowded.join(sized_for_join(able), "node", "left_semi")))
-    discard(pooled, able)
+    cleared = store(marked.where(F.isnull("blocks")).unionByName(join_few(crowded, able, ["node"], "left_semi")))
+    discard(pooled, costly, marked, able)
     return cleared
 
 

@@ -80,7 +80,7 @@ def test_groups_equal_those_of_comparing_all_pairs(request, session, block_shing
     assert rows_of(found) == by_all_pairs(numbered, 5)
 
 
-def test_documents_that_only_share_a_passage_are_never_compared_in_tiles(spark, monkeypatch):
+def test_a_crowd_that_only_shares_a_passage_is_not_compared_in_tiles(spark, monkeypatch):
     texts = {number: f"{prose('shared', 60)} {prose(number, 20)}" for number in range(400)}
     texts |= {900: f"{prose('shared', 60)} one", 901: f"{prose('shared', 60)} two"}
     confirm, compared = near_duplicates._confirm, []
@@ -90,7 +90,8 @@ def test_documents_that_only_share_a_passage_are_never_compared_in_tiles(spark,
         return confirm(pooled, *arguments, exhaustive=exhaustive)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
-    assert rows_of(group_near_duplicates(frame(spark, "documents", texts.items()))) == by_all_pairs(texts, 5)
+    found = group_near_duplicates(frame(spark, "documents", texts.items()), Similarity(block_shingles=3000))
+    assert rows_of(found) == by_all_pairs(texts, 5)
     assert compared[-1] == 2
 
 
