@@ -1,9 +1,11 @@
 """Latent semantic analysis of passages by a distributed randomised SVD (Halko, Martinsson and Tropp, 2011).
 
 The matrix has a row for every passage of the corpus and a TF-IDF column per hashed term. It is never stored: one pass
-multiplies it by a sparse random matrix to find a basis, and a second projects it on that basis.
+multiplies it by a sparse random matrix to find a basis, and a second projects it on that basis. The product stays a
+table, cut into stripes of terms; only its small Gram matrix and the finished basis, in half precision, are collected.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,8 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cinderline.llm.arrays import mix, offsets_of, owners_of, ranges
-from cinderline.llm.sums import sum_over_tasks
+from cinderline.llm.sums import STRIPE_SCHEMA, collect_stripes, stripes_in, sum_over_tasks, summed_stripes
+from cinderline.llm.tables import store
 from cinderline.llm.texts import SPACE, slices, split_words
+from cinderline.sources.scratch import discard
 
 SLICE_BYTES = 1 << 18
 PASSAGE_WORDS = 32
@@ -21,6 +25,7 @@ PASSAGE_WORDS = 32
 _ALPHANUMERIC = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256))
 _OVERSAMPLING = 8
 _SIGNS_PER_ROW = 2
+_TERMS_AT_ONCE = 1024
 
 
 class Terms(NamedTuple):
@@ -62,59 +67,74 @@ def embed(rows: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
     return total
 
 
-def _sketch(texts: DataFrame, columns: int, width: int, signs_per_row: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """The term counts times a random matrix of signs; how many passages have each term; and how many there are."""
+def _passages(batch: pa.RecordBatch, columns: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The passages of a batch as rows of columns, a few at a time, after their `side`: 0 for the corpus, 1 the focus."""
+    for side in (0, 1):
+        for part in slices([batch.filter(pc.equal(batch["side"], side))], SLICE_BYTES):
+            yield side, terms_of(part["text"]).rows(PASSAGE_WORDS, columns)[0]
 
-    def add_passages(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for part in slices([batch], SLICE_BYTES):
-            rows = np.sort(terms_of(part["text"]).rows(PASSAGE_WORDS, columns)[0])
+
+def _sketch(texts: DataFrame, columns: int, width: int) -> DataFrame:
+    """Stored stripes with, per term and side, its counts times a random matrix of signs, and then its passages.
+
+    Term 0, which stands for no word, has the number of all passages.
+    """
+
+    def add_passages(by_term: np.ndarray, batch: pa.RecordBatch) -> None:
+        for side, rows in _passages(batch, columns):
+            total, rows, signs_per_row = by_term.T[side], np.sort(rows), width if side else _SIGNS_PER_ROW
             holders = np.bincount(rows[np.diff(rows, prepend=0) > 0], minlength=columns)
             holders[0] = len(rows)
             total[width] += holders
-            draw = mix(rows).sum(axis=1)
+            draw, size = mix(rows).sum(axis=1), np.float32(signs_per_row**-0.5)
             for band in np.array_split(np.arange(width), signs_per_row):
                 draw = mix(draw)
                 places = rows + band[draw % len(band), None] * columns
-                signs = np.repeat(np.where(draw >> 63, 1, -1).astype(total.dtype), PASSAGE_WORDS)
-                np.add.at(total.reshape(-1), places.ravel(), signs)
+                np.add.at(total.reshape(-1), places.ravel(), np.where(draw >> 63, size, -size).repeat(PASSAGE_WORDS))
 
-    total = sum_over_tasks(texts, add_passages, (width + 1, columns), np.float32)
-    total[:width] /= signs_per_row**0.5
-    return total[:width], total[width], float(total[width, 0])
+    return store(summed_stripes(texts, add_passages, (columns, width + 1, 2), np.float32, order="F"))
 
 
-def _basis(corpus: DataFrame, focus: DataFrame, columns: int, width: int, share: float) -> tuple[np.ndarray, float]:
-    """Each term's IDF times its row of an orthonormal basis of the sketch, and the weight of a passage of `focus`.
+def _basis(texts: DataFrame, columns: int, width: int, share: float) -> tuple[np.ndarray, float]:
+    """Each term's IDF times its row of an orthonormal basis of the sketch, and the weight of a passage of the focus."""
+    sketch, shape = _sketch(texts, columns, width), (columns, width + 1, 2)
+    top = sketch.where("start = 0").collect()
+    passages = np.frombuffer(top[0].stripe, np.float32).reshape(-1, 2)[width].tolist() if top else [0, 0]
+    weight = (share * max(passages[0], 1) / max(passages[1], 1)) ** 0.5
 
-    The sketches are the largest arrays that the application itself holds, so they are changed in place.
-    """
-    sketch, holders, passages = _sketch(corpus.select("text"), columns, width, _SIGNS_PER_ROW)
-    focus_sketch, focus_holders, focus_passages = _sketch(focus.select("text"), columns, width, width)
-    weight = (share * max(passages, 1) / max(focus_passages, 1)) ** 0.5
-    idf = np.log((passages + focus_passages + 2) / (holders + focus_holders + 1))
-    idf[0] = 0
-    focus_sketch *= weight
-    sketch += focus_sketch
-    sketch *= idf
-    blocks = (block.astype(np.float64) for block in np.array_split(sketch, 64, axis=1))
-    squares, axes = np.linalg.eigh(sum(block @ block.T for block in blocks))
-    sketch *= idf
-    return sketch.T @ (axes / np.sqrt(squares.clip(1e-10 * max(squares[-1], 1)))).astype(np.float32), weight
-
-
-def _grams(corpus: DataFrame, focus: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """For both tables, the Gram matrix of their passages' projections on the basis."""
-    shared = corpus.sparkSession.sparkContext.broadcast(basis.astype(np.float16))
+    def weighted(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for start, terms in stripes_in(batch, shape, np.float32):
+            idf = np.log((sum(passages) + 2) / (terms[:, width].sum(axis=1, keepdims=True) + 1))
+            idf[0] *= start > 0
+            yield start, idf, idf * (terms[:, :width] @ [1, weight])
+
+    def add_squares(gram: np.ndarray, batch: pa.RecordBatch) -> None:
+        gram += sum(rows.T @ rows for _, _, rows in weighted(batch))
+
+    squares, axes = np.linalg.eigh(sum_over_tasks(sketch, add_squares, (width, width), np.float64))
+    axes /= np.sqrt(squares.clip(1e-10 * max(squares[-1], 1)))
+
+    def orthonormalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, idf, rows in weighted(batch):
+                yield pa.record_batch({"start": [start], "stripe": [(idf * rows @ axes).astype(np.float16).tobytes()]})
+
+    basis = collect_stripes(sketch.mapInArrow(orthonormalise, STRIPE_SCHEMA), (columns, width), np.float16)
+    discard(sketch)
+    return basis, weight
+
+
+def _grams(texts: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """For both sides, the Gram matrix of their passages' projections on the basis."""
+    shared = texts.sparkSession.sparkContext.broadcast(basis)
 
     def add_passages(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         vectors = shared.value.astype(np.float32)
-        for side, total in enumerate(totals):
-            for part in slices([batch.filter(pc.equal(batch["side"], side))], SLICE_BYTES):
-                projected = embed(terms_of(part["text"]).rows(PASSAGE_WORDS, len(vectors))[0], vectors)
-                total += projected.T @ projected
+        for side, rows in _passages(batch, len(vectors)):
+            projected = embed(rows, vectors)
+            totals[side] += projected.T @ projected
 
-    both = corpus.selectExpr("text", "0 AS side").union(focus.selectExpr("text", "1 AS side"))
-    grams = sum_over_tasks(both, add_passages, (2, basis.shape[1], basis.shape[1]), np.float64)
+    grams = sum_over_tasks(texts, add_passages, (2, basis.shape[1], basis.shape[1]), np.float64)
     shared.destroy()
     return grams
 
@@ -128,9 +148,13 @@ def fit_term_vectors(
     corpus, so that the space keeps what tells them apart however large the corpus is. Directions in which the corpus
     varies more than on average are damped, or else a passage's language would outweigh what it says.
     """
-    basis, weight = _basis(corpus, focus, columns, rank + _OVERSAMPLING, focus_weight)
-    gram, focus_gram = _grams(corpus, focus, basis)
+    texts = corpus.selectExpr("text", "0 AS side").union(focus.selectExpr("text", "1 AS side"))
+    basis, weight = _basis(texts, columns, rank + _OVERSAMPLING, focus_weight)
+    gram, focus_gram = _grams(texts, basis)
     top = np.linalg.eigh(gram + weight**2 * focus_gram).eigenvectors[:, -rank:]
     variances, axes = np.linalg.eigh(top.T @ gram @ top)
     damping = np.sqrt(np.maximum(variances / max(variances.mean(), 1e-9), 1))
-    return basis @ (top @ axes / damping).astype(np.float32)
+    rotation = top @ axes / damping
+    for terms in np.array_split(basis, -(-columns // _TERMS_AT_ONCE)):
+        terms[:, :rank] = terms @ rotation
+    return basis[:, :rank].copy()

@@ -1,32 +1,38 @@
 """Adding up an array of fixed size that every task computes from its own rows."""
 
 from collections.abc import Callable, Iterator
+from math import prod
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+STRIPE_SCHEMA = "start long, stripe binary"
+
 _STRIPE_ITEMS = 1 << 16
 _SPLITS_PER_TASK = 8
 _FAN_IN = 64
 
+AddRows = Callable[[np.ndarray, pa.RecordBatch], None]
+
 
-def sum_over_tasks(
-    table: DataFrame, add_rows: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...], dtype: type
-) -> np.ndarray:
-    """The array that results if `add_rows` adds every batch of a stored table to an array of zeros.
+def summed_stripes(
+    table: DataFrame, add_rows: AddRows, shape: tuple[int, ...], dtype: type, order: str = "C"
+) -> DataFrame:
+    """The array that results if `add_rows` adds every batch of a stored table to zeros, laid out in this `order`.
 
-    The tasks' arrays are cut into stripes, which are added in a tree, so no task receives more than a few megabytes at
-    once and only the final array is collected.
+    Each `stripe` has the bytes of some rows of the array from its `start` on; stripes of zeros are left out. The tasks'
+    stripes are added in a tree, so no task receives more than a few megabytes at once.
     """
+    height = max(_STRIPE_ITEMS // prod(shape[1:]), 1)
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, dtype)
+        total = np.zeros(shape, dtype, order)
         for batch in batches:
             add_rows(total, batch)
-        for start in range(0, total.size, _STRIPE_ITEMS):
-            if (stripe := total.reshape(-1)[start : start + _STRIPE_ITEMS]).any():
+        for start in range(0, len(total), height):
+            if (stripe := total[start : start + height]).any():
                 yield pa.record_batch({"start": [start], "stripe": [stripe.tobytes()]})
 
     def add_stripes(parts: pa.Table) -> pa.Table:
@@ -34,15 +40,31 @@ def sum_over_tasks(
         return parts.slice(0, 1).set_column(1, "stripe", [[total.tobytes()]])
 
     tasks = max(table.sparkSession.sparkContext.defaultParallelism, table.rdd.getNumPartitions() // _SPLITS_PER_TASK)
-    stripes = table.coalesce(tasks).mapInArrow(accumulate, "start long, stripe binary")
+    stripes = table.coalesce(tasks).mapInArrow(accumulate, STRIPE_SCHEMA)
     stripes = stripes.withColumn("branch", F.spark_partition_id())
     while True:
         tasks = -(-tasks // _FAN_IN)
         branches = stripes.withColumn("branch", F.col("branch") % tasks).groupBy("start", "branch")
-        stripes = branches.applyInArrow(add_stripes, "start long, stripe binary, branch int")
+        stripes = branches.applyInArrow(add_stripes, f"{STRIPE_SCHEMA}, branch int")
         if tasks == 1:
-            break
+            return stripes.select("start", "stripe")
+
+
+def stripes_in(batch: pa.RecordBatch, shape: tuple[int, ...], dtype: type) -> Iterator[tuple[int, np.ndarray]]:
+    """The start and the rows of each stripe in a batch."""
+    for start, stripe in zip(batch["start"].to_pylist(), batch["stripe"], strict=True):
+        yield start, np.frombuffer(stripe.as_buffer(), dtype).reshape(-1, *shape[1:])
+
+
+def collect_stripes(stripes: DataFrame, shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """The array that the stripes make up."""
     total = np.zeros(shape, dtype)
-    for start, stripe in stripes.select("start", "stripe").collect():
-        total.reshape(-1)[start : start + _STRIPE_ITEMS] = np.frombuffer(stripe, dtype)
+    for start, stripe in stripes.collect():
+        rows = np.frombuffer(stripe, dtype).reshape(-1, *shape[1:])
+        total[start : start + len(rows)] = rows
     return total
+
+
+def sum_over_tasks(table: DataFrame, add_rows: AddRows, shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """The array of `summed_stripes`. Only that, and no task's part of it, is collected."""
+    return collect_stripes(summed_stripes(table, add_rows, shape, dtype), shape, dtype)

@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from cinderline.llm.decontamination import benchmark_leaks, common_subsequence, decontaminate, find_leaks
+from cinderline.llm.latent_space import PASSAGE_WORDS, fit_term_vectors, terms_of
 from cinderline.llm.tables import read_table
 from cinderline.sources.tables import small_table
 from tests.builders import rows_of
@@ -22,6 +25,19 @@ def test_the_common_subsequence_equals_that_of_the_full_table(one, other):
     assert common_subsequence(one, other) == row[-1]
 
 
+def test_the_latent_space_of_few_topics_is_that_of_an_exact_svd(strained):
+    texts, columns = [prose(topic, PASSAGE_WORDS) for topic in range(6) for _ in range(topic + 1)], 1 << 13
+    corpus, focus = (frame(strained, "documents", enumerate(side)) for side in (texts[3:], texts[:3]))
+    vectors = fit_term_vectors(corpus, focus, rank=6, columns=columns)[1:].astype(float)
+
+    rows, _ = terms_of(pa.array(texts)).rows(PASSAGE_WORDS, columns)
+    counts = np.stack([np.bincount(row, minlength=columns)[1:] for row in rows])
+    idf = np.log((len(rows) + 2) / ((counts > 0).sum(axis=0) + 1))
+    exact = np.linalg.svd(counts * idf, full_matrices=False).Vh[:6]
+    cosines = np.linalg.svdvals(exact @ np.linalg.qr(vectors / idf[:, None]).Q)
+    assert cosines.min() > 0.999
+
+
 def test_copies_and_rewordings_are_found_and_nothing_else(spark, medium_dir):
     draw, items = random.Random(8), read_rows(medium_dir, "benchmark")
     texts = [row["text"] for row in read_rows(medium_dir, "documents")]
