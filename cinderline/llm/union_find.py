@@ -18,21 +18,23 @@ def union_find(links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
 
     `links` is a stored table of bigint pairs `node` and `component`. In each pass, tasks turn their own bounded share
     of the links into stars by union-find; then every node moves to its lowest root, and on to that root's own. The
-    passes grow with the logarithm of the longest chain.
+    passes grow with the logarithm of the longest chain. Links that fill just one share need no second step.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in gathered(batches, links_per_task):
             nodes, roots = lowest_linked(batch["node"].to_numpy(), batch["component"].to_numpy())
-            yield pa.record_batch([nodes, roots], ["node", "root"]).filter(nodes != roots)
+            yield pa.record_batch([nodes, roots], ["node", "component"]).filter(nodes != roots)
 
     tasks, moved = links.count() // links_per_task + 1, None
     while True:
-        stars = store(links.coalesce(tasks).mapInArrow(contract, "node long, root long"))
-        lowest = store(stars.groupBy("node").agg(F.min("root").alias("component")))
+        stars = store(links.coalesce(tasks).mapInArrow(contract, "node long, component long"))
+        if tasks == 1:
+            return stars
+        lowest = store(stars.groupBy("node").agg(F.min("component").alias("component")))
         if moved is not None:
             discard(moved)
-        onward = lookup(stars, lowest.toDF("root", "onward"), ["root"], "left").join(lowest, "node")
+        onward = lookup(stars.toDF("node", "root"), lowest.toDF("root", "onward"), ["root"], "left").join(lowest, "node")
         moved = store(onward.select("node", "component", F.coalesce("onward", "root").alias("onward")))
         disputed = moved.where("component <> onward")
         if disputed.isEmpty():

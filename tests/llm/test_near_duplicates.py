@@ -57,12 +57,13 @@ def test_stopping_early_changes_no_signature():
     assert np.array_equal(signatures(elements, np.array([0, 300]), 64)[0], of_each.min(axis=0))
 
 
-def test_union_find_follows_long_chains_across_tasks(spark):
+@pytest.mark.parametrize("share", [40, 1000])
+def test_union_find_follows_long_chains_within_and_across_tasks(spark, share):
     chain = random.Random(5).sample(range(1, 400), 120)
     pairs = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(500, 560)), (-7, -9)]
     links = store(small_table(spark, pairs, "node long, component long").repartition(4))
     expected = dict.fromkeys(chain, min(chain)) | dict.fromkeys([1000, *range(500, 560)], 500) | {-7: -9}
-    assert dict(rows_of(union_find(links, 40))) == {node: root for node, root in expected.items() if node != root}
+    assert dict(rows_of(union_find(links, share))) == {node: root for node, root in expected.items() if node != root}
 
 
 @pytest.mark.parametrize(("session", "block_shingles"), [("spark", 300_000), ("strained", 3000)])
