@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from cinderline.sources.scratch import materialize
+from cinderline.sources.scratch import materialize, stored_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.cinderline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -39,11 +39,15 @@ def _broadcast_limit(spark: SparkSession) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table against the session's broadcast threshold.
 
-    Spark itself goes by the compressed size of the files, and overlooks rows that a plan multiplies.
+    Spark itself goes by the compressed size of the files, and overlooks rows that a plan multiplies. That size only
+    saves work here: files beyond the threshold are not read at all, and those within it are read without a shuffle.
     """
-    limit = _broadcast_limit(table.sparkSession)
-    size = table.selectExpr("struct(*) AS entry").selectExpr(f"sum({_bytes_sql('entry', table.schema)})")
-    return limit >= 0 and (size.first()[0] or 0) <= limit
+    limit, on_disk = _broadcast_limit(table.sparkSession), stored_bytes(table)
+    if (on_disk or 0) > limit:
+        return False
+    entries = (table if on_disk is None else table.coalesce(1)).selectExpr("struct(*) AS entry")
+    ((size,),) = entries.selectExpr(f"sum({_bytes_sql('entry', table.schema)})").collect()
+    return (size or 0) <= limit
 
 
 def sized_for_join(table: DataFrame) -> DataFrame:

@@ -36,6 +36,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return table
 
 
+def stored_bytes(table: DataFrame) -> int | None:
+    """The size of the files of a table that `materialize` returned; None for any other DataFrame."""
+    if folder := _folder_of.get(table):
+        file_system, path = folder.hadoop_path()
+        return file_system.getContentSummary(path).getLength()
+    return None
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned and that nothing will read again; any other DataFrame is ignored."""
     for table in tables:

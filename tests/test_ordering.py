@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from cinderline.operators.joins import fits_broadcast, lookup
 from cinderline.operators.ordering import assign_ids, running_totals, sort_rows, top_per_group
 from cinderline.operators.quantiles import exact_medians, group_quantiles
+from cinderline.sources.scratch import materialize
 from cinderline.sources.tables import small_table
 from tests.builders import INF, NAN, rows_of
 from tests.comparison import plan_of
+from tests.watching import watching_plans
 
 SCHEMA = "id long, grp string, value double"
 
@@ -120,3 +122,13 @@ def test_a_table_is_measured_uncompressed(spark):
 
     assert fits_broadcast(texts(10))
     assert not fits_broadcast(texts(20_000))
+
+
+def test_a_stored_table_is_measured_without_a_shuffle_and_only_if_its_files_are_small(spark):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "40k")
+    values = ("id", "repeat('x', 100)", "md5(string(id))")
+    tables = [materialize(session.range(2000, numPartitions=2).selectExpr(f"{value} AS value")) for value in values]
+    with watching_plans(lambda df: plans.append(plan_of(df))):
+        assert [fits_broadcast(table) for table in tables] == [True, False, False]
+    assert len(plans) == 2 and "Exchange" not in "".join(plans)
