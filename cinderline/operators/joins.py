@@ -16,7 +16,7 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 _MOST_HOT_KEYS = 10_000
 _MOST_SALTS = 4096
 _SAMPLED_ROWS_PER_SALT = 100
-_FILTER_WORDS = 1 << 18
+_FILTER_BLOCKS = 1 << 16
 
 
 def _bytes_sql(value: str, kind: DataType) -> str:
@@ -58,14 +58,16 @@ def sized_for_join(table: DataFrame) -> DataFrame:
 def prefilter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, without a shuffle, rows whose `keys` are surely not in a stored `table`; a join must decide on the rest.
 
-    This is a Bloom filter of at most 2**18 words, whatever the table's size. It never drops a match. Beyond some ten
-    million keys it lets most rows through. The keys must have the same types on both sides.
+    This is a split-block Bloom filter of at most 2**16 rows of four words, whatever the table's size. It never drops a
+    match. Beyond some ten million keys it lets most rows through. The keys must have the same types on both sides.
     """
     hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    word = F.expr(f"{hashed} & {_FILTER_WORDS - 1}")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (32, 40, 48)))
-    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+    block = f"{hashed} & {_FILTER_BLOCKS - 1}"
+    bits = {f"_word{shift}": f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (32, 40, 48, 56)}
+    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
+    blocks = table.groupBy(F.expr(f"{block} AS _block")).agg(*words)
+    all_set = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
+    return rows.join(F.broadcast(blocks), F.expr(f"({block}) = _block AND {all_set}"), "semi")
 
 
 def join_few(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

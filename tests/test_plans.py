@@ -69,6 +69,11 @@ def test_a_prefilter_keeps_every_match_and_shuffles_no_row(strained):
     assert not any("payload" in columns for columns in shuffled_columns(plan_of(kept)))
 
 
+def test_a_prefilter_of_a_million_keys_still_drops_most_other_rows(spark):
+    kept = prefilter(spark.range(900_000, 1_100_000), spark.range(1_000_000), ["id"])
+    assert kept.where("id < 1000000").count() == 100_000 and kept.count() < 101_000
+
+
 def test_copies_are_combined_before_the_only_shuffle(spark, small_dir):
     plan = plan_of(first_copies(spark, small_dir))
     assert len(shuffled_columns(plan)) == 1 and "partial_min(src_pos" in plan
