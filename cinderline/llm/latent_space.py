@@ -68,7 +68,7 @@ def embed(rows: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
 
 
 def _passages(batch: pa.RecordBatch, columns: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The passages of a batch as rows of columns, a few at a time, after their `side`: 0 for the corpus, 1 the focus."""
+    """The passages of a batch as rows of columns, a few at a time, after their `side`: 0 corpus, 1 focus."""
     for side in (0, 1):
         for part in slices([batch.filter(pc.equal(batch["side"], side))], SLICE_BYTES):
             yield side, terms_of(part["text"]).rows(PASSAGE_WORDS, columns)[0]
