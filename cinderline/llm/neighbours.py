@@ -1,10 +1,12 @@
 """Approximate nearest neighbours: greedy search, by Spark joins, in a graph that NN-descent has built."""
 
+import logging
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinderline.llm.arrays import flat_lists, list_array
@@ -14,7 +16,10 @@ from cinderline.operators.joins import lookup
 from cinderline.operators.ordering import assign_ids, top_per_group
 from cinderline.sources.scratch import discard
 
+_log = logging.getLogger(__name__)
+
 _ENTRY_POINTS = 16
+_PROBES = 256
 _BEAM = {"node": "long", "distance": "double", "waiting": "boolean"}
 _STATE_SCHEMA = "query_id long, query array<double>, frontier array<long>, " + ", ".join(
     f"{name} array<{kind}>" for name, kind in _BEAM.items()
@@ -37,11 +42,12 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return embeddings.where(usable).select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
 
 
-def build_index(embeddings: DataFrame, degree: int = 24, passes: int = 4) -> GraphIndex:
+def build_index(embeddings: DataFrame, degree: int = 24, passes: int | None = None) -> GraphIndex:
     """Index every row of `vec_id` and `embedding`. Equal vectors share a node, so any number of copies costs nothing.
 
     A row takes no part if its id or vector is null, or if the vector is zero, holds a null or a value that is not
-    finite, or is not of the commonest length. Repeated rows count once, and other columns are ignored.
+    finite, or is not of the commonest length. Repeated rows count once, and other columns are ignored. The graph is
+    improved until it has settled, unless `passes` is given.
     """
     usable = store(_usable(embeddings))
     dimension = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
@@ -98,23 +104,73 @@ def _walk(index: GraphIndex, queries: DataFrame, beam: int, width: int) -> DataF
     return states
 
 
-def search_index(index: GraphIndex, queries: DataFrame, k: int = 10, beam: int = 288, width: int = 192) -> DataFrame:
+def _scan(index: GraphIndex, probes: pa.Table, count: int) -> DataFrame:
+    """Each task's `count` nearest nodes for every probe, by measuring all distances, a batch of nodes at a time."""
+    ids = probes["vec_id"].to_pylist()
+    points = flat_lists(probes["vector"])[0].reshape(len(ids), index.dimension).astype(np.float64)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearest = dict.fromkeys(ids, (np.empty(0, np.int64), np.empty(0)))
+        for batch in filter(len, batches):
+            nodes, vectors = batch["node"].to_numpy(), flat_lists(batch["vector"])[0].reshape(len(batch), -1)
+            for query_id, point in zip(ids, points, strict=True):
+                (node, distance), measured = nearest[query_id], np.sqrt(np.square(vectors - point).sum(axis=1))
+                close = measured <= np.sort(measured)[:count][-1]
+                node, distance = np.append(node, nodes[close]), np.append(distance, measured[close])
+                best = np.lexsort((node, distance))[:count]
+                nearest[query_id] = node[best], distance[best]
+        for query_id, (node, distance) in nearest.items():
+            yield pa.record_batch({"query_id": np.full(len(node), query_id), "node": node, "distance": distance})
+
+    return index.nodes.mapInArrow(scan, "query_id long, node long, distance double")
+
+
+def _ranked(nearest: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """The first `k` members of each query's nearest nodes, its own id aside."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id")).alias("rank")
+    others = lookup(nearest, members, ["node"]).where("vec_id <> query_id")
+    return others.select("query_id", rank, "vec_id", F.col("distance").alias("score")).where(F.col("rank") <= k)
+
+
+def _recall(found: DataFrame, truth: list[Row]) -> float:
+    """The share of the probes' true neighbours that were found; a row that ties with the last of them is as good."""
+    if not truth:
+        return 1.0
+    radius = {row.query_id: row.score * (1 + 1e-12) for row in sorted(truth)}
+    probed = found.where(F.col("query_id").isin(*radius)).collect()
+    return sum(row.score <= radius[row.query_id] for row in probed) / len(truth)
+
+
+def search_index(
+    index: GraphIndex, queries: DataFrame, k: int = 10, beam: int = 288, width: int = 192, recall: float = 0.95
+) -> DataFrame:
     """The `k` nearest rows found for each query, its own id aside: `query_id`, `rank`, `vec_id`, `score`.
 
     The score is the Euclidean distance in double precision, and ties go to the lower id. A query keeps the `beam` best
     nodes that it has met and follows the links of `width` of them per step. It starts from random nodes, and from its
     own vector's node if there is one. Queries are rows like the indexed ones, under the same conditions; of rows that
     share an id, the lowest vector asks.
+
+    Up to 256 random queries are also answered by a full scan. Until the search finds the share `recall` of their true
+    neighbours, it is repeated for all queries with twice the beam. A beam that holds every node is exact.
     """
     usable = _usable(queries).where(F.size("vector") == index.dimension)
     asking = store(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    beams = _walk(index, asking, max(beam, k + 1), width)
-    discard(asking)
     leading = store(top_per_group(index.members, ["node"], ["vec_id"], k + 1).select("node", "vec_id"))
-    nearest = beams.select("query_id", F.inline(F.slice(F.arrays_zip("node", "distance"), 1, k + 1)))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id")).alias("rank")
-    others = lookup(nearest, leading, ["node"]).where("vec_id <> query_id")
-    return others.select("query_id", rank, "vec_id", F.col("distance").alias("score")).where(F.col("rank") <= k)
+    probes = asking.orderBy(F.xxhash64("vec_id"), "vec_id").limit(_PROBES).toArrow()
+    scanned = store(_scan(index, probes, k + 1))
+    truth, beam = _ranked(scanned, leading, k).collect(), max(beam, k + 1)
+    while True:
+        beams = _walk(index, asking, beam, width)
+        nearest = beams.select("query_id", F.inline(F.slice(F.arrays_zip("node", "distance"), 1, k + 1)))
+        found = _ranked(nearest, leading, k)
+        reached = _recall(found, truth)
+        _log.info("recall %.3f on %d probes with a beam of %d among %d nodes", reached, len(probes), beam, index.size)
+        if reached >= recall or beam >= index.size:
+            discard(asking, scanned)
+            return found
+        discard(beams)
+        beam *= 2
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ lets every node keep the best that it was offered. A node takes a bounded number
 combined before they are shuffled, so a hub costs no more than any other node.
 """
 
+import itertools
 from collections.abc import Iterator
 from functools import partial
 
@@ -59,12 +60,14 @@ def _offers(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for _ in range(_OFFERS_PER_MEETING):
             nearest = (np.arange(len(group)), distances.argmin(axis=1))
             distance = np.sqrt(np.abs(distances[nearest] + squares[group, member]))
+            # Compared as it is stored, an offer must be strictly better, so ties cannot keep the descent going.
+            distance = distance.clip(max=3e38).astype(np.float32)
             distances[nearest] = np.inf
             good = distance < radius[rows[group, member]]
             group, member, distances = group[good], member[good], distances[good]
             offered.append((node[rows[group, member]], node[rows[group, nearest[1][good]]], distance[good]))
         own, other, distance = map(np.concatenate, zip(*offered, strict=True))
-        columns = [own, other, distance.clip(max=3e38).astype(np.float32), np.ones(len(own), bool)]
+        columns = [own, other, distance, np.ones(len(own), bool)]
         yield pa.record_batch(columns, ["node", *_EDGE_FIELDS])
 
 
@@ -102,15 +105,17 @@ def _random_graph(nodes: DataFrame, size: int, degree: int) -> DataFrame:
     return nodes.select("node", others, unknown, F.array_repeat(F.lit(True), max(count, 0)).alias("fresh"))
 
 
-def descend(nodes: DataFrame, size: int, degree: int, passes: int, settled_share: float = 0.02) -> DataFrame:
+def descend(
+    nodes: DataFrame, size: int, degree: int, passes: int | None = None, settled_share: float = 0.02
+) -> DataFrame:
     """The stored graph over a stored table of `node`, from 0 to `size` - 1, and `vector`.
 
-    The descent ends when a pass renews less than `settled_share` of the edges, or after `passes`; more passes give a
-    better graph and so a quicker search.
+    The descent ends when a pass renews less than `settled_share` of the edges. A caller may end it sooner, after
+    `passes`, at the price of a worse graph and so a longer search.
     """
     graph = _random_graph(nodes, size, degree)
     radius = F.coalesce(F.get("distance", degree - 1), F.lit(np.inf)).alias("radius")
-    for _ in range(passes):
+    for _ in itertools.islice(itertools.count(), passes):
         located = store(nodes.join(graph.select("node", radius), "node"))
         members = neighbourhoods(graph, degree).join(located.hint("merge"), "node")
         gathering = members.repartition("pivot").sortWithinPartitions("pivot")

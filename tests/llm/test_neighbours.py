@@ -50,3 +50,26 @@ def test_recall_on_a_table_of_embeddings(spark, data_root):
     found = rows_of(nearest_embeddings(spark, folder))
     assert len(found) == len(truth)
     assert np.mean([truth.get((query_id, vec_id)) == score for query_id, _, vec_id, score in found]) >= 0.95
+
+
+def test_a_beam_too_narrow_for_the_table_is_widened(spark):
+    vectors = dict(enumerate(np.random.default_rng(4).normal(size=(1000, 32)).astype(np.float32)))
+    embeddings = frame(spark, "embeddings", vectors.items())
+    index = build_index(embeddings, degree=6, passes=1)
+    found = rows_of(search_index(index, embeddings.where("vec_id % 25 = 0"), beam=48).select("query_id", "vec_id"))
+    truth = {(row[0], row[2]) for n in range(0, len(vectors), 25) for row in by_all_distances(vectors, n)}
+    assert len(truth.intersection(found)) >= 0.95 * len(truth)
+
+
+def test_an_index_is_built_from_a_settled_graph(spark, monkeypatch):
+    renewed = []
+
+    def watched(*arguments):
+        graph = descend(*arguments)
+        renewed.append(np.mean([row.fresh for row in graph.collect()]))
+        return graph
+
+    monkeypatch.setattr("cinderline.llm.neighbours.descend", watched)
+    points = np.random.default_rng(5).normal(size=(2000, 16)).astype(np.float32)
+    build_index(frame(spark, "embeddings", enumerate(points)), degree=8)
+    assert renewed[0] <= 0.02
