@@ -3,7 +3,8 @@
 Every stretch of every document is compared with the benchmark's passages by its cosine in a latent semantic space. A
 candidate is then confirmed by the longest common subsequence of words, and by whether the item's answer stands near.
 Stretches advance in strides of eight words. A single stride that points the same way as some eight words of a passage
-is a candidate too, so 15 words in a row are found whatever stands around them.
+is a candidate too, so 15 words in a row are found whatever stands around them. The passages of a long item overlap, so
+that each such run lies within one of them. Items too short to be judged by a share are looked up whole.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinderline.llm.arrays import offsets_of, owners_of, ranges
+from cinderline.llm.arrays import mix, offsets_of, owners_of, ranges
 from cinderline.llm.latent_space import SLICE_BYTES, Terms, embed, fit_term_vectors, terms_of
 from cinderline.llm.tables import read_table, spread, store
 from cinderline.llm.texts import slices
@@ -36,8 +37,11 @@ class Evidence:
     """What counts as a leak of a passage of an item.
 
     A stretch with at least `cosine` is a candidate. It is a leak if it has `share` of the passage's words in order, or
-    `share_with_answer` of them and the item's answer as well; in either case at least `min_words` words, so shorter
-    items are never reported. It is also one if it quotes `run_words` words of the passage in a row.
+    `share_with_answer` of them and the item's answer as well; in either case at least `min_words` words. It is also
+    one if it quotes `run_words` words of the item in a row.
+
+    An item of fewer than `min_words` words leaks where it stands whole, with its answer near. If it has no answer, its
+    last three words are one, provided that some words come before them to ask for it.
     """
 
     cosine: float = 0.5
@@ -65,20 +69,26 @@ def _longest_quotation(sought: np.ndarray, words: np.ndarray, start: int) -> int
     return int(np.diff(differences, prepend=-1, append=len(places)).max()) - 1
 
 
+def _words_of(texts: Terms, row: int) -> np.ndarray:
+    return texts.hashes[texts.offsets[row] : texts.offsets[row + 1]]
+
+
 class _Passages:
-    """Benchmark items cut into passages, each with its `item`'s row, its unit vector and its width in `strides`."""
-
-    def __init__(self, items: Terms, term_vectors: np.ndarray):
-        counts = np.diff(items.offsets)
-        parts = -(-counts // _LONGEST_PASSAGE)
-        self.item = owners_of(parts)
-        sizes = (counts[self.item] + ranges(0, parts)) // parts[self.item]
-        self.terms, self.strides = Terms(items.hashes, offsets_of(sizes)), -(-(sizes + _STRIDE // 4) // _STRIDE)
-        self.vectors = embed(self.terms.rows(_LONGEST_PASSAGE, len(term_vectors))[0], term_vectors)
+    """Items cut into passages that `overlap`, each with its `item`'s row, unit vector and width in `strides`."""
+
+    def __init__(self, items: Terms, term_vectors: np.ndarray, overlap: int):
+        counts, longest = np.diff(items.offsets), max(_LONGEST_PASSAGE, 2 * overlap)
+        parts = np.where(counts > longest, -(-(counts - overlap) // (longest - overlap)), counts > 0)
+        self.item, part = owners_of(parts), ranges(0, parts)
+        low, high = ((counts[self.item] - overlap) * cut // parts[self.item] for cut in (part, part + 1))
+        sizes = high - low + overlap
+        self.terms = Terms(items.hashes[ranges(items.offsets[self.item] + low, sizes)], offsets_of(sizes))
+        self.strides = -(-(sizes + _STRIDE // 4) // _STRIDE)
+        self.vectors = embed(self.terms.rows(longest, len(term_vectors))[0], term_vectors)
         self.vectors /= np.linalg.norm(self.vectors, axis=1, keepdims=True) + 1e-9
 
         self._hyperplanes = np.ascontiguousarray(term_vectors[:, -64:])
-        rows, _ = self.terms.rows(_LONGEST_PASSAGE, len(term_vectors), echoes=True)
+        rows, _ = self.terms.rows(longest, len(term_vectors), echoes=True)
         spans = np.maximum(sizes - _STRIDE + 1, 0)
         passage, start, keys = owners_of(spans), ranges(0, spans), np.empty(spans.sum(), np.uint64)
         for first in range(spans.max(initial=0)):
@@ -134,16 +144,54 @@ def _answers(items: pa.RecordBatch, terms: Terms) -> list[bytes]:
     ]
 
 
+class _ShortItems:
+    """The items of fewer than `min_words` words that have both a question and an answer, by a hash of all words."""
+
+    def __init__(self, items: Terms, answers: Terms, min_words: int):
+        self._items, self._answers, counts = items, answers, np.diff(items.offsets)
+        asking = counts - np.where(np.diff(answers.offsets) > 0, 0, _CLOSING_WORDS)
+        short, self._by_size = (counts < min_words) & (asking > 0), {}
+        for size in np.unique(counts[short]).tolist():
+            rows = np.flatnonzero(short & (counts == size))
+            keys = self._run_keys(items.hashes, size)[items.offsets[rows]]
+            self._by_size[size] = np.sort(keys), rows[np.argsort(keys)]
+
+    @staticmethod
+    def _run_keys(hashes: np.ndarray, size: int) -> np.ndarray:
+        keys = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+        for place in range(size):
+            keys = mix(keys ^ hashes[place : place + len(keys)])
+        return keys
+
+    def leaks_in(self, texts: Terms) -> Iterator[tuple[int, int, int]]:
+        """The text, item and first word of each whole copy that has the item's given answer, if any, beside it."""
+        for size, (keys, rows) in self._by_size.items():
+            runs = self._run_keys(texts.hashes, size)
+            low, high = (np.searchsorted(keys, runs, side) for side in ("left", "right"))
+            places, items = owners_of(high - low), rows[ranges(low, high - low)]
+            holders = np.searchsorted(texts.offsets, places, "right") - 1
+            starts = places - texts.offsets[holders]
+            for text, item, start in zip(holders.tolist(), items.tolist(), starts.tolist(), strict=True):
+                words, answer, end = _words_of(texts, text), _words_of(self._answers, item), start + size
+                reach = _STRIDE + _SLACK_WORDS + len(answer)
+                sides = (words[max(start - reach, 0) : start], words[end : end + reach])
+                whole = np.array_equal(words[start:end], _words_of(self._items, item))
+                if whole and any(answer.tobytes() in side.tobytes() for side in sides):
+                    yield text, item, start
+
+
 def _search(
     batches: Iterator[pa.RecordBatch], items: pa.RecordBatch, term_vectors: np.ndarray, evidence: Evidence
 ) -> Iterator[pa.RecordBatch]:
     item_terms = terms_of(items["text"])
-    passages, answers = _Passages(item_terms, term_vectors), _answers(items, item_terms)
+    passages, answers = _Passages(item_terms, term_vectors, evidence.run_words - 1), _answers(items, item_terms)
+    short_items = _ShortItems(item_terms, terms_of(items["answer"]), evidence.min_words)
     for batch in slices(batches, SLICE_BYTES):
-        texts, best = terms_of(batch["text"]), {}
+        texts = terms_of(batch["text"])
+        best = {(text, item): (1.0, True, 1.0, start) for text, item, start in short_items.leaks_in(texts)}
         for text, start, passage, cosine in _candidates(texts, passages, term_vectors, evidence.cosine):
-            sought = passages.terms.hashes[slice(*passages.terms.offsets[passage : passage + 2])]
-            words, item = texts.hashes[slice(*texts.offsets[text : text + 2])], int(passages.item[passage])
+            sought = _words_of(passages.terms, passage)
+            words, item = _words_of(texts, text), int(passages.item[passage])
             low, high = max(start - _SLACK_WORDS, 0), start + len(sought) + _STRIDE + _SLACK_WORDS
             common = common_subsequence(sought.tolist(), words[low:high].tolist())
             answered = answers[item] in words[low : high + len(answers[item]) // words.itemsize].tobytes()

@@ -93,3 +93,33 @@ def test_a_corpus_leaks_where_it_shares_a_long_run_with_an_item(spark, medium_di
     expected = sorted((row["doc_id"], bool(runs(row["text"]) & known)) for row in read_rows(medium_dir, "documents"))
     assert any(leaks for _, leaks in expected)
     assert rows_of(benchmark_leaks(spark, medium_dir).select("doc_id", "contaminated")) == expected
+
+
+def test_any_fifteen_words_of_a_long_item_are_found(spark):
+    items, rows, planted = {size: words(f"item {size}", size) for size in (65, 128, 200)}, [], set()
+    for size, item in items.items():
+        for start in range(size - 14):
+            planted.add((len(rows), size))
+            for length in (15, 14):
+                quotation = " ".join(item[start : start + length])
+                rows.append((len(rows), f"{prose(start, 20 + start % 11)} quote {quotation} unquote {prose(size, 9)}"))
+    benchmark = frame(spark, "benchmark", [(size, " ".join(item)) for size, item in items.items()])
+    assert set(rows_of(find_leaks(frame(spark, "documents", rows), benchmark).select("doc_id", "item_id"))) == planted
+
+
+def test_a_short_item_counts_whole_and_with_its_answer(spark):
+    items = [(1, "Who founded Velmora?", "Ana Quill"), (2, "Red or blue?", "red")]
+    items += [(3, "Velmora lies on two hills", None)]
+    texts = [
+        f"{prose(0, 43)} WHO founded Velmora? It was Ana Quill. {prose(1, 40)}",
+        "Red, if you ask: red or blue?",
+        f"{prose(2, 21)} Velmora lies on two hills",
+        f"Who founded Velmora? {prose(3, 100)} Ana Quill",
+        "Who left Velmora? Ana Quill. Red or blue?",
+        "Ana Quill, who founded",
+        "Velmora lies on two",
+        "hills",
+    ]
+    benchmark = small_table(spark, items, "item_id long, text string, answer string")
+    leaks = find_leaks(frame(spark, "documents", enumerate(texts)), benchmark)
+    assert rows_of(leaks.select("doc_id", "item_id", "first_word")) == [(0, 1, 43), (1, 2, 4), (2, 3, 21)]
