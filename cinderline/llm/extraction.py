@@ -4,7 +4,7 @@ A token is an element or a run of text, in the role that its path gives it. Its
 of the host, and tokens with equal vectors form an equivalence class. A class that is large and frequent was hardly made
 by chance, but by one part of a template. Where such classes keep their order and nest, they are the page's template.
 What remains are the slots. A slot that only rotates a stock of texts is set aside too, and the article is the slot that
-holds most of the host's changing prose.
+holds most of the host's changing prose. Copies of a page count once, or their article would pass for a stock text.
 """
 
 from collections import Counter, defaultdict
@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 from cinderline.llm.html_blocks import HEADINGS, Block, Element, Page
 from cinderline.llm.tables import read_table, spread, store
 from cinderline.llm.url_filter import url_parts
-from cinderline.operators.joins import lookup
+from cinderline.operators.joins import lookup, prefilter, sized_for_join
 from cinderline.sources.scratch import discard
 
 _PAGE_TOKEN = 0
@@ -51,11 +51,12 @@ def _slot_weights(blocks: list[Block]) -> dict[int, int]:
 def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums per host and token. A vector is kept as its product with a random number per page, which adds up.
 
-    A text comes with the role of its container as `slot`, and a container with the number of its `texts`.
+    A text comes with the role of its container as `slot`, and a container with the number of its `texts`. Each page is
+    added so many `times`; a negative number takes it away.
     """
     for batch in batches:
         sums = defaultdict(lambda: [0] * len(_TOTALS))
-        for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
+        for host, html, times in zip(batch["host"].to_pylist(), batch["html"], batch["times"].to_pylist(), strict=True):
             page, draw = Page(html.as_py()), (xxh3_64_intdigest(html.as_buffer()) >> 36) + 1
             weights = _slot_weights(page.blocks)
             slots = {block.token: block.element.container.role for block in page.blocks if not block.furniture}
@@ -66,13 +67,31 @@ def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 if count := counts.pop(token, 0):
                     totals = sums[host, token, slots.get(token)]
                     for index, amount in enumerate((1, count * draw, place, weights.get(token, 0), texts[token])):
-                        totals[index] += amount
+                        totals[index] += times * amount
         if sums:
             columns = [*zip(*sums, strict=True), *zip(*sums.values(), strict=True)]
             types = {"host": pa.string()} | dict.fromkeys(["token", "slot", *_TOTALS], pa.int64())
             yield pa.record_batch(columns, schema=pa.schema(types))
 
 
+def _content_digests(htmls: pa.Array) -> pa.Array:
+    contents = ("\n".join(block.text for block in Page(html.as_py()).blocks if not block.furniture) for html in htmls)
+    return pa.array([xxh3_64_intdigest(content.encode()) >> 1 for content in contents], pa.int64())
+
+
+def _surplus_copies(pages: DataFrame) -> DataFrame:
+    """The stored table of the `times`, below zero, that each `version` must be added for every content to count once.
+
+    Pages of a host have the same content if their text outside the furniture is equal. The lowest version stays.
+    """
+    contents = store(pages.select("host", "version", F.arrow_udf(_content_digests, "long")("html").alias("content")))
+    kept = contents.groupBy("host", "content").agg(F.min("version").alias("version"))
+    balance = kept.select("version", F.lit(1).alias("times")).union(contents.select("version", F.lit(-1)))
+    surplus = store(balance.groupBy("version").agg(F.sum("times").alias("times")).where("times < 0"))
+    discard(contents)
+    return surplus
+
+
 def _host() -> Column:
     return url_parts(F.col("url"))["host"].alias("host")
 
@@ -83,10 +102,16 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     A class is frequent if it is on `min_pages` pages and `min_share` of the host's, which bounds a template by the size
     of 1 / `min_share` average pages; it is large if it has an element and another token. Each token comes with its
     class, its number of pages, its mean place and, for a container, the mean weight of its slot and whether nearly all
-    its texts are `stock`, that is, on `min_pages` pages or more.
+    its texts are `stock`, that is, on `min_pages` pages or more. Pages of a host that have the same text outside their
+    furniture count as one.
     """
     located = pages.select(_host(), F.make_valid_utf8("html").alias("html")).where("host <> '' AND html <> ''")
-    tallies = located.mapInArrow(_tally_tokens, _TOKEN_SCHEMA).withColumn("vector", F.col("vector").cast("decimal(28)"))
+    located = located.withColumn("version", F.xxhash64("host", "html"))
+    # Copies are taken away from the sums and not from the pages, so that the other pages need no shuffle.
+    surplus = _surplus_copies(located)
+    copies = prefilter(located, surplus, ["version"]).distinct().join(sized_for_join(surplus), "version")
+    counted = located.withColumn("times", F.lit(1)).unionByName(copies).drop("version")
+    tallies = counted.mapInArrow(_tally_tokens, _TOKEN_SCHEMA).withColumn("vector", F.col("vector").cast("decimal(28)"))
     summed = tallies.groupBy("host", "token", "slot").agg(*(F.sum(name).alias(name) for name in _TOTALS))
     tokens = store(summed.where(F.col("pages") >= min_pages))
     hosts = tokens.where(F.col("token") == _PAGE_TOKEN).select("host", F.col("pages").alias("host_pages"))
@@ -100,7 +125,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     gathered = classes.agg(F.collect_list(member).alias("members"), F.bool_or(F.isnull("slot")).alias("has_element"))
     large = gathered.where((F.size("members") > 1) & F.col("has_element") | F.array_contains("members.stock", True))
     templates = store(large.groupBy("host").agg(F.flatten(F.collect_list("members")).alias("template")))
-    discard(tokens)
+    discard(tokens, surplus)
     return templates
 
 

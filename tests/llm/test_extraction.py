@@ -127,3 +127,17 @@ def test_every_generated_page_gives_exactly_its_article(spark, medium_dir):
         text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", b)).split()) for b in blocks)))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert rows_of(page_texts(spark, medium_dir)) == sorted(expected)
+
+
+@pytest.mark.parametrize("crawls", [[3] * 8, [60, 1, 1, 1, 1]], ids=["all thrice", "one mostly"])
+@pytest.mark.parametrize("footers", [1, 100], ids=["identical", "other furniture"])
+def test_copies_of_pages_keep_their_articles(strained, crawls, footers):
+    rows, expected = [], []
+    for number, times in enumerate(crawls):
+        title, *body = (prose(f"{number}.{place}", 20 if place else 4) for place in range(4))
+        for crawl in range(times):
+            page = f'<h1>{title}</h1><div class="copy">{paragraphs_of(body)}</div><footer>{crawl % footers}</footer>'
+            expected.append((len(rows), "\n\n".join([title, *body])))
+            rows.append((len(rows), f"https://site.example/{number}?visit={crawl}", f"<body>{page}"))
+    pages = frame(strained, "pages", rows)
+    assert rows_of(extract_main_text(pages, deduce_templates(pages)).select("page_id", "text")) == expected
