@@ -56,7 +56,7 @@ def test_a_beam_too_narrow_for_the_table_is_widened(spark):
     vectors = dict(enumerate(np.random.default_rng(4).normal(size=(1000, 32)).astype(np.float32)))
     embeddings = frame(spark, "embeddings", vectors.items())
     index = build_index(embeddings, degree=6, passes=1)
-    found = rows_of(search_index(index, embeddings.where("vec_id % 25 = 0"), beam=48).select("query_id", "vec_id"))
+    found = rows_of(search_index(index, embeddings.where("vec_id % 25 = 0"), beam=20).select("query_id", "vec_id"))
     truth = {(row[0], row[2]) for n in range(0, len(vectors), 25) for row in by_all_distances(vectors, n)}
     assert len(truth.intersection(found)) >= 0.95 * len(truth)
 
