@@ -59,6 +59,12 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*columns)), len(columns[0]))
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Where most are distinct, sorting is much quicker than `np.unique`."""
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that half-open spans cover, in order; spans that touch are joined."""
     starts, ends = np.sort(starts), np.sort(ends)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -9,21 +10,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinderline.llm.arrays import flat_lists, list_array
+from cinderline.llm.arrays import flat_lists, list_array, offsets_of, run_offsets, sorted_distinct
 from cinderline.llm.nn_descent import descend, neighbourhoods
+from cinderline.llm.node_blocks import block_count, by_block, in_blocks
 from cinderline.llm.tables import read_table, store
 from cinderline.operators.joins import lookup
 from cinderline.operators.ordering import assign_ids, top_per_group
+from cinderline.session import parallel_tasks
 from cinderline.sources.scratch import discard
 
 _log = logging.getLogger(__name__)
 
 _ENTRY_POINTS = 16
 _PROBES = 256
+_QUERIES_PER_TASK = 64
+_LINKS_PER_TASK = 1 << 23
+_FEW_STEPS = 200_000
 _BEAM = {"node": "long", "distance": "double", "waiting": "boolean"}
 _STATE_SCHEMA = "query_id long, query array<double>, frontier array<long>, " + ", ".join(
     f"{name} array<{kind}>" for name, kind in _BEAM.items()
 )
+_VISIT_SCHEMA = "block int, seeker long, query array<double>, radius double, node array<long>"
+_MEASURED_SCHEMA = "seeker long, node array<long>, distance array<double>"
 
 
 class GraphIndex(NamedTuple):
@@ -65,27 +73,49 @@ def build_index(embeddings: DataFrame, degree: int = 24, passes: int | None = No
     return GraphIndex(nodes, links, members, size, dimension)
 
 
+def _visits(state: pa.Table, linked: pa.Table, beam: int, blocks: int) -> pa.Table:
+    """The nodes outside one query's beam that its frontier links to, by block, and how near they must be to enter."""
+    node, distance = flat_lists(state["node"])[0], flat_lists(state["distance"])[0]
+    found = sorted_distinct(flat_lists(linked["links"])[0])
+    found = found[~np.isin(found, node, assume_unique=True)]
+    found = found[np.argsort(found % blocks)]
+    runs = run_offsets(found % blocks)
+    asking = state.select(["query_id", "query"]).take(np.zeros(len(runs) - 1, int))
+    radius = np.full(len(asking), distance[-1] if len(node) >= beam else np.inf)
+    columns = [(found[runs[:-1]] % blocks).astype(np.int32), *asking.columns, radius, list_array(found, runs)]
+    return pa.table(columns, ["block", "seeker", "query", "radius", "node"])
+
+
+def _measure(nodes: pa.Table, visits: pa.Table, blocks: int) -> pa.Table:
+    """For each visit to one block, the nodes that lie within its radius, and their distances."""
+    vectors = flat_lists(nodes.sort_by("node")["vector"])[0].reshape(len(nodes), -1)
+    near, distances = [np.empty(0, np.int64)], [np.empty(0)]
+    for query, radius, visited in zip(visits["query"], visits["radius"].to_numpy(), visits["node"], strict=True):
+        node = visited.values.to_numpy()
+        gaps = vectors.take(node // blocks, axis=0) - query.values.to_numpy()
+        distance = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
+        near.append(node[distance <= radius])
+        distances.append(distance[distance <= radius])
+    offsets = offsets_of([len(node) for node in near])[1:]
+    lists = [list_array(np.concatenate(parts), offsets) for parts in (near, distances)]
+    return pa.table([visits["seeker"], *lists], ["seeker", "node", "distance"])
+
+
 def _advance(state: pa.Table, reached: pa.Table, beam: int, width: int) -> pa.Table:
     """Admit the nodes that one query has reached to its beam, and choose the best that wait as its next frontier."""
-    query, (node, distance, waiting) = flat_lists(state["query"])[0], (flat_lists(state[name])[0] for name in _BEAM)
-    found, rows = np.unique(reached["node"].to_numpy(), return_index=True)
-    new = ~np.isin(found, node)
-    gaps = flat_lists(reached["vector"])[0].reshape(-1, len(query))[rows[new]] - query
-    node, distance = np.append(node, found[new]), np.append(distance, np.sqrt((gaps * gaps).sum(axis=1)))
+    node, distance, waiting = (flat_lists(state[name])[0] for name in _BEAM)
+    found, measured = flat_lists(reached["node"])[0], flat_lists(reached["distance"])[0]
+    node, distance = np.append(node, found), np.append(distance, measured)
     best = np.lexsort((node, distance))[:beam]
-    node, distance, waiting = node[best], distance[best], np.append(waiting, new[new])[best]
+    node, distance, waiting = node[best], distance[best], np.append(waiting, np.ones(len(found), bool))[best]
     chosen = np.flatnonzero(waiting)[:width]
     waiting[chosen] = False
     lists = [list_array(pa.array(values), [0, len(values)]) for values in (node[chosen], node, distance, waiting)]
     return pa.table([state["query_id"], state["query"], *lists], state.column_names)
 
 
-def _walk(index: GraphIndex, queries: DataFrame, beam: int, width: int) -> DataFrame:
-    """The stored beams of all queries once none has a node left whose links it has not followed."""
-
-    def advance(state: pa.Table, reached: pa.Table) -> pa.Table:
-        return _advance(state, reached, beam, width)
-
+def _enter(index: GraphIndex, queries: DataFrame) -> DataFrame:
+    """The stored state of each query before its first step: an empty beam, and its entry points as the frontier."""
     drawn = (F.pmod(F.xxhash64("vec_id", F.lit(draw)), max(index.size, 1)) for draw in range(_ENTRY_POINTS))
     entered = lookup(queries, index.nodes, ["vector"], "left").select(
         F.col("vec_id").alias("query_id"),
@@ -93,12 +123,41 @@ def _walk(index: GraphIndex, queries: DataFrame, beam: int, width: int) -> DataF
         F.array_compact(F.array("node", *drawn)).alias("frontier"),
         *(F.array().cast(f"array<{kind}>").alias(name) for name, kind in _BEAM.items()),
     )
-    states, going = store(entered), F.size("frontier") > 0
-    while not (active := states.where(going)).isEmpty():
-        steps = active.select(F.col("query_id").alias("seeker"), F.explode("frontier").alias("node"))
-        linked = steps.join(index.links.hint("merge"), "node").select("seeker", F.explode("links").alias("node"))
-        reached = linked.join(index.nodes.hint("merge"), "node")
-        advanced = active.groupBy("query_id").cogroup(reached.groupBy("seeker")).applyInArrow(advance, _STATE_SCHEMA)
+    return store(entered)
+
+
+def _walk(index: GraphIndex, states: DataFrame, beam: int, width: int) -> DataFrame:
+    """The stored beams of all queries once none has a node left whose links it has not followed.
+
+    Queries go to the blocks of the nodes that they reach, and only distances come back. Where one task would have too
+    many links to measure, the queries are dealt over several copies of each block.
+    """
+    spark, going = states.sparkSession, F.size("frontier") > 0
+    blocks = block_count(spark, index.size, index.dimension)
+    mean_links = index.links.agg(F.avg(F.size("links"))).first()[0] or 0
+
+    def visit(state: pa.Table, linked: pa.Table) -> pa.Table:
+        return _visits(state, linked, beam, blocks)
+
+    def advance(state: pa.Table, reached: pa.Table) -> pa.Table:
+        return _advance(state, reached, beam, width)
+
+    totals = F.count_if(going).alias("queries"), F.sum(F.size("frontier")).alias("steps")
+    while (load := states.agg(*totals).first()).queries:
+        tasks = min(parallel_tasks(spark), load.queries // _QUERIES_PER_TASK + 1)
+        copies = int(load.steps * mean_links) // (blocks * _LINKS_PER_TASK) + 1
+        active = states.where(going).repartition(tasks, "query_id").groupBy("query_id")
+        steps = states.select(F.col("query_id").alias("seeker"), F.explode("frontier").alias("node"))
+        steps = steps.hint("broadcast" if load.steps <= _FEW_STEPS else "merge")
+        linked = index.links.join(steps, "node").select("seeker", "links").repartition(tasks, "seeker")
+        visits = active.cogroup(linked.groupBy("seeker")).applyInArrow(visit, _VISIT_SCHEMA)
+        first_copy = F.col("block") * copies
+        visits = visits.withColumn("block", first_copy + F.pmod(F.hash("seeker"), copies))
+        every_copy = F.explode(F.sequence(first_copy, first_copy + (copies - 1)))
+        nodes = in_blocks(index.nodes, blocks).withColumn("block", every_copy)
+        measured = by_block(nodes, visits, blocks * copies, partial(_measure, blocks=blocks), _MEASURED_SCHEMA)
+        reached = measured.repartition(tasks, "seeker").groupBy("seeker")
+        advanced = active.cogroup(reached).applyInArrow(advance, _STATE_SCHEMA)
         earlier, states = states, store(advanced.union(states.where(~going)))
         discard(earlier)
     return states
@@ -152,7 +211,7 @@ def search_index(
     share an id, the lowest vector asks.
 
     Up to 256 random queries are also answered by a full scan. Until the search finds the share `recall` of their true
-    neighbours, it is repeated for all queries with twice the beam. A beam that holds every node is exact.
+    neighbours, all queries go on with twice the beam and the width. A beam that holds every node is exact.
     """
     usable = _usable(queries).where(F.size("vector") == index.dimension)
     asking = store(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
@@ -160,8 +219,8 @@ def search_index(
     probes = asking.orderBy(F.xxhash64("vec_id"), "vec_id").limit(_PROBES).toArrow()
     scanned = store(_scan(index, probes, k + 1))
     truth, beam = _ranked(scanned, leading, k).collect(), max(beam, k + 1)
+    beams = _walk(index, _enter(index, asking), beam, width)
     while True:
-        beams = _walk(index, asking, beam, width)
         nearest = beams.select("query_id", F.inline(F.slice(F.arrays_zip("node", "distance"), 1, k + 1)))
         found = _ranked(nearest, leading, k)
         reached = _recall(found, truth)
@@ -169,8 +228,9 @@ def search_index(
         if reached >= recall or beam >= index.size:
             discard(asking, scanned)
             return found
-        discard(beams)
-        beam *= 2
+        beam, width = 2 * beam, 2 * width
+        earlier, beams = beams, _walk(index, beams.withColumn("frontier", F.col("node")), beam, width)
+        discard(earlier)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """A nearest-neighbour graph by NN-descent (Dong, Charikar and Li, 2011): a neighbour's neighbour is likely a neighbour.
 
-Each pass joins every node with the vectors of its neighbours, in both directions, compares those with each other, and
+Each pass brings every node the vectors of its neighbours, in both directions, compares those with each other, and
 lets every node keep the best that it was offered. A node takes a bounded number of reverse neighbours and offers are
-combined before they are shuffled, so a hub costs no more than any other node.
+combined before they are shuffled, so a hub costs no more than any other node. Nodes are grouped into blocks, and a
+vector goes once to each block that needs it, however many of its edges lead there.
 """
 
 import itertools
@@ -13,44 +14,105 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
-from cinderline.llm.arrays import flat_lists, gathered, list_array, ranges, run_offsets, whole_groups
+from pyspark.sql.types import FloatType
+
+from cinderline.llm.arrays import flat_lists, list_array, ranges, run_offsets, sorted_distinct
+from cinderline.llm.node_blocks import (
+    PARCEL_SCHEMA,
+    block_count,
+    by_block,
+    in_blocks,
+    packed,
+    places_of,
+    records,
+    unpacked,
+)
 from cinderline.llm.tables import store
 from cinderline.sources.scratch import discard
 
 GRAPH_SCHEMA = "node long, other array<long>, distance array<float>, fresh array<boolean>"
 
 _EDGE_FIELDS = ("other", "distance", "fresh")
+_EDGE = np.dtype([("node", "<i8"), ("other", "<i8"), ("distance", "<f4"), ("fresh", "?")])
+_MEMBER = np.dtype([("pivot", "<i8"), ("node", "<i8"), ("fresh", "?")])
 _OFFERS_PER_MEETING = 4
-_COMBINED_OFFERS = 500_000
 _NEIGHBOURHOODS_AT_ONCE = 32
+_COMBINED_NEIGHBOURHOODS = 8192
 
 
-def _best_edges(edges: pa.RecordBatch, degree: int) -> pa.RecordBatch:
-    """A graph row for each node with its nearest distinct others. An edge stays fresh only if all its copies are."""
-    node, other, distance, fresh = (edges[name].to_numpy(zero_copy_only=False) for name in ("node", *_EDGE_FIELDS))
-    own, far = (pa.array(end).dictionary_encode().indices.to_numpy().astype(np.int64) for end in (node, other))
-    order = np.argsort((own << 31 | far) << 1 | fresh)
-    order = order[run_offsets(own[order], far[order])[:-1]]
-    order = order[np.argsort(own[order] << 32 | distance[order].view(np.int32))]
-    runs = run_offsets(own[order])
-    order = order[ranges(runs[:-1], np.minimum(np.diff(runs), degree))]
+def _leading(order: np.ndarray, own: np.ndarray, degree: int) -> np.ndarray:
+    """Of an order that keeps the edges of each node together, the first `degree` of each."""
     runs = run_offsets(own[order])
-    lists = [list_array(pa.array(column[order]), runs) for column in (other, distance, fresh)]
-    return pa.record_batch([node[order[runs[:-1]]], *lists], ["node", *_EDGE_FIELDS])
+    return order[ranges(runs[:-1], np.minimum(np.diff(runs), degree))]
+
+
+def _best_edges(edges: np.ndarray, degree: int) -> np.ndarray:
+    """Each node's edges to its nearest distinct others, in order. An edge stays fresh only if all its copies are."""
+    own, far = (pa.array(edges[end]).dictionary_encode().indices.to_numpy().astype(int) for end in ("node", "other"))
+    order = np.argsort((own << 31 | far) << 1 | edges["fresh"])
+    order = order[run_offsets(own[order], far[order])[:-1]]
+    order = order[np.argsort(own[order] << 32 | edges["distance"][order].view(np.int32))]
+    return edges.take(_leading(order, own, degree))
+
+
+def _shortest_edges(edges: np.ndarray, degree: int) -> np.ndarray:
+    """Of distinct edges, each node's `degree` shortest, in no order; ties go to the lowest other."""
+    own = pa.array(edges["node"]).dictionary_encode().indices.to_numpy()
+    surplus = np.bincount(own)[own] > degree
+    order = np.flatnonzero(surplus)[np.lexsort((edges["other"][surplus], edges["distance"][surplus], own[surplus]))]
+    return edges.take(np.append(np.flatnonzero(~surplus), _leading(order, own, degree)))
+
+
+def _edges_of(graph: pa.Table | pa.RecordBatch) -> np.ndarray:
+    (other, sizes), (distance, _), (fresh, _) = (flat_lists(graph[name]) for name in _EDGE_FIELDS)
+    return records(_EDGE, np.repeat(graph["node"].to_numpy(), sizes), other, distance, fresh)
+
 
+def _reverse_edges(batches: Iterator[pa.RecordBatch], degree: int, blocks: int) -> Iterator[pa.RecordBatch]:
+    for edges in map(_edges_of, batches):
+        turned = records(_EDGE, edges["other"], edges["node"], edges["distance"], edges["fresh"])
+        turned = _shortest_edges(turned, degree)
+        yield from packed(turned, turned["node"] % blocks).to_batches()
 
-def _offers(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+
+def _members(graph: pa.Table, reverse: pa.Table, degree: int, blocks: int) -> pa.Table:
+    """The `neighbourhoods` of a block's nodes, but for those without a fresh member, which have nothing to offer."""
+    pivots = graph["node"].to_numpy()
+    loops = records(_EDGE, pivots, pivots, 0, False)
+    edges = np.concatenate([loops, _edges_of(graph), _shortest_edges(unpacked(reverse, _EDGE), degree)])
+    edges = edges[np.isin(edges["node"], edges["node"][edges["fresh"]])]
+    return packed(records(_MEMBER, edges["node"], edges["other"], edges["fresh"]), edges["node"] % blocks)
+
+
+def _requests(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Ask for the members' vectors. A request is one number: the node times `blocks`, plus the block that asks."""
+    for batch in batches:
+        members = unpacked(batch, _MEMBER)
+        requests = sorted_distinct(members["node"] * blocks + members["pivot"] % blocks)
+        yield from packed(requests, requests // blocks % blocks).to_batches()
+
+
+def _answers(located: pa.Table, requests: pa.Table, blocks: int, point: np.dtype) -> pa.Table:
+    wanted, asking = np.divmod(sorted_distinct(unpacked(requests, np.int64)), blocks)
+    vectors = flat_lists(located["vector"])[0].reshape(len(located), -1)
+    points = records(point, located["node"].to_numpy(), located["radius"].to_numpy(), vectors)
+    places = places_of(wanted, points["node"])
+    parts = np.array_split(np.argsort(asking), len(wanted) // len(points) + 1)
+    return pa.concat_tables(packed(points.take(places[part]), asking[part]) for part in parts)
+
+
+def _offers(members: np.ndarray, located: np.ndarray) -> Iterator[np.ndarray]:
     """Offer each member of a neighbourhood its nearest fellows that are within its radius and that it may not know."""
-    vectors = flat_lists(batch["vector"])[0].reshape(len(batch), -1)
-    node, radius, fresh = (batch[name].to_numpy(zero_copy_only=False) for name in ("node", "radius", "fresh"))
-    runs = run_offsets(batch["pivot"].to_numpy())
+    members = members.take(np.argsort(members["pivot"] << 1 | (members["node"] != members["pivot"])))
+    node, fresh, place = members["node"].copy(), members["fresh"].copy(), places_of(members["node"], located["node"])
+    vectors, radius = located["vector"], located["radius"][place]
+    runs = run_offsets(members["pivot"])
     places = np.arange(np.diff(runs).max())
     for first in range(0, len(runs) - 1, _NEIGHBOURHOODS_AT_ONCE):
         bounds = runs[first : first + _NEIGHBOURHOODS_AT_ONCE + 1]
         present = places < np.diff(bounds)[:, None]
         rows = bounds[:-1, None] + places * present
-        points = vectors[rows].astype(np.float64) - vectors[rows[:, :1]]
+        points = vectors[place[rows]].astype(np.float64) - vectors[place[rows[:, :1]]]
         squares = np.einsum("gmd,gmd->gm", points, points)
         distances = points @ (-2 * points).transpose(0, 2, 1) + np.where(present, squares, np.inf)[:, None, :]
         down, across = rows[:, :, None], rows[:, None, :]
@@ -66,21 +128,38 @@ def _offers(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             good = distance < radius[rows[group, member]]
             group, member, distances = group[good], member[good], distances[good]
             offered.append((node[rows[group, member]], node[rows[group, nearest[1][good]]], distance[good]))
-        own, other, distance = map(np.concatenate, zip(*offered, strict=True))
-        columns = [own, other, distance, np.ones(len(own), bool)]
-        yield pa.record_batch(columns, ["node", *_EDGE_FIELDS])
+        yield records(_EDGE, *map(np.concatenate, zip(*offered, strict=True)), True)
+
 
+def _local_joins(members: pa.Table, answers: pa.Table, degree: int, blocks: int, point: np.dtype) -> pa.Table:
+    offers = _offers(unpacked(members, _MEMBER), unpacked(answers, point))
+    groups = itertools.batched(offers, _COMBINED_NEIGHBOURHOODS // _NEIGHBOURHOODS_AT_ONCE)
+    combined = (_best_edges(np.concatenate(group), degree) for group in groups)
+    return pa.concat_tables(packed(edges, edges["node"] % blocks) for edges in combined)
 
-def _local_joins(batches: Iterator[pa.RecordBatch], degree: int) -> Iterator[pa.RecordBatch]:
-    offers = (offer for batch in whole_groups(batches, "pivot") for offer in _offers(batch))
-    return (_best_edges(edges, degree) for edges in gathered(offers, _COMBINED_OFFERS))
 
+def _merge(graph: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
+    known = _edges_of(graph)
+    known["fresh"] = False
+    edges = _best_edges(np.concatenate([known, unpacked(offers, _EDGE)]), degree)
+    runs = run_offsets(edges["node"])
+    lists = [list_array(pa.array(edges[name].copy()), runs) for name in _EDGE_FIELDS]
+    return pa.table([edges["node"][runs[:-1]], *lists], ["node", *_EDGE_FIELDS])
 
-def _merge(batches: Iterator[pa.RecordBatch], degree: int) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "node"):
-        node = np.repeat(batch["node"].to_numpy(), batch["other"].value_lengths().to_numpy())
-        edges = pa.record_batch([node, *(batch[name].flatten() for name in _EDGE_FIELDS)], ["node", *_EDGE_FIELDS])
-        yield _best_edges(edges, degree)
+
+def _improved(graph: DataFrame, nodes: DataFrame, degree: int, blocks: int, point: np.dtype) -> DataFrame:
+    """The stored graph after one more pass. `point` is the record of a node with its radius and its vector."""
+    rows = in_blocks(graph, blocks)
+    reverse = graph.mapInArrow(partial(_reverse_edges, degree=degree, blocks=blocks), PARCEL_SCHEMA)
+    members = store(by_block(rows, reverse, blocks, partial(_members, degree=degree, blocks=blocks)))
+    radius = F.coalesce(F.get("distance", degree - 1), F.lit(np.inf)).alias("radius")
+    located = in_blocks(nodes.join(graph.select("node", radius), "node"), blocks)
+    requests = members.mapInArrow(partial(_requests, blocks=blocks), PARCEL_SCHEMA)
+    answers = by_block(located, requests, blocks, partial(_answers, blocks=blocks, point=point))
+    offers = by_block(members, answers, blocks, partial(_local_joins, degree=degree, blocks=blocks, point=point))
+    improved = store(by_block(rows, offers, blocks, partial(_merge, degree=degree), GRAPH_SCHEMA))
+    discard(members)
+    return improved
 
 
 def neighbourhoods(graph: DataFrame, reverse_degree: int) -> DataFrame:
@@ -114,16 +193,13 @@ def descend(
     `passes`, at the price of a worse graph and so a longer search.
     """
     graph = _random_graph(nodes, size, degree)
-    radius = F.coalesce(F.get("distance", degree - 1), F.lit(np.inf)).alias("radius")
+    (dimension,) = nodes.select(F.size("vector")).first() or (0,)
+    component = "<f4" if nodes.schema["vector"].dataType.elementType == FloatType() else "<f8"
+    point = np.dtype([("node", "<i8"), ("radius", "<f4"), ("vector", component, (dimension,))])
+    blocks = block_count(nodes.sparkSession, size, dimension)
     for _ in itertools.islice(itertools.count(), passes):
-        located = store(nodes.join(graph.select("node", radius), "node"))
-        members = neighbourhoods(graph, degree).join(located.hint("merge"), "node")
-        gathering = members.repartition("pivot").sortWithinPartitions("pivot")
-        offers = gathering.mapInArrow(partial(_local_joins, degree=degree), GRAPH_SCHEMA)
-        known = graph.withColumn("fresh", F.array_repeat(F.lit(False), F.size("other")))
-        competing = offers.union(known).repartition("node").sortWithinPartitions("node")
-        earlier, graph = graph, store(competing.mapInArrow(partial(_merge, degree=degree), GRAPH_SCHEMA))
-        discard(earlier, located)
+        earlier, graph = graph, _improved(graph, nodes, degree, blocks, point)
+        discard(earlier)
         if (graph.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0) <= settled_share * size * degree:
             break
     return graph
