@@ -6,13 +6,14 @@ bounding box; a query settles or discards most of those whole, and goes down onl
 """
 
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderline.functions.geo import SITE, space_position, surface_metres, within_metres
-from cinderline.operators.joins import lookup
+from cinderline.operators.joins import lookup, sized_for_join
 from cinderline.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
@@ -23,6 +24,8 @@ _PART = tuple(f"part_{axis}" for axis in AXES)
 FEW_POINTS = 256
 _CUTS_PER_SIDE = 6
 _SMALLEST_SIDE_M = 1e-6
+# Enough for any distance on the globe in metres.
+_DISTANCE_BITS = 25
 
 
 def place_in_space(df: DataFrame, role: str) -> DataFrame:
@@ -94,6 +97,30 @@ def _one_level_down(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.drop(*CUBE).withColumnsRenamed(dict(zip(_PART, CUBE))).select(*columns)
 
 
+class _Offers:
+    """A distance and a point's id as one number that is ordered like the pair, with a null id first.
+
+    Spark keeps the least of a number as rows pass, but sorts all rows to find the least of a struct.
+    """
+
+    def __init__(self, points: DataFrame, point_id: str):
+        self._id = F.col(point_id).cast("long")
+        low, high = (end or 0 for end in points.agg(F.min(self._id), F.max(self._id)).first())
+        slots = high - low + 2
+        self.kind = "long" if slots.bit_length() + _DISTANCE_BITS < 64 else "decimal(38,0)"
+        self._low, self._slots = (F.lit(Decimal(number)).cast(self.kind) for number in (low, slots))
+
+    def of(self, line: Column) -> Column:
+        return surface_metres(line) * self._slots + F.coalesce(self._id - self._low + 1, F.lit(0))
+
+    def distance(self, offer: str) -> Column:
+        return F.call_function("div", F.col(offer), self._slots)
+
+    def point(self, offer: str) -> Column:
+        slot = F.col(offer) % self._slots
+        return F.when(slot > 0, slot - 1 + self._low).cast("long")
+
+
 def nearest_within(
     queries: DataFrame,
     points: DataFrame,
@@ -110,33 +137,38 @@ def nearest_within(
     """
     key, side = [*groups, *CUBE], cube_side(radius_m)
     lowest = [F.min_by(name, point_id).alias(name) for name in (point_id, *(f"point_{axis}" for axis in AXES))]
-    reach = F.coalesce("best.distance_m", F.lit(radius_m)) + 1
+    ranking = _Offers(points, point_id)
+    reach = F.coalesce(ranking.distance("best"), F.lit(radius_m)) + 1
 
-    def candidate(line: Column) -> Column:
-        return F.struct(surface_metres(line).alias("distance_m"), F.col(point_id).cast("long").alias(point_id))
+    def entering(rows: DataFrame) -> DataFrame:
+        return cubes_in_reach(place_in_space(rows, "query"), "query", side)
 
     def best_of(offers: Sequence[DataFrame]) -> DataFrame:
         return reduce(DataFrame.union, offers).groupBy(*queries.columns).agg(F.min("offer").alias("offer"))
 
-    nothing = F.lit(None).cast(f"struct<distance_m: long, {point_id}: long>")
-    searching = cubes_in_reach(place_in_space(queries, "query"), "query", side).withColumn("best", nothing)
+    searching = entering(queries).withColumn("best", F.lit(None).cast(ranking.kind))
     found = []
     for scattered, boxes in _levels(points.select(*groups, *SITE, point_id), key, side, lowest, few):
         on_offer = scattered if boxes is None else scattered.union(boxes.select(*scattered.columns))
         close = lookup(searching, on_offer, key).where(chord_to_point() < reach)
-        offers = close.select(*queries.columns, candidate(chord_to_point()).alias("offer"))
+        offers = close.select(*queries.columns, ranking.of(chord_to_point()).alias("offer"))
         if boxes is None:
             found.append(offers)
             break
         found.append(materialize(best_of([offers])))
-        informed = searching.join(found[-1], queries.columns, "left").withColumn("best", F.least("best", "offer"))
-        beaten = F.coalesce(F.col("best") <= candidate(_chord_to_box()), F.lit(False))
+        offered = sized_for_join(found[-1])
+        if len(found) == 1:
+            informed = entering(materialize(queries.join(offered, queries.columns, "left")))
+            informed = informed.withColumnRenamed("offer", "best")
+        else:
+            informed = searching.join(offered, queries.columns, "left").withColumn("best", F.least("best", "offer"))
+        beaten = F.coalesce(F.col("best") <= ranking.of(_chord_to_box()), F.lit(False))
         hopeful = lookup(informed, boxes, key).where((_chord_to_box() < reach) & ~beaten)
         searching = materialize(_one_level_down(hopeful, searching.columns))
         if searching.isEmpty():
             break
-    nearest = best_of(found).select(*queries.columns, f"offer.{point_id}", "offer.distance_m")
-    return nearest.where(F.col("distance_m") <= radius_m)
+    nearest = ranking.point("offer").alias(point_id), ranking.distance("offer").alias("distance_m")
+    return best_of(found).select(*queries.columns, *nearest).where(F.col("distance_m") <= radius_m)
 
 
 def totals_within(
