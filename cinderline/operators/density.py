@@ -5,24 +5,24 @@ without a single comparison, and clusters are found by linking cubes, not points
 """
 
 from collections.abc import Sequence
-from itertools import product
+from functools import reduce
 from math import sqrt
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderline.functions.geo import SITE, within_metres
 from cinderline.functions.numbers import floor_quotient
+from cinderline.operators.columns import compute_once
 from cinderline.operators.components import with_component
-from cinderline.operators.joins import lookup
+from cinderline.operators.joins import join_few, lookup, sized_for_join
 from cinderline.operators.proximity import (
     AXES,
-    CUBE,
+    FEW_POINTS,
     bounding_box,
     chord,
     chord_to_point,
-    cube_side,
-    cubes_in_reach,
     in_cube,
     nearest_within,
     place_in_space,
@@ -30,65 +30,103 @@ from cinderline.operators.proximity import (
 from cinderline.sources.scratch import materialize
 
 _HOME = tuple(f"home_{axis}" for axis in AXES)
+_TILE = tuple(f"tile_{axis}" for axis in AXES)
 _POSITION = tuple(f"point_{axis}" for axis in AXES)
+_CUBES_IN_REACH = 2
+_CUBES_PER_TILE = 12
 _CUBES_PER_BLOCK = 128
 
 
-def _sparse_neighbours(points: DataFrame, groups: Sequence[str], radius_m: int) -> DataFrame:
-    """For each `point_id` of a sparse cube, the `count` of its neighbours that each `neighbour` stands for.
+def _in_tile(df: DataFrame) -> DataFrame:
+    return df.withColumns({tile: F.floor(F.col(home) / _CUBES_PER_TILE) for tile, home in zip(_TILE, _HOME)})
 
-    Only a few sparse points can lie near any one point, so the comparisons grow linearly. The points of a dense cube
-    are all core and in one cluster, so the first of them stands for the rest.
+
+def _tiles_in_reach(df: DataFrame) -> DataFrame:
+    """Repeat each row for the tiles that may hold a neighbour; only rows near a tile's edge have more than one."""
+    for tile, home in zip(_TILE, _HOME):
+        ends = (F.floor((F.col(home) + step) / _CUBES_PER_TILE) for step in (-_CUBES_IN_REACH, _CUBES_IN_REACH))
+        df = df.withColumn(tile, F.explode(F.sequence(*ends)))
+    return df
+
+
+def _lonely_points(points: DataFrame, groups: Sequence[str], radius_m: int, min_neighbours: int) -> DataFrame:
+    """Each `point_id` that is not core, with its `neighbours`.
+
+    Such a point lies in a sparse cube. Only a few sparse points can lie near any one point, so the comparisons grow
+    linearly. The points of a dense cube are all core and in one cluster, so the first of them stands for the rest.
     """
-    side = cube_side(radius_m)
-    sparse = points.where("sparse").selectExpr(*groups, "point_id", *(f"point_{a} AS query_{a}" for a in AXES))
-    others = points.selectExpr(*groups, "if(sparse, point_id, first_in_cube) AS neighbour", *_POSITION)
+    points = place_in_space(points, "point").withColumn("sparse", F.col("cube_size") < min_neighbours)
+    sparse = points.where("sparse").selectExpr(*groups, *_HOME, "point_id", *(f"point_{a} AS query_{a}" for a in AXES))
+    others = points.selectExpr(*groups, *_HOME, "if(sparse, point_id, first_in_cube) AS neighbour", *_POSITION)
     return (
-        lookup(in_cube(others, "point", side), cubes_in_reach(sparse, "query", side), [*groups, *CUBE])
+        lookup(_in_tile(others), _tiles_in_reach(sparse).drop(*_HOME), [*groups, *_TILE])
         .where(within_metres(chord_to_point(), radius_m))
-        .groupBy("point_id", "neighbour")
-        .count()
+        .groupBy("point_id")
+        .agg((F.count("*") < min_neighbours).alias("lonely"), F.collect_set("neighbour").alias("neighbours"))
+        .where("lonely")
     )
 
 
+def _members_meet(radius_m: int) -> Column:
+    """One of a cube's `members` is in reach of one of the other's. Only those that reach its box are compared."""
+
+    def in_reach(x: Column, y: Column, z: Column) -> Column:
+        return within_metres(F.sqrt(x * x + y * y + z * z), radius_m)
+
+    def meets(own: Column) -> Column:
+        gaps = (
+            F.greatest(F.col(f"other_low_{a}") - own[a], own[a] - F.col(f"other_high_{a}"), F.lit(0)) for a in AXES
+        )
+        return in_reach(*gaps) & F.exists("other_members", lambda other: in_reach(*(own[a] - other[a] for a in AXES)))
+
+    return F.exists("members", meets)
+
+
 def _close_cubes(cubes: DataFrame, groups: Sequence[str], radius_m: int) -> DataFrame:
-    """The pairs of cubes, `node` and `other`, whose boxes are in reach; `evident` if their sample points are too."""
-    one_way = [f"array{offset}" for offset in product(range(-2, 3), repeat=3) if offset > (0, 0, 0)]
-    others = cubes.withColumn("offset", F.expr(f"explode(array({', '.join(one_way)}))")).selectExpr(
-        *groups,
-        "node AS other",
-        *(f"{name} - offset[{index}] AS {name}" for index, name in enumerate(_HOME)),
-        *(f"{role}_{axis} AS other_{role}_{axis}" for role in ("low", "high", "sample") for axis in AXES),
-    )
+    """The pairs of cubes, `node` and `other`, that may be linked; `evident` if their listed members prove it.
+
+    Cubes meet by tiles, which hold a bounded number of them, so a cube is not shuffled once for each cube around it.
+    """
+    others = _tiles_in_reach(cubes)
+    others = others.toDF(*(f"other_{name}" for name in others.columns))
+    same_tile = reduce(and_, (F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in (*_TILE, *groups)))
     gap = chord("greatest(low_{0} - other_high_{0}, other_low_{0} - high_{0}, 0)")
-    evident = within_metres(chord("sample_{0} - other_sample_{0}"), radius_m)
-    close = lookup(others, cubes, [*groups, *_HOME]).where(within_metres(gap, radius_m))
-    return close.select(*groups, *_HOME, "node", "other", evident.alias("evident"))
+    pairs = _in_tile(cubes).join(others.hint("merge"), same_tile).where("node < other_node")
+    close = compute_once(pairs.where(within_metres(gap, radius_m)), evident=_members_meet(radius_m))
+    block = F.array(*(floor_quotient(F.col(name), _CUBES_PER_BLOCK) for name in _HOME))
+    possible = close.where("evident OR crowded OR other_crowded")
+    return possible.select("node", F.col("other_node").alias("other"), block.alias("block"), "evident")
 
 
 def _cube_links(core: DataFrame, cubes: DataFrame, groups: Sequence[str], radius_m: int) -> DataFrame:
     """The pairs of cubes, `node` and `other`, that have core points within the radius of each other."""
     close = materialize(_close_cubes(cubes, groups, radius_m))
-    # Where two sample points don't prove a link, each point of one cube searches the other.
-    doubtful = close.where("NOT evident")
-    queries = lookup(core, doubtful, [*groups, *_HOME]).select("node", "other", *SITE)
-    targets = lookup(core, cubes.selectExpr(*groups, *_HOME, "node AS other"), [*groups, *_HOME])
-    proven = nearest_within(queries, targets, "point_id", radius_m, groups=["other"]).select("node", "other").distinct()
-    links = close.where("evident").unionByName(doubtful.join(proven, ["node", "other"]))
-    block = F.array(*(floor_quotient(F.col(name), _CUBES_PER_BLOCK) for name in _HOME))
-    return links.select("node", "other", block.alias("block"))
-
-
-def _cluster_core(core: DataFrame, groups: Sequence[str], radius_m: int) -> DataFrame:
-    """Add `cluster_id` to the core points."""
-    home = [*groups, *_HOME]
-    samples = [F.min_by(f"point_{axis}", "point_id").alias(f"sample_{axis}") for axis in AXES]
-    cubes = materialize(core.groupBy(*home).agg(F.min("point_id").alias("node"), *bounding_box("point"), *samples))
+    links, doubtful = close.where("evident").drop("evident"), close.where("NOT evident").drop("evident")
+    if doubtful.isEmpty():
+        return links
+    # Where the one listed member of a crowded cube doesn't prove a link, each point of one cube searches the other.
+    ends = materialize(doubtful.select(F.explode(F.array("node", "other")).alias("node")).distinct())
+    involved = materialize(join_few(cubes.select(*groups, *_HOME, "node"), ends, ["node"], "left_semi"))
+    points = materialize(lookup(core, involved, [*groups, *_HOME]).select("node", "point_id", *SITE))
+    queries = lookup(points, doubtful.drop("block"), ["node"]).select("node", "other", *SITE)
+    proven = nearest_within(queries, points.withColumnRenamed("node", "other"), "point_id", radius_m, groups=["other"])
+    return links.unionByName(doubtful.join(proven.select("node", "other").distinct(), ["node", "other"]))
+
+
+def _cluster_core(core: DataFrame, groups: Sequence[str], radius_m: int, few: int) -> DataFrame:
+    """Add `cluster_id` to the core points. A cube lists all its points as `members` if they are few, else the first."""
+    home, crowded = [*groups, *_HOME], F.col("cube_size") > few
+    position = F.struct(*(F.col(name).alias(axis) for name, axis in zip(_POSITION, AXES)))
+    members = F.collect_list(F.when(~crowded | (F.col("point_id") == F.col("first_in_cube")), position))
+    summary = [F.min("point_id").alias("node"), F.max(crowded).alias("crowded"), members.alias("members")]
+    cubes = materialize(place_in_space(core, "point").groupBy(*home).agg(*summary, *bounding_box("point")))
     clusters = with_component(cubes.select(*home, "node"), _cube_links(core, cubes, groups, radius_m), "cluster_id")
     return lookup(core, materialize(clusters.drop("node")), home)
 
 
-def density_clusters(points: DataFrame, radius_m: int, min_neighbours: int, groups: Sequence[str] = ()) -> DataFrame:
+def density_clusters(
+    points: DataFrame, radius_m: int, min_neighbours: int, groups: Sequence[str] = (), few: int = FEW_POINTS
+) -> DataFrame:
     """Add `role` and `cluster_id` to distinct points with a `point_id`, `latitude` and `longitude`.
 
     Points that agree in `groups` are neighbours within the radius. One with `min_neighbours`, itself included, is
@@ -97,19 +135,20 @@ def density_clusters(points: DataFrame, radius_m: int, min_neighbours: int, grou
     """
     home = [*groups, *_HOME]
     # The straight line through a cube is shorter than the way over the surface, hence the margin.
-    placed = materialize(in_cube(place_in_space(points, "point"), "point", 0.99 * radius_m / sqrt(3), _HOME))
-    crowding = placed.groupBy(*home).agg(
-        (F.count("*") < min_neighbours).alias("sparse"), F.min("point_id").alias("first_in_cube")
-    )
-    neighbours = materialize(_sparse_neighbours(materialize(lookup(placed, crowding, home)), groups, radius_m))
-    lonely = neighbours.groupBy("point_id").agg((F.sum("count") < min_neighbours).alias("lonely")).where("lonely")
-    judged = materialize(placed.join(lonely, "point_id", "left"))
-
-    core = _cluster_core(judged.where("lonely IS NULL"), groups, radius_m).withColumn("role", F.lit("core"))
+    placed = in_cube(place_in_space(points, "point"), "point", 0.99 * radius_m / sqrt(3), _HOME)
+    placed = materialize(placed.drop(*_POSITION))
+    crowding = placed.groupBy(*home).agg(F.count("*").alias("cube_size"), F.min("point_id").alias("first_in_cube"))
+    counted = materialize(lookup(placed, materialize(crowding), home))
+    lonely = materialize(_lonely_points(counted, groups, radius_m, min_neighbours))
+    judged = materialize(counted.join(sized_for_join(lonely.drop("neighbours")), "point_id", "left"))
+
+    core = _cluster_core(judged.where("lonely IS NULL"), groups, radius_m, few)
+    core = materialize(core.select(*points.columns, F.lit("core").alias("role"), "cluster_id"))
     adopted = (
-        neighbours.join(core.selectExpr("point_id AS neighbour", "cluster_id"), "neighbour")
+        lonely.select("point_id", F.explode("neighbours").alias("neighbour"))
+        .join(core.selectExpr("point_id AS neighbour", "cluster_id").hint("merge"), "neighbour")
         .groupBy("point_id")
         .agg(F.min("cluster_id").alias("cluster_id"), F.lit("border").alias("role"))
     )
     rest = judged.where("lonely").join(adopted, "point_id", "left").fillna({"role": "noise"})
-    return core.unionByName(rest).select(*points.columns, "role", "cluster_id")
+    return core.union(rest.select(*core.columns))
