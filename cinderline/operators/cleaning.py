@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cinderline.functions.fire import risk_class, season
 from cinderline.functions.text import standard_label
+from cinderline.operators.columns import compute_once
+from cinderline.operators.joins import LARGE_FILTER, prefilter
 from cinderline.operators.quantiles import exact_medians
 from cinderline.schemas import (
     COVER,
@@ -21,6 +23,7 @@ from cinderline.schemas import (
     RISK_CLASSES,
     RISK_CUTS,
 )
+from cinderline.sources.scratch import materialize
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -41,6 +44,22 @@ def deduplicate(
     return nan_to_null(df).groupBy(*columns).agg(F.min(order).alias(order), *extra)
 
 
+def deduplicate_stored(df: DataFrame, columns: Sequence[str] = FILE_COLUMNS, order: str = "src_pos") -> DataFrame:
+    """`deduplicate`, with the number of `copies`, for a table that is cheap to read again and reads the same each time.
+
+    Only fingerprints are shuffled for all rows. A row whose fingerprint no other row has is its own only copy; the
+    others are compared by their values, so a clash of fingerprints merges nothing.
+    """
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    unsigned = {name: F.col(name) + 0 for name, kind in df.select(*columns).dtypes if kind in ("double", "float")}
+    rows = nan_to_null(df.select(*columns, order)).withColumns(unsigned)
+    rows, key = compute_once(rows, _fingerprint=F.xxhash64(*columns)), ["_fingerprint"]
+    shared = materialize(rows.groupBy(*key).count().where("count > 1").drop("count"))
+    suspects, single = (prefilter(rows, shared, key, how, LARGE_FILTER) for how in ("left_semi", "left_anti"))
+    single = single.select(*columns, order, F.lit(1).cast("long"))
+    return deduplicate(suspects, columns, order, copies=F.count("*")).union(single)
+
+
 def lacks_any(columns: Sequence[str]) -> Column:
     """One of the columns is null."""
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))

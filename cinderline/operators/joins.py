@@ -18,6 +18,9 @@ _MOST_SALTS = 4096
 _SAMPLED_ROWS_PER_SALT = 100
 _FILTER_BLOCKS = 1 << 16
 
+# A filter for four times as many keys, whose larger broadcast pays where it keeps wide rows out of a shuffle.
+LARGE_FILTER = 1 << 18
+
 
 def _bytes_sql(value: str, kind: DataType) -> str:
     """SQL for roughly how much memory a value takes in a row."""
@@ -55,29 +58,35 @@ def sized_for_join(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
-def prefilter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def prefilter(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left_semi", size: int = _FILTER_BLOCKS
+) -> DataFrame:
     """Drop, without a shuffle, rows whose `keys` are surely not in a stored `table`; a join must decide on the rest.
 
-    This is a split-block Bloom filter of at most 2**16 rows of four words, whatever the table's size. It never drops a
-    match. Beyond some ten million keys it lets most rows through. The keys must have the same types on both sides.
+    This is a split-block Bloom filter of at most `size` rows of four words, a power of two, whatever the table's size.
+    It never drops a match. Beyond some 150 keys per row it lets most rows through. The keys must have the same types on
+    both sides. With `how` as 'left_anti', the rows that would be dropped are returned instead.
     """
     hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    block = f"{hashed} & {_FILTER_BLOCKS - 1}"
+    block = f"{hashed} & {size - 1}"
     bits = {f"_word{shift}": f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (32, 40, 48, 56)}
     words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
     blocks = table.groupBy(F.expr(f"{block} AS _block")).agg(*words)
     all_set = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
-    return rows.join(F.broadcast(blocks), F.expr(f"({block}) = _block AND {all_set}"), "semi")
+    return rows.join(F.broadcast(blocks), F.expr(f"({block}) = _block AND {all_set}"), how)
 
 
-def join_few(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or semi join, without hot keys, to a stored `table` that matches few of the `rows`.
+def join_few(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", size: int = _FILTER_BLOCKS
+) -> DataFrame:
+    """An inner, semi or anti join, without hot keys, to a stored `table` that matches few of the `rows`.
 
-    The table is broadcast if it is small. Otherwise a `prefilter` keeps most other rows out of the shuffle.
+    A small table is broadcast. Otherwise a `prefilter` of this `size` keeps most other rows out of the shuffle.
     """
     if fits_broadcast(table):
         return rows.join(table.hint("broadcast"), list(keys), how)
-    return prefilter(rows, table, keys).join(table.hint("merge"), list(keys), how)
+    joined = prefilter(rows, table, keys, size=size).join(table.hint("merge"), list(keys), how)
+    return joined.unionByName(prefilter(rows, table, keys, how, size)) if how == "left_anti" else joined
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, strategy: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cinderline.functions.fire import counts_toward_totals, is_fire
 from cinderline.functions.numbers import whole_quotient
 from cinderline.operators.aggregates import group_count, group_sum
-from cinderline.operators.cleaning import deduplicate, nan_to_null
+from cinderline.operators.cleaning import deduplicate, lacks_any, nan_to_null
 from cinderline.operators.conform import conform_types
-from cinderline.operators.joins import join_few, prefilter, sized_for_join
-from cinderline.plans.refresh.curate import curate
+from cinderline.operators.joins import LARGE_FILTER, join_few, prefilter, sized_for_join
+from cinderline.plans.refresh.curate import Curation, curate
 from cinderline.plans.refresh.load import load_tables
 from cinderline.schemas import FACT_TABLE, FILE_COLUMNS
 from cinderline.session import concurrently
@@ -118,6 +118,24 @@ def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
     return changes.dropna(subset="change_kind")
 
 
+def _affected(before: Curation, after: Curation, fixed: DataFrame) -> list[Curation]:
+    """Both curations without the rows that surely give the same fact in each.
+
+    A fact can differ only if its `src_pos` is `fixed` or is not kept once by each, or if a moved median fills a gap.
+    """
+    sides = before.kept.selectExpr("src_pos", "-1 AS side").union(after.kept.selectExpr("src_pos", "1 AS side"))
+    unpaired = sides.groupBy("src_pos").agg(F.expr("count(*) <> 2 OR sum(side) <> 0 AS unpaired")).where("unpaired")
+    positions = materialize(unpaired.select("src_pos").union(fixed))
+    moved = [name for name, median in before.medians.items() if median != after.medians[name]]
+    open_to_change = lacks_any(["src_pos", *moved])
+
+    def narrowed(curation: Curation) -> Curation:
+        named = join_few(curation.kept.where(~open_to_change), positions, ["src_pos"], "left_semi", LARGE_FILTER)
+        return Curation(curation.kept.where(open_to_change).unionByName(named), curation.medians)
+
+    return [narrowed(before), narrowed(after)]
+
+
 def refresh_after_fixes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Reload the fact table from the corrected observations, and list each fact that this adds, removes or changes.
 
@@ -128,12 +146,13 @@ def refresh_after_fixes(spark: SparkSession, data_dir: str, target: str | None =
     winners = materialize(winning_fixes(read_table(spark, data_dir, "observation_fixes")))
     fixed = sized_for_join(winners.selectExpr("src_pos", "true AS corrected"))
     upserts = winners.where(F.col("fix_kind") == "upsert").select(*observations.columns)
-    corrected = observations.join(fixed, "src_pos", "left_anti").union(upserts)
+    positions = winners.select("src_pos")
+    corrected = join_few(observations, positions, ["src_pos"], "left_anti", LARGE_FILTER).union(upserts)
 
     curations = concurrently(spark, lambda: curate(observations), lambda: curate(corrected))
     for curation in curations:
         load_tables(workspace, {FACT_TABLE: curation.rows})
-    changes = compare_facts(*(conform_types(curation.rows, FACT_TABLE) for curation in curations))
+    changes = compare_facts(*(conform_types(side.rows, FACT_TABLE) for side in _affected(*curations, positions)))
     listed = changes.join(fixed, "src_pos", "left").fillna({"corrected": False})
     return workspace.warehouse.replace_table(FACT_CHANGES, listed)
 

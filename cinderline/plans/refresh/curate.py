@@ -15,6 +15,7 @@ from cinderline.operators.cleaning import (
     cast_integers,
     classify_risk,
     deduplicate,
+    deduplicate_stored,
     fill_gaps,
     lacks_any,
     normalize_text,
@@ -41,10 +42,11 @@ from cinderline.sources.workspace import Workspace
 HUGE_NUMBER = 1e9
 
 
-def screen(observations: DataFrame) -> DataFrame:
+def screen(observations: DataFrame, stored: bool = False) -> DataFrame:
     """The distinct observations with raw values, each with its first `src_pos` and its number of `copies`.
 
     `reason` is null for a row that curation keeps, and otherwise 'incomplete', 'missing_integer' or 'huge_number'.
+    Observations that are `stored` are read several times, so that only those which may be repeated are shuffled.
     """
     huge = F.expr(" OR ".join(f"abs({name}) >= {HUGE_NUMBER}D" for name in NUMERIC_COLUMNS))
     reason = (
@@ -52,7 +54,8 @@ def screen(observations: DataFrame) -> DataFrame:
         .when(lacks_any(INTEGER_COLUMNS), "missing_integer")
         .when(huge, "huge_number")
     )
-    return deduplicate(observations, copies=F.count("*")).withColumn("reason", reason)
+    distinct = deduplicate_stored(observations) if stored else deduplicate(observations, copies=F.count("*"))
+    return distinct.withColumn("reason", reason)
 
 
 @dataclass(frozen=True)
@@ -105,8 +108,9 @@ def curate(
     """Curate raw observations, filling gaps with their own exact medians unless `medians` are given.
 
     `foco_id` numbers the kept rows from `first_id` by `src_pos`. With None there is no key, which saves a sort.
+    The observations are read several times; `materialize` them first if they are costly or not the same each time.
     """
-    return curate_screened(screen(observations), first_id, medians)
+    return curate_screened(screen(observations, stored=True), first_id, medians)
 
 
 def curate_screened(
