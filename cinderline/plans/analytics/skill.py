@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cinderline.functions.fire import has_fire_label, has_plausible_fwi, is_fire, risk_class
 from cinderline.functions.geo import latitude_band
 from cinderline.functions.numbers import is_finite
-from cinderline.operators.cleaning import deduplicate, label_season
+from cinderline.operators.cleaning import deduplicate, deduplicate_stored, label_season, lacks_any
 from cinderline.operators.columns import by_measure
 from cinderline.operators.joins import lookup
 from cinderline.operators.ordering import running_totals
@@ -24,6 +24,9 @@ CORRELATED_MEASURES = (*CONDITIONS, FIRE_FLAG)
 QUARTILES = {"cut_1": 0.25, "cut_2": 0.5, "cut_3": 0.75}
 UNUSUAL_ABOVE_PERCENT = 95
 
+# A value is common if at least one row in so many holds it, so no measure has more common values than this.
+_COMMON_VALUES = 50_000
+
 
 def _label_totals(labelled: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group and distinct value, its `fires` and `non_fires` with their running totals from the lowest value up."""
@@ -102,15 +105,23 @@ def measure_fire_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def _centred_ranks(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Stored rows with each measure replaced by its rank less the mean rank; equal values share their mean rank.
 
-    Measures are looked up one by one, so rows are shuffled only for those with too many values to broadcast. The
-    counts behind the ranks also tell which values are hot, so the rows are read only once.
+    The ranks of common values are broadcast, which settles the rows that hold no other. For the rest, measures are
+    looked up one by one, with a shuffle for each that has too many values to broadcast. The counts behind the ranks
+    also tell which values are hot, so no pass over the rows has to find those.
     """
     counted = value_ranks(by_measure(rows, [], measures), ["measure"], "value")
-    ranks = materialize(counted.selectExpr("measure", "value", "n", "n_through - (n + n_total) / 2 AS rank"))
+    is_common = f"n * {_COMMON_VALUES} >= n_total AS common"
+    ranks = materialize(counted.selectExpr("measure", "value", "n", "n_through - (n + n_total) / 2 AS rank", is_common))
+    tables = {name: ranks.where(F.col("measure") == name).withColumnRenamed("value", name) for name in measures}
+    ranked, rank_names = rows, [f"{name}_rank" for name in measures]
+    for name, rank_name in zip(measures, rank_names):
+        common = tables[name].where("common").select(name, F.col("rank").alias(rank_name))
+        ranked = ranked.join(F.broadcast(common), name, "left")
+    rest = ranked.where(lacks_any(rank_names)).select(*rows.columns)
     for name in measures:
-        of_column = ranks.where(F.col("measure") == name).select(F.col("value").alias(name), "n", "rank")
-        rows = lookup(rows, of_column, [name], counts="n").drop(name, "n").withColumnRenamed("rank", name)
-    return rows
+        of_column = tables[name].select(name, "n", "rank")
+        rest = lookup(rest, of_column, [name], counts="n").drop(name, "n").withColumnRenamed("rank", name)
+    return rest.select(*measures).union(ranked.where(~lacks_any(rank_names)).select(*rank_names))
 
 
 def correlate_ranks(observations: DataFrame, measures: Sequence[str] = CORRELATED_MEASURES) -> DataFrame:
@@ -118,7 +129,7 @@ def correlate_ranks(observations: DataFrame, measures: Sequence[str] = CORRELATE
     measures = sorted(measures)
     for name in measures:
         observations = observations.where(is_finite(name))
-    ranked = _centred_ranks(materialize(deduplicate(observations).select("src_pos", *measures)), measures)
+    ranked = _centred_ranks(materialize(deduplicate_stored(observations).select("src_pos", *measures)), measures)
     products = (f"sum({a} * {b}) AS `{a}*{b}`" for a, b in combinations_with_replacement(measures, 2))
     pairs = [
         f"('{a}', '{b}', row_count, try_divide(`{a}*{b}`, sqrt(`{a}*{a}` * `{b}*{b}`)))"
