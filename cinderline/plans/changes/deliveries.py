@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderline.operators.arrivals import arrived_lately
-from cinderline.operators.cleaning import deduplicate
-from cinderline.operators.joins import sized_for_join
+from cinderline.operators.cleaning import deduplicate_stored
+from cinderline.operators.joins import LARGE_FILTER, join_few, sized_for_join
 from cinderline.plans.refresh.curate import curate
 from cinderline.schemas import FILE_COLUMNS
 from cinderline.sources.scratch import materialize
@@ -28,9 +28,9 @@ def drop_seen(observations: DataFrame, seen: DataFrame) -> DataFrame:
     The long history is first narrowed by fingerprints alone, so its values are not shuffled for every small load.
     Equality is then decided on the values. Both sides are distinct, so no key is hot.
     """
-    distinct = materialize(deduplicate(observations).select("*", _fingerprint()))
+    distinct = materialize(deduplicate_stored(observations).drop("copies").select("*", _fingerprint()))
     known = seen.select("fingerprint").join(sized_for_join(distinct.select("fingerprint")), "fingerprint", "left_semi")
-    suspects = seen.join(sized_for_join(materialize(known)), "fingerprint", "left_semi")
+    suspects = join_few(seen, materialize(known), ["fingerprint"], "left_semi", LARGE_FILTER)
     return distinct.join(suspects, [distinct[name].eqNullSafe(suspects[name]) for name in FILE_COLUMNS], "left_anti")
 
 
@@ -39,14 +39,14 @@ def append_load(warehouse: Warehouse, observations: DataFrame) -> None:
 
     The first load fixes the medians that fill the gaps of all loads. Rows that cannot be curated are kept with their
     reason in `refused_observations`. A row equal to one seen before is dropped, so applying a load twice adds nothing.
-    Keys continue without gaps.
+    Keys continue without gaps. The observations are read several times, as in `curate`.
     """
     spark, base = warehouse.spark, warehouse.snapshot()
     last_id, last_load, medians = 0, 0, None
     if CURATED in base.tables:
         last_id, last_load = base.progress[f"{CURATED}.foco_id"], base.progress[f"{CURATED}.load_no"]
         medians = dict(base.tables[MEDIANS].read(spark).collect())
-        observations = drop_seen(observations, base.tables[SEEN].read(spark))
+        observations = materialize(drop_seen(observations, base.tables[SEEN].read(spark)).drop("fingerprint"))
 
     curation = curate(observations, last_id + 1, medians)
     added = curation.kept.count()
