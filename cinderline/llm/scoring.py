@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cinderline.llm import context_mixing
 from cinderline.llm.arrays import gathered, group_sums, run_offsets
 from cinderline.llm.context_mixing import TABLE_BITS, Predictor, events_of
+from cinderline.llm.memory import release_memory, releasing
 from cinderline.llm.sums import sum_over_tasks
 from cinderline.llm.tables import in_held_out_fold, read_table, spread, store
 from cinderline.llm.texts import slice_bounds, slices
@@ -82,7 +83,7 @@ def _learn_weights(events: DataFrame, counts: SharedCounts, table_bits: tuple[in
             yield pa.record_batch(columns, ["stage", "place", "weight", "seen"])
 
     streams = events.repartition(total // _EVENTS_PER_STREAM + 2, "event").sortWithinPartitions(F.xxhash64("event"))
-    learned = streams.mapInArrow(learn, "stage long, place long, weight float, seen double")
+    learned = streams.mapInArrow(releasing(learn), "stage long, place long, weight float, seen double")
     weights = context_mixing.initial_weights()
     for stage, place, mean in learned.groupBy("stage", "place").agg(F.expr("sum(weight * seen) / sum(seen)")).collect():
         weights[stage].reshape(-1)[place] = mean
@@ -95,7 +96,7 @@ def train_mixing_model(documents: DataFrame, table_bits: tuple[int, ...] = TABLE
     Equal events are combined in the tasks and then across them, so frequent text costs no more than rare text. Without
     any row the model predicts every bit at one half.
     """
-    counted = documents.select("text").mapInArrow(_count_events, "event long, times long")
+    counted = documents.select("text").mapInArrow(releasing(_count_events), "event long, times long")
     events = store(counted.groupBy("event").agg(F.sum("times").alias("times")))
 
     def add_events(counts: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -112,6 +113,8 @@ def train_mixing_model(documents: DataFrame, table_bits: tuple[int, ...] = TABLE
 def _encoded_size(predictor: Predictor, texts: pa.Array) -> pa.StructArray:
     events, offsets = zip(*(events_of(texts[rows]) for rows in slice_bounds(texts, _SLICE_BYTES)), strict=True)
     encoded = pa.chunked_array(events).dictionary_encode().chunks
+    del events
+    release_memory()
     distinct = encoded[-1].dictionary.to_numpy()
     cuts = [*range(0, len(distinct), _EVENTS_AT_ONCE), len(distinct)]
     costs = np.concatenate([predictor.cost(distinct[start:end]) for start, end in pairwise(cuts)])
@@ -127,12 +130,17 @@ def encoded_size(text: Column, model: MixingModel) -> Column:
     A null or empty text is only its end. The result depends on nothing but the text, so repeated rows get the same.
     """
 
-    @F.arrow_udf("bits double, bits_per_byte double")
-    def measure(texts: pa.Array) -> pa.Array:
+    def sizes_of(texts: pa.Array) -> pa.Array:
         predictor = Predictor(model.counts.value, model.table_bits, model.weights)
         parts = (texts[rows] for rows in slice_bounds(texts, _COMBINED_BYTES))
         return pa.concat_arrays([_encoded_size(predictor, part) for part in parts])
 
+    @F.arrow_udf("bits double, bits_per_byte double")
+    def measure(texts: pa.Array) -> pa.Array:
+        sizes = sizes_of(texts)
+        release_memory()
+        return sizes
+
     return measure(text)
 
 

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinderline.llm.memory import releasing
+
 STRIPE_SCHEMA = "start long, stripe binary"
 
 _STRIPE_ITEMS = 1 << 16
@@ -40,7 +42,7 @@ def summed_stripes(
         return parts.slice(0, 1).set_column(1, "stripe", [[total.tobytes()]])
 
     tasks = max(table.sparkSession.sparkContext.defaultParallelism, table.rdd.getNumPartitions() // _SPLITS_PER_TASK)
-    stripes = table.coalesce(tasks).mapInArrow(accumulate, STRIPE_SCHEMA)
+    stripes = table.coalesce(tasks).mapInArrow(releasing(accumulate), STRIPE_SCHEMA)
     stripes = stripes.withColumn("branch", F.spark_partition_id())
     while True:
         tasks = -(-tasks // _FAN_IN)

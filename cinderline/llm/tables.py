@@ -7,6 +7,8 @@ from cinderline.session import temporary_settings
 from cinderline.sources.scratch import materialize
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch on its way to Python is held several times over, all of it outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 23)}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,7 +24,7 @@ def spread(table: DataFrame) -> DataFrame:
 
 def store(df: DataFrame) -> DataFrame:
     """Write `df` to the shared folder and return a scan of it. Its shuffle files, now needless, are freed at once."""
-    with temporary_settings(df.sparkSession, _FREE_SHUFFLE_FILES, {}):
+    with temporary_settings(df.sparkSession, _FREE_SHUFFLE_FILES | _SMALL_BATCHES, {}):
         return materialize(df)
 
 

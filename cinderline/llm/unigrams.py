@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderline.llm.arrays import gathered, group_sums, list_array
+from cinderline.llm.memory import release_memory, releasing
 from cinderline.llm.tables import store
 from cinderline.llm.texts import slice_bounds, slices, split_words
 from cinderline.operators.joins import lookup
@@ -51,7 +52,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_unigrams(documents: DataFrame, training: Column, common_words: int = 400_000) -> Unigrams:
     """Count the words, and one end per text, of the `training` rows. At most `common_words` are collected."""
     texts = documents.select("text", F.coalesce(training, F.lit(False)).alias("training"))
-    counted = texts.mapInArrow(_count_words, "word binary, uses long, count long").groupBy("word")
+    counted = texts.mapInArrow(releasing(_count_words), "word binary, uses long, count long").groupBy("word")
     level = F.when(F.length("word") <= _COMMON_WORD_BYTES, F.floor(4 * F.log2(F.sum("uses")))).otherwise(-1)
     words = store(counted.agg(F.sum("count").alias("count"), level.alias("level")))
     levels = words.groupBy("level").agg(
@@ -93,7 +94,9 @@ def score_unigrams(documents: DataFrame, model: Unigrams, *carried: Column | str
 
     @F.arrow_udf("n_tokens long, n_known long, logs double, rare array<binary>")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([score_common(texts[rows]) for rows in slice_bounds(texts, _SLICE_BYTES)])
+        scores = pa.concat_arrays([score_common(texts[rows]) for rows in slice_bounds(texts, _SLICE_BYTES)])
+        release_memory()
+        return scores
 
     scored = documents.select(F.struct(*carried).alias("carried"), score("text").alias("common"))
     rows = store(scored.select(F.monotonically_increasing_id().alias("row_id"), "carried", "common.*"))
