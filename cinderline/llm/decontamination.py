@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cinderline.llm.arrays import mix, offsets_of, owners_of, ranges
 from cinderline.llm.latent_space import SLICE_BYTES, Terms, embed, fit_term_vectors, terms_of
+from cinderline.llm.memory import releasing
 from cinderline.llm.tables import read_table, spread, store
 from cinderline.llm.texts import slices
 from cinderline.operators.joins import sized_for_join
@@ -229,7 +230,7 @@ def find_leaks(
             sought = pa.record_batch([column.combine_chunks() for column in shared.value], shared.value.column_names)
             return _search(batches, sought, term_vectors.value.astype(np.float32), evidence)
 
-        matches = store(texts.mapInArrow(search, _MATCH_SCHEMA))
+        matches = store(texts.mapInArrow(releasing(search), _MATCH_SCHEMA))
         shared.destroy()
         return matches
 

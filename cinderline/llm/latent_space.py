@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cinderline.llm.arrays import mix, offsets_of, owners_of, ranges
+from cinderline.llm.memory import releasing
 from cinderline.llm.sums import STRIPE_SCHEMA, collect_stripes, stripes_in, sum_over_tasks, summed_stripes
 from cinderline.llm.tables import store
 from cinderline.llm.texts import SPACE, slices, split_words
@@ -119,7 +120,7 @@ def _basis(texts: DataFrame, columns: int, width: int, share: float) -> tuple[np
             for start, idf, rows in weighted(batch):
                 yield pa.record_batch({"start": [start], "stripe": [(idf * rows @ axes).astype(np.float16).tobytes()]})
 
-    basis = collect_stripes(sketch.mapInArrow(orthonormalise, STRIPE_SCHEMA), (columns, width), np.float16)
+    basis = collect_stripes(sketch.mapInArrow(releasing(orthonormalise), STRIPE_SCHEMA), (columns, width), np.float16)
     discard(sketch)
     return basis, weight
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cinderline.llm.arrays import group_sums, list_array, offsets_of, ranges, run_offsets, whole_groups
+from cinderline.llm.memory import releasing
 from cinderline.llm.superminhash import band_keys, shingle_sets, signatures
 from cinderline.llm.tables import read_table, spread, store
 from cinderline.llm.texts import slices
@@ -65,7 +66,7 @@ def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    return documents.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, buckets array<long>")
+    return documents.mapInArrow(releasing(sketch), "doc_id long, n_shingles long, digest binary, buckets array<long>")
 
 
 def merge_similar(values: np.ndarray, sizes: np.ndarray, labels: np.ndarray, similarity: Similarity) -> None:
@@ -116,7 +117,7 @@ def _confirm(pooled: DataFrame, texts: DataFrame, similarity: Similarity, exhaus
     placed = lookup(pooled, pools, ["pool"]).join(texts.hint("merge"), "node")
     copies = placed.withColumn("partner", F.explode(partners)).select(tile.alias("tile"), "component", "text")
     tiles = copies.repartition("tile").sortWithinPartitions("tile", "component")
-    links = store(tiles.mapInArrow(link, "node long, component long"))
+    links = store(tiles.mapInArrow(releasing(link), "node long, component long"))
     discard(pooled, pools)
     return links
 
@@ -156,7 +157,8 @@ def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity)
             yield batch.drop_columns(["text"]).append_column("shingles", list_array(values.view(np.int64), offsets))
 
     named = members.join(texts, "node").select("node", F.xxhash64("text").alias("version"), "component", "text")
-    sets = store(named.mapInArrow(list_shingles, "node long, version long, component long, shingles array<long>"))
+    schema = "node long, version long, component long, shingles array<long>"
+    sets = store(named.mapInArrow(releasing(list_shingles), schema))
     shingles = sets.withColumn("size", F.size("shingles")).withColumn("shingles", F.explode("shingles"))
     shingles = shingles.withColumnRenamed("shingles", "shingle")
     spans = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("bridges"))

@@ -20,6 +20,7 @@ from xxhash import xxh3_64_intdigest
 from cinderline.llm.anchors import Segmenter
 from cinderline.llm.arrays import list_array, merge_spans, offsets_of, owners_of, run_offsets
 from cinderline.llm.induced_sorting import sort_suffixes
+from cinderline.llm.memory import releasing
 from cinderline.llm.spill import Spill
 from cinderline.llm.tables import read_table, spread, store
 from cinderline.llm.texts import slices, text_bytes
@@ -102,7 +103,8 @@ def _search_shard(batches: Iterator[pa.RecordBatch], length: int, spill: Spill)
 
 def _shard(pieces: DataFrame, length: int, anchor_length: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
     """The stored spans of segments that have identical copies, and the stored excerpts to search, each with a route."""
-    segments = store(pieces.mapInArrow(partial(_segments, length=length, anchor_length=anchor_length), _SEGMENT_SCHEMA))
+    segment = releasing(partial(_segments, length=length, anchor_length=anchor_length))
+    segments = store(pieces.mapInArrow(segment, _SEGMENT_SCHEMA))
     counted = segments.groupBy("anchor").agg(F.sum("occurrences").alias("occurrences"))
     recurring = store(counted.where("occurrences > 1").select("anchor"))
     candidates = store(lookup(prefilter(segments, recurring, ["anchor"]), recurring, ["anchor"], "left_semi"))
@@ -137,7 +139,8 @@ def _repeated_spans(pieces: DataFrame, length: int, shard_bytes: int, spill: Spi
         crowded = (F.col("route") == _CROWDED) & F.lit(anchor_length < length)
         sizes = excerpts.agg(F.sum(F.when(~crowded, F.length("text"))), F.count_if(crowded)).first()
         shards = excerpts.where(~crowded).repartition(max(cores, (sizes[0] or 0) // shard_bytes), "route")
-        found += [copied, store(shards.mapInArrow(partial(_search_shard, length=length, spill=spill), _SPAN_SCHEMA))]
+        search = releasing(partial(_search_shard, length=length, spill=spill))
+        found += [copied, store(shards.mapInArrow(search, _SPAN_SCHEMA))]
         kept.append(excerpts)
         if not sizes[1]:
             break

@@ -7,11 +7,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinderline.llm.arrays import group_sums, offsets_of, owners_of, ranges
+from cinderline.llm.memory import release_memory, releasing
 from cinderline.llm.texts import KEEP_CASE, slices, split_words
 
 _REMEMBERED_WORDS = 1_500_000
@@ -51,12 +53,20 @@ class Encoder:
         The words met first, which include the frequent ones, stay for good. The others stay until the next call.
         """
         kept = min(_REMEMBERED_WORDS, np.searchsorted(np.cumsum(self.sizes), _REMEMBERED_IDS))
-        merged = pa.concat_arrays([self.words[:kept], *vocabularies]).dictionary_encode()
-        ids, sizes = self._ids(merged.dictionary[kept:].cast(pa.string()).to_pylist())
-        self.words = merged.dictionary
+        # Only the words at hand are hashed into a table; the many remembered ones are looked up in it.
+        met = pa.concat_arrays(vocabularies).dictionary_encode()
+        among_met = pc.index_in(self.words[:kept], met.dictionary).fill_null(-1).to_numpy()
+        release_memory()
+        places = np.full(len(met.dictionary), -1, np.int32)
+        places[among_met[among_met >= 0]] = np.flatnonzero(among_met >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = kept + np.arange(len(new))
+        new_words = met.dictionary.take(new)
+        ids, sizes = self._ids(new_words.cast(pa.string()).to_pylist())
+        self.words = pa.concat_arrays([self.words[:kept], new_words])
         self.ids = np.concatenate([self.ids[: self.sizes[:kept].sum()], ids])
         self.sizes = np.concatenate([self.sizes[:kept], sizes])
-        return np.split(merged.indices.to_numpy()[kept:], np.cumsum([len(words) for words in vocabularies[:-1]]))
+        return np.split(places[met.indices.to_numpy()], np.cumsum([len(words) for words in vocabularies[:-1]]))
 
     def encode(self, columns: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each column, the ids of its texts end to end, and how many each text has."""
@@ -102,4 +112,5 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     # The more text a task sees, the larger the share of its words that it has met before.
     tasks = max(context.defaultParallelism, texts.rdd.getNumPartitions() // _SPLITS_PER_TASK)
-    return texts.coalesce(tasks).mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return texts.coalesce(tasks).mapInArrow(releasing(tokenize), schema)
