@@ -1,8 +1,14 @@
 """How often a refresh parses and shuffles its raw stage."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from cinderline.operators import cleaning
-from cinderline.plans.refresh.run import Refresh, Sources
-from tests.builders import location, observation, table
+from cinderline.operators.ordering import number_by_position
+from cinderline.plans.refresh.run import Refresh, Sources, read_stage
+from cinderline.sources.staging import CURATED_OBSERVATIONS
+from cinderline.sources.tables import small_table
+from tests.builders import location, observation, rows_of, table
 from tests.watching import watching_plans
 
 
@@ -19,3 +25,28 @@ def test_the_raw_stage_is_parsed_once_and_only_its_repeats_are_grouped(spark, mo
     with watching_plans(lambda df: parsed.append(any("raw_focos.csv" in path for path in df.inputFiles()))):
         Refresh(spark).run(sources, stop_after="transform")
     assert sum(parsed) == 1 and grouped == [2]
+
+
+def test_the_observations_are_stored_once_between_the_two_stages(spark, monkeypatch):
+    positions = [10_000 * number for number in range(20)]
+    rows = table(spark, "observations", [observation(at, altitude_m=at / 100) for at in reversed(positions)])
+    sources = Sources(rows, table(spark, "locations", [location(1)]), table(spark, "weather_responses", []))
+    plainly, stored = DataFrameWriter.parquet, []
+
+    def watched(writer, path, **options):
+        plainly(writer, path, **options)
+        if "altitude_m" in (written := spark.read.parquet(path)).columns:
+            stored.append(written.count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    refresh = Refresh(spark).run(sources, stop_after="transform")
+    curated = read_stage(spark, refresh.staging.folder.path, CURATED_OBSERVATIONS)
+    assert rows_of(curated.select("foco_id", "src_pos")) == list(enumerate(positions, start=1))
+    assert sum(stored) == len(positions)
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_numbers_have_no_gaps_whatever_the_positions(request, session):
+    positions = [-(2**63), -16385, -1, 0, 7, 7, 16383, 16384, 2**40, 2**63 - 1, None, None]
+    rows = small_table(request.getfixturevalue(session), [(at,) for at in reversed(positions)], "position long")
+    assert rows_of(number_by_position(rows, "row_no", "position")) == list(enumerate(positions, start=1))
