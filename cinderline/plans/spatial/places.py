@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinderline.functions.fire import has_calendar_month, has_fire_label, is_fire, is_mapped_fire
 from cinderline.functions.geo import CELL, SITE, grid_cell, on_globe
-from cinderline.operators.cleaning import deduplicate
+from cinderline.operators.cleaning import deduplicate, deduplicate_stored
 from cinderline.operators.density import density_clusters
 from cinderline.operators.grid import offsets_within, shift_cells
 from cinderline.operators.joins import lookup
@@ -72,24 +72,20 @@ def fires_near_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_unwatched(observations: DataFrame, locations: DataFrame, radius_m: int = 50_000) -> DataFrame:
-    """The one-degree cells with distinct fires that have no watched place in reach, and the site with most of them."""
-    fires = deduplicate(observations.where(is_mapped_fire()))
+    """The one-degree cells with distinct fires that have no watched place in reach, and the site with most of them.
+
+    The observations are read several times, so that a task holds whole rows only of the fires that may be repeated.
+    """
+    fires = deduplicate_stored(observations.where(is_mapped_fire()))
     sites = materialize(fires.groupBy(*SITE).agg(F.count("*").alias("burned")))
     spots = mapped_places(locations).groupBy(*SITE).agg(F.min("location_id").alias("location_id"))
     watchers = nearest_within(sites.select(*SITE), spots, "location_id", radius_m)
 
-    unwatched = F.isnull("location_id")
-    worst = F.min(F.when(unwatched, F.struct(-F.col("burned"), *SITE)))
-    return (
-        sites.join(watchers, list(SITE), "left")
-        .groupBy(*grid_cell(1))
-        .agg(
-            F.sum("burned").alias("fires"),
-            F.sum(F.when(unwatched, F.col("burned"))).alias("unwatched_fires"),
-            *(worst[name].alias(name) for name in SITE),
-        )
-        .where("unwatched_fires > 0")
-    )
+    # Spark sorts all rows to find the least of a struct, so the watched sites are dropped first.
+    unwatched = sites.join(watchers, list(SITE), "left_anti").groupBy(*grid_cell(1))
+    worst = F.min(F.struct(-F.col("burned"), *SITE))
+    areas = unwatched.agg(F.sum("burned").alias("unwatched_fires"), *(worst[name].alias(name) for name in SITE))
+    return sites.groupBy(*grid_cell(1)).agg(F.sum("burned").alias("fires")).join(areas, list(CELL))
 
 
 def unwatched_fire_areas(spark: SparkSession, data_dir: str) -> DataFrame:

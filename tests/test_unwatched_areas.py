@@ -2,6 +2,7 @@
 
 import re
 
+from cinderline.operators import cleaning
 from cinderline.plans.spatial.places import find_unwatched
 from tests.builders import location, observation, rows_of, table
 from tests.comparison import plan_of
@@ -16,3 +17,20 @@ def test_the_places_in_reach_of_a_fire_are_not_sorted(spark):
         areas = rows_of(find_unwatched(table(spark, "observations", fires), places))
     assert areas == [(-10, -50, 2, 1, -9.25, -50.0)]
     assert not any("offer#" in columns for columns in re.findall(r"\) SortAggregate\nInput (.*)", "".join(plans)))
+
+
+def test_only_repeated_fires_are_held_whole_and_only_unwatched_sites_are_ranked(spark, monkeypatch):
+    near = [observation(number, ocorrencia_foco=1, altitude_m=float(number)) for number in range(20)]
+    far = [(-9.25, 1.0), (-9.25, 1.0), (-9.25, 1.0), (-9.1, 1.0), (-9.1, 2.0)]
+    far = [observation(20 + n, ocorrencia_foco=1, latitude=north, altitude_m=up) for n, (north, up) in enumerate(far)]
+    plainly, grouped = cleaning.deduplicate, []
+
+    def watched(df, *arguments, **aggregates):
+        grouped.append(df.count())
+        return plainly(df, *arguments, **aggregates)
+
+    monkeypatch.setattr(cleaning, "deduplicate", watched)
+    places = table(spark, "locations", [location(1, lat=-10.0)])
+    areas = find_unwatched(table(spark, "observations", near + far), places)
+    assert rows_of(areas) == [(-10, -50, 23, 3, -9.1, -50.0)]
+    assert grouped == [3] and "LeftAnti" in plan_of(areas)
