@@ -44,12 +44,14 @@ def deduplicate(
     return nan_to_null(df).groupBy(*columns).agg(F.min(order).alias(order), *extra)
 
 
-def deduplicate_stored(df: DataFrame, columns: Sequence[str] = FILE_COLUMNS, order: str = "src_pos") -> DataFrame:
+def deduplicate_stored(
+    df: DataFrame, columns: Sequence[str] = FILE_COLUMNS, order: str = "src_pos", reread: bool = False
+) -> DataFrame:
     """`deduplicate`, with the number of `copies`, for a table that is cheap to read again and reads the same each time.
 
     Only fingerprints are shuffled for all rows. A row whose fingerprint no other row has is its own only copy; the
-    others are compared by their values, so a clash of fingerprints merges nothing. Only those are stored, and reading
-    the result again shuffles no row.
+    others are compared by their values, so a clash of fingerprints merges nothing. For a result that will be `reread`,
+    those others are stored once merged, so that no later pass shuffles a row.
     """
     # Adding zero turns -0.0 into 0.0, as grouping does.
     unsigned = {name: F.col(name) + 0 for name, kind in df.select(*columns).dtypes if kind in ("double", "float")}
@@ -58,7 +60,8 @@ def deduplicate_stored(df: DataFrame, columns: Sequence[str] = FILE_COLUMNS, ord
     shared = materialize(rows.groupBy(*key).count().where("count > 1").drop("count"))
     suspects, single = (prefilter(rows, shared, key, how, LARGE_FILTER) for how in ("left_semi", "left_anti"))
     single = single.select(*columns, order, F.lit(1).cast("long"))
-    return materialize(deduplicate(suspects, columns, order, copies=F.count("*"))).union(single)
+    merged = deduplicate(suspects, columns, order, copies=F.count("*"))
+    return (materialize(merged) if reread else merged).union(single)
 
 
 def lacks_any(columns: Sequence[str]) -> Column:

@@ -42,11 +42,12 @@ from cinderline.sources.workspace import Workspace
 HUGE_NUMBER = 1e9
 
 
-def screen(observations: DataFrame, stored: bool = False) -> DataFrame:
+def screen(observations: DataFrame, stored: bool = False, reread: bool = False) -> DataFrame:
     """The distinct observations with raw values, each with its first `src_pos` and its number of `copies`.
 
     `reason` is null for a row that curation keeps, and otherwise 'incomplete', 'missing_integer' or 'huge_number'.
-    Observations that are `stored` are read several times, so that only those which may be repeated are shuffled.
+    Observations that are `stored` are read several times, so that only those which may be repeated are shuffled;
+    if the result will be `reread`, they are shuffled only once.
     """
     huge = F.expr(" OR ".join(f"abs({name}) >= {HUGE_NUMBER}D" for name in NUMERIC_COLUMNS))
     reason = (
@@ -54,7 +55,10 @@ def screen(observations: DataFrame, stored: bool = False) -> DataFrame:
         .when(lacks_any(INTEGER_COLUMNS), "missing_integer")
         .when(huge, "huge_number")
     )
-    distinct = deduplicate_stored(observations) if stored else deduplicate(observations, copies=F.count("*"))
+    if stored:
+        distinct = deduplicate_stored(observations, reread=reread)
+    else:
+        distinct = deduplicate(observations, copies=F.count("*"))
     return distinct.withColumn("reason", reason)
 
 
@@ -132,7 +136,7 @@ def curate_for_staging(observations: DataFrame) -> Curation:
 
     They are read once and stored once; neither the screened nor the numbered rows become a second copy.
     """
-    screened = screen(materialize(observations, compression="zstd"), stored=True)
+    screened = screen(materialize(observations, compression="zstd"), stored=True, reread=True)
     return Curation(screened, exact_medians(screened.where(F.isnull("reason")), FILLABLE_COLUMNS))
 
 
