@@ -1,6 +1,6 @@
 """Cutting texts into segments by their content, so that equal passages can be sent to the same place.
 
-A window is a run of `length` bytes. Its anchor is the hash of one of its runs of `anchor_length` bytes: the leftmost
+A window is a run of `length` symbols. Its anchor is the hash of one of its runs of `anchor_length`: the leftmost
 with the lowest hash (a minimizer; Roberts et al., 2004). Equal windows have equal anchors, wherever they stand. A
 segment is a run of consecutive windows of one text with one anchor.
 """

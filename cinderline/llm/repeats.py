@@ -4,6 +4,8 @@ The corpus is sharded by content: windows that could be equal share an anchor (s
 one shard. So the suffix arrays of the shards, each built by external induced sorting, find exactly what one array of
 the whole corpus would. A segment whose anchor occurs once cannot repeat and is not sent. Of identical segments only one
 is sent. An anchor that still has too much text for a shard is split by longer anchors, down to whole windows.
+
+Lengths and places count the symbols of a unit (see `units`), so one search serves both bytes and words.
 """
 
 from collections.abc import Iterator
@@ -24,6 +26,7 @@ from cinderline.llm.memory import releasing
 from cinderline.llm.spill import Spill
 from cinderline.llm.tables import read_table, spread, store
 from cinderline.llm.texts import slices, text_bytes
+from cinderline.llm.units import ByteUnit, Unit, WordUnit
 from cinderline.operators.joins import join_few, lookup, prefilter, sized_for_join
 from cinderline.sources.folders import shared_folder
 from cinderline.sources.scratch import discard
@@ -33,17 +36,20 @@ _PIECE = ["doc_id", "version", "origin"]
 _PIECE_SCHEMA = "doc_id long, version long, origin long"
 _SEGMENT_SCHEMA = f"{_PIECE_SCHEMA}, start long, windows long, anchor long, occurrences long, digest long"
 _SPAN_SCHEMA = "doc_id long, version long, start long, end long"
-_CUT_SCHEMA = "removed array<struct<start: long, end: long>>, kept_bytes binary, kept_text string"
+_SPANS_TYPE = "array<struct<start: long, end: long>>"
+_CUT_SCHEMA = f"removed {_SPANS_TYPE}, kept_bytes binary, kept_text string"
 
-_END_MARK, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
+_END_MARK, _SEPARATOR, _FIRST_SYMBOL = 0, 1, 2
 _CROWDED = -1
 _NEIGHBOURHOOD_BYTES = 8192
 
 
-def _segments(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
+def _segments(
+    batches: Iterator[pa.RecordBatch], unit: Unit, length: int, anchor_length: int
+) -> Iterator[pa.RecordBatch]:
     segmenter = Segmenter(length, anchor_length)
     for batch in slices(batches):
-        data, offsets = text_bytes(batch["text"])
+        data, offsets = unit.symbols(batch["text"])
         if found := list(segmenter.cut(data, offsets)):
             text, start, windows, anchor, occurrences = map(np.concatenate, zip(*found, strict=True))
             view, bounds = memoryview(data), zip((offsets[text] + start).tolist(), windows.tolist(), strict=True)
@@ -53,36 +59,34 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int
             yield pa.record_batch([*batch.select(_PIECE).take(text).columns, *columns], names)
 
 
-def _excerpts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _excerpts(batches: Iterator[pa.RecordBatch], unit: Unit, length: int) -> Iterator[pa.RecordBatch]:
     """Cut out the `wanted` segments of each piece, joining neighbours that take the same route."""
     for batch in slices(batches):
-        data, offsets = text_bytes(batch["text"])
         route, start, windows = (field.to_numpy() for field in batch["wanted"].flatten().flatten())
         piece = owners_of(batch["wanted"].value_lengths().to_numpy())
         runs = run_offsets(piece, route, start - offsets_of(windows)[:-1])
         first, ends = runs[:-1], (start + windows)[runs[1:] - 1] + length - 1
         piece, start = piece[first], start[first]
-        bounds = zip((offsets[piece] + start).tolist(), (offsets[piece] + ends).tolist(), strict=True)
-        texts = pa.array([data[low:high].tobytes() for low, high in bounds], pa.binary())
+        texts = unit.excerpts(batch["text"], piece, start, ends)
         columns = [batch["origin"].to_numpy()[piece] + start, route[first], texts]
         yield pa.record_batch([*batch.select(_PIECE[:2]).take(piece).columns, *columns], [*_PIECE, "route", "text"])
 
 
-def _search_shard(batches: Iterator[pa.RecordBatch], length: int, spill: Spill) -> Iterator[pa.RecordBatch]:
-    """The spans of the windows that share `length` bytes with a neighbour in the shard's suffix array."""
+def _search_shard(batches: Iterator[pa.RecordBatch], unit: Unit, length: int, spill: Spill) -> Iterator[pa.RecordBatch]:
+    """The spans of the windows that share `length` symbols with a neighbour in the shard's suffix array."""
     pieces = []
 
     def symbols() -> Iterator[np.ndarray]:
         for batch in slices(batches, spill.memory_items):
-            data, offsets = text_bytes(batch["text"])
+            data, offsets = unit.symbols(batch["text"])
             pieces.append(batch.select(_PIECE).take(np.arange(len(batch))).append_column("size", np.diff(offsets)))
-            yield np.insert(data + np.uint16(_FIRST_BYTE), offsets[1:], _SEPARATOR)
+            yield np.insert(data + np.uint16(_FIRST_SYMBOL), offsets[1:], _SEPARATOR)
         yield np.uint16([_END_MARK])
 
-    text = spill.concatenate(symbols(), np.uint16)
+    text = unit.numbered(spill.concatenate(symbols(), unit.dtype))
     if not pieces:
         return
-    suffixes, repeated = sort_suffixes(text, _FIRST_BYTE + 256, length, spill), spill.zeros(len(text), bool)
+    suffixes, repeated = sort_suffixes(text, int(text.max()) + 1, length, spill), spill.zeros(len(text), bool)
     for rows in spill.chunks(len(text)):
         matches = rows.start + np.flatnonzero(suffixes.common[rows] == length)
         repeated[suffixes.position[matches]] = repeated[suffixes.position[matches - 1]] = True
@@ -101,9 +105,11 @@ def _search_shard(batches: Iterator[pa.RecordBatch], length: int, spill: Spill)
         yield pa.record_batch([*table.select(_PIECE[:2]).take(piece).columns, *spans], [*_PIECE[:2], "start", "end"])
 
 
-def _shard(pieces: DataFrame, length: int, anchor_length: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+def _shard(
+    pieces: DataFrame, unit: Unit, length: int, anchor_length: int, shard_bytes: int
+) -> tuple[DataFrame, DataFrame]:
     """The stored spans of segments that have identical copies, and the stored excerpts to search, each with a route."""
-    segment = releasing(partial(_segments, length=length, anchor_length=anchor_length))
+    segment = releasing(partial(_segments, unit=unit, length=length, anchor_length=anchor_length))
     segments = store(pieces.mapInArrow(segment, _SEGMENT_SCHEMA))
     counted = segments.groupBy("anchor").agg(F.sum("occurrences").alias("occurrences"))
     recurring = store(counted.where("occurrences > 1").select("anchor"))
@@ -118,28 +124,29 @@ def _shard(pieces: DataFrame, length: int, anchor_length: int, shard_bytes: int)
     copied = store(copies.select("doc_id", "version", start.alias("start"), (start + size).alias("end")))
 
     # Small groups follow their first document, so that the segments of two near copies meet and are joined again.
-    home = F.xxhash64(F.min("doc_id"), F.floor(F.min_by("start", "doc_id") / _NEIGHBOURHOOD_BYTES))
-    place = F.shiftrightunsigned(F.when(F.sum(size) <= shard_bytes // 32, home).otherwise(F.col("anchor")), 1)
-    route = F.when(F.sum(size) <= shard_bytes, place).otherwise(_CROWDED)
+    home = F.xxhash64(F.min("doc_id"), F.floor(F.min_by("start", "doc_id") * unit.width / _NEIGHBOURHOOD_BYTES))
+    group_bytes = F.sum(size) * unit.width
+    place = F.shiftrightunsigned(F.when(group_bytes <= shard_bytes // 32, home).otherwise(F.col("anchor")), 1)
+    route = F.when(group_bytes <= shard_bytes, place).otherwise(_CROWDED)
     undecided = (F.sum("occurrences") > 1) & (F.min("copies") == 1)
     routes = store(variants.groupBy("anchor").agg(F.when(undecided, route).alias("route")).dropna())
     wanted = F.sort_array(F.collect_list(F.struct("route", "start", "windows"))).alias("wanted")
     requests = store(lookup(variants, routes, ["anchor"]).groupBy(*_PIECE).agg(wanted))
-    asked = join_few(pieces, requests, _PIECE)
-    excerpts = store(asked.mapInArrow(partial(_excerpts, length=length), f"{_PIECE_SCHEMA}, route long, text binary"))
+    asked, excerpt = join_few(pieces, requests, _PIECE), releasing(partial(_excerpts, unit=unit, length=length))
+    excerpts = store(asked.mapInArrow(excerpt, f"{_PIECE_SCHEMA}, route long, text binary"))
     discard(candidates, variants, routes, requests)
     return copied, excerpts
 
 
-def _repeated_spans(pieces: DataFrame, length: int, shard_bytes: int, spill: Spill) -> DataFrame:
+def _repeated_spans(pieces: DataFrame, unit: Unit, length: int, shard_bytes: int, spill: Spill) -> DataFrame:
     """The stored `spans` of each text that has repeated windows; they may overlap."""
     cores, found, kept = pieces.sparkSession.sparkContext.defaultParallelism, [], []
     for anchor_length in sorted({length // 3 + 1, length - length // 16, length}):
-        copied, excerpts = _shard(pieces, length, anchor_length, shard_bytes)
+        copied, excerpts = _shard(pieces, unit, length, anchor_length, shard_bytes)
         crowded = (F.col("route") == _CROWDED) & F.lit(anchor_length < length)
         sizes = excerpts.agg(F.sum(F.when(~crowded, F.length("text"))), F.count_if(crowded)).first()
         shards = excerpts.where(~crowded).repartition(max(cores, (sizes[0] or 0) // shard_bytes), "route")
-        search = releasing(partial(_search_shard, length=length, spill=spill))
+        search = releasing(partial(_search_shard, unit=unit, length=length, spill=spill))
         found += [copied, store(shards.mapInArrow(search, _SPAN_SCHEMA))]
         kept.append(excerpts)
         if not sizes[1]:
@@ -151,21 +158,25 @@ def _repeated_spans(pieces: DataFrame, length: int, shard_bytes: int, spill: Spi
     return spans
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    data, offsets = text_bytes(texts)
-    # One spare byte after each text keeps the spans of neighbouring texts apart.
-    bases = offsets + np.arange(len(offsets))
+def _maximal_spans(spans: pa.Array) -> pa.Array:
+    # These gaps are wider than any text, which keeps the spans of neighbouring texts apart.
+    bases = np.arange(len(spans) + 1) << 32
     shifts = bases[owners_of(spans.value_lengths().fill_null(0).to_numpy())]
     starts, ends = merge_spans(*(field.to_numpy() + shifts for field in spans.flatten().flatten()))
     first_spans = np.searchsorted(starts, bases)
     shifts = bases[owners_of(np.diff(first_spans))]
-    edges, kept_bytes, kept_texts = np.stack([starts - shifts, ends - shifts], axis=1), [], []
+    return list_array(pa.StructArray.from_arrays([starts - shifts, ends - shifts], ["start", "end"]), first_spans)
+
+
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    (data, offsets), removed = text_bytes(texts), _maximal_spans(spans)
+    edges = np.stack([field.to_numpy() for field in removed.flatten().flatten()], axis=1)
+    first_spans, kept_bytes, kept_texts = removed.offsets.to_numpy(), [], []
     for (low, high), (first, end) in zip(pairwise(offsets.tolist()), pairwise(first_spans.tolist()), strict=True):
         text, cuts = data[low:high].tobytes(), [0, *edges[first:end].ravel().tolist(), None]
         parts = [text[start:stop] for start, stop in zip(cuts[::2], cuts[1::2], strict=True)]
         kept_bytes.append(b"".join(parts))
         kept_texts.append("".join(part.decode(errors="ignore") for part in parts))
-    removed = list_array(pa.StructArray.from_arrays(list(edges.T), ["start", "end"]), first_spans)
     columns = [removed, pa.array(kept_bytes, pa.binary()), pa.array(kept_texts, pa.string())]
     return pa.StructArray.from_arrays(columns, ["removed", "kept_bytes", "kept_text"])
 
@@ -180,7 +191,11 @@ def shared_spill(spark: SparkSession) -> Spill:
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 21, spill: Spill | None = None
+    documents: DataFrame,
+    min_bytes: int = 400,
+    shard_bytes: int = 1 << 21,
+    spill: Spill | None = None,
+    mark_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte that is covered by a string of `min_bytes` bytes which also starts anywhere else in the input.
 
@@ -188,19 +203,30 @@ def remove_repeats(
     its maximal `removed` spans of bytes, the `kept_bytes`, and the `kept_text`, which also lacks the remains of any
     character that was cut through. A null text counts as empty, and its `kept_text` is null. Repeated rows repeat each
     other; ids may be null or shared.
+
+    A repeat of many words stays if the words are short or spaced differently. With `mark_words`, a second search finds
+    these too: `repeated_words` then holds the maximal spans of words, counted from 0 in the input text, that are
+    covered by a run of that many words which also starts anywhere else. It has no bearing on what is removed.
     """
     key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"), F.xxhash64("text").alias("version")]
     pieces = documents.select(*key, F.lit(0).cast("long").alias("origin"), F.col("text").cast("binary"))
-    spans = _repeated_spans(pieces, min_bytes, shard_bytes, spill or shared_spill(documents.sparkSession))
+    spill = spill or shared_spill(documents.sparkSession)
+    spans = _repeated_spans(pieces, ByteUnit(), min_bytes, shard_bytes, spill)
 
     marked = documents.select(*key, F.struct("*").alias("row")).join(sized_for_join(spans), _PIECE[:2], "left")
+    marks = {}
+    if mark_words:
+        runs = sized_for_join(_repeated_spans(pieces, WordUnit(), mark_words, shard_bytes, spill))
+        marked = marked.join(runs.withColumnRenamed("spans", "runs"), _PIECE[:2], "left")
+        marks["repeated_words"] = F.arrow_udf(_maximal_spans, _SPANS_TYPE)("runs")
     touched, text = F.col("spans").isNotNull(), F.col("row.text")
     cut = F.arrow_udf(_cut_out, _CUT_SCHEMA).asNondeterministic()(F.when(touched, text.cast("binary")), "spans")
-    return marked.withColumn("cut", cut).select(
+    return marked.withColumns({"cut": cut, **marks}).select(
         "row",
         "cut.removed",
         F.when(touched | text.isNull(), F.col("cut.kept_bytes")).otherwise(text.cast("binary")).alias("kept_bytes"),
         F.when(touched, F.col("cut.kept_text")).otherwise(text).alias("kept_text"),
+        *marks,
     )
 
 
@@ -218,12 +244,18 @@ def without_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and the digest of what is left."""
+    """How much of each document lies in repeats of 400 bytes or more, and the digest of what is left.
+
+    `n_repeated_words` counts its words in repeats of over 50 words, whether or not these are long enough to be removed.
+    """
+    documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
-    return remove_repeats(spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))).select(
+    n_words = F.aggregate("repeated_words", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return remove_repeats(documents, mark_words=51).select(
         "row.doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        n_words.alias("n_repeated_words"),
     )

@@ -16,7 +16,7 @@ from cinderline.llm.induced_sorting import sort_suffixes
 from cinderline.llm.repeats import remove_repeats, repeated_passages, without_repeats
 from cinderline.llm.spill import Spill
 from tests.builders import rows_of
-from tests.llm.corpus import frame, prose, read_rows, with_clashes
+from tests.llm.corpus import frame, prose, read_rows, with_clashes, words, write_folder
 
 
 def by_counting(texts, length):
@@ -32,6 +32,17 @@ def by_counting(texts, length):
         yield spans, np.frombuffer(text, "u1")[~covered].tobytes()
 
 
+def by_counting_words(texts, length):
+    """For each text, the spans of its words that lie in a repeated run of `length` words."""
+    texts = [tuple((text or "").encode().split()) for text in texts]
+    counts = Counter(text[start : start + length] for text in texts for start in range(len(text) - length + 1))
+    for text in texts:
+        covered = np.zeros(len(text), bool)
+        for start in range(len(text) - length + 1):
+            covered[start : start + length] |= counts[text[start : start + length]] > 1
+        yield [run.span() for run in re.finditer(b"\1+", covered.tobytes())]
+
+
 @settings(max_examples=120, deadline=None)
 @given(
     runs=st.lists(st.tuples(st.integers(1, 5), st.sampled_from([1, 1, 1, 2, 9])), min_size=1, max_size=25),
@@ -72,6 +83,28 @@ def test_exactly_the_repeated_bytes_go_even_if_anchors_are_crowded(request, sess
     assert [(row.removed, row.kept_bytes) for row in found] == list(by_counting(texts, 48))
 
 
+@pytest.mark.parametrize(("session", "shard_bytes"), [("spark", 1 << 21), ("strained", 600)])
+def test_exactly_the_repeated_words_are_marked_even_if_anchors_are_crowded(request, session, shard_bytes):
+    passage, twice, across = words("passage", 60), prose("twice", 17), words("across", 30)
+    texts = [f"{prose(n, 12)} {' '.join(passage[: 10 + n])} {prose(f'after {n}', 12)}" for n in range(1, 50)]
+    texts += [None, "", " \n ", "z " * 16, "y " * 17, "x " * 18, "a b " * 2000, f"{twice} | {twice}"]
+    texts += [" ".join(words("long", 70_000) + passage), "\t\r\n".join(passage), " ".join(passage).upper()]
+    texts += [prose("copy", 30, "cc")] * 5 + [" ".join(part) for part in (across[:15], across[15:], across[5:25])]
+    rows = [*enumerate(texts), (1, prose("same id", 20)), (None, prose("no id", 20)), (None, twice)]
+    documents = frame(request.getfixturevalue(session), "documents", rows)
+    found = remove_repeats(documents, shard_bytes=shard_bytes, mark_words=17).collect()
+    expected = zip(rows, map(tuple, by_counting_words([text for _, text in rows], 17)))
+    assert Counter((tuple(row.row[:2]), tuple(row.repeated_words)) for row in found) == Counter(expected)
+
+
+def test_repeats_of_over_fifty_words_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    passages = ["é " * 50 + "a", " ".join(map(str, range(50))), " ".join(f"{n:09d}" for n in range(60))]
+    texts = [f"{edge}{gap}{passage}{gap}{edge}" for passage in passages for edge, gap in (("A", " "), ("B", "\n"))]
+    found = repeated_passages(spark, write_folder(tmp_path, documents=enumerate([*texts, prose("alone", 90), None])))
+    expected = [(0, 51), (0, 51), (0, 0), (0, 0), (599, 60), (599, 60), (0, 0), (0, 0)]
+    assert [row[1:] for row in rows_of(found.select("doc_id", "n_removed", "n_repeated_words"))] == expected
+
+
 def test_odd_rows_keep_their_columns_and_whole_characters(spark):
     shared, alone = prose("shared", 12), prose("alone", 30)
     rows = [(1, None), (2, ""), (3, f"Aé{shared}", "aa", "s", 0), (3, alone, None, None, -1), (None, f"Bũ{shared}")]
@@ -86,9 +119,16 @@ def test_no_documents(spark):
     assert remove_repeats(frame(spark, "documents", [])).isEmpty()
 
 
+def test_no_words_to_mark(spark):
+    assert remove_repeats(frame(spark, "documents", []), mark_words=51).isEmpty()
+    blank = frame(spark, "documents", enumerate([None, "", " "]))
+    assert [row.repeated_words for row in remove_repeats(blank, mark_words=51).collect()] == [[], [], []]
+
+
 def test_the_digests_of_a_corpus(spark, small_dir):
     documents, expected = read_rows(small_dir, "documents"), []
-    for row, (spans, kept) in zip(documents, by_counting([row["text"] for row in documents], 400)):
-        size = len(row["text"].encode())
-        expected.append((row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    texts = [row["text"] for row in documents]
+    for row, (spans, kept), runs in zip(documents, by_counting(texts, 400), by_counting_words(texts, 51)):
+        size, n_words = len(row["text"].encode()), sum(end - start for start, end in runs)
+        expected.append((row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n_words))
     assert any(row[2] for row in expected) and rows_of(repeated_passages(spark, small_dir)) == sorted(expected)
