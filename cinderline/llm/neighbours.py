@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterator
+from contextlib import nullcontext
 from functools import partial
 from typing import NamedTuple
 
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cinderline.llm.arrays import flat_lists, list_array, offsets_of, run_offsets, sorted_distinct
 from cinderline.llm.nn_descent import descend, neighbourhoods
-from cinderline.llm.node_blocks import block_count, by_block, in_blocks
-from cinderline.llm.tables import read_table, store
+from cinderline.llm.node_blocks import LEAST_TASKS, block_count, by_block, in_blocks
+from cinderline.llm.tables import planned_once, read_table, store
 from cinderline.operators.joins import lookup
 from cinderline.operators.ordering import assign_ids, top_per_group
 from cinderline.session import parallel_tasks
@@ -142,13 +143,17 @@ def _walk(index: GraphIndex, states: DataFrame, beam: int, width: int) -> DataFr
     def advance(state: pa.Table, reached: pa.Table) -> pa.Table:
         return _advance(state, reached, beam, width)
 
-    totals = F.count_if(going).alias("queries"), F.sum(F.size("frontier")).alias("steps")
-    while (load := states.agg(*totals).first()).queries:
-        tasks = min(parallel_tasks(spark), load.queries // _QUERIES_PER_TASK + 1)
+    def load_of(states: DataFrame) -> Row:
+        with planned_once(spark):
+            return states.agg(F.count_if(going).alias("queries"), F.sum(F.size("frontier")).alias("steps")).first()
+
+    while (load := load_of(states)).queries:
+        tasks = max(min(parallel_tasks(spark), load.queries // _QUERIES_PER_TASK + 1), LEAST_TASKS)
+        few = load.steps <= _FEW_STEPS
         copies = int(load.steps * mean_links) // (blocks * _LINKS_PER_TASK) + 1
         active = states.where(going).repartition(tasks, "query_id").groupBy("query_id")
         steps = states.select(F.col("query_id").alias("seeker"), F.explode("frontier").alias("node"))
-        steps = steps.hint("broadcast" if load.steps <= _FEW_STEPS else "merge")
+        steps = steps.hint("broadcast" if few else "merge")
         linked = index.links.join(steps, "node").select("seeker", "links").repartition(tasks, "seeker")
         visits = active.cogroup(linked.groupBy("seeker")).applyInArrow(visit, _VISIT_SCHEMA)
         first_copy = F.col("block") * copies
@@ -158,7 +163,9 @@ def _walk(index: GraphIndex, states: DataFrame, beam: int, width: int) -> DataFr
         measured = by_block(nodes, visits, blocks * copies, partial(_measure, blocks=blocks), _MEASURED_SCHEMA)
         reached = measured.repartition(tasks, "seeker").groupBy("seeker")
         advanced = active.cogroup(reached).applyInArrow(advance, _STATE_SCHEMA)
-        earlier, states = states, store(advanced.union(states.where(~going)))
+        # A shuffled join stays adaptive, so that a node at which many queries stand is split over tasks.
+        with planned_once(spark) if few else nullcontext():
+            earlier, states = states, store(advanced.union(states.where(~going)))
         discard(earlier)
     return states
 

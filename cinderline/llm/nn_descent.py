@@ -27,7 +27,7 @@ from cinderline.llm.node_blocks import (
     records,
     unpacked,
 )
-from cinderline.llm.tables import store
+from cinderline.llm.tables import planned_once, store
 from cinderline.sources.scratch import discard
 
 GRAPH_SCHEMA = "node long, other array<long>, distance array<float>, fresh array<boolean>"
@@ -93,9 +93,11 @@ def _requests(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.Rec
 
 
 def _answers(located: pa.Table, requests: pa.Table, blocks: int, point: np.dtype) -> pa.Table:
+    """Send a block's nodes to the blocks that ask. `located` has one row for a node's vector and one for its radius."""
     wanted, asking = np.divmod(sorted_distinct(unpacked(requests, np.int64)), blocks)
-    vectors = flat_lists(located["vector"])[0].reshape(len(located), -1)
-    points = records(point, located["node"].to_numpy(), located["radius"].to_numpy(), vectors)
+    nodes, radii = (located.select(["node", name]).drop_null() for name in ("vector", "radius"))
+    node, vectors = nodes["node"].to_numpy(), flat_lists(nodes["vector"])[0].reshape(len(nodes), -1)
+    points = records(point, node, radii["radius"].to_numpy()[places_of(node, radii["node"].to_numpy())], vectors)
     places = places_of(wanted, points["node"])
     parts = np.array_split(np.argsort(asking), len(wanted) // len(points) + 1)
     return pa.concat_tables(packed(points.take(places[part]), asking[part]) for part in parts)
@@ -153,7 +155,7 @@ def _improved(graph: DataFrame, nodes: DataFrame, degree: int, blocks: int, poin
     reverse = graph.mapInArrow(partial(_reverse_edges, degree=degree, blocks=blocks), PARCEL_SCHEMA)
     members = store(by_block(rows, reverse, blocks, partial(_members, degree=degree, blocks=blocks)))
     radius = F.coalesce(F.get("distance", degree - 1), F.lit(np.inf)).alias("radius")
-    located = in_blocks(nodes.join(graph.select("node", radius), "node"), blocks)
+    located = in_blocks(nodes.unionByName(graph.select("node", radius), allowMissingColumns=True), blocks)
     requests = members.mapInArrow(partial(_requests, blocks=blocks), PARCEL_SCHEMA)
     answers = by_block(located, requests, blocks, partial(_answers, blocks=blocks, point=point))
     offers = by_block(members, answers, blocks, partial(_local_joins, degree=degree, blocks=blocks, point=point))
@@ -198,8 +200,10 @@ def descend(
     point = np.dtype([("node", "<i8"), ("radius", "<f4"), ("vector", component, (dimension,))])
     blocks = block_count(nodes.sparkSession, size, dimension)
     for _ in itertools.islice(itertools.count(), passes):
-        earlier, graph = graph, _improved(graph, nodes, degree, blocks, point)
+        with planned_once(nodes.sparkSession):
+            earlier, graph = graph, _improved(graph, nodes, degree, blocks, point)
+            renewed = graph.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
         discard(earlier)
-        if (graph.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0) <= settled_share * size * degree:
+        if renewed <= settled_share * size * degree:
             break
     return graph

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from cinderline.llm.arrays import run_offsets
 
 PARCEL_SCHEMA = "block int, parcel binary"
+# Spark may shuffle a single partition once more, over all shuffle partitions, before it pairs the groups in it.
+LEAST_TASKS = 2
 
 _LEAST_NODES = 1 << 10
 _MOST_NODES = 1 << 15
@@ -37,7 +39,7 @@ def by_block(
     left: DataFrame, right: DataFrame, blocks: int, work: Callable[..., pa.Table], schema: str = PARCEL_SCHEMA
 ) -> DataFrame:
     """What `work` makes of the rows that two tables have for each `block`, with one task per block."""
-    left, right = (side.repartitionById(blocks, "block").groupBy("block") for side in (left, right))
+    left, right = (side.repartitionById(max(blocks, LEAST_TASKS), "block").groupBy("block") for side in (left, right))
     return left.cogroup(right).applyInArrow(lambda one, other: work(one, other), schema)
 
 

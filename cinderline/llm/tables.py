@@ -1,5 +1,7 @@
 """Reading the corpus tables, and keeping intermediate results."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,15 @@ def store(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def planned_once(spark: SparkSession) -> AbstractContextManager[None]:
+    """Turn adaptive execution off for one step of a loop, whose shuffles must set their own numbers of partitions.
+
+    It would start a job and a thread for every shuffle, and plan the query anew after each. Spark holds on to those
+    threads and to a record of each job and plan, so many steps fill the application's memory, however small the data.
+    """
+    return temporary_settings(spark, {}, {"spark.sql.adaptive.enabled": "false"})
+
+
 def in_held_out_fold(folds: int) -> Column:
     """Whether a document is in the one of `folds` folds that models do not learn from; false for a null `doc_id`."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
